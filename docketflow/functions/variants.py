@@ -28,6 +28,14 @@ def member(value: ColumnOrName, *names: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+def member_text(text: ColumnOrName, name: Column) -> Column:
+    """A member of a JSON object's text, with the key order that a variant would lose.
+
+    A member that is a string comes without its quotes.
+    """
+    return F.try_element_at(F.from_json(text, "map<string, string>"), name)
+
+
 def as_integer(value: ColumnOrName) -> Column:
     """A JSON number without fraction or exponent that fits 64 bits."""
     return _if_typed(value, "BIGINT")

@@ -53,19 +53,19 @@ class Courier:
     def poll(self, due: DataFrame, label: str | None = None) -> DataFrame:
         """GET the ``feed`` of each row's ``account_id`` and add the responses to ``polls``.
 
-        Rows also have a ``run_id``; without a ``poll_id`` they are given one.
+        Rows also have a ``run_id``. Unless they bring a ``poll_id`` and ``polled_at`` of their own,
+        they get those of the request.
         """
-        numbered = "poll_id" in due.columns
         requests = self._to_provider(due, "GET", "poll_path", {"Accept": "application/json"})
-        polls = self.client.send(requests, ["poll_id"] if numbered else ["account_id", "feed"])
-        polls = polls.withColumns(
-            {
-                "poll_id": F.col("poll_id" if numbered else "request_id"),
-                "polled_at": F.col("sent_at"),
-                "envelope_key": by_feed(lambda feed: feed.envelope_key),
-            }
+        identity = ["poll_id"] if "poll_id" in due.columns else ["run_id", "account_id", "feed"]
+        defaults = {"poll_id": "request_id", "polled_at": "sent_at"}
+        polls = (
+            self.client.send(requests, identity)
+            .withColumnsRenamed({old: new for new, old in defaults.items() if new not in due.columns})
+            .withColumn("envelope_key", by_feed(lambda feed: feed.envelope_key))
+            .drop("request_id", "sent_at", "headers")
         )
-        return self.log("polls").write(polls.drop("request_id", "sent_at", "headers"), label)
+        return self.log("polls").write(polls, label)
 
     def post(
         self,

@@ -12,11 +12,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from docketflow.functions.columns import first_match, first_where, or_false
 from docketflow.functions.statuses import is_rejected
 from docketflow.functions.variants import as_array, as_boolean, as_map, as_string, is_object, member
-from docketflow.operators.api_search import per_distinct_body, usable_docs
-from docketflow.operators.joins import join_as_of
+from docketflow.operators.downloads import distinct_objects, per_distinct_object, with_digest
+from docketflow.operators.joins import join_as_of, lookup
 from docketflow.operators.ordered import previous, running
 from docketflow.operators.receipts import distinct_receipts
 from docketflow.protocol import DOCUMENT_FIELDS, INSERT_DOCUMENT
+from docketflow.session import checkpoint
 
 # The keys of an OpenAPI 2 path item that are operations.
 _METHODS = ("get", "put", "post", "delete", "options", "head", "patch")
@@ -39,37 +40,36 @@ _DEPENDENCIES_PER_BATCH = 10_000
 
 def api_operations(docs: DataFrame, needle: str = INSERT_DOCUMENT) -> DataFrame:
     """One row per operation of each usable download, marking those whose id contains ``needle``."""
-    return (
-        usable_docs(docs)
-        .select("doc_id", "account_id", F.inline(_operations()))
-        .select("doc_id", "route.*", "account_id", "details.*")
-        .withColumn("inserts_document", or_false(F.col("operation_id").contains(needle)))
-    )
+    listed = per_distinct_object(docs, lambda each: each.select("digest", F.inline(_operations())))
+    inserts = or_false(F.col("details.operation_id").contains(needle)).alias("inserts_document")
+    return listed.select("doc_id", "route.*", "account_id", "details.*", inserts)
 
 
 def api_changes(docs: DataFrame) -> DataFrame:
-    """The operations ``added``, ``removed`` or ``changed`` since an account's download before."""
-    catalogues = (
-        usable_docs(docs)
-        .where(is_object("root", "$.paths"))
-        .select("doc_id", "account_id", "fetched_at", _operations().alias("now"))
-    )
-    paired = running(
-        catalogues,
+    """The operations ``added``, ``removed`` or ``changed`` since an account's download before.
+
+    Downloads are paired by their digests, and operations are fetched only where those differ.
+    """
+    described = distinct_objects(docs).where(is_object("root", "$.paths"))
+    catalogues = checkpoint(described.select("digest", _operations().alias("now")))
+    downloads = with_digest(docs).select("doc_id", "account_id", "fetched_at", "digest")
+    pairs = running(
+        lookup(downloads, catalogues, ["digest"], "left_semi"),
         ["account_id"],
         ["fetched_at", "doc_id"],
         previous_doc_id=previous("doc_id"),
-        before=previous("now"),
-    )
+        previous_digest=previous("digest"),
+    ).where("digest != previous_digest")
 
     def change(_: Column, before: Column, now: Column) -> Column:
         return first_match(
             [(F.isnull(before), "added"), (F.isnull(now), "removed"), (before != now, "changed")]
         )
 
+    earlier = catalogues.toDF("previous_digest", "before")
     changes = F.map_zip_with(F.map_from_entries("before"), F.map_from_entries("now"), change)
     return (
-        paired.where("before != now")
+        lookup(lookup(pairs, catalogues, ["digest"]), earlier, ["previous_digest"])
         .select("*", F.explode(changes).alias("route", "change_kind"))
         .where("change_kind IS NOT NULL")
         .select("doc_id", "route.*", "account_id", "previous_doc_id", "change_kind")
@@ -84,37 +84,31 @@ def payload_schema_check(
     The model is the first object under ``definitions`` whose name contains ``needle``. A field is
     ``ok``, ``wrong_type``, ``unchecked`` (no plain type), ``undeclared`` or ``missing_required``.
     """
-
-    def definition(name: Column) -> Column:
-        return F.try_element_at("definitions", name)
-
-    names_in_order = F.json_object_keys(F.get_json_object("body", "$.definitions"))
-    model_name = first_where(names_in_order, lambda n: n.contains(needle) & is_object(definition(n)))
-    required = F.array_compact(F.transform(as_array("model", "$.required"), as_string))
     sent_names = F.lit(list(sent))
-    fields = F.when(F.isnotnull("model"), F.array_union(sent_names, F.coalesce(required, sent_names)))
-
+    required = F.array_compact(F.transform(as_array("model", "$.required"), as_string))
     field = F.col("field_name")
     sent_type = first_match((field == name, kind) for name, kind in sent.items())
-    declared_type = as_string(member("property", "type"))
     verdict = first_match(
         [
             (F.isnull(sent_type), "missing_required"),
             (F.isnull("property"), "undeclared"),
-            (F.isnull(declared_type), "unchecked"),
-            (declared_type == sent_type, "ok"),
+            (F.isnull("declared_type"), "unchecked"),
+            (F.col("declared_type") == sent_type, "ok"),
         ],
         "wrong_type",
     )
-    return (
-        usable_docs(docs)
-        .withColumn("definitions", as_map("root", "$.definitions"))
-        .withColumn("model", definition(model_name))
-        .select("doc_id", as_map("model", "$.properties").alias("properties"), "model")
-        .withColumn("field_name", F.explode(fields))
-        .withColumn("property", F.try_element_at("properties", field))
-        .select("doc_id", field, declared_type.alias("declared_type"), verdict.alias("verdict"))
-    )
+
+    def check(objects: DataFrame) -> DataFrame:
+        return (
+            _with_model(objects, needle)
+            .withColumn("properties", as_map("model", "$.properties"))
+            .withColumn("field_name", F.explode(F.array_union(sent_names, F.nvl(required, sent_names))))
+            .withColumn("property", F.try_element_at("properties", field))
+            .withColumn("declared_type", as_string(member("property", "type")))
+            .select("digest", field, "declared_type", verdict.alias("verdict"))
+        )
+
+    return per_distinct_object(docs, check).select("doc_id", field, "declared_type", "verdict")
 
 
 def api_schema_closure(docs: DataFrame) -> DataFrame:
@@ -128,18 +122,18 @@ def api_schema_closure(docs: DataFrame) -> DataFrame:
         lambda _, model: F.regexp_extract_all(F.to_json(model), F.lit(_MODEL_LINK)),
     )
 
-    def close(bodies: DataFrame) -> DataFrame:
-        graphs = bodies.select("digest", links.alias("links"))
+    def close(objects: DataFrame) -> DataFrame:
+        graphs = objects.select("digest", links.alias("links"))
         return graphs.mapInArrow(_dependency_batches, from_arrow_type(_DEPENDENCY))
 
-    return per_distinct_body(docs, close)
+    return per_distinct_object(docs, close).select("doc_id", *_DEPENDENCY.names[1:])
 
 
 def rejections_by_api_version(receipts: DataFrame, docs: DataFrame) -> DataFrame:
     """Each account's rejection rate under every API version, as last downloaded before the post."""
+    version = as_string(member("root", "info", "version")).alias("api_version")
     versions = (
-        usable_docs(docs)
-        .withColumn("api_version", as_string(member("root", "info", "version")))
+        per_distinct_object(docs, lambda objects: objects.select("digest", version))
         .where("api_version IS NOT NULL")
         .groupBy("account_id", F.col("fetched_at").alias("sent_at"))
         .agg(F.max_by("api_version", "doc_id").alias("api_version"))
@@ -159,6 +153,17 @@ def rejections_by_api_version(receipts: DataFrame, docs: DataFrame) -> DataFrame
     )
 
 
+def _with_model(objects: DataFrame, needle: str) -> DataFrame:
+    """The objects with a definition whose name contains ``needle``, and the first as ``model``."""
+    names_in_order = F.json_object_keys(F.get_json_object("body", "$.definitions"))
+    candidates = F.transform(
+        F.filter(names_in_order, lambda name: name.contains(needle)),
+        lambda name: F.try_element_at(as_map("root", "$.definitions"), name),
+    )
+    models = F.filter(candidates, lambda candidate: is_object(candidate))
+    return objects.withColumn("model", F.explode(F.slice(models, 1, 1)))
+
+
 def _operations() -> Column:
     """The operations of ``root`` as an array of ``(route, details)``, sorted by path and method."""
 

@@ -1,31 +1,12 @@
 """Searching downloaded API descriptions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import first_match, first_where
 from docketflow.functions.json_text import json_hits
-from docketflow.functions.statuses import fetch_failed
-from docketflow.functions.variants import as_map, as_string, is_object, is_truthy, parse_once
-from docketflow.operators.joins import lookup
-
-
-def usable_docs(docs: DataFrame) -> DataFrame:
-    """The successful downloads that hold a JSON object, with it as the variant ``root``."""
-    return _objects(docs.where(~fetch_failed()))
-
-
-def per_distinct_body(docs: DataFrame, analyse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a costly analysis once per distinct usable body and give its rows to each ``doc_id``.
-
-    Most downloads repeat the one before. ``analyse`` gets ``digest``, ``body`` and ``root``, and
-    must keep ``digest``.
-    """
-    downloads = docs.where(~fetch_failed()).withColumn("digest", F.sha2("body", 256))
-    results = analyse(_objects(downloads.select("digest", "body").dropDuplicates(["digest"])))
-    return lookup(downloads.select("doc_id", "digest"), results, ["digest"], "inner").drop("digest")
+from docketflow.functions.variants import as_map, as_string, is_truthy, member_text
+from docketflow.operators.downloads import per_distinct_object
 
 
 def find_json_key(docs: DataFrame, needle: str) -> DataFrame:
@@ -35,60 +16,41 @@ def find_json_key(docs: DataFrame, needle: str) -> DataFrame:
     that has one wins. A winner with an empty value is ``not_found``; a failed download, or one that
     is no JSON object, is an ``error``.
     """
-
-    def matches(key: Column) -> Column:
-        return key.contains(needle)
-
-    def holds_match(key: Column) -> Column:
-        return F.exists(F.map_keys(as_map(F.try_element_at("top", key))), matches)
-
-    # Variants know the JSON types but sort their keys, so the order comes from the text.
-    top_keys, parent, key = F.json_object_keys("body"), F.col("parent_key"), F.col("matched_key")
-    nested = F.isnotnull(parent)
-    located = (
-        docs.withColumn("root", parse_once(F.when(~fetch_failed(), F.col("body"))))
-        .withColumn("top", as_map("root"))
-        .withColumn(
-            "parent_key",
-            F.when(
-                ~F.exists(F.map_keys("top"), matches), first_where(F.reverse(top_keys), holds_match)
-            ),
-        )
-        .withColumns(
-            {
-                "members": F.when(nested, as_map(F.try_element_at("top", parent))).otherwise(
-                    F.col("top")
-                ),
-                "text": F.when(nested, _member_text("body", parent)).otherwise(F.col("body")),
-            }
-        )
-        .withColumn("matched_key", first_where(F.json_object_keys("text"), matches))
-        .withColumn("value", F.try_element_at("members", key))
-        .withColumn("found", is_truthy("value"))
-    )
     found = F.col("found")
-    value_json = F.when(F.isnull(as_string("value")), _member_text("text", key)).otherwise(
-        F.to_json("value")
-    )
-    return located.select(
-        "doc_id",
-        first_match([(F.isnull("top"), "error"), (found, "found")], "not_found").alias("outcome"),
-        F.when(found, parent).alias("parent_key"),
-        F.when(found, key).alias("matched_key"),
-        F.when(found, value_json).alias("value_json"),
-    )
+    outcome = first_match([(found, "found"), (~found, "not_found")], "error")
+    details = [F.when(found, F.col(c)).alias(c) for c in ("parent_key", "matched_key", "value_json")]
+    searched = per_distinct_object(docs, lambda objects: _best_matches(objects, needle), "left")
+    return searched.select("doc_id", outcome.alias("outcome"), *details)
 
 
 def search_json_deep(docs: DataFrame, needle: str) -> DataFrame:
     """Every key and string value that contains ``needle``, at any depth, as a JSON Pointer."""
     hits = F.inline(json_hits("body", needle))
-    return per_distinct_body(docs, lambda bodies: bodies.select("digest", hits))
+    searched = per_distinct_object(docs, lambda objects: objects.select("digest", hits))
+    return searched.select("doc_id", "pointer", "matched_in", "depth")
 
 
-def _objects(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("root", parse_once("body")).where(is_object("root"))
+def _best_matches(objects: DataFrame, needle: str) -> DataFrame:
+    """Each object's winning key. Variants know the JSON types, but only the text has the order."""
 
+    def matches(key: Column) -> Column:
+        return key.contains(needle)
+
+    def children(key: Column) -> Column:
+        return as_map(F.try_element_at("top", key))
 
-def _member_text(text: str, key: Column) -> Column:
-    """A member of a JSON object as text in its own key order; a string loses its quotes."""
-    return F.try_element_at(F.from_json(text, "map<string, string>"), key)
+    last_parent = first_where(
+        F.reverse(F.json_object_keys("body")), lambda key: F.exists(F.map_keys(children(key)), matches)
+    )
+    parent, key = F.col("parent_key"), F.col("matched_key")
+    is_string = F.isnotnull(as_string("value"))
+    value_json = F.when(is_string, F.to_json("value")).otherwise(member_text("text", key))
+    return (
+        objects.withColumn("top", as_map("root"))
+        .withColumn("parent_key", F.when(~F.exists(F.map_keys("top"), matches), last_parent))
+        .withColumn("text", F.coalesce(member_text("body", parent), "body"))
+        .withColumn("matched_key", first_where(F.json_object_keys("text"), matches))
+        .withColumn("value", F.try_element_at(F.coalesce(children(parent), "top"), key))
+        .withColumns({"found": is_truthy("value"), "value_json": value_json})
+        .select("digest", "found", "parent_key", "matched_key", "value_json")
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions.json_text import readable_json
-from docketflow.functions.statuses import fetch_failed
+from docketflow.operators.downloads import distinct_bodies, with_digest
+from docketflow.operators.joins import lookup
 from docketflow.sources.outputs import has_files
 
 _HEADER = "doc_id bigint, account_id bigint, fetched_at timestamp_ntz"
@@ -18,14 +19,15 @@ _DOCUMENT_KEY = ',"document":'
 
 def save_documents(docs: DataFrame, path: str) -> None:
     """Add each successful download that parses as JSON, unless it is saved already."""
-    fetched = docs.where(~fetch_failed())
     if has_files(docs.sparkSession, path):
-        fetched = fetched.join(read_documents(docs.sparkSession, path), "doc_id", "left_anti")
+        docs = docs.join(read_documents(docs.sparkSession, path), "doc_id", "left_anti")
+    # As in `parse_once`, exploding keeps the filter from running the Python step a second time.
+    document = F.explode(F.array(readable_json("body"))).alias("document")
+    readable = distinct_bodies(docs).select("digest", document).where("document IS NOT NULL")
     header = F.to_json(F.struct("doc_id", "account_id", "fetched_at"), _MICROSECONDS)
     line = F.concat(F.rtrim(header, F.lit("}")), F.lit(_DOCUMENT_KEY), "document", F.lit("}"))
-    # As in `parse_once`, exploding keeps the filter from running the Python step a second time.
-    readable = fetched.withColumn("document", F.explode(F.array(readable_json("body"))))
-    readable.where("document IS NOT NULL").select(line).write.mode("append").text(path)
+    lines = lookup(with_digest(docs), readable, ["digest"], "inner").select(line)
+    lines.write.mode("append").text(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
