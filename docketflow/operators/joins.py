@@ -58,21 +58,23 @@ def join_covering(
     level = F.length(F.bin(start.bitwiseXOR(end))) - 1
     spans = spans.where(start < end).withColumn("level", level)
 
-    def located(at: Column) -> list[Column]:
-        cell = F.call_function("shiftright", at, F.col("level"))
-        # Heads lie in odd cells and are scanned backwards.
-        return [cell.alias("cell"), F.when(cell % 2 == 0, at).otherwise(-at).alias("along")]
-
+    cell = F.call_function("shiftright", F.col("place"), F.col("level"))
+    # Heads lie in odd cells and are scanned backwards, from just before their end.
+    in_head = F.col("cell") % 2 == 1
     halves = (
-        spans.withColumn("edge", F.explode(F.array(start, end - 1)))
-        .groupBy(*keys, "level", *located(F.col("edge")))
+        spans.withColumn("place", F.explode(F.array(start, end)))
+        .withColumn("cell", cell)
+        .groupBy(*keys, "level", "cell", F.when(in_head, 1 - end).otherwise(start).alias("along"))
         .agg(F.count("*").alias("covering"), F.max("value").alias("value"))
     )
     levels = spans.groupBy(*keys).agg(F.collect_set("level").alias("levels"))
     visits = (
         lookup(points, levels, keys)
         .withColumn("level", F.explode_outer("levels"))
-        .select(*keys, "level", *located(F.col("at") + _LINE_OFFSET), point_id)
+        .withColumn("place", F.col("at") + _LINE_OFFSET)
+        .withColumn("cell", cell)
+        .withColumn("along", F.when(in_head, F.negative("place")).otherwise(F.col("place")))
+        .select(*keys, "level", "cell", "along", point_id)
     )
     # A half has no point id, so it sorts before the points at its edge.
     scanned = running(
