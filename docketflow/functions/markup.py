@@ -1,5 +1,6 @@
 """Reading form inputs from HTML pages."""
 
+import re
 from collections.abc import Sequence
 from functools import partial
 from html.parser import HTMLParser
@@ -9,6 +10,9 @@ from pyspark.sql.types import ArrayType, StringType
 
 from docketflow.functions.columns import ColumnOrName, in_python, or_empty
 
+# Python refuses to read very long numbers. Past eight digits no entity is a character anyway.
+_OVERLONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def input_values(html: ColumnOrName, ids: Sequence[str]) -> Column:
     """For each id, the ``value`` of the first ``<input>`` that has it, else the empty string.
@@ -36,5 +40,5 @@ class _InputCollector(HTMLParser):
 
 def _read_inputs(ids: tuple[str, ...], page: str) -> list[str]:
     collector = _InputCollector()
-    collector.feed(page)
+    collector.feed(_OVERLONG_ENTITY.sub(r"&#\1", page))
     return [collector.values.get(input_id, "") for input_id in ids]
