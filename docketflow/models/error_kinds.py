@@ -1,8 +1,12 @@
-"""Grouping error bodies, whose ids and traces vary, into a few kinds of failure."""
+"""Grouping error bodies, whose ids and traces vary, into a few kinds of failure.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, SparkSession
+A body is reduced to its set of words. A few such wordings are chosen as exemplars, and every body
+joins the exemplar with which it shares the largest part of their words (Jaccard similarity).
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import has_text
@@ -23,16 +27,41 @@ def wording(body: str = "body") -> Column:
     return F.array_join(F.sort_array(F.array_distinct(words)), " ")
 
 
-def cluster_wordings(wordings: DataFrame, kinds: int = 20) -> DataFrame:
-    """Add ``cluster_id`` to distinct ``wording`` rows, by k-means weighted with ``receipts``."""
-    if wordings.isEmpty():
-        return wordings.withColumn("cluster_id", F.lit(0))
-    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 12, binary=True)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(
-        counts.transform(wordings.withColumn("words", F.split("wording", " ")))
-    )
-    model = KMeans(k=kinds, weightCol="receipts", predictionCol="cluster_id", seed=1).fit(vectors)
-    return checkpoint(model.transform(vectors).select(*wordings.columns, "cluster_id"))
+def choose_exemplars(wordings: DataFrame, kinds: int, shortlist: int = 500) -> list[str]:
+    """Pick up to ``kinds`` of the distinct ``wording`` rows, as k-means++ picks its seeds.
+
+    A wording's chance grows with its ``receipts`` and its squared distance from the picks so far,
+    so a failure whose bodies all differ a little is found as surely as one that always reads alike.
+    The draw comes from a hash and is the same on every run.
+
+    Claims only ever fall. One pass over the table can therefore make several picks from its
+    strongest claims, until they sink below those left out. ``shortlist`` never changes the result.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64("wording"), 12) + 0.5) / 2.0**52
+    drawn = wordings.select("wording", (F.col("receipts") / -F.log(uniform)).alias("pull"))
+    exemplars: list[str] = []
+
+    def claim_of(row: Row) -> float:
+        distance = min((_distance(row.wording, each) for each in exemplars), default=1.0)
+        return row.pull * distance * distance
+
+    while len(exemplars) < kinds:
+        nearest = F.array_min(_distances(exemplars)) if exemplars else F.lit(1.0)
+        claims = drawn.withColumn("claim", F.col("pull") * nearest * nearest)
+        strongest = claims.orderBy(F.desc("claim")).take(shortlist)
+        if not strongest or strongest[0].claim == 0:
+            break
+        left_out = strongest[-1].claim if len(strongest) == shortlist else 0
+        exemplars.append(strongest[0].wording)
+        while len(exemplars) < kinds and claim_of(best := max(strongest, key=claim_of)) > left_out:
+            exemplars.append(best.wording)
+    return exemplars
+
+
+def nearest_exemplar(exemplars: Sequence[str]) -> Column:
+    """The index of the exemplar closest to the row's ``wording``."""
+    distances = _distances(exemplars)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def cluster_error_bodies(
@@ -41,10 +70,9 @@ def cluster_error_bodies(
     """Sort rejections into kinds by their text; ``error_kinds`` has each one's size and example."""
     rejected = read_table(spark, data_dir, "receipts").where(is_rejected() & has_text("body"))
     errors = distinct_receipts(rejected, "status", "body").withColumn("wording", wording())
-    wordings = errors.groupBy("wording").agg(
-        F.count("*").alias("receipts"), F.min("body").alias("example")
-    )
-    clustered = cluster_wordings(checkpoint(wordings), kinds)
+    tallies = [F.count("*").alias("receipts"), F.min("body").alias("example")]
+    wordings = checkpoint(errors.groupBy("wording").agg(*tallies))
+    clustered = wordings.withColumn("cluster_id", nearest_exemplar(choose_exemplars(wordings, kinds)))
     summary = clustered.groupBy("cluster_id").agg(
         F.sum("receipts").alias("receipts"),
         F.max_by("example", F.struct("receipts", "wording")).alias("example"),
@@ -52,3 +80,19 @@ def cluster_error_bodies(
     publish(summary, table_path(output_folder(spark, out_dir), "error_kinds"))
     labels = clustered.select("wording", "cluster_id")
     return lookup(errors, labels, ["wording"]).select("receipt_id", "status", "cluster_id")
+
+
+def _distances(exemplars: Sequence[str]) -> Column:
+    """The Jaccard distance from the row's ``wording`` to each exemplar."""
+    words = F.split("wording", " ")
+
+    def distance(exemplar: Column) -> Column:
+        others = F.split(exemplar, " ")
+        return 1 - F.size(F.array_intersect(words, others)) / F.size(F.array_union(words, others))
+
+    return F.transform(F.lit(list(exemplars)).cast("array<string>"), distance)
+
+
+def _distance(one: str, other: str) -> float:
+    words, others = set(one.split(" ")), set(other.split(" "))
+    return 1 - len(words & others) / len(words | others)
