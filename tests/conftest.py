@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -6,8 +7,10 @@ from pyspark import cloudpickle
 
 import tests
 from docketflow.session import MAX_GROUP_ROWS, build_session
+from docketflow.sources.outputs import KeyedTable, Log, Snapshot
 from tests.helpers import configured, write_tables
 from tests.odd_tables import odd_tables
+from tests.services import Services
 
 # Scripted transports run in worker processes, which may not be able to import the tests.
 cloudpickle.register_pickle_by_value(tests)
@@ -69,3 +72,31 @@ def as_if_huge(spark):
 def at_either_size(request):
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def services(tmp_path) -> Services:
+    (tmp_path / "requests").mkdir()
+    return Services(tmp_path / "requests")
+
+
+@pytest.fixture
+def crash_before_writing(monkeypatch):
+    """A context in which a job dies when it is about to write the named table."""
+
+    @contextmanager
+    def crashing(name):
+        def dying(write):
+            def write_or_die(table, rows, label=None):
+                if table.path.endswith(f"/{name}.parquet"):
+                    raise RuntimeError("made-up crash")
+                return write(table, rows, label)
+
+            return write_or_die
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            for kind in (Log, Snapshot, KeyedTable):
+                patch.setattr(kind, "write", dying(kind.write))
+            yield
+
+    return crashing
