@@ -56,6 +56,15 @@ def first_where(values: ColumnOrName, matches: Callable[[Column], Column]) -> Co
     return F.get(F.filter(values, matches), 0)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value, to be used as a column of its own that later steps may filter on.
+
+    The optimizer copies an ordinary column's expression into every filter on it, and so computes
+    it several times per row. It cannot move a filter past this one-element ``explode``.
+    """
+    return F.explode(F.array(value))
+
+
 def in_python(function: Callable[[Any], Any], value: ColumnOrName, result: DataType) -> Column:
     """Apply a Python function to the non-null values of a column, in Arrow batches."""
     arrow_type = to_arrow_type(result)

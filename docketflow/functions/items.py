@@ -22,8 +22,6 @@ from docketflow.functions.times import is_iso_seconds
 from docketflow.functions.variants import array_length, as_integer, as_string, is_object, member
 from docketflow.protocol import DISTRIBUTIONS, DOCUMENT_FIELDS, FEEDS, Feed
 
-_CASE_DIGITS = 20
-
 
 def in_feed(feed: Feed) -> Column:
     """Whether the row belongs to ``feed``."""
@@ -62,8 +60,7 @@ def case_number_member(item: ColumnOrName = "item") -> Column:
 
 def case_digits(number: ColumnOrName) -> Column:
     """A case number without punctuation or padding; null unless it has exactly 20 digits."""
-    digits = F.regexp_replace(number, "[^0-9]+", "")
-    return F.when(F.length(digits) == _CASE_DIGITS, digits)
+    return F.regexp_substr(F.regexp_replace(number, "[^0-9]+", ""), F.lit(r"\A[0-9]{20}\z"))
 
 
 def folder_id(item: ColumnOrName = "item") -> Column:
@@ -84,10 +81,10 @@ def item_date(item: ColumnOrName = "item") -> Column:
 def publication_details(item: ColumnOrName = "item") -> dict[str, Column]:
     """The members that only publications have. Pages come as numbers or as digit strings."""
     page = member(item, "Pagina")
-    page_text = F.regexp_extract(as_string(page), r"\A[0-9]{1,9}\z", 0)
+    page_text = F.regexp_substr(as_string(page), F.lit(r"\A[0-9]{1,9}\z"))
     return {
         "gazette": as_string(member(item, "Diario")),
-        "page_no": F.coalesce(as_integer(page), F.nullif(page_text, F.lit("")).cast("bigint")),
+        "page_no": F.coalesce(as_integer(page), page_text.cast("bigint")),
     }
 
 

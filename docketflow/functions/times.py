@@ -58,5 +58,4 @@ def week_start(day: ColumnOrName) -> Column:
 
 def is_iso_seconds(text: Column) -> Column:
     """Whether the text is a real date and time spelt exactly ``yyyy-MM-ddTHH:mm:ss``."""
-    exact = F.nullif(F.regexp_extract(text, _ISO_SECONDS, 0), F.lit(""))
-    return F.isnotnull(exact.try_cast("timestamp_ntz"))
+    return F.isnotnull(F.regexp_substr(text, F.lit(_ISO_SECONDS)).try_cast("timestamp_ntz"))

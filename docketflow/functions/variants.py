@@ -7,19 +7,15 @@ accessors return a value only if it really has the JSON type asked for, and null
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import ColumnOrName, first_match, or_false
+from docketflow.functions.columns import ColumnOrName, computed_once, first_match, or_false
 
 # How `to_json` spells the values that count as empty.
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
 def parse_once(text: ColumnOrName) -> Column:
-    """Parse JSON text into a variant, null if invalid; use it as a column of its own.
-
-    The one-element ``explode`` keeps the optimizer from copying the parser into every later filter
-    on the value, which would parse each text several times.
-    """
-    return F.explode(F.array(F.try_parse_json(text)))
+    """Parse JSON text into a variant, null if invalid; use it as a column of its own."""
+    return computed_once(F.try_parse_json(text))
 
 
 def member(value: ColumnOrName, *names: str) -> Column:

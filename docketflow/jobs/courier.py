@@ -58,14 +58,9 @@ class Courier:
         """
         requests = self._to_provider(due, "GET", "poll_path", {"Accept": "application/json"})
         identity = ["poll_id"] if "poll_id" in due.columns else ["run_id", "account_id", "feed"]
-        defaults = {"poll_id": "request_id", "polled_at": "sent_at"}
-        polls = (
-            self.client.send(requests, identity)
-            .withColumnsRenamed({old: new for new, old in defaults.items() if new not in due.columns})
-            .withColumn("envelope_key", by_feed(lambda feed: feed.envelope_key))
-            .drop("request_id", "sent_at", "headers")
-        )
-        return self.log("polls").write(polls, label)
+        polls = self.client.send(requests, identity, "poll_id", "polled_at").drop("headers")
+        envelope_key = by_feed(lambda feed: feed.envelope_key)
+        return self.log("polls").write(polls.withColumn("envelope_key", envelope_key), label)
 
     def post(
         self,
@@ -86,16 +81,15 @@ class Courier:
             "request_bytes": F.octet_length("payload"),
         }
         posts = self.settings.attach(documents, sink).withColumns(additions).drop("payload", *sink)
-        receipts = self.client.send(posts, identity).withColumnRenamed("request_id", "receipt_id")
-        return self.log("receipts").write(receipts, label)
+        return self.log("receipts").write(self.client.send(posts, identity, "receipt_id"), label)
 
     def confirm(self, confirmations: DataFrame, label: str | None = None) -> DataFrame:
         """POST each row's ``payload`` to the provider of its ``feed`` and add to ``acks``."""
         requests = self._to_provider(
             confirmations, "POST", "confirm_path", _JSON_HEADERS, F.col("payload")
         )
-        acks = self.client.send(requests, ["account_id", "payload"])
-        return self.log("acks").write(acks.withColumnRenamed("request_id", "ack_id"), label)
+        acks = self.client.send(requests, ["account_id", "payload"], "ack_id")
+        return self.log("acks").write(acks, label)
 
     def _to_provider(
         self,

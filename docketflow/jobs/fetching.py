@@ -6,8 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.functions.columns import has_text
 from docketflow.functions.items import in_feed
 from docketflow.functions.statuses import fetch_outcome
+from docketflow.functions.urls import resolve_url
 from docketflow.jobs.courier import Courier
 from docketflow.operators.envelopes import with_outcome
 from docketflow.operators.polling import account_feeds
@@ -15,7 +17,7 @@ from docketflow.operators.settings import Settings
 from docketflow.protocol import FEEDS, Feed
 from docketflow.sources.http import REQUEST, HttpClient, request
 from docketflow.sources.outputs import Log
-from docketflow.sources.tables import read_table
+from docketflow.sources.tables import read_table, table_path
 
 
 def due_polls(accounts: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def fetch_urls(
     and the size and SHA-256 of the body.
     """
     requests = rows.withColumn(REQUEST, request("GET", F.col("url"), headers))
-    fetched = client.send(requests, [key]).withColumnRenamed("sent_at", "fetched_at")
+    fetched = client.send(requests, [key], id_column="doc_id", time_column="fetched_at")
     responses = Log(rows.sparkSession, path).write(fetched)
     return responses.select(
         key,
@@ -90,3 +92,19 @@ def fetch_urls(
         F.octet_length("body").cast("bigint").alias("body_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
     )
+
+
+def download_api_descriptions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    client: HttpClient | None = None,
+    settings: Settings | None = None,
+) -> DataFrame:
+    """Download the API description of every account's case system into ``api_docs``."""
+    courier = Courier.open(spark, data_dir, out_dir, client, settings)
+    parts = ["sink_url", "api_description_path"]
+    accounts = read_table(spark, data_dir, "accounts").select("account_id")
+    addressed = courier.settings.attach(accounts, parts).where(has_text("sink_url"))
+    urls = addressed.select("account_id", resolve_url(*parts).alias("url"))
+    return fetch_urls(urls, "account_id", table_path(courier.out_dir, "api_docs"), courier.client)

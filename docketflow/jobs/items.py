@@ -1,4 +1,4 @@
-"""Jobs that keep tables of items: validated, current, versioned and filed as documents."""
+"""Jobs that keep tables of items: recorded, validated, current, versioned and filed."""
 
 import uuid
 
@@ -6,11 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketflow.operators import documents, history
 from docketflow.operators.joins import lookup
-from docketflow.operators.records import ITEM
+from docketflow.operators.records import ITEM, records_of_polls
 from docketflow.plans import sql
 from docketflow.session import checkpoint, output_folder
 from docketflow.sources.outputs import KeyedTable, Log, Snapshot, publish
-from docketflow.sources.tables import read_table, read_tables, table_path
+from docketflow.sources.tables import SCHEMAS, read_table, read_tables, table_path
+
+
+def store_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the items of polls not yet recorded to ``feed_records``, and return the new records.
+
+    This is the step that lets the reports on records run on what a live relay has polled.
+    """
+    path = table_path(output_folder(spark, out_dir), "feed_records")
+    records = Log(spark, path, f"{SCHEMAS['feed_records']}, poll_id bigint")
+    recorded = records.read()
+    polls = read_table(spark, data_dir, "polls")
+    new_polls = lookup(polls, recorded.select("poll_id").distinct(), ["poll_id"], "left_anti")
+    first_id = recorded.selectExpr("coalesce(max(record_id), 0) + 1").scalar()
+    return records.write(records_of_polls(new_polls, first_id))
+
+
+STORED_RECORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY poll_id, pos) AS record_id, run_id, account_id, feed, pos,
+    polled_at, json_normalize(item)::VARCHAR AS item, poll_id
+FROM {sql.POLL_ITEMS}"""
 
 
 def validate_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -72,7 +72,8 @@ def cluster_error_bodies(
     errors = distinct_receipts(rejected, "status", "body").withColumn("wording", wording())
     tallies = [F.count("*").alias("receipts"), F.min("body").alias("example")]
     wordings = checkpoint(errors.groupBy("wording").agg(*tallies))
-    clustered = wordings.withColumn("cluster_id", nearest_exemplar(choose_exemplars(wordings, kinds)))
+    exemplars = choose_exemplars(wordings, kinds)
+    clustered = wordings.withColumn("cluster_id", nearest_exemplar(exemplars))
     summary = clustered.groupBy("cluster_id").agg(
         F.sum("receipts").alias("receipts"),
         F.max_by("example", F.struct("receipts", "wording")).alias("example"),

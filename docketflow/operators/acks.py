@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import has_text, or_false
-from docketflow.functions.items import case_number_member, in_feed, to_payload
+from docketflow.functions.items import (
+    case_number,
+    case_number_member,
+    in_feed,
+    item_key,
+    to_payload,
+)
 from docketflow.functions.statuses import is_accepted
 from docketflow.functions.times import millis_between, to_micros, whole_times
 from docketflow.functions.variants import (
@@ -25,7 +31,7 @@ from docketflow.operators.envelopes import with_item_ids
 from docketflow.operators.joins import join_as_of
 from docketflow.operators.ordered import position, running
 from docketflow.operators.receipts import RECEIPT_ORDER, distinct_receipts
-from docketflow.operators.records import parse_records
+from docketflow.operators.records import ITEM, identified_records, parse_records
 from docketflow.protocol import DISTRIBUTIONS, MAX_IDS_PER_ACK, PUBLICATIONS
 from docketflow.session import checkpoint
 
@@ -83,9 +89,10 @@ def batch_ids(polls: DataFrame, max_ids: int = MAX_IDS_PER_ACK) -> DataFrame:
     """Each publications poll's ids in feed order, cut into lists of at most ``max_ids``."""
     id_lists = with_item_ids(polls.where(in_feed(PUBLICATIONS))).select("poll_id", "ids").distinct()
     starts = F.sequence(F.lit(1), F.nullif(F.array_size("ids"), F.lit(0)), F.lit(max_ids))
-    batches = F.transform(starts, lambda start: F.slice("ids", start, max_ids))
-    return id_lists.select("poll_id", F.posexplode(batches).alias("batch_no", "ids")).select(
-        "poll_id", "batch_no", F.array_size("ids").alias("id_count"), "ids"
+    return (
+        id_lists.select("*", F.posexplode(starts).alias("batch_no", "start"))
+        .withColumn("ids", F.slice("ids", F.col("start"), max_ids))
+        .select("poll_id", "batch_no", F.array_size("ids").alias("id_count"), "ids")
     )
 
 
@@ -148,7 +155,7 @@ def id_confirmations(
     publications: DataFrame, order: Sequence[str], max_ids: int = MAX_IDS_PER_ACK
 ) -> DataFrame:
     """Confirmations for distinct publications: per account, their ids in lists of ``max_ids``."""
-    numbered = running(checkpoint(publications), ["account_id"], order, place=position())
+    numbered = running(publications, ["account_id"], order, place=position())
     ids = F.sort_array(F.collect_list(F.struct("place", "item_id")))["item_id"]
     batch_no = whole_times(F.col("place") - 1, max_ids).alias("batch_no")
     return numbered.groupBy("account_id", batch_no).agg(
@@ -177,6 +184,31 @@ def premature_acks(acks: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def served_after_ack(records: DataFrame, acks: DataFrame) -> DataFrame:
+    """The items that the provider served again although it had taken their confirmation.
+
+    ``confirmed_at`` is the last confirmation between the item's first and last serving.
+    """
+    items = checkpoint(
+        identified_records(records)
+        .withColumns({"item_key": item_key(), "case_number": case_number()})
+        .groupBy(*ITEM, ack_key().alias("ack_key"))
+        .agg(
+            F.min("polled_at").alias("first_served_at"),
+            F.max("polled_at").alias("last_served_at"),
+        )
+        .where("last_served_at > first_served_at")
+        .withColumn("at", to_micros("last_served_at") - 1)
+    )
+    times = {"at": to_micros("sent_at"), "confirmed_at": F.col("sent_at")}
+    confirmations = confirmed_keys(acks).drop("ack_id").distinct().withColumns(times)
+    return (
+        join_as_of(items, confirmations, ACK, "at", "item_id", "confirmed_at")
+        .where("confirmed_at >= first_served_at")
+        .select(*ITEM, "ack_key", "first_served_at", "confirmed_at", "last_served_at")
+    )
+
+
 def match_acks(posts: DataFrame, confirmations: DataFrame, within_micros: int) -> DataFrame:
     """Give each post the first confirmation of its key that follows within the time allowed.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from docketflow.functions.columns import first_match, first_where, or_false
+from docketflow.functions.columns import first_match, or_false
 from docketflow.functions.statuses import is_rejected
 from docketflow.functions.variants import as_array, as_boolean, as_map, as_string, is_object, member
 from docketflow.operators.downloads import distinct_objects, per_distinct_object, with_digest
@@ -86,6 +86,7 @@ def payload_schema_check(
     """
     sent_names = F.lit(list(sent))
     required = F.array_compact(F.transform(as_array("model", "$.required"), as_string))
+    names = F.coalesce(F.array_union(sent_names, required), sent_names)
     field = F.col("field_name")
     sent_type = first_match((field == name, kind) for name, kind in sent.items())
     verdict = first_match(
@@ -102,7 +103,7 @@ def payload_schema_check(
         return (
             _with_model(objects, needle)
             .withColumn("properties", as_map("model", "$.properties"))
-            .withColumn("field_name", F.explode(F.array_union(sent_names, F.nvl(required, sent_names))))
+            .withColumn("field_name", F.explode(names))
             .withColumn("property", F.try_element_at("properties", field))
             .withColumn("declared_type", as_string(member("property", "type")))
             .select("digest", field, "declared_type", verdict.alias("verdict"))

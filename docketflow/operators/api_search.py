@@ -8,6 +8,8 @@ from docketflow.functions.json_text import json_hits
 from docketflow.functions.variants import as_map, as_string, is_truthy, member_text
 from docketflow.operators.downloads import per_distinct_object
 
+_DETAILS = ("parent_key", "matched_key", "value_json")
+
 
 def find_json_key(docs: DataFrame, needle: str) -> DataFrame:
     """Find a key containing ``needle`` in the top two levels of each download, with its value.
@@ -18,7 +20,7 @@ def find_json_key(docs: DataFrame, needle: str) -> DataFrame:
     """
     found = F.col("found")
     outcome = first_match([(found, "found"), (~found, "not_found")], "error")
-    details = [F.when(found, F.col(c)).alias(c) for c in ("parent_key", "matched_key", "value_json")]
+    details = [F.when(found, F.col(name)).alias(name) for name in _DETAILS]
     searched = per_distinct_object(docs, lambda objects: _best_matches(objects, needle), "left")
     return searched.select("doc_id", outcome.alias("outcome"), *details)
 
@@ -40,7 +42,8 @@ def _best_matches(objects: DataFrame, needle: str) -> DataFrame:
         return as_map(F.try_element_at("top", key))
 
     last_parent = first_where(
-        F.reverse(F.json_object_keys("body")), lambda key: F.exists(F.map_keys(children(key)), matches)
+        F.reverse(F.json_object_keys("body")),
+        lambda key: F.exists(F.map_keys(children(key)), matches),
     )
     parent, key = F.col("parent_key"), F.col("matched_key")
     is_string = F.isnotnull(as_string("value"))
@@ -52,5 +55,5 @@ def _best_matches(objects: DataFrame, needle: str) -> DataFrame:
         .withColumn("matched_key", first_where(F.json_object_keys("text"), matches))
         .withColumn("value", F.try_element_at(F.coalesce(children(parent), "top"), key))
         .withColumns({"found": is_truthy("value"), "value_json": value_json})
-        .select("digest", "found", "parent_key", "matched_key", "value_json")
+        .select("digest", "found", *_DETAILS)
     )

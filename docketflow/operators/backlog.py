@@ -37,6 +37,23 @@ def backlog_records(records: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def stopped_runs(records: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The runs that left records without any attempt, with how far they got."""
+    attempts = receipts.groupBy("record_id").agg(F.max("sent_at").alias("sent_at"))
+    return (
+        records.dropDuplicates(["record_id"])
+        .join(attempts, "record_id", "left")
+        .groupBy("run_id", "account_id")
+        .agg(
+            F.min("polled_at").alias("started_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.count("*").alias("records"),
+            F.count_if(F.isnull("sent_at")).alias("unsent"),
+        )
+        .where("unsent > 0")
+    )
+
+
 def item_timeline(records: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per served item: ``arrived_at`` and ``accepted_at``, which is null or not before it."""
     arrivals = (

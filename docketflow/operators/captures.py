@@ -17,7 +17,7 @@ def classify_captures(captures: DataFrame) -> DataFrame:
     """
     content, text = F.col("content"), F.col("text")
     has_bom = or_false(F.startswith(content, F.lit(codecs.BOM_UTF8)))
-    unmarked = F.when(has_bom, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(content)
+    unmarked = F.substr(content, F.when(has_bom, len(codecs.BOM_UTF8) + 1).otherwise(1))
     is_json = text.rlike(r"\A[ \t\r\n]*[\[{]") & F.isnotnull(F.try_parse_json(text))
     kind = first_match(
         [

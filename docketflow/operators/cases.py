@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.functions.columns import computed_once
 from docketflow.functions.items import case_digits, case_number, folder_id, in_feed
 from docketflow.functions.times import to_micros
 from docketflow.operators.graphs import connected_components
@@ -19,9 +20,7 @@ _FOLDER_NODE = "folder:"
 
 def route_to_folders(records: DataFrame, folders: DataFrame) -> DataFrame:
     """For each record, the newest of its case's folders that was open when it was served."""
-    served = checkpoint(
-        _with_case(records).select("record_id", *CASE, to_micros("polled_at").alias("at")).distinct()
-    )
+    served = _with_case(records).select("record_id", *CASE, to_micros("polled_at").alias("at"))
     open_periods = folders.select(
         "account_id",
         case_digits("case_number").alias("case_digits"),
@@ -34,7 +33,7 @@ def route_to_folders(records: DataFrame, folders: DataFrame) -> DataFrame:
         .when(F.col("covering") == 0, "no_folder")
         .otherwise("routed")
     )
-    return join_covering(served, open_periods, CASE, "record_id").select(
+    return join_covering(served.distinct(), open_periods, CASE, "record_id").select(
         "record_id",
         "case_digits",
         F.col("covering").alias("candidates"),
@@ -52,6 +51,7 @@ def case_activity(records: DataFrame) -> DataFrame:
         .agg(F.min("polled_at").alias("at"))
     )
     at, published, assigned = F.col("at"), in_feed(PUBLICATIONS), in_feed(DISTRIBUTIONS)
+    follows = published & (at >= F.col("assigned_at"))
     assignments = events.groupBy(*CASE).agg(F.min(F.when(assigned, at)).alias("assigned_at"))
     return (
         lookup(events, assignments, CASE, "inner")
@@ -60,7 +60,7 @@ def case_activity(records: DataFrame) -> DataFrame:
             F.count_if(published).alias("publications"),
             F.count_if(assigned).alias("distributions"),
             F.min("assigned_at").alias("assigned_at"),
-            F.min(F.when(published & (at >= F.col("assigned_at")), at)).alias("next_publication_at"),
+            F.min(F.when(follows, at)).alias("next_publication_at"),
             F.max(at).alias("last_event_at"),
         )
     )
@@ -92,4 +92,5 @@ def case_folder_groups(records: DataFrame) -> DataFrame:
 
 
 def _with_case(records: DataFrame) -> DataFrame:
-    return parse_records(records).withColumn("case_digits", case_digits(case_number()))
+    digits = computed_once(case_digits(case_number()))
+    return parse_records(records).withColumn("case_digits", digits)

@@ -1,4 +1,4 @@
-"""Opening feed responses. A response is an array of items, bare or under the feed's envelope key."""
+"""Opening feed responses: arrays of items, bare or under the feed's envelope key."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,10 +1,11 @@
 """Graph algorithms whose number of passes grows with the logarithm of the graph."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.operators.joins import lookup
+from docketflow.operators.ordered import has_group_over
 from docketflow.session import checkpoint, max_group_rows
 
 
@@ -47,12 +48,11 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
 
 
 def _components(edges: DataFrame, scope: str, seed: int) -> DataFrame:
-    limit = max_group_rows(edges.sparkSession)
-    if edges.groupBy(scope).count().where(F.col("count") > limit).isEmpty():
+    if not has_group_over(edges, [scope], max_group_rows(edges.sparkSession)):
         schema = edges.selectExpr(scope, "a AS node", "b AS component").schema.toNullable()
         return edges.groupBy(scope).applyInArrow(_union_find, schema)
 
-    def hashed(end: str):
+    def hashed(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
     merges = checkpoint(
@@ -66,7 +66,8 @@ def _components(edges: DataFrame, scope: str, seed: int) -> DataFrame:
     smaller = edges.where("a != b").selectExpr(scope, "least(a, b) AS a", "greatest(a, b) AS b")
     labels = _components(checkpoint(smaller.distinct()), scope, seed + 1)
     labelled = lookup(merges, labels.withColumnRenamed("node", "merged"), [scope, "merged"])
-    return checkpoint(labelled.selectExpr(scope, "node", "coalesce(component, merged) AS component"))
+    component = F.coalesce("component", "merged").alias("component")
+    return checkpoint(labelled.select(scope, "node", component))
 
 
 def _union_find(edges: pa.Table) -> pa.Table:

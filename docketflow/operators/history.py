@@ -37,7 +37,9 @@ def merge_item_states(states: DataFrame) -> DataFrame:
 
 def describe_item_states(states: DataFrame) -> DataFrame:
     """Merged states as flat rows; ``action`` tells what the polls did to the item's history."""
-    action = first_match([(~F.col("in_polls"), "kept"), (F.col("in_history"), "updated")], "inserted")
+    action = first_match(
+        [(~F.col("in_polls"), "kept"), (F.col("in_history"), "updated")], "inserted"
+    )
     return states.select(
         *ITEM,
         "first_seen",

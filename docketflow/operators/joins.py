@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.operators.ordered import latest, maximum, running, total
+from docketflow.functions.columns import or_false
+from docketflow.operators.ordered import has_group_over, latest, maximum, running, total
+from docketflow.session import checkpoint, max_group_rows
+
+_FEW_SPANS = 32
 
 # Added to points on a line to make them all positive; the greatest long stands for "no end".
 _LINE_OFFSET = 1 << 62
@@ -24,6 +28,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def mark_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``is_latest``, true for the last row of each group. ``order`` tells its rows apart."""
+    place = F.struct(*order)
+    last = rows.groupBy(*keys).agg(F.max(place).alias("_last"))
+    is_latest = (place == F.col("_last")).alias("is_latest")
+    return lookup(rows, last, keys).select(*rows.columns, is_latest)
+
+
 def join_as_of(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, row_id: str, value: str
 ) -> DataFrame:
@@ -48,6 +60,31 @@ def join_covering(
     run from ``start`` up to but not including ``end``, which is null for an open span. The result
     is ``keys``, ``point_id``, ``covering`` and ``value``, one row per point.
 
+    If every group has only a few spans, each point gets them as one short array.
+    """
+    few = min(_FEW_SPANS, max_group_rows(spans.sparkSession))
+    if has_group_over(spans, keys, few):
+        return _sweep_covering(checkpoint(points), spans, keys, point_id)
+
+    def covers(span: Column) -> Column:
+        return (span["start"] <= F.col("at")) & ~or_false(span["end"] <= F.col("at"))
+
+    as_array = F.collect_list(F.struct("start", "end", "value"))
+    listed = spans.groupBy(*keys).agg(as_array.alias("spans"))
+    values = F.filter("spans", covers)["value"]
+    return lookup(points, listed, keys).select(
+        *keys,
+        point_id,
+        F.zeroifnull(F.array_size(values)).cast("bigint").alias("covering"),
+        F.array_max(values).alias("value"),
+    )
+
+
+def _sweep_covering(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], point_id: str
+) -> DataFrame:
+    """:func:`join_covering` for groups with any number of spans.
+
     A span is cut where the highest bit in which its ends differ flips. That leaves the tail of one
     power-of-two cell and the head of the next, and covering a point by a tail or a head is a
     one-sided test, which a running sum and maximum answer. A point visits one cell for each cell
@@ -89,10 +126,3 @@ def join_covering(
         .groupBy(*keys, point_id)
         .agg(F.zeroifnull(F.sum("covering")).alias("covering"), F.max("value").alias("value"))
     )
-
-
-def mark_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``is_latest``, true for the last row of each group. ``order`` tells its rows apart."""
-    place = F.struct(*order)
-    last = rows.groupBy(*keys).agg(F.max(place).alias("_last"))
-    return lookup(rows, last, keys).select(*rows.columns, (place == F.col("_last")).alias("is_latest"))

@@ -55,9 +55,7 @@ def previous(value: ColumnOrName) -> Scan:
     return Scan(boxed, None, lambda a, b: F.coalesce(b, a)["value"])
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
-) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed in ascending ``order`` within each group of ``keys``.
 
     ``order`` must tell the rows of a group apart.
@@ -107,7 +105,9 @@ class OrderedGroups:
 
     def _carries(self, local: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What each slice hands to the next. Only its last group can continue there."""
-        finals = [(F.col("_local")[n] if s.aggregate else s.value).alias(n) for n, s in scans.items()]
+        finals = [
+            (F.col("_local")[n] if s.aggregate else s.value).alias(n) for n, s in scans.items()
+        ]
         last_row = F.max_by(
             F.struct(F.struct(*self.keys).alias("_group"), *finals),
             F.struct(*self.keys, *self.order),
@@ -125,6 +125,11 @@ class OrderedGroups:
         )
 
 
+def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether any group has more than ``limit`` rows."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
 def _over(scan: Scan, window: WindowSpec) -> Column:
     if scan.aggregate is None:
         return F.lag(scan.value).over(window)
@@ -141,4 +146,4 @@ def _has_large_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     limit = max_group_rows(rows.sparkSession)
     stride = max(1, limit // _PROBES_PER_FULL_GROUP)
     probes = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
-    return not probes.groupBy(*keys).count().where(F.col("count") * stride > limit).isEmpty()
+    return has_group_over(probes, keys, limit // stride)

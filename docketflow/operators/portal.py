@@ -88,19 +88,18 @@ def split_delta_frames(steps: DataFrame) -> DataFrame:
 
 
 def classify_redirects(frames: DataFrame) -> DataFrame:
-    """Decode the redirects among :func:`split_delta_frames`: expired login, server error or other."""
-    target, kind = F.col("target"), F.col("kind")
+    """Decode the redirects among :func:`split_delta_frames`: expired login, error or other."""
+    target = F.col("target")
+
+    def parameter(kind: str, name: str) -> Column:
+        return F.when(F.col("kind") == kind, urls.query_parameter(target, name))
+
     return (
         frames.where(F.col("frame_type") == REDIRECT_FRAME)
         .select("run_id", "pos", urls.form_unescape(F.col("content")).alias("target"))
         .withColumn("kind", redirect_kind(target, "other"))
-        .withColumn(
-            "return_url", F.when(kind == "login_required", urls.query_parameter(target, "ReturnUrl"))
-        )
-        .withColumn(
-            "exception_id",
-            F.when(kind == "server_error", urls.query_parameter(target, "ExceptionIdentifier")),
-        )
+        .withColumn("return_url", parameter("login_required", "ReturnUrl"))
+        .withColumn("exception_id", parameter("server_error", "ExceptionIdentifier"))
     )
 
 

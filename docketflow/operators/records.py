@@ -1,4 +1,4 @@
-"""Feed records, one per serving of an item: typing them, ordering them and pacing their delivery."""
+"""Feed records, one per serving of an item: typing, ordering and pacing them."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from docketflow.functions import items
 from docketflow.functions.times import SECOND, from_micros, millis_between, to_micros
 from docketflow.functions.variants import as_map, is_object, json_type, parse_once
-from docketflow.operators.ordered import in_order, maximum, position, running
+from docketflow.operators.envelopes import distinct_polls, explode_items, with_outcome
+from docketflow.operators.ordered import in_order, maximum, position, running, total
 from docketflow.protocol import DISTRIBUTIONS, FEEDS, PUBLICATIONS
+from docketflow.session import checkpoint
 
 # What identifies an item, and the order of its servings.
 ITEM = ["account_id", "feed", "item_id"]
@@ -30,6 +32,26 @@ def identified_records(records: DataFrame) -> DataFrame:
     return parse_records(records).where("item_id IS NOT NULL")
 
 
+def records_of_polls(polls: DataFrame, first_id: Column) -> DataFrame:
+    """The items of distinct polls as records, with ids from ``first_id`` in poll and feed order.
+
+    Only the polls' item counts are summed up in order; the items themselves are never sorted.
+    """
+    counts = checkpoint(with_outcome(polls).select("poll_id", "item_count").distinct())
+    ends = running(counts, [], ["poll_id"], end=total("item_count"))
+    starts = ends.select("poll_id", (first_id + F.col("end") - F.col("item_count")).alias("start"))
+    return explode_items(distinct_polls(polls).join(starts, "poll_id")).selectExpr(
+        "start + pos AS record_id",
+        "run_id",
+        "account_id",
+        "feed",
+        "pos",
+        "polled_at",
+        "to_json(item) AS item",
+        "poll_id",
+    )
+
+
 def union_feeds(records: DataFrame) -> DataFrame:
     """Both feeds in one typed table. The columns of the other feed are null; servings all stay."""
     details = {

@@ -10,12 +10,14 @@ from docketflow.functions.columns import has_text, names_where
 from docketflow.operators.joins import lookup
 from docketflow.protocol import REQUIRED_SETTINGS
 
-# Where the feeds lie below an account's `provider_url`, unless its settings say otherwise.
+# Unless an account's settings say otherwise: where the feeds lie below its `provider_url`, and
+# where the API description lies as seen from its `sink_url`.
 DEFAULT_PATHS = {
     "pub_poll_path": "publications",
     "pub_confirm_path": "publications/confirm",
     "dist_poll_path": "distributions",
     "dist_confirm_path": "distributions/confirm",
+    "api_description_path": "/api/description",
 }
 
 

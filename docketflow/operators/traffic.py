@@ -22,7 +22,8 @@ _BURST_COUNTS = ["failures", "client_errors", "server_errors", "transport_errors
 
 def retry_yield(receipts: DataFrame) -> DataFrame:
     """How often resending an unaccepted item works, by attempt and by the status just before."""
-    posts = distinct_receipts(receipts.where("item_key IS NOT NULL"), *DELIVERY, "sent_at", "status")
+    keyed = receipts.where("item_key IS NOT NULL")
+    posts = distinct_receipts(keyed, *DELIVERY, "sent_at", "status")
     accepted = or_false(is_accepted()).cast("int")
     attempts = running(
         posts,
@@ -129,14 +130,14 @@ def throttle_violations(receipts: DataFrame) -> DataFrame:
     events = posts.withColumn("kind", F.explode(kinds)).withColumn(
         "at", F.array("replied", until, "sent")[kind]
     )
-    counted = running(
-        events, ["account_id"], ["at", "kind", "receipt_id"], before=total((kind == post).cast("int"))
-    )
+    is_post = (kind == post).cast("int")
+    counted = running(events, ["account_id"], ["at", "kind", "receipt_id"], before=total(is_post))
     others_before = F.col("before") - (F.col("sent") < F.col("at")).cast("int")
     signed = F.when(kind == wait_end, others_before).otherwise(-others_before)
     return (
         counted.where(kind != post)
-        .groupBy("receipt_id", "account_id", "wait_seconds", from_micros("replied").alias("replied_at"))
+        .withColumn("replied_at", from_micros("replied"))
+        .groupBy("receipt_id", "account_id", "wait_seconds", "replied_at")
         .agg(F.sum(signed).alias("posts_during_wait"))
     )
 

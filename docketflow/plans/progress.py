@@ -24,6 +24,18 @@ SELECT record_id, run_id, account_id, feed, item_key, polled_at FROM {sql.RECORD
 ANTI JOIN (SELECT * FROM receipts WHERE {sql.ACCEPTED}) USING (account_id, item_key)"""
 
 
+def stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs that stopped midway, to see what resuming them would send."""
+    return backlog.stopped_runs(*read_tables(spark, data_dir, "feed_records", "receipts"))
+
+
+STOPPED_RUNS_SQL = """
+SELECT r.run_id, r.account_id, min(polled_at) AS started_at, max(sent_at) AS last_sent_at,
+    count(DISTINCT record_id) AS records,
+    count(DISTINCT record_id) FILTER (receipt_id IS NULL) AS unsent
+FROM feed_records r LEFT JOIN receipts USING (record_id) GROUP BY ALL HAVING unsent > 0"""
+
+
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report by feed and week how long items wait until the case system accepts them."""
     return backlog.delivery_lag(*read_tables(spark, data_dir, "feed_records", "receipts"))
@@ -125,3 +137,20 @@ LEFT JOIN (SELECT * FROM receipts WHERE {sql.ACCEPTED}) r
     AND if(r.feed = 'publications', item_key, case_number)
         = if(n.feed = 'publications', 'publications:' || ack_key, ack_key)
 GROUP BY n.account_id, n.feed, ack_key HAVING accepted_at IS NULL OR accepted_at > confirmed_at"""
+
+
+def served_after_ack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the items that the provider kept serving after it had taken their confirmation."""
+    return acks.served_after_ack(*read_tables(spark, data_dir, "feed_records", "acks"))
+
+
+SERVED_AFTER_ACK_SQL = f"""
+WITH served AS (
+    SELECT account_id, feed, item_id,
+        if(feed = 'publications', item_id::VARCHAR, case_number) AS ack_key,
+        min(polled_at) AS first_served_at, max(polled_at) AS last_served_at
+    FROM {sql.RECORDS} WHERE item_id IS NOT NULL GROUP BY ALL)
+SELECT account_id, feed, item_id, ack_key, first_served_at, max(sent_at) AS confirmed_at,
+    last_served_at
+FROM served JOIN {sql.CONFIRMED_KEYS} USING (account_id, feed, ack_key)
+WHERE sent_at >= first_served_at AND sent_at < last_served_at GROUP BY ALL"""

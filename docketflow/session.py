@@ -22,6 +22,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop its checkpoint files once nothing uses them, which a long stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of the relay generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -28,8 +28,8 @@ REQUEST = "request"
 CONTEXT = "context"
 
 _EXCHANGE = """
-    request_id bigint, sent_at timestamp_ntz, elapsed_ms int, status int,
-    headers map<string, string>, body string, error string"""
+    _id bigint, _time timestamp_ntz, elapsed_ms int, status int, headers map<string, string>,
+    body string, error string"""
 _REPLIES_IN_MEMORY = 512
 _MASK = "[secret]"
 
@@ -139,12 +139,19 @@ class HttpClient:
         if self.threads_per_task < 1 or (self.max_concurrency is not None and self._threads < 1):
             raise ValueError("max_concurrency and threads_per_task must be at least 1")
 
-    def send(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Replace the ``request`` column by ``request_id``, ``sent_at``, ``elapsed_ms`` and reply.
+    def send(
+        self,
+        rows: DataFrame,
+        spread_by: Sequence[str],
+        id_column: str = "request_id",
+        time_column: str = "sent_at",
+    ) -> DataFrame:
+        """Replace each row's ``request`` by its reply.
 
-        The reply is ``status``, ``headers`` and ``body``, or else ``error``. The columns
-        ``spread_by`` should identify a row; they deal the rows evenly over the sending tasks, so
-        that one large poll or account is not sent by one task.
+        The reply is ``elapsed_ms`` with ``status``, ``headers`` and ``body``, or with ``error``.
+        Rows that lack ``id_column`` or ``time_column`` get a unique id and the time of sending, in
+        UTC, under those names. The columns ``spread_by`` should identify a row; they deal the rows
+        evenly over the sending tasks, so that one large poll or account is not sent by one task.
 
         Every action on the result makes the requests again. Write it once and use what was written.
         """
@@ -165,7 +172,10 @@ class HttpClient:
         # Ids count up from the current nanosecond. No request is that quick, so the ids of a
         # later send start above these, and no table has to be asked for its highest id.
         sender = _Sender(self, self._threads, time.time_ns(), tasks, to_arrow_type(exchange))
-        return outgoing.mapInArrow(sender.send_partition, schema)
+        stamps = {"_id": id_column, "_time": time_column}
+        lacking = {stamp: name for stamp, name in stamps.items() if name not in kept}
+        sent = outgoing.mapInArrow(sender.send_partition, schema)
+        return sent.withColumnsRenamed(lacking).drop(*stamps)
 
     @property
     def _threads(self) -> int:

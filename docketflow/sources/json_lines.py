@@ -7,6 +7,7 @@ as JSON rather than as a string.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.functions.columns import computed_once
 from docketflow.functions.json_text import readable_json
 from docketflow.operators.downloads import distinct_bodies, with_digest
 from docketflow.operators.joins import lookup
@@ -21,8 +22,7 @@ def save_documents(docs: DataFrame, path: str) -> None:
     """Add each successful download that parses as JSON, unless it is saved already."""
     if has_files(docs.sparkSession, path):
         docs = docs.join(read_documents(docs.sparkSession, path), "doc_id", "left_anti")
-    # As in `parse_once`, exploding keeps the filter from running the Python step a second time.
-    document = F.explode(F.array(readable_json("body"))).alias("document")
+    document = computed_once(readable_json("body")).alias("document")
     readable = distinct_bodies(docs).select("digest", document).where("document IS NOT NULL")
     header = F.to_json(F.struct("doc_id", "account_id", "fetched_at"), _MICROSECONDS)
     line = F.concat(F.rtrim(header, F.lit("}")), F.lit(_DOCUMENT_KEY), "document", F.lit("}"))

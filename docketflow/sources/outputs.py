@@ -21,7 +21,7 @@ _COMMIT_MARKER = re.compile(rf"(.*/commit=(\d+)\.({_LABEL})\.\w+)/_SUCCESS")
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, on any file system that Spark can read."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    glob = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal}/{pattern}")
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
     matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
     return [match.getPath().toString() for match in matches or []]
 
@@ -62,7 +62,7 @@ class _Commit(NamedTuple):
 
 
 class _CommittedTable:
-    """A folder of commits. ``schema`` spares reading it from files, and describes an empty table."""
+    """A folder of commits. Without a ``schema`` it cannot be read before its first write."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
@@ -152,10 +152,12 @@ class KeyedTable(_CommittedTable):
         live = self._live_commits()
         current = self._load(live[:1])
         columns = current.columns
-        if live[1:]:
-            # Commit numbers are zero-padded, so the greatest file path is the latest write.
-            latest = F.max_by(F.struct(*columns), "_metadata.file_path").alias("row")
-            changed = self._load(live[1:]).groupBy(*self.keys).agg(latest).select("row.*")
+        if len(live) > 1:
+            changed = self._load(live[1:])
+            if len(live) > 2:
+                # Commit numbers are zero-padded, so the greatest file path is the latest write.
+                latest = F.max_by(F.struct(*columns), "_metadata.file_path").alias("row")
+                changed = changed.groupBy(*self.keys).agg(latest).select("row.*")
             current = current.join(changed, self.keys, "left_anti").unionByName(changed)
         if matching is not None:
             current = current.join(matching.select(*self.keys).distinct(), self.keys, "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import first_match
+from docketflow.functions.columns import computed_once, first_match
 from docketflow.protocol import FEEDS
 from docketflow.sources.outputs import append_new
 from docketflow.sources.tables import SCHEMAS, table_path
@@ -29,8 +29,7 @@ def read_poll_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return (
         spark.read.text(landing_dir, recursiveFileLookup=True)
         .selectExpr("_metadata.file_path AS file_name", "value AS line")
-        # As in `parse_once`, this keeps later filters from parsing the line again.
-        .withColumn("poll", F.explode(F.array(parsed)))
+        .withColumn("poll", computed_once(parsed))
         .withColumns({"damage": damage, "poll": F.col("poll").dropFields("unparsed")})
     )
 

@@ -35,10 +35,10 @@ def relay_stream(
     def relay(batch: DataFrame, label: str) -> None:
         stamps = batch.select("poll_id", "polled_at")
         new = first_arrivals(stamps, label, state, "poll_id", "polled_at")
-        polls = distinct_polls(batch).join(new, "poll_id", "left_semi")
+        polls = batch.join(new, "poll_id", "left_semi")
         failed = with_outcome(polls).where("outcome NOT IN ('ok', 'empty')").drop("item_count")
-        courier.log("quarantined_polls").write(failed, label)
-        relay_undelivered(polls, courier, label=label)
+        courier.log("quarantined_polls").write(distinct_polls(failed), label)
+        relay_undelivered(distinct_polls(polls), courier, label=label)
 
     pace.run(pace.read(spark, data_dir, "polls"), relay, state)
     return _progress(courier)

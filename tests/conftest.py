@@ -19,7 +19,8 @@ cloudpickle.register_pickle_by_value(tests)
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        # Two attempts per task, so that a test can lose a worker and see the job go on.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

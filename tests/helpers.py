@@ -20,6 +20,14 @@ START = datetime(2025, 3, 9, 2, 0)
 # Columns of JSON text, whose spelling is free.
 JSON_COLUMNS = ("item", "payload", "value_json")
 
+# The types that Spark calls by another name.
+DUCKDB_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "BIGINT[]": "array<bigint>",
+}
+
 
 def at(**offset) -> datetime:
     return START + timedelta(**offset)
@@ -146,13 +154,14 @@ def tuples(frame, *columns) -> list[tuple]:
 
 
 def assert_matches_sql(frame, sql: str, folder) -> None:
-    """The frame has the columns and rows that DuckDB gets from the same data folder."""
+    """The frame has the columns, types and rows that DuckDB gets from the same data folder."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)
         expected = database.sql(sql)
-        assert frame.columns == expected.columns
+        types = [DUCKDB_TYPES.get(str(each), str(each).lower()) for each in expected.types]
+        assert frame.dtypes == list(zip(expected.columns, types))
         got, wanted = (_bag(frame.columns, rows) for rows in (frame.collect(), expected.fetchall()))
     surplus, lacking = list(got - wanted), list(wanted - got)
     assert not surplus and not lacking, f"unexpected: {surplus[:3]}, missing: {lacking[:3]}"

@@ -29,7 +29,7 @@ DATES = [
     None,
 ]
 STATUSES = [200] * 5 + [201, 204, 299, 302, 399, 400, 401, 429, 500, 503, 599, 600, None]
-SECONDS = [0, 0, 1, 2, 59, 60, 600, 1200, 1201, 3600, 3601, 79_199, 79_200, 86_400, 259_200, 900_000]
+SECONDS = [0, 0, 1, 2, 59, 60, 600, 1200, 1201, 3600, 3601, 79199, 79200, 86400, 259200, 900000]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -94,7 +94,8 @@ class _Dice(random.Random):
         return self.pick(*[self.object(members)] * 30, {}, [{"Id": 1}], '{"Id": 1}', 1, None, False)
 
     def incomplete_account(self, n):
-        return account(n, **{name: self.pick("x", " ", "0", "", None) for name in REQUIRED_SETTINGS})
+        settings = {name: self.pick("x", " ", "0", "", None) for name in REQUIRED_SETTINGS}
+        return account(n, **settings)
 
     def poll(self, n):
         feed = self.choice(FEEDS)

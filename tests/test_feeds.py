@@ -42,7 +42,7 @@ def test_every_poll_outcome(spark, data_dir):
     assert outcomes == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
-def test_bare_and_wrapped_arrays_give_the_same_items_and_only_true_integers_are_ids(spark, data_dir):
+def test_bare_and_wrapped_arrays_agree_and_only_true_integers_are_ids(spark, data_dir):
     array = '[{"Id":0},{"Id":0},{"Id":"1"},{"Id":1.0},{"Id":1e2},{"Id":9223372036854775808},null]'
     folder = data_dir(polls=[poll(1, array), poll(2, f'{{"Publicacoes":{array}}}')] * 2)
     expected = [("object", 0)] * 2 + [("object", None)] * 4 + [("null", None)]

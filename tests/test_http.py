@@ -10,7 +10,8 @@ import requests
 from pyspark.sql import functions as F
 from urllib3 import HTTPResponse
 
-from docketflow.jobs.fetching import fetch_urls, scan_feeds
+from docketflow.jobs.fetching import download_api_descriptions, fetch_urls, scan_feeds
+from docketflow.plans.api import find_json_key
 from docketflow.sources.http import Auth, HttpClient, NetworkTransport, Reply, request
 from tests.helpers import account, read_rows, tuples
 from tests.services import made_up_secret
@@ -126,3 +127,11 @@ def test_scanning_uses_each_feeds_login_and_reports_refusals(spark, data_dir, se
     assert len(services.requests()) == len(read_rows(out_dir, "polls")) == 3
     refused = read_rows(out_dir, "refused_accounts")
     assert [(row["account_id"], row["feed"]) for row in refused] == [(1, "distributions")]
+
+
+def test_downloaded_descriptions_can_be_searched(spark, data_dir, services, out_dir):
+    folder = data_dir(accounts=[account(1), account(2, sink_url=None)])
+    client = services.client(lambda _: Reply(200, '{"wanted": 1}'))
+    downloaded = download_api_descriptions(spark, folder, out_dir, client)
+    assert tuples(downloaded, "url") == [("https://cases1.example/api/description",)]
+    assert tuples(find_json_key(spark, out_dir, "wanted"), "outcome") == [("found",)]

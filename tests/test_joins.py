@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from docketflow.operators.joins import join_as_of, join_covering, lookup
 from tests.helpers import configured, tuples
 
@@ -32,7 +34,8 @@ def test_as_of_join_takes_the_last_change_at_or_before(spark, at_either_size):
     assert [value for _, value in tuples(joined, "id", "value")] == [None, "a", "a", "b", "b", None]
 
 
-def test_covering_spans_equal_testing_every_pair(spark, at_either_size):
+@pytest.mark.parametrize("span_count", [30, 200])
+def test_covering_spans_equal_testing_every_pair(spark, at_either_size, span_count):
     dice = random.Random(5)
 
     def place():
@@ -41,7 +44,7 @@ def test_covering_spans_equal_testing_every_pair(spark, at_either_size):
     points = [(dice.randrange(4), n, place()) for n in range(300)]
     spans = [
         (dice.randrange(3), start, dice.choice([None, start, start + 1, place(), place()]), n)
-        for n, start in enumerate(place() for _ in range(200))
+        for n, start in enumerate(place() for _ in range(span_count))
     ]
     expected = []
     for key, n, at in points:

@@ -22,7 +22,8 @@ def area_under_roc(scored: pd.DataFrame) -> float:
 @pytest.mark.parametrize("size, floor", [("sf0.01", 0.6), ("sf0.1", 0.65)])
 def test_failure_scores_rank_held_out_failures_higher(spark, samples, size, floor):
     scored = predict_delivery_failure(spark, str(samples / size)).toPandas()
-    days = {row["receipt_id"]: row["sent_at"].date() for row in read_rows(samples / size, "receipts")}
+    receipts = read_rows(samples / size, "receipts")
+    days = {row["receipt_id"]: row["sent_at"].date() for row in receipts}
     cut = max(days.values()) - timedelta(20)
     assert sorted(scored["receipt_id"]) == sorted(n for n, day in days.items() if day >= cut)
     assert scored["failure_probability"].between(0, 1).all()
@@ -70,7 +71,8 @@ def test_error_kinds_follow_the_statuses_that_they_never_saw(spark, samples, out
     sizes = {kind: counts.total() for kind, counts in statuses.items()}
     assert set(sizes) <= set(range(20))
     assert sum(max(counts.values()) for counts in statuses.values()) >= 0.8 * sum(sizes.values())
-    assert {row["cluster_id"]: row["receipts"] for row in read_rows(out_dir, "error_kinds")} == sizes
+    summary = read_rows(out_dir, "error_kinds")
+    assert {row["cluster_id"]: row["receipts"] for row in summary} == sizes
 
 
 @pytest.mark.parametrize("bodies", [[], ["404", "500"], ["Pasta 12 não há", "PASTA 98 NÃO HÁ"]])

@@ -36,8 +36,8 @@ def test_a_failed_or_half_written_version_leaves_the_last_one_current(spark, out
     snapshot.write(spark.range(1))
     with pytest.raises(PySparkException):
         snapshot.write(failing(spark), "next")
-    unfinished = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{out_dir}/commit=00000002.next.dead")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(9).write.options(**unmarked).parquet(f"{out_dir}/commit=00000002.next.dead")
     assert tuples(snapshot.read()) == [(0,)]
     snapshot.write(spark.range(2), "next")
     assert tuples(snapshot.read()) == [(0,), (1,)]

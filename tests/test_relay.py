@@ -1,5 +1,7 @@
 """The relay and its recovery jobs, judged by the requests that they really make."""
 
+import os
+from contextlib import suppress
 from pathlib import Path
 
 from docketflow.jobs.confirmations import ack_case_numbers, ack_id_batches
@@ -49,10 +51,12 @@ def test_the_plain_relay_posts_every_item_and_keeps_every_reply(spark, data_dir,
         "Accept": "application/json",
     }
 
-    assert [row["body"] for row in read_rows(out_dir, "rejections")] == ["reply to publications:2"] * 2
+    rejections = read_rows(out_dir, "rejections")
+    assert [row["body"] for row in rejections] == ["reply to publications:2"] * 2
     skipped = read_rows(out_dir, "skipped_accounts")
     assert {row["account_id"]: row["missing_count"] for row in skipped} == {2: 1, 3: 6}
-    assert "s3cret" not in str([read_rows(out_dir, table.stem) for table in Path(out_dir).iterdir()])
+    for table in Path(out_dir).iterdir():
+        assert "s3cret" not in str(read_rows(out_dir, table.stem))
     assert tuples(relay_summary(spark, out_dir)) == [
         ("distributions", 1, 1, 0, 0),
         ("publications", 4, 1, 2, 1),
@@ -67,6 +71,21 @@ def test_stored_records_are_each_posted_once(spark, data_dir, services):
     assert services.posted_keys() == ["", "publications:4", "publications:4"]
 
 
+def test_a_lost_worker_repeats_posts_but_doubles_no_receipt(spark, data_dir, services, tmp_path):
+    def dies_once(_):
+        with suppress(FileExistsError):
+            (tmp_path / "died").touch(exist_ok=False)
+            os._exit(1)
+        return Reply(200)
+
+    records = [record(n, {"Id": n}) for n in range(40)]
+    folder = data_dir(feed_records=records, accounts=[account(1)])
+    delivered = deliver_documents(spark, folder, None, services.client(dies_once))
+    assert (tmp_path / "died").exists()
+    assert tuples(delivered, "record_id", "status") == [(n, 200) for n in range(40)]
+    assert set(services.posted_keys()) == {f"publications:{n}" for n in range(40)}
+
+
 def test_only_safe_items_are_confirmed_and_accepted_ones_never_resent(
     spark, data_dir, services, out_dir
 ):
@@ -99,12 +118,11 @@ def test_only_safe_items_are_confirmed_and_accepted_ones_never_resent(
 
 
 def test_a_live_cycle_polls_posts_and_confirms(spark, data_dir, services, out_dir):
-    def live(sent):
-        return Reply(200, '{"Publicacoes":[{"Id":1}],"Distribuicoes":[{"Id":2,"NumeroProcesso":"A"}]}')
-
+    body = '{"Publicacoes": [{"Id": 1}], "Distribuicoes": [{"Id": 2, "NumeroProcesso": "A"}]}'
+    client = services.client(lambda _: Reply(200, body), max_concurrency=2)
     folder = data_dir(accounts=[account(1), account(2, sink_token_ref=None)])
     for action in ("sent", "skipped"):
-        cycle = relay_live(spark, folder, out_dir, services.client(live, max_concurrency=2))
+        cycle = relay_live(spark, folder, out_dir, client)
         assert tuples(cycle, "item_id", "action") == [(1, action), (2, action)]
     assert services.posted_keys() == ["distributions:2", "publications:1"]
     assert services.confirmations() == [{"Ids": [1]}] * 2 + [{"NumeroProcesso": "A"}] * 2
@@ -214,4 +232,4 @@ def test_a_case_is_confirmed_once_all_its_items_are_accepted(spark, data_dir, se
     sent = ack_case_numbers(spark, folder, out_dir, services.client())
     assert tuples(sent, "case_number", "receipts") == [("reopened", 1), ("retried", 2)]
     assert ack_case_numbers(spark, folder, out_dir, services.client()).isEmpty()
-    assert services.confirmations() == [{"NumeroProcesso": "reopened"}, {"NumeroProcesso": "retried"}]
+    assert services.confirmations() == [{"NumeroProcesso": n} for n in ("reopened", "retried")]

@@ -5,7 +5,7 @@ import json
 from pathlib import Path
 
 from docketflow.jobs.archives import archive_response_files, archive_responses, dead_letter_sink
-from docketflow.jobs.items import merge_item_store, upsert_case_documents
+from docketflow.jobs.items import merge_item_store, store_feed_records, upsert_case_documents
 from docketflow.jobs.summaries import delivery_rollup
 from docketflow.operators.records import ITEM
 from docketflow.sources.outputs import KeyedTable, Snapshot
@@ -45,7 +45,7 @@ def test_dead_letters_accumulate_without_doubling(spark, data_dir, out_dir):
     assert tuples(letters, "receipt_id", "body") == [(1, ""), (4, None)]
 
 
-def test_the_archive_keeps_the_bytes_of_captures_and_loose_files(spark, data_dir, tmp_path, out_dir):
+def test_captures_and_loose_files_are_archived_byte_for_byte(spark, data_dir, tmp_path, out_dir):
     content = bytes(range(256))
     folder = data_dir(captures=[capture(1, content, file_name="../../cópia (2).html")])
     archive_responses(spark, folder, out_dir)
@@ -64,6 +64,13 @@ def test_the_archive_keeps_the_bytes_of_captures_and_loose_files(spark, data_dir
     assert list(tmp_path.rglob("*.html")) == [loose / "cópia (2).html"]
 
 
+def test_each_poll_is_recorded_once_and_ids_continue(spark, data_dir, out_dir):
+    store_feed_records(spark, data_dir(polls=[poll(5, [{"Id": 1}, None])]), out_dir)
+    added = store_feed_records(spark, data_dir(polls=[poll(2, [{"Id": 1}])]), out_dir)
+    assert tuples(added, "record_id", "poll_id", "item") == [(3, 2, '{"Id":1}')]
+    assert sorted(row["record_id"] for row in read_rows(out_dir, "feed_records")) == [1, 2, 3]
+
+
 def test_the_item_store_merges_each_poll_once_and_survives_a_stop(
     spark, data_dir, out_dir, crash_before_writing
 ):
@@ -92,7 +99,8 @@ def test_applying_the_same_polls_again_changes_no_document(spark, odd_dir, out_d
 
 def test_a_rerun_replaces_the_rollup(spark, data_dir, out_dir):
     for receipt_id in (1, 2):
-        delivery_rollup(spark, data_dir(receipts=[receipt(receipt_id, "publications:1", 200)]), out_dir)
+        folder = data_dir(receipts=[receipt(receipt_id, "publications:1", 200)])
+        delivery_rollup(spark, folder, out_dir)
     current = Snapshot(spark, table_path(out_dir, "delivery_rollup")).read()
     assert tuples(current, "grain", "requests", "items") == [
         (grain, 2, 1) for grain in ("account", "day", "feed", "total")
