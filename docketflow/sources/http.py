@@ -80,6 +80,8 @@ class NetworkTransport:
             headers=request.headers,
             data=request.body,
             timeout=request.timeout,
+            # A redirected post would end as a GET of some login page and look accepted.
+            allow_redirects=request.method == "GET",
         )
         response.headers.pop("Set-Cookie", None)
         return Reply(response.status_code, response.text, dict(response.headers))

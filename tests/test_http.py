@@ -17,8 +17,8 @@ from tests.helpers import account, read_rows, tuples
 from tests.services import made_up_secret
 
 
-def send(spark, client, auth=None, rows=1):
-    outgoing = request("POST", F.lit("https://cases.example/"), {"A": "b"}, F.lit('"é"'), auth)
+def send(spark, client, auth=None, rows=1, url="https://cases.example/"):
+    outgoing = request("POST", F.lit(url), {"A": "b"}, F.lit('"é"'), auth)
     return client.send(spark.range(rows).withColumn("request", outgoing), ["id"]).collect()
 
 
@@ -26,7 +26,10 @@ class EchoAdapter(requests.adapters.HTTPAdapter):
     def send(self, prepared, timeout, **_):
         echo = f"{prepared.method} {prepared.headers['A']} {timeout} ".encode() + prepared.body
         headers = {"Content-Type": "application/json", "Set-Cookie": "session=made-up"}
-        raw = HTTPResponse(io.BytesIO(echo), headers, 201, preload_content=False)
+        status = 201
+        if prepared.url.endswith("/expired"):
+            status, headers = 302, {"Location": "/Login"}
+        raw = HTTPResponse(io.BytesIO(echo), headers, status, preload_content=False)
         return self.build_response(prepared, raw)
 
 
@@ -43,6 +46,11 @@ def test_the_network_transport_sends_the_request_and_keeps_no_cookie(spark):
     assert row.headers == {"Content-Type": "application/json"}
 
 
+def test_a_redirected_post_is_not_mistaken_for_an_accepted_one(spark):
+    (row,) = send(spark, HttpClient(EchoTransport()), url="https://cases.example/expired")
+    assert row.status == 302
+
+
 def test_a_missing_secret_fails_the_row_and_not_the_job(spark):
     (row,) = send(spark, HttpClient(EchoTransport()), Auth(F.lit("NO_SUCH_VARIABLE")))
     assert row.status is None
