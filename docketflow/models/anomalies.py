@@ -15,7 +15,7 @@ _SIGNALS = {"volume": "item_count", "body_size": "body_bytes", "response_time":
 # The distance between the 10th and 90th percentile of a normal distribution, in deviations.
 _DECILE_SPREAD = 2.563
 # Keeps a feed that always looks the same from making any small change an anomaly.
-_MIN_DEVIATION = 0.25
+_MIN_DEVIATION = 0.5
 # Every baseline starts from one unreadable response in this many.
 _UNREADABLE_PRIOR = 100
 
