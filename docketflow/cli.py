@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from docketflow import jobs, models, plans, streaming
 from docketflow.operators.settings import Settings
 from docketflow.session import build_session
+from docketflow.sources.files import list_files
 from docketflow.sources.http import HttpClient
-from docketflow.sources.outputs import list_files, publish
+from docketflow.sources.outputs import publish
 from docketflow.sources.poll_files import load_poll_files
 from docketflow.sources.tables import read_table, table_path
 from docketflow.streaming.batches import Pace

@@ -11,7 +11,7 @@ from docketflow.functions.columns import computed_once
 from docketflow.functions.json_text import readable_json
 from docketflow.operators.downloads import distinct_bodies, with_digest
 from docketflow.operators.joins import lookup
-from docketflow.sources.outputs import has_files
+from docketflow.sources.files import has_files
 
 _HEADER = "doc_id bigint, account_id bigint, fetched_at timestamp_ntz"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

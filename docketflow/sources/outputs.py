@@ -14,23 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docketflow.sources.files import has_files, list_files
+
 _LABEL = r"[\w-]+"
 _COMMIT_MARKER = re.compile(rf"(.*/commit=(\d+)\.({_LABEL})\.\w+)/_SUCCESS")
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob, on any file system that Spark can read."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [match.getPath().toString() for match in matches or []]
-
-
-def has_files(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds anything that Spark would read."""
-    return bool(list_files(spark, folder, "[^_.]*"))
-
-
 def append_new(
     rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.columns import computed_once, first_match
 from docketflow.protocol import FEEDS
-from docketflow.sources.outputs import append_new
+from docketflow.session import checkpoint
+from docketflow.sources.outputs import append_new, publish
 from docketflow.sources.tables import SCHEMAS, table_path
 
 _REQUIRED = ("poll_id", "run_id", "account_id", "feed", "envelope_key", "polled_at")
@@ -37,11 +38,18 @@ def read_poll_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 def load_poll_files(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Add a landing folder's polls to a table partitioned by feed and day, and return the table.
 
-    Damaged lines go to ``damaged_lines`` instead. Loading the same files again adds nothing.
+    Damaged lines go to ``damaged_lines`` instead, and ``load_report`` accounts for every line of
+    the folder as a poll, a repeat or damage. Loading the same files again adds nothing.
     """
     lines = read_poll_lines(spark, landing_dir)
-    damaged = lines.where("damage IS NOT NULL").drop("poll")
+    verdicts = checkpoint(
+        lines.selectExpr(
+            "file_name", "if(damage IS NULL, NULL, line) AS line", "damage", "poll.poll_id"
+        )
+    )
+    damaged = verdicts.where("damage IS NOT NULL").drop("poll_id")
     append_new(damaged, table_path(out_dir, "damaged_lines"), ["file_name", "line"])
+    publish(_line_counts(verdicts), table_path(out_dir, "load_report"))
     polls = (
         lines.where("damage IS NULL")
         .select("poll.*")
@@ -49,3 +57,13 @@ def load_poll_files(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
         .withColumn("day", F.to_date("polled_at"))
     )
     return append_new(polls, table_path(out_dir, "polls"), ["poll_id"], ["feed", "day"]).drop("day")
+
+
+def _line_counts(verdicts: DataFrame) -> DataFrame:
+    intact_id = F.when(F.isnull("damage"), F.col("poll_id"))
+    return verdicts.agg(
+        F.count("*").alias("lines"),
+        F.count_distinct(intact_id).alias("polls"),
+        (F.count(intact_id) - F.count_distinct(intact_id)).alias("repeats"),
+        F.count("damage").alias("damaged"),
+    )

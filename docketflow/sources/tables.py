@@ -5,6 +5,9 @@ logs (polls, records, receipts, acks and portal steps) may repeat whole rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from docketflow.sources.files import is_file
 
 SCHEMAS = {
     "accounts": """
@@ -55,7 +58,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _declared(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -66,5 +69,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """Read a table's files as they arrive, about ``batch_bytes`` of them per micro-batch."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # As a glob the path may match a single file too; a plain path would have to be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    if is_file(spark, table_path(data_dir, name)):
+        # A stream takes a single file only as the match of a glob.
+        return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return _declared(reader.parquet(table_path(data_dir, name)), name)
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """Without the extra columns that Spark derives from the names of partition folders."""
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    return rows if rows.columns == columns else rows.select(*columns)

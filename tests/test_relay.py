@@ -1,14 +1,18 @@
 """The relay and its recovery jobs, judged by the requests that they really make."""
 
+import json
 import os
 from contextlib import suppress
 from pathlib import Path
 
 from docketflow.jobs.confirmations import ack_case_numbers, ack_id_batches
+from docketflow.jobs.fetching import scan_feeds
 from docketflow.jobs.recovery import ATTEMPT_HEADER, drain_backlog, relay_resume
 from docketflow.jobs.relay import deliver_documents, relay_and_confirm, relay_feeds, relay_live
+from docketflow.operators.settings import Settings
 from docketflow.plans.deliveries import relay_summary
 from docketflow.sources.http import Reply
+from docketflow.sources.tables import read_table
 from docketflow.streaming.relay import relay_stream
 from tests.helpers import account, ack, at, poll, read_rows, receipt, record, tuples
 from tests.services import by_item
@@ -151,6 +155,16 @@ def test_the_stream_survives_a_stop_and_resends_only_what_failed(
     assert [row["outcome"] for row in read_rows(out_dir, "quarantined_polls")] == ["bad_json"]
 
 
+def test_the_stream_relays_what_scans_land(spark, data_dir, services, tmp_path, out_dir):
+    folder, landed = data_dir(accounts=[account(1)]), str(tmp_path / "landed")
+    settings = Settings(read_table(spark, folder, "accounts"))
+    for ids in ([1], [1, 2]):
+        body = json.dumps({"Publicacoes": [{"Id": n} for n in ids]})
+        scan_feeds(spark, folder, landed, services.client(lambda _, body=body: Reply(200, body)))
+        relayed = relay_stream(spark, landed, out_dir, services.client(), settings)
+    assert tuples(relayed, "item_id", "servings", "attempts") == [(1, 2, 1), (2, 1, 1)]
+
+
 def test_resuming_completes_the_receipts_and_then_sends_nothing(spark, data_dir, services, out_dir):
     old = receipt(1, "publications:1", 500, record_id=2, headers={"a": "b"})
     records = [record(1, "7", feed="distributions"), record(2, {"Id": 1}), record(3, {"Id": 1})]

@@ -11,6 +11,7 @@ from docketflow.operators.records import ITEM
 from docketflow.sources.outputs import KeyedTable, Snapshot
 from docketflow.sources.poll_files import load_poll_files
 from docketflow.sources.tables import table_path
+from docketflow.streaming.polls import stream_feed_health
 from tests.helpers import at, capture, poll, read_rows, receipt, record, tuples
 
 
@@ -36,6 +37,10 @@ def test_poll_files_load_unchanged_and_every_line_is_accounted_for(spark, tmp_pa
         assert sorted(row["line"] for row in quarantined) == sorted(damaged)
         assert all(row["file_name"].endswith("/b.jsonl") for row in quarantined)
     assert Path(table_path(out_dir, "polls"), "feed=publications", "day=2025-03-10").is_dir()
+    report = Snapshot(spark, table_path(out_dir, "load_report")).read()
+    assert tuples(report, "lines", "polls", "repeats", "damaged") == [(12, 3, 1, 8)]
+    hours = stream_feed_health(spark, out_dir)
+    assert tuples(hours, "feed") == [("distributions",), ("publications",), ("publications",)]
 
 
 def test_dead_letters_accumulate_without_doubling(spark, data_dir, out_dir):
