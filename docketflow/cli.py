@@ -104,7 +104,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         )
     if "pace" in parameters:
         add("--interval", help="keep running, with a micro-batch this often, such as '5 minutes'")
-        add("--batch-bytes", type=int, default=Pace.batch_bytes, help="input bytes per micro-batch")
+        add("--batch-bytes", type=int, help="limit the input of one micro-batch")
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -91,7 +91,7 @@ def merge_item_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     new_polls = lookup(polls, merged_polls.read(store.labels()), ["poll_id"], "left_anti")
     merged_polls.write(new_polls.select("poll_id").distinct(), label)
     polled = checkpoint(history.merge_item_states(history.item_states_of_polls(new_polls)))
-    store.write(history.merge_item_states(store.read(matching=polled).unionByName(polled)), label)
+    store.write(history.merge_item_states(store.read_matching(polled).unionByName(polled)), label)
     return history.describe_item_states(store.read())
 
 

@@ -1,5 +1,6 @@
 """The relay: from polled feeds to documents in the case system, and confirmations back."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.columns import has_text, or_false
 from docketflow.functions.items import in_feed
-from docketflow.functions.statuses import is_accepted, is_rejected, post_outcome
+from docketflow.functions.statuses import fetch_failed, is_accepted, is_rejected, post_outcome
 from docketflow.jobs.courier import Courier
 from docketflow.jobs.fetching import due_polls, report_refusals
 from docketflow.operators.acks import case_confirmations, id_confirmations
+from docketflow.operators.bloom import narrow_to
 from docketflow.operators.documents import with_post_fields
 from docketflow.operators.envelopes import distinct_polls, explode_items
 from docketflow.operators.joins import lookup
@@ -23,6 +25,8 @@ from docketflow.sources.http import HttpClient
 from docketflow.sources.outputs import publish
 from docketflow.sources.tables import read_table, read_tables, table_path
 
+log = logging.getLogger(__name__)
+
 _SERVING = ["poll_id", "pos"]
 
 
@@ -99,6 +103,8 @@ def relay_live(
 def poll_and_relay(due: DataFrame, courier: Courier) -> DataFrame:
     """Make the due polls of the accounts that can run, and relay their undelivered items."""
     polls = courier.poll(_of_runnable_accounts(due, courier))
+    if failed := polls.where(fetch_failed()).count():
+        log.warning("%d polls failed; their errors are in %s", failed, courier.log("polls").path)
     report_refusals(polls, courier)
     return relay_undelivered(polls, courier)
 
@@ -124,8 +130,7 @@ def relay_undelivered(
     ledger = courier.log("receipts").read()
     if history is not None:
         ledger = ledger.unionByName(history, allowMissingColumns=True)
-    # The ledger only grows, so it is cut down to these items before it is aggregated.
-    delivered = accepted_keys(lookup(ledger, items, DELIVERY, "left_semi"))
+    delivered = accepted_keys(narrow_to(ledger.select(*DELIVERY, "status"), items, DELIVERY))
     receipts = courier.post(items.join(delivered, DELIVERY, "left_anti"), DELIVERY, label)
     log_rejections(receipts, courier, label)
 

@@ -21,7 +21,11 @@ _PROBES_PER_FULL_GROUP = 100
 
 @dataclass(frozen=True)
 class Scan:
-    """A running value: how to aggregate it, and how to merge a carried and a local result."""
+    """A running value, made by one of the functions below.
+
+    ``aggregate`` folds the values so far; without it the scan takes the value of the row before.
+    ``merge`` combines what earlier slices carry, which may be null, with a slice's own result.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column] | None

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions import items
 from docketflow.functions.times import SECOND, from_micros, millis_between, to_micros
 from docketflow.functions.variants import as_map, is_object, json_type, parse_once
 from docketflow.operators.envelopes import distinct_polls, explode_items, with_outcome
+from docketflow.operators.joins import lookup
 from docketflow.operators.ordered import in_order, maximum, position, running, total
 from docketflow.protocol import DISTRIBUTIONS, FEEDS, PUBLICATIONS
 from docketflow.session import checkpoint
@@ -132,16 +133,17 @@ def item_schema_profile(records: DataFrame) -> DataFrame:
         F.min("polled_at").alias("first_seen"),
         F.max("polled_at").alias("last_seen"),
     )
-    objects = F.sum("objects").over(Window.partitionBy("feed"))
-    return profile.select(
+    profile = checkpoint(profile)
+    totals = profile.groupBy("feed").agg(F.sum("objects").alias("of_feed"))
+    return lookup(profile.where("member_name IS NOT NULL"), totals, ["feed"]).select(
         "feed",
         "member_name",
         "json_type",
         "records",
-        F.try_divide("records", objects).alias("record_share"),
+        F.try_divide("records", "of_feed").alias("record_share"),
         "first_seen",
         "last_seen",
-    ).where("member_name IS NOT NULL")
+    )
 
 
 def _feed_rank() -> Column:

@@ -1,22 +1,16 @@
 """Compact summaries of the receipts: distinct counts, quantiles and a membership filter."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import has_text, or_false
+from docketflow.functions.columns import has_text
 from docketflow.functions.statuses import post_outcome
 from docketflow.functions.times import week_start
-from docketflow.operators.joins import lookup
+from docketflow.operators.bloom import KEYS_PER_WORD, build_filter, probe_filter
 from docketflow.operators.receipts import DELIVERY, acceptances, distinct_receipts
 
 _LATENCY_PERCENTILES = (50, 95, 99)
 
-# Sixteen bits per key and six of them set, which lets about 0.4% of absent keys through.
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 6
-
 
 def daily_case_sketches(receipts: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the case numbers of each feed and day.
@@ -57,36 +51,16 @@ def approx_latency_quantiles(receipts: DataFrame, accuracy: int = 2000) -> DataF
 
 
 def accepted_key_filter(receipts: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the accepted item keys, as a table of 64-bit words.
+    """A Bloom filter of the accepted item keys, with its length ``words`` in every row.
 
-    All bits of a key lie in one word, so the filter is built by one aggregation and probed by one
-    join. As a table it can outgrow any one machine. ``words``, its length, is in every row.
+    It grows with the ledger, and as a table it may outgrow any one machine.
     """
     accepted = acceptances(receipts)
-    words = F.lit(accepted.count() // _KEYS_PER_WORD + 1).cast("bigint")
-    return (
-        accepted.groupBy(_word(words).alias("word"))
-        .agg(F.bit_or(_key_bits()).alias("bits"))
-        .withColumn("words", words)
-    )
+    words = F.lit(accepted.count() // KEYS_PER_WORD + 1).cast("bigint")
+    return build_filter(accepted, DELIVERY, words).withColumn("words", words)
 
 
 def screen_keys(keys: DataFrame, key_filter: DataFrame) -> DataFrame:
     """Add ``maybe_delivered`` to item keys. If it is false the item was surely never accepted."""
     words = key_filter.select("words").limit(1).scalar()
-    probes = keys.withColumns({"word": _word(words), "wanted": _key_bits()})
-    return lookup(probes, key_filter.select("word", "bits"), ["word"]).select(
-        *keys.columns, or_false(F.expr("bits & wanted = wanted")).alias("maybe_delivered")
-    )
-
-
-def _word(words: Column) -> Column:
-    return F.pmod(F.xxhash64(*DELIVERY), words)
-
-
-def _key_bits() -> Column:
-    """The bits that a key sets in its word, each picked by six bits of a second hash."""
-    digest, one = F.xxhash64(*reversed(DELIVERY)), F.lit(1).cast("bigint")
-    shifts = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", one, shift) for shift in shifts]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return probe_filter(keys, DELIVERY, key_filter, words, "maybe_delivered")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docketflow.operators.bloom import narrow_to
 from docketflow.sources.files import has_files, list_files
 
 _LABEL = r"[\w-]+"
@@ -136,21 +137,29 @@ class KeyedTable(_CommittedTable):
             super().write(self.read(), f"{self._FULL_COPY}{live[-1].number}")
         return written
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of the keys that occur in ``matching``."""
+    def read(self) -> DataFrame:
+        """The current row of every key."""
         live = self._live_commits()
-        current = self._load(live[:1])
-        columns = current.columns
-        if len(live) > 1:
-            changed = self._load(live[1:])
-            if len(live) > 2:
-                # Commit numbers are zero-padded, so the greatest file path is the latest write.
-                latest = F.max_by(F.struct(*columns), "_metadata.file_path").alias("row")
-                changed = changed.groupBy(*self.keys).agg(latest).select("row.*")
-            current = current.join(changed, self.keys, "left_anti").unionByName(changed)
-        if matching is not None:
-            current = current.join(matching.select(*self.keys).distinct(), self.keys, "left_semi")
-        return current.select(*columns)
+        full_copy = self._load(live[:1])
+        if len(live) <= 1:
+            return full_copy
+        changed = self._load(live[1:])
+        if len(live) > 2:
+            changed = self._newest(changed.withColumn("_file", F.col("_metadata.file_path")))
+        unchanged = full_copy.join(changed, self.keys, "left_anti")
+        return unchanged.unionByName(changed).select(*full_copy.columns)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``rows``; the others are never shuffled."""
+        stored = self._load(self._live_commits()).withColumn("_file", F.col("_metadata.file_path"))
+        candidates = self._newest(narrow_to(stored, rows, self.keys))
+        return candidates.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """Commit numbers are zero-padded, so a key's greatest ``_file`` is its latest write."""
+        values = [name for name in versions.columns if name not in (*self.keys, "_file")]
+        newest = F.max_by(F.struct(*values), "_file").alias("row")
+        return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()

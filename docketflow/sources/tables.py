@@ -66,9 +66,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """Read a table's files as they arrive, about ``batch_bytes`` of them per micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read a table's files as they arrive: all of them, or about ``batch_bytes``, per batch."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if is_file(spark, table_path(data_dir, name)):
         # A stream takes a single file only as the match of a glob.
         return reader.parquet(table_path(data_dir, f"{{{name}}}"))

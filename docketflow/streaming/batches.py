@@ -16,9 +16,11 @@ class Pace:
     """How much input a micro-batch takes, and how often one starts.
 
     Without ``interval``, such as ``"5 minutes"``, the stream works off what is there and stops.
+    Without ``batch_bytes`` a batch takes all that has arrived. That is the cheapest way through a
+    backlog, since each batch also scans the keys of the past; a limit makes a stop lose less work.
     """
 
-    batch_bytes: int = 64 << 30
+    batch_bytes: int | None = None
     interval: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.operators.bloom import narrow_to
 from docketflow.operators.envelopes import identified_items, with_outcome
 from docketflow.operators.polling import hourly_health
 from docketflow.operators.records import ITEM, identified_records
 from docketflow.plans import sql
-from docketflow.session import output_folder
+from docketflow.session import checkpoint, output_folder
 from docketflow.sources.outputs import Log, Snapshot
 from docketflow.sources.tables import read_table, table_path
 from docketflow.streaming.batches import UNTIL_CAUGHT_UP, Pace, first_arrivals, state_folder
@@ -35,11 +36,8 @@ def stream_new_items(
 
     def announce(servings: DataFrame, label: str) -> None:
         firsts = servings.groupBy(*ITEM).agg(F.min(F.struct("polled_at", "poll_id")).alias("first"))
-        served = Log(spark, f"{state}/served").write(
-            firsts.select(*ITEM, "first.poll_id", "first.polled_at"), label
-        )
-        # With the batch on the right, a small one is broadcast and the past is only scanned.
-        known = history.unionByName(announced.read().select(*ITEM)).join(served, ITEM, "left_semi")
+        served = checkpoint(firsts.select(*ITEM, "first.poll_id", "first.polled_at"))
+        known = narrow_to(history.unionByName(announced.read().select(*ITEM)), served, ITEM)
         announced.write(served.join(known, ITEM, "left_anti"), label)
 
     items = identified_items(pace.read(spark, data_dir, "polls"))

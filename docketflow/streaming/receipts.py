@@ -40,7 +40,7 @@ def stream_delivery_ledger(
 
     def upsert(receipts: DataFrame, label: str) -> None:
         entries = ledger_entries(first_arrivals(receipts, label, state, "receipt_id", "sent_at"))
-        known = ledger.read(matching=entries).drop("item_state")
+        known = ledger.read_matching(entries).drop("item_state")
         ledger.write(merge_ledger_entries(known.unionByName(entries)), label)
 
     keyed = pace.read(spark, data_dir, "receipts").where("item_key IS NOT NULL")

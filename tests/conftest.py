@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # The test rows lie in this zone's daylight-saving gap, which must not shift them.

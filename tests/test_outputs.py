@@ -51,7 +51,7 @@ def test_upserts_win_in_order_across_compactions(spark, out_dir):
         table.write(spark.range(keys.start, keys.stop).withColumn("version", F.lit(version)))
         expected |= dict.fromkeys(keys, version)
         assert tuples(table.read()) == sorted(expected.items())
-    assert tuples(table.read(matching=spark.range(1, 3))) == [(1, 4), (2, 5)]
+    assert tuples(table.read_matching(spark.range(1, 3))) == [(1, 4), (2, 5)]
     assert sum(label.startswith("compacted") for label in table.labels()) == 2
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from docketflow.jobs.summaries import approx_distinct_cases, delivered_prefilter
 from docketflow.operators import sketches
+from docketflow.operators.bloom import narrow_to
 from docketflow.plans.deliveries import approx_latency_quantiles
 from tests.helpers import poll, read_rows, receipt, tuples
 
@@ -57,6 +58,14 @@ def test_the_key_filter_misses_nothing_and_lets_few_others_through(spark):
     assert counts[1] < 500
 
 
+def test_narrowing_keeps_every_match_and_shuffles_only_the_batch(spark, as_if_huge, capsys):
+    narrowed = narrow_to(spark.range(300_000), spark.range(0, 300_000, 3), ["id"])
+    assert narrowed.where("id % 3 = 0").count() == 100_000
+    assert narrowed.count() < 100_100
+    narrowed.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("status", [200, 302])
 def test_polled_items_are_screened_even_against_an_empty_filter(spark, data_dir, status):
     folder = data_dir(
