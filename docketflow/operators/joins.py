@@ -9,6 +9,7 @@ from docketflow.functions.columns import or_false
 from docketflow.operators.ordered import has_group_over, latest, maximum, running, total
 from docketflow.session import checkpoint, max_group_rows
 
+# Up to this many spans of a group are simply tested against each of its points.
 _FEW_SPANS = 32
 
 # Added to points on a line to make them all positive; the greatest long stands for "no end".

@@ -69,6 +69,9 @@ class _CommittedTable:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         commits = self._commits()
+        if not commits and list_files(self.spark, self.path, "*.parquet"):
+            # Spark stops reading a folder's own files once it has partition folders as well.
+            raise ValueError(f"{self.path} already holds another table; choose another output")
         path = next((commit.path for commit in commits if commit.label == label), None)
         if path is None:
             number = commits[-1].number + 1 if commits else 1

@@ -31,6 +31,13 @@ def test_a_label_cannot_lead_out_of_the_table(spark, out_dir):
         Log(spark, out_dir).write(spark.range(1), "../elsewhere")
 
 
+def test_commits_are_not_mixed_into_someone_elses_table(spark, out_dir):
+    spark.range(3).write.parquet(out_dir)
+    with pytest.raises(ValueError, match="another table"):
+        Log(spark, out_dir).write(spark.range(1))
+    assert spark.read.parquet(out_dir).count() == 3
+
+
 def test_a_failed_or_half_written_version_leaves_the_last_one_current(spark, out_dir):
     snapshot = Snapshot(spark, out_dir)
     snapshot.write(spark.range(1))
