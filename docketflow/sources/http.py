@@ -166,11 +166,10 @@ class HttpClient:
 
         exchange = StructType.fromDDL(_EXCHANGE)
         kept = [name for name in rows.columns if name not in (REQUEST, CONTEXT, *exchange.names)]
-        requests = F.col(REQUEST)
-        if CONTEXT in rows.columns:
-            requests = requests.withField(CONTEXT, F.col(CONTEXT))
-        outgoing = rows.select(*kept, requests.alias(REQUEST)).repartition(tasks, *spread_by)
-        schema = StructType(outgoing.schema.fields[:-1] + exchange.fields)
+        if CONTEXT not in rows.columns:
+            rows = rows.withColumn(CONTEXT, F.lit(None).cast("boolean"))
+        outgoing = rows.select(*kept, REQUEST, CONTEXT).repartition(tasks, *spread_by)
+        schema = StructType(outgoing.schema.fields[: len(kept)] + exchange.fields)
         # Ids count up from the current nanosecond. No request is that quick, so the ids of a
         # later send start above these, and no table has to be asked for its highest id.
         sender = _Sender(self, self._threads, time.time_ns(), tasks, to_arrow_type(exchange))
@@ -205,13 +204,16 @@ class _Sender:
                     chunk = batch.slice(start, _REPLIES_IN_MEMORY)
                     ids = range(next_id, next_id + chunk.num_rows * self.tasks, self.tasks)
                     next_id = ids.stop
-                    exchanges = list(run(self._exchange, ids, chunk[REQUEST].to_pylist()))
+                    # By way of NumPy, strings and maps convert ten times faster than `to_pylist`.
+                    specs = chunk[REQUEST].to_numpy(zero_copy_only=False)
+                    exchanges = list(run(self._exchange, ids, specs, chunk[CONTEXT].to_pylist()))
+                    kept = chunk.drop_columns([REQUEST, CONTEXT])
                     yield pa.RecordBatch.from_arrays(
-                        chunk.columns[:-1] + pa.array(exchanges, self.exchange_type).flatten(),
-                        chunk.column_names[:-1] + self.exchange_type.names,
+                        kept.columns + pa.array(exchanges, self.exchange_type).flatten(),
+                        kept.column_names + self.exchange_type.names,
                     )
 
-    def _exchange(self, request_id: int, spec: dict[str, Any]) -> tuple:
+    def _exchange(self, request_id: int, spec: dict[str, Any], context: Any) -> tuple:
         sent_at = time.time_ns() // 1_000
         started = time.monotonic()
         status = headers = body = error = None
@@ -221,7 +223,7 @@ class _Sender:
             if "secret_ref" in spec:
                 scheme, credential = self._credential(spec)
                 outgoing["Authorization"] = f"{scheme} {credential}"
-            timeout, context = self.client.timeout, spec.get(CONTEXT)
+            timeout = self.client.timeout
             status, body, headers = self.client.transport(
                 Request(spec["method"], spec["url"], outgoing, spec["body"], timeout, context)
             )
