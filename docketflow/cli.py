@@ -21,8 +21,6 @@ from docketflow.streaming.batches import Pace
 
 Command = Callable[..., DataFrame]
 
-_DEFAULT_CONCURRENCY = 32
-
 
 def commands() -> dict[str, Command]:
     """Every public function that takes a session and an input folder and returns a table."""
@@ -90,7 +88,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         add(
             "--max-concurrency",
             type=int,
-            default=_DEFAULT_CONCURRENCY,
+            default=HttpClient.max_concurrency,
             help="the most requests in flight at once (default: %(default)s)",
         )
     if "settings" in parameters:

@@ -9,6 +9,7 @@ from docketflow.functions.items import by_feed
 from docketflow.operators.settings import Settings
 from docketflow.protocol import FEEDS
 from docketflow.session import output_folder
+from docketflow.sources.exchanges import record_exchanges
 from docketflow.sources.http import REQUEST, Auth, HttpClient, request
 from docketflow.sources.outputs import Log
 from docketflow.sources.tables import SCHEMAS, read_table, table_path
@@ -56,11 +57,11 @@ class Courier:
         Rows also have a ``run_id``. Unless they bring a ``poll_id`` and ``polled_at`` of their own,
         they get those of the request.
         """
+        due = due.withColumn("envelope_key", by_feed(lambda feed: feed.envelope_key))
         requests = self._to_provider(due, "GET", "poll_path", {"Accept": "application/json"})
         identity = ["poll_id"] if "poll_id" in due.columns else ["run_id", "account_id", "feed"]
-        polls = self.client.send(requests, identity, "poll_id", "polled_at").drop("headers")
-        envelope_key = by_feed(lambda feed: feed.envelope_key)
-        return self.log("polls").write(polls.withColumn("envelope_key", envelope_key), label)
+        stamps = {"id_column": "poll_id", "time_column": "polled_at"}
+        return record_exchanges(requests, self.client, self.log("polls"), identity, label, **stamps)
 
     def post(
         self,
@@ -81,15 +82,16 @@ class Courier:
             "request_bytes": F.octet_length("payload"),
         }
         posts = self.settings.attach(documents, sink).withColumns(additions).drop("payload", *sink)
-        return self.log("receipts").write(self.client.send(posts, identity, "receipt_id"), label)
+        log = self.log("receipts")
+        return record_exchanges(posts, self.client, log, identity, label, id_column="receipt_id")
 
     def confirm(self, confirmations: DataFrame, label: str | None = None) -> DataFrame:
         """POST each row's ``payload`` to the provider of its ``feed`` and add to ``acks``."""
         requests = self._to_provider(
             confirmations, "POST", "confirm_path", _JSON_HEADERS, F.col("payload")
         )
-        acks = self.client.send(requests, ["account_id", "payload"], "ack_id")
-        return self.log("acks").write(acks, label)
+        log, identity = self.log("acks"), ["account_id", "payload"]
+        return record_exchanges(requests, self.client, log, identity, label, id_column="ack_id")
 
     def _to_provider(
         self,

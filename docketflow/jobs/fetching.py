@@ -15,6 +15,7 @@ from docketflow.operators.envelopes import with_outcome
 from docketflow.operators.polling import account_feeds
 from docketflow.operators.settings import Settings
 from docketflow.protocol import FEEDS, Feed
+from docketflow.sources.exchanges import record_exchanges
 from docketflow.sources.http import REQUEST, HttpClient, request
 from docketflow.sources.outputs import Log
 from docketflow.sources.tables import read_table, table_path
@@ -82,8 +83,8 @@ def fetch_urls(
     and the size and SHA-256 of the body.
     """
     requests = rows.withColumn(REQUEST, request("GET", F.col("url"), headers))
-    fetched = client.send(requests, [key], id_column="doc_id", time_column="fetched_at")
-    responses = Log(rows.sparkSession, path).write(fetched)
+    stamps = {"id_column": "doc_id", "time_column": "fetched_at"}
+    responses = record_exchanges(requests, client, Log(rows.sparkSession, path), [key], **stamps)
     return responses.select(
         key,
         "url",

@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -127,19 +127,22 @@ def request(
 class HttpClient:
     """How requests are made: through which transport, with which secrets and how many at once.
 
-    ``max_concurrency`` caps the requests in flight across the whole cluster. Without it, every
-    core sends with ``threads_per_task`` threads. A request is tried once.
+    ``max_concurrency`` caps the requests in flight across the whole cluster, and ``wave_depth``
+    times as many are logged at a time. ``None`` sends everything in one go from every core, which
+    suits dry runs and other transports that touch no real service. A request is tried once.
     """
 
     transport: Callable[[Request], Reply] = field(default_factory=NetworkTransport)
     secrets: Callable[[str], str] = environment_secret
     timeout: float = REQUEST_TIMEOUT_SECONDS
-    max_concurrency: int | None = None
+    max_concurrency: int | None = 32
     threads_per_task: int = 4
+    wave_depth: int = 5_000
 
     def __post_init__(self) -> None:
-        if self.threads_per_task < 1 or (self.max_concurrency is not None and self._threads < 1):
-            raise ValueError("max_concurrency and threads_per_task must be at least 1")
+        for name in ("max_concurrency", "threads_per_task", "wave_depth"):
+            if getattr(self, name) is not None and getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
 
     def send(
         self,
@@ -155,34 +158,31 @@ class HttpClient:
         UTC, under those names. The columns ``spread_by`` should identify a row; they deal the rows
         evenly over the sending tasks, so that one large poll or account is not sent by one task.
 
-        Every action on the result makes the requests again. Write it once and use what was written.
+        Every action on the result makes the requests again, so jobs use
+        :func:`~.exchanges.record_exchanges`, which writes it once.
         """
-        spark = rows.sparkSession
-        if spark.conf.get("spark.speculation", "false") == "true":
+        if rows.sparkSession.conf.get("spark.speculation", "false") == "true":
             log.warning("spark.speculation is on, so slow tasks will repeat their requests")
-        tasks = spark.sparkContext.defaultParallelism
-        if self.max_concurrency is not None:
-            tasks = self.max_concurrency // self._threads
-
         exchange = StructType.fromDDL(_EXCHANGE)
         kept = [name for name in rows.columns if name not in (REQUEST, CONTEXT, *exchange.names)]
         if CONTEXT not in rows.columns:
             rows = rows.withColumn(CONTEXT, F.lit(None).cast("boolean"))
+        tasks, threads = self._tasks_and_threads(rows.sparkSession)
         outgoing = rows.select(*kept, REQUEST, CONTEXT).repartition(tasks, *spread_by)
         schema = StructType(outgoing.schema.fields[: len(kept)] + exchange.fields)
         # Ids count up from the current nanosecond. No request is that quick, so the ids of a
         # later send start above these, and no table has to be asked for its highest id.
-        sender = _Sender(self, self._threads, time.time_ns(), tasks, to_arrow_type(exchange))
+        sender = _Sender(self, threads, time.time_ns(), tasks, to_arrow_type(exchange))
         stamps = {"_id": id_column, "_time": time_column}
         lacking = {stamp: name for stamp, name in stamps.items() if name not in kept}
         sent = outgoing.mapInArrow(sender.send_partition, schema)
         return sent.withColumnsRenamed(lacking).drop(*stamps)
 
-    @property
-    def _threads(self) -> int:
+    def _tasks_and_threads(self, spark: SparkSession) -> tuple[int, int]:
         if self.max_concurrency is None:
-            return self.threads_per_task
-        return min(self.threads_per_task, self.max_concurrency)
+            return spark.sparkContext.defaultParallelism, self.threads_per_task
+        threads = min(self.threads_per_task, self.max_concurrency)
+        return self.max_concurrency // threads, threads
 
 
 @dataclass(frozen=True)

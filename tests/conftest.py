@@ -83,13 +83,13 @@ def services(tmp_path) -> Services:
 
 @pytest.fixture
 def crash_before_writing(monkeypatch):
-    """A context in which a job dies when it is about to write the named table."""
+    """A context in which a job dies when it is about to write the named table, or that label."""
 
     @contextmanager
-    def crashing(name):
+    def crashing(name, label_end=""):
         def dying(write):
             def write_or_die(table, rows, label=None):
-                if table.path.endswith(f"/{name}.parquet"):
+                if table.path.endswith(f"/{name}.parquet") and (label or "").endswith(label_end):
                     raise RuntimeError("made-up crash")
                 return write(table, rows, label)
 

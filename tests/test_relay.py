@@ -155,6 +155,20 @@ def test_the_stream_survives_a_stop_and_resends_only_what_failed(
     assert [row["outcome"] for row in read_rows(out_dir, "quarantined_polls")] == ["bad_json"]
 
 
+def test_a_long_send_continues_after_its_last_finished_wave(
+    spark, data_dir, services, out_dir, crash_before_writing
+):
+    folder = data_dir(accounts=[account(1)], polls=[publications(1, *range(30))])
+    client = services.client(by_item({7: 500}), max_concurrency=2, wave_depth=5)
+    with crash_before_writing("receipts", "wave2"):
+        relay_stream(spark, folder, out_dir, client)
+    assert 0 < len(services.posts()) == len(read_rows(out_dir, "receipts")) < 30
+
+    relay_stream(spark, folder, out_dir, client)
+    assert services.posted_keys() == sorted(f"publications:{n}" for n in range(30))
+    assert services.confirmations() == [{"Ids": [n for n in range(30) if n != 7]}]
+
+
 def test_the_stream_relays_what_scans_land(spark, data_dir, services, tmp_path, out_dir):
     folder, landed = data_dir(accounts=[account(1)]), str(tmp_path / "landed")
     settings = Settings(read_table(spark, folder, "accounts"))
