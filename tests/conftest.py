@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "3g",
+            # Many tiny jobs: reuse memory, and find generated classes without a lookup service.
+            "spark.driver.extraJavaOptions": "-Xmn512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # The test rows lie in this zone's daylight-saving gap, which must not shift them.
