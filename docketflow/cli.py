@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketflow import jobs, models, plans, streaming
 from docketflow.operators.settings import Settings
 from docketflow.session import build_session
-from docketflow.sources.files import list_files
+from docketflow.sources.files import has_files
 from docketflow.sources.http import HttpClient
 from docketflow.sources.outputs import publish
 from docketflow.sources.poll_files import load_poll_files
@@ -119,7 +119,7 @@ def _value(spark: SparkSession, options: argparse.Namespace, parameter: str) ->
         overrides = {name: function for name, function in chosen.items() if function}
         return HttpClient(max_concurrency=options.max_concurrency, **overrides)
     if parameter == "settings":
-        has_accounts = list_files(spark, options.input, "accounts.parquet")
+        has_accounts = has_files(spark, options.input, "accounts.parquet")
         accounts = read_table(spark, options.input, "accounts") if has_accounts else None
         return Settings(accounts, dict(options.set))
     if parameter == "pace":

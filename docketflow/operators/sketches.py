@@ -62,5 +62,5 @@ def accepted_key_filter(receipts: DataFrame) -> DataFrame:
 
 def screen_keys(keys: DataFrame, key_filter: DataFrame) -> DataFrame:
     """Add ``maybe_delivered`` to item keys. If it is false the item was surely never accepted."""
-    words = key_filter.select("words").limit(1).scalar()
+    words = key_filter.select(F.max("words")).scalar()
     return probe_filter(keys, DELIVERY, key_filter, words, "maybe_delivered")

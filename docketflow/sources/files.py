@@ -1,21 +1,26 @@
 """Looking at paths on any file system that Spark can read."""
 
 import re
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal}/{pattern}")
-    return [match.getPath().toString() for match in file_system.globStatus(glob) or []]
+    """The paths under ``folder`` that match a glob, sorted by name."""
+    return [match.getPath().toString() for match in _glob(spark, folder, pattern)]
+
+
+def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of :func:`list_files` by name, without fetching the others from the JVM."""
+    matches = _glob(spark, folder, pattern)
+    return matches[-1].getPath().toString() if matches else None
 
 
-def has_files(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds anything that Spark would read."""
-    return bool(list_files(spark, folder, "[^_.]*"))
+def has_files(spark: SparkSession, folder: str, pattern: str = "[^_.]*") -> bool:
+    """Whether anything in the folder matches; by default, anything that Spark would read."""
+    return bool(_glob(spark, folder, pattern))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -24,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, glob = _locate(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(glob) or []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """PySpark has no file API of its own, so this goes to Hadoop's."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,8 +1,8 @@
 """Output tables that stay readable, and gain no doubled rows, when a job stops and runs again.
 
-Each write goes to a new ``commit=<number>.<label>.<attempt>`` folder of plain Parquet, which counts
-once Spark has put ``_SUCCESS`` into it. Nothing is ever overwritten or deleted. A write whose label
-is already committed is skipped, so a step can be replayed. A table has one writer at a time.
+Each write goes to a new ``commit=<number>~<label>`` folder of plain Parquet, which counts once
+Spark has put ``_SUCCESS`` into it. Nothing is ever overwritten or deleted. A write whose label is
+already committed is skipped, so a step can be replayed. A table has one writer at a time.
 """
 
 import re
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketflow.operators.bloom import narrow_to
-from docketflow.sources.files import has_files, list_files
+from docketflow.sources.files import has_files, last_file, list_files
 
 _LABEL = r"[\w-]+"
-_COMMIT_MARKER = re.compile(rf"(.*/commit=(\d+)\.({_LABEL})\.\w+)/_SUCCESS")
+_COMMIT = re.compile(rf"(.*/commit=(\d+)~({_LABEL}))")
 
 
 def append_new(
@@ -68,21 +68,26 @@ class _CommittedTable:
         label = label or uuid.uuid4().hex
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        commits = self._commits()
-        if not commits and list_files(self.spark, self.path, "*.parquet"):
-            # Spark stops reading a folder's own files once it has partition folders as well.
-            raise ValueError(f"{self.path} already holds another table; choose another output")
-        path = next((commit.path for commit in commits if commit.label == label), None)
-        if path is None:
-            number = commits[-1].number + 1 if commits else 1
-            path = f"{self.path}/commit={number:08d}.{label}.{uuid.uuid4().hex[:8]}"
+        if committed := self._commits(label):
+            path = committed[0].path
+        else:
+            path = f"{self.path}/commit={self._next_number():08d}~{label}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _commits(self) -> list[_Commit]:
-        markers = list_files(self.spark, self.path, "commit=*/_SUCCESS")
-        matches = filter(None, map(_COMMIT_MARKER.fullmatch, markers))
+    def _next_number(self) -> int:
+        """Unfinished writes keep their numbers too, so no folder is ever used twice."""
+        if newest := last_file(self.spark, self.path, "commit=*"):
+            return int(_COMMIT.match(newest)[2]) + 1
+        if has_files(self.spark, self.path):
+            # Spark stops reading a folder's own files once it has partition folders as well.
+            raise ValueError(f"{self.path} already holds another table; choose another output")
+        return 1
+
+    def _commits(self, label: str = "*") -> list[_Commit]:
+        markers = list_files(self.spark, self.path, f"commit=*~{label}/_SUCCESS")
+        matches = map(_COMMIT.match, markers)
         return sorted(_Commit(int(match[2]), match[3], match[1]) for match in matches)
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -90,8 +95,8 @@ class _CommittedTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         rows = reader.parquet(*(commit.path for commit in commits))
-        # The limit tells the optimizer that there are no rows, so it drops joins with them.
-        return rows if commits else rows.limit(0)
+        # The filter tells the optimizer that there are no rows, so it drops joins with them.
+        return rows if commits else rows.where("false")
 
 
 class Log(_CommittedTable):

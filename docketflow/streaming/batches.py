@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions.times import from_micros, to_micros
+from docketflow.sources.files import has_files
 from docketflow.sources.outputs import Log
 from docketflow.sources.tables import stream_table
 
@@ -61,7 +62,7 @@ def first_arrivals(batch: DataFrame, label: str, state: str, key: str, moment: s
     """
     seen = Log(batch.sparkSession, f"{state}/seen", batch.schema)
     new = batch.distinct()
-    if seen.labels():
+    if has_files(batch.sparkSession, seen.path):
         first, last = time_span(batch, moment)
         nearby = seen.read().where(F.col(moment).between(from_micros(first), from_micros(last)))
         new = new.join(nearby, key, "left_anti")

@@ -44,7 +44,7 @@ def test_a_failed_or_half_written_version_leaves_the_last_one_current(spark, out
     with pytest.raises(PySparkException):
         snapshot.write(failing(spark), "next")
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(9).write.options(**unmarked).parquet(f"{out_dir}/commit=00000002.next.dead")
+    spark.range(9).write.options(**unmarked).parquet(f"{out_dir}/commit=00000003~next")
     assert tuples(snapshot.read()) == [(0,)]
     snapshot.write(spark.range(2), "next")
     assert tuples(snapshot.read()) == [(0,), (1,)]
