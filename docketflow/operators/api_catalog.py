@@ -133,12 +133,14 @@ def api_schema_closure(docs: DataFrame) -> DataFrame:
 def rejections_by_api_version(receipts: DataFrame, docs: DataFrame) -> DataFrame:
     """Each account's rejection rate under every API version, as last downloaded before the post."""
     version = as_string(member("root", "info", "version")).alias("api_version")
-    versions = (
+    sightings = checkpoint(
         per_distinct_object(docs, lambda objects: objects.select("digest", version))
         .where("api_version IS NOT NULL")
         .groupBy("account_id", F.col("fetched_at").alias("sent_at"))
         .agg(F.max_by("api_version", "doc_id").alias("api_version"))
     )
+    compared = running(sightings, ["account_id"], ["sent_at"], before=previous("api_version"))
+    versions = compared.where("api_version IS DISTINCT FROM before")
     posts = distinct_receipts(receipts, "account_id", "sent_at", "status")
     rejected = F.count_if(is_rejected())
     return (

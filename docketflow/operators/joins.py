@@ -9,8 +9,8 @@ from docketflow.functions.columns import or_false
 from docketflow.operators.ordered import has_group_over, latest, maximum, running, total
 from docketflow.session import checkpoint, max_group_rows
 
-# Up to this many spans of a group are simply tested against each of its points.
-_FEW_SPANS = 32
+# Up to this many changes or spans of a group are handed to each of its rows as one array.
+_FEW = 32
 
 # Added to points on a line to make them all positive; the greatest long stands for "no end".
 _LINE_OFFSET = 1 << 62
@@ -43,8 +43,14 @@ def join_as_of(
     """Give each row the ``value`` of its group's last change at or before it, else null.
 
     Both sides have ``keys`` and the ordering column ``at``. ``changes`` holds one non-null value
-    per group and moment; ``row_id`` identifies a row. The two are merged into one timeline.
+    per group and moment; ``row_id`` identifies a row. Unless every group has only a few changes,
+    the two sides are merged into one timeline.
     """
+    if _few_per_group(changes, keys):
+        so_far = F.filter("_listed", lambda change: change[at] <= F.col(at))
+        listed = _with_listed(rows, changes, keys, [at, value])
+        return listed.withColumn(value, F.array_max(so_far)[value]).drop("_listed")
+
     timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
         changes.select(*keys, at, value, F.lit(False).alias("_is_row")), allowMissingColumns=True
     )
@@ -63,17 +69,14 @@ def join_covering(
 
     If every group has only a few spans, each point gets them as one short array.
     """
-    few = min(_FEW_SPANS, max_group_rows(spans.sparkSession))
-    if has_group_over(spans, keys, few):
+    if not _few_per_group(spans, keys):
         return _sweep_covering(checkpoint(points), spans, keys, point_id)
 
     def covers(span: Column) -> Column:
         return (span["start"] <= F.col("at")) & ~or_false(span["end"] <= F.col("at"))
 
-    as_array = F.collect_list(F.struct("start", "end", "value"))
-    listed = spans.groupBy(*keys).agg(as_array.alias("spans"))
-    values = F.filter("spans", covers)["value"]
-    return lookup(points, listed, keys).select(
+    values = F.filter("_listed", covers)["value"]
+    return _with_listed(points, spans, keys, ["start", "end", "value"]).select(
         *keys,
         point_id,
         F.zeroifnull(F.array_size(values)).cast("bigint").alias("covering"),
@@ -81,6 +84,18 @@ def join_covering(
     )
 
 
+def _few_per_group(table: DataFrame, keys: Sequence[str]) -> bool:
+    return not has_group_over(table, keys, min(_FEW, max_group_rows(table.sparkSession)))
+
+
+def _with_listed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``_listed``, the ``columns`` of the few rows that the table has for each row's keys."""
+    listed = table.groupBy(*keys).agg(F.collect_list(F.struct(*columns)).alias("_listed"))
+    return lookup(rows, listed, keys)
+
+
 def _sweep_covering(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], point_id: str
 ) -> DataFrame:

@@ -25,8 +25,8 @@ DEFAULT_PATHS = {
 class Settings:
     """Each account's addresses, logins and secret names.
 
-    A value in the ``accounts`` table wins over one in ``shared``. A relay whose accounts all use
-    the same case system and provider login needs no table.
+    A non-empty value in the ``accounts`` table wins over one in ``shared``. A relay whose accounts
+    all use the same case system and provider login needs no table.
     """
 
     accounts: DataFrame | None = None
@@ -39,7 +39,7 @@ class Settings:
         if self.accounts is not None:
             own = [name for name in names if name in self.accounts.columns]
             rows = lookup(rows, self.accounts.select("account_id", *own), ["account_id"])
-            values |= {name: F.coalesce(name, values[name]) for name in own}
+            values |= {name: F.coalesce(F.nullif(name, F.lit("")), values[name]) for name in own}
         return rows.withColumns(values)
 
     def runnable(self, rows: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS) -> DataFrame:

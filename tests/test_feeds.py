@@ -88,7 +88,7 @@ def test_only_null_and_empty_settings_are_missing(spark, data_dir):
 
 
 def test_an_accounts_own_setting_wins_over_a_shared_one(spark, data_dir):
-    folder = data_dir(accounts=[account(1), account(2, pub_user=None)])
+    folder = data_dir(accounts=[account(1), account(2, pub_user="")])
     settings = Settings(read_table(spark, folder, "accounts"), {"pub_user": "everyone"})
     attached = settings.attach(spark.range(1, 4).toDF("account_id"), ["pub_user"])
     assert tuples(attached) == [(1, "pub1"), (2, "everyone"), (3, "everyone")]

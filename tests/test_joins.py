@@ -29,7 +29,9 @@ def test_as_of_join_takes_the_last_change_at_or_before(spark, at_either_size):
         [(1, 9, 1), (1, 10, 2), (1, 19, 3), (1, 20, 4), (1, 99, 5), (2, 50, 6)],
         "key int, at int, id int",
     )
-    changes = spark.createDataFrame([(1, 10, "a"), (1, 20, "b")], "key int, at int, value string")
+    changes = spark.createDataFrame(
+        [(1, 10, "a"), (1, 20, "b"), (1, 100, "c")], "key int, at int, value string"
+    )
     joined = join_as_of(rows, changes, ["key"], "at", "id", "value")
     assert [value for _, value in tuples(joined, "id", "value")] == [None, "a", "a", "b", "b", None]
 
