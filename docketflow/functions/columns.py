@@ -47,8 +47,8 @@ def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array with the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """The names whose condition holds, in the order given, joined by a comma and a space."""
+    return F.concat_ws(", ", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
 def first_where(values: ColumnOrName, matches: Callable[[Column], Column]) -> Column:

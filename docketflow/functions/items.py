@@ -117,7 +117,7 @@ def to_payload(fields: ColumnOrName) -> Column:
 
 
 def item_defects(item: ColumnOrName = "item") -> Column:
-    """The reasons why an item cannot become a valid document or be confirmed, as an array."""
+    """The reasons why an item cannot become a valid document or be confirmed; empty if none."""
     defects = names_where(
         {
             "bad_id": F.isnull(item_id(item)),
@@ -127,4 +127,4 @@ def item_defects(item: ColumnOrName = "item") -> Column:
             "no_case_number": in_feed(DISTRIBUTIONS) & ~has_text(case_number(item)),
         }
     )
-    return F.when(is_object(item), defects).otherwise(F.lit(["not_object"]))
+    return F.when(is_object(item), defects).otherwise("not_object")

@@ -42,7 +42,7 @@ def api_operations(docs: DataFrame, needle: str = INSERT_DOCUMENT) -> DataFrame:
     """One row per operation of each usable download, marking those whose id contains ``needle``."""
     listed = per_distinct_object(docs, lambda each: each.select("digest", F.inline(_operations())))
     inserts = or_false(F.col("details.operation_id").contains(needle)).alias("inserts_document")
-    return listed.select("doc_id", "route.*", "account_id", "details.*", inserts)
+    return listed.select("doc_id", *_route_parts(), "account_id", "details.*", inserts)
 
 
 def api_changes(docs: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def api_changes(docs: DataFrame) -> DataFrame:
     Downloads are paired by their digests, and operations are fetched only where those differ.
     """
     described = distinct_objects(docs).where(is_object("root", "$.paths"))
-    catalogues = checkpoint(described.select("digest", _operations().alias("now")))
+    by_route = F.map_from_entries(_operations()).alias("now")
+    catalogues = checkpoint(described.select("digest", by_route))
     downloads = with_digest(docs).select("doc_id", "account_id", "fetched_at", "digest")
     pairs = running(
         lookup(downloads, catalogues, ["digest"], "left_semi"),
@@ -67,12 +68,12 @@ def api_changes(docs: DataFrame) -> DataFrame:
         )
 
     earlier = catalogues.toDF("previous_digest", "before")
-    changes = F.map_zip_with(F.map_from_entries("before"), F.map_from_entries("now"), change)
+    changes = F.explode(F.map_zip_with("before", "now", change)).alias("route", "change_kind")
     return (
         lookup(lookup(pairs, catalogues, ["digest"]), earlier, ["previous_digest"])
-        .select("*", F.explode(changes).alias("route", "change_kind"))
+        .select("doc_id", "account_id", "previous_doc_id", changes)
         .where("change_kind IS NOT NULL")
-        .select("doc_id", "route.*", "account_id", "previous_doc_id", "change_kind")
+        .select("doc_id", *_route_parts(), "account_id", "previous_doc_id", "change_kind")
     )
 
 
@@ -168,12 +169,15 @@ def _with_model(objects: DataFrame, needle: str) -> DataFrame:
 
 
 def _operations() -> Column:
-    """The operations of ``root`` as an array of ``(route, details)``, sorted by path and method."""
+    """The operations of ``root`` as an array of ``(route, details)``.
+
+    A route is the text ``<method> <path>``, since Spark compares struct keys of maps pair by pair.
+    """
 
     def of_path(path: Column) -> Column:
         def describe(method: Column) -> Column:
             operation = method["value"]
-            route = F.struct(path["key"].alias("api_path"), method["key"].alias("http_method"))
+            route = F.concat_ws(" ", method["key"], path["key"])
             details = F.struct(
                 as_string(operation["operationId"]).alias("operation_id"),
                 or_false(as_boolean(operation["deprecated"])).alias("deprecated"),
@@ -187,6 +191,11 @@ def _operations() -> Column:
     return F.flatten(F.array_compact(F.transform(paths, of_path)))
 
 
+def _route_parts() -> list[Column]:
+    parts = F.split("route", " ", 2)
+    return [parts[1].alias("api_path"), parts[0].alias("http_method")]
+
+
 def _dependency_batches(graphs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream the rows out in batches, as one large document can have very many."""
     rows = (

@@ -38,14 +38,12 @@ def _best_matches(objects: DataFrame, needle: str) -> DataFrame:
     def matches(key: Column) -> Column:
         return key.contains(needle)
 
-    def children(key: Column) -> Column:
-        return as_map(F.try_element_at("top", key))
-
-    last_parent = first_where(
-        F.reverse(F.json_object_keys("body")),
-        lambda key: F.exists(F.map_keys(children(key)), matches),
+    parents = F.map_filter("top", lambda _, value: F.exists(F.map_keys(as_map(value)), matches))
+    last_parent = F.try_element_at(
+        F.array_intersect(F.json_object_keys("body"), F.map_keys(parents)), F.lit(-1)
     )
     parent, key = F.col("parent_key"), F.col("matched_key")
+    siblings = F.coalesce(as_map(F.try_element_at("top", parent)), "top")
     is_string = F.isnotnull(as_string("value"))
     value_json = F.when(is_string, F.to_json("value")).otherwise(member_text("text", key))
     return (
@@ -53,7 +51,7 @@ def _best_matches(objects: DataFrame, needle: str) -> DataFrame:
         .withColumn("parent_key", F.when(~F.exists(F.map_keys("top"), matches), last_parent))
         .withColumn("text", F.coalesce(member_text("body", parent), "body"))
         .withColumn("matched_key", first_where(F.json_object_keys("text"), matches))
-        .withColumn("value", F.try_element_at(F.coalesce(children(parent), "top"), key))
+        .withColumn("value", F.try_element_at(siblings, key))
         .withColumns({"found": is_truthy("value"), "value_json": value_json})
         .select("digest", "found", *_DETAILS)
     )

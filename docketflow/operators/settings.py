@@ -44,8 +44,7 @@ class Settings:
 
     def runnable(self, rows: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS) -> DataFrame:
         """The rows of the accounts that have every required setting."""
-        complete = F.array_size(_missing(required)) == 0
-        return self.attach(rows, required).where(complete).drop(*required)
+        return self.attach(rows, required).where(_missing(required) == "").drop(*required)
 
     def unrunnable(self, rows: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS) -> DataFrame:
         """The other accounts in ``rows``, unknown ones included, with what each one lacks."""
@@ -57,12 +56,11 @@ def missing_required(
     accounts: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS, key: str = "account_id"
 ) -> DataFrame:
     """The rows in which a required column is null or empty, with the names of those columns."""
-    missing = _missing(required)
-    return accounts.select(
-        key,
-        F.array_join(missing, ", ").alias("missing"),
-        F.array_size(missing).alias("missing_count"),
-    ).where("missing_count > 0")
+    return (
+        accounts.select(key, _missing(required).alias("missing"))
+        .where("missing != ''")
+        .withColumn("missing_count", F.array_size(F.split("missing", ", ")))
+    )
 
 
 def _missing(required: Sequence[str]) -> Column:
