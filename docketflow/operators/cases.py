@@ -18,22 +18,26 @@ CASE = ["account_id", "case_digits"]
 _FOLDER_NODE = "folder:"
 
 
-def route_to_folders(records: DataFrame, folders: DataFrame) -> DataFrame:
-    """For each record, the newest of its case's folders that was open when it was served."""
-    served = _with_case(records).select("record_id", *CASE, to_micros("polled_at").alias("at"))
-    open_periods = folders.select(
+def open_periods(folders: DataFrame) -> DataFrame:
+    """When each case's folders were open, as spans whose ``value`` orders them by age."""
+    return folders.select(
         "account_id",
         case_digits("case_number").alias("case_digits"),
         to_micros("opened_at").alias("start"),
         to_micros("closed_at").alias("end"),
         F.struct("opened_at", "folder_id").alias("value"),
     ).where("case_digits IS NOT NULL")
+
+
+def route_to_folders(records: DataFrame, folders: DataFrame) -> DataFrame:
+    """For each record, the newest of its case's folders that was open when it was served."""
+    served = _with_case(records).select("record_id", *CASE, to_micros("polled_at").alias("at"))
     outcome = (
         F.when(F.isnull("case_digits"), "no_number")
         .when(F.col("covering") == 0, "no_folder")
         .otherwise("routed")
     )
-    return join_covering(served.distinct(), open_periods, CASE, "record_id").select(
+    return join_covering(served.distinct(), open_periods(folders), CASE, "record_id").select(
         "record_id",
         "case_digits",
         F.col("covering").alias("candidates"),
@@ -44,7 +48,7 @@ def route_to_folders(records: DataFrame, folders: DataFrame) -> DataFrame:
 
 def case_activity(records: DataFrame) -> DataFrame:
     """Per case: its events in each feed, when it was assigned and when a publication followed."""
-    events = (
+    events = checkpoint(
         _with_case(records)
         .where("case_digits IS NOT NULL AND item_id IS NOT NULL")
         .groupBy(*CASE, "feed", "item_id")

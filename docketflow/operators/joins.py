@@ -1,13 +1,16 @@
 """Joins that stay parallel, and never pair up a whole group, when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import or_false
-from docketflow.operators.ordered import has_group_over, latest, maximum, running, total
-from docketflow.session import checkpoint, max_group_rows
+from docketflow.operators.ordered import latest, maximum, running, total
+from docketflow.session import checkpoint, max_group_rows, shared_folder
+
+_Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Up to this many changes or spans of a group are handed to each of its rows as one array.
 _FEW = 32
@@ -43,19 +46,23 @@ def join_as_of(
     """Give each row the ``value`` of its group's last change at or before it, else null.
 
     Both sides have ``keys`` and the ordering column ``at``. ``changes`` holds one non-null value
-    per group and moment; ``row_id`` identifies a row. Unless every group has only a few changes,
-    the two sides are merged into one timeline.
+    per group and moment; ``row_id`` identifies a row. A group with few changes hands them to its
+    rows as one short array. In the other groups the two sides are merged into one timeline.
     """
-    if _few_per_group(changes, keys):
+
+    def from_array(rows: DataFrame, changes: DataFrame) -> DataFrame:
         so_far = F.filter("_listed", lambda change: change[at] <= F.col(at))
         listed = _with_listed(rows, changes, keys, [at, value])
         return listed.withColumn(value, F.array_max(so_far)[value]).drop("_listed")
 
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        changes.select(*keys, at, value, F.lit(False).alias("_is_row")), allowMissingColumns=True
-    )
-    filled = running(timeline, keys, [at, "_is_row", row_id], **{value: latest(value)})
-    return filled.where("_is_row").drop("_is_row")
+    def from_timeline(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        marked = changes.select(*keys, at, value, F.lit(False).alias("_is_row"))
+        own = rows.withColumn("_is_row", F.lit(True))
+        timeline = own.unionByName(marked, allowMissingColumns=True)
+        filled = running(timeline, keys, [at, "_is_row", row_id], **{value: latest(value)})
+        return filled.where("_is_row").drop("_is_row")
+
+    return _by_group_size(rows, changes, keys, from_array, from_timeline)
 
 
 def join_covering(
@@ -67,25 +74,39 @@ def join_covering(
     run from ``start`` up to but not including ``end``, which is null for an open span. The result
     is ``keys``, ``point_id``, ``covering`` and ``value``, one row per point.
 
-    If every group has only a few spans, each point gets them as one short array.
+    A group with few spans hands them to its points as one short array; the others are swept.
     """
-    if not _few_per_group(spans, keys):
-        return _sweep_covering(checkpoint(points), spans, keys, point_id)
 
     def covers(span: Column) -> Column:
         return (span["start"] <= F.col("at")) & ~or_false(span["end"] <= F.col("at"))
 
-    values = F.filter("_listed", covers)["value"]
-    return _with_listed(points, spans, keys, ["start", "end", "value"]).select(
-        *keys,
-        point_id,
-        F.zeroifnull(F.array_size(values)).cast("bigint").alias("covering"),
-        F.array_max(values).alias("value"),
-    )
+    def from_array(points: DataFrame, spans: DataFrame) -> DataFrame:
+        values = F.filter("_listed", covers)["value"]
+        return _with_listed(points, spans, keys, ["start", "end", "value"]).select(
+            *keys,
+            point_id,
+            F.zeroifnull(F.array_size(values)).cast("bigint").alias("covering"),
+            F.array_max(values).alias("value"),
+        )
+
+    sweep = partial(_sweep_covering, keys=keys, point_id=point_id)
+    return _by_group_size(points, spans, keys, from_array, sweep)
 
 
-def _few_per_group(table: DataFrame, keys: Sequence[str]) -> bool:
-    return not has_group_over(table, keys, min(_FEW, max_group_rows(table.sparkSession)))
+def _by_group_size(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], join_few: _Join, join_many: _Join
+) -> DataFrame:
+    """Join in one way the groups for which the table has few rows, and the rest in the other."""
+    shared_folder(rows.sparkSession)
+    few = min(_FEW, max_group_rows(rows.sparkSession))
+    busy = table.groupBy(*keys).count().where(F.col("count") > few).select(*keys)
+    if busy.isEmpty():
+        return join_few(rows, table)
+    rows, table, busy = map(checkpoint, (rows, table, busy))
+    quiet_sides, busy_sides = (
+        [lookup(side, busy, keys, how) for side in (rows, table)] for how in ("anti", "semi")
+    )
+    return join_few(*quiet_sides).unionByName(join_many(*busy_sides))
 
 
 def _with_listed(

@@ -6,6 +6,7 @@ uses an ordinary window. Otherwise it cuts the sorted table into even slices, sc
 parallel and carries each slice's final values into the next. Both ways give the same rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import ColumnOrName, as_column
-from docketflow.session import checkpoint, max_group_rows
+from docketflow.session import checkpoint, max_group_rows, shared_folder
 
 # The size estimate looks at about this many rows of a group that just fills a task.
 _PROBES_PER_FULL_GROUP = 100
@@ -69,10 +70,13 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans:
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
     """Prepare ``rows`` for several scans, of which later ones may use the results of earlier."""
-    if not _has_large_group(rows, keys, order):
+    # Asked for either way, so that a job does not begin to fail on the day that a group grows.
+    shared_folder(rows.sparkSession)
+    slices = _slices_needed(rows, keys, order)
+    if not slices:
         return OrderedGroups(rows, keys, order, sliced=False)
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    return OrderedGroups(sliced, keys, order, sliced=True)
+    cut = rows.repartitionByRange(slices, *keys, *order)
+    return OrderedGroups(cut.withColumn("_slice", F.spark_partition_id()), keys, order, sliced=True)
 
 
 @dataclass(frozen=True)
@@ -141,8 +145,8 @@ def _over(scan: Scan, window: WindowSpec) -> Column:
     return scan.aggregate(scan.value).over(so_far)
 
 
-def _has_large_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> bool:
-    """Estimate whether any group is too large for one task. It decides the plan, not the result.
+def _slices_needed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
+    """Enough slices for each to fit a task, or none if every group does. No result depends on it.
 
     Rows are probed by a hash rather than by ``sample``: Spark can push that filter beneath
     de-duplication and JSON parsing, so the estimate costs little more than a scan.
@@ -150,4 +154,8 @@ def _has_large_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     limit = max_group_rows(rows.sparkSession)
     stride = max(1, limit // _PROBES_PER_FULL_GROUP)
     probes = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
-    return has_group_over(probes, keys, limit // stride)
+    largest, probed = probes.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= limit // stride:
+        return 0
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(probed / _PROBES_PER_FULL_GROUP))

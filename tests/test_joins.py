@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from docketflow.operators import joins, ordered
 from docketflow.operators.joins import join_as_of, join_covering, lookup
 from tests.helpers import configured, tuples
 
@@ -60,3 +61,16 @@ def test_covering_spans_equal_testing_every_pair(spark, at_either_size, span_cou
         "id",
     )
     assert tuples(joined, "id", "covering", "value") == expected
+
+
+def test_small_groups_need_the_shared_folder_as_large_ones_do(spark, monkeypatch):
+    def unset(_):
+        raise ValueError("set spark.checkpoint.dir")
+
+    rows = spark.range(1).selectExpr("id", "id AS at")
+    for module in (joins, ordered):
+        monkeypatch.setattr(module, "shared_folder", unset)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        join_as_of(rows, rows.selectExpr("*", "1 AS value"), ["id"], "at", "id", "value")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ordered.in_order(rows, ["id"], ["at"])
