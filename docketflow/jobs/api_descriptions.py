@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.columns import first_match
 from docketflow.operators.api_search import find_json_key
+from docketflow.operators.downloads import Downloads
 from docketflow.operators.joins import mark_latest
 from docketflow.protocol import INSERT_DOCUMENT
 from docketflow.session import output_folder
@@ -26,7 +27,7 @@ def api_description_search(
     Writes ``documents.jsonl`` and ``search_results``.
     """
     out_dir = output_folder(spark, out_dir)
-    docs = read_table(spark, data_dir, "api_docs")
+    docs = Downloads.of(read_table(spark, data_dir, "api_docs")).checkpointed()
     save_documents(docs, f"{out_dir}/{_DOCUMENTS}")
     return publish(find_json_key(docs, needle), table_path(out_dir, "search_results"))
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from docketflow.functions.columns import first_match, first_where
 from docketflow.functions.json_text import json_hits
 from docketflow.functions.variants import as_map, as_string, is_truthy, member_text
-from docketflow.operators.downloads import per_distinct_object
+from docketflow.operators.downloads import Downloads, per_distinct_object
 
 _DETAILS = ("parent_key", "matched_key", "value_json")
 
 
-def find_json_key(docs: DataFrame, needle: str) -> DataFrame:
+def find_json_key(docs: DataFrame | Downloads, needle: str) -> DataFrame:
     """Find a key containing ``needle`` in the top two levels of each download, with its value.
 
     The first top-level match wins. Failing that, the first match inside the last top-level object

@@ -4,6 +4,7 @@ Hashing a body costs a fraction of parsing it, and only the distinct bodies are
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,27 @@ from docketflow.functions.columns import or_empty
 from docketflow.functions.statuses import fetch_failed
 from docketflow.functions.variants import is_object, parse_once
 from docketflow.operators.joins import lookup
+from docketflow.session import checkpoint
+
+
+class Downloads(NamedTuple):
+    """Downloads apart from their bodies.
+
+    ``rows`` has a ``digest`` in place of each ``body``, which is empty if the download failed.
+    ``bodies`` has ``digest`` and ``body`` of every distinct successful download.
+    """
+
+    rows: DataFrame
+    bodies: DataFrame
+
+    @classmethod
+    def of(cls, docs: "DataFrame | Downloads") -> "Downloads":
+        """Split a table of downloads, unless that has been done."""
+        return docs if isinstance(docs, cls) else cls(with_digest(docs), distinct_bodies(docs))
+
+    def checkpointed(self) -> "Downloads":
+        """Computed once, for a job that works on them several times."""
+        return Downloads(*map(checkpoint, self))
 
 
 def with_digest(docs: DataFrame) -> DataFrame:
@@ -27,17 +49,22 @@ def distinct_bodies(docs: DataFrame) -> DataFrame:
 
 def distinct_objects(docs: DataFrame) -> DataFrame:
     """The :func:`distinct_bodies` that hold a JSON object, with it as the variant ``root``."""
-    return distinct_bodies(docs).withColumn("root", parse_once("body")).where(is_object("root"))
+    return _objects(distinct_bodies(docs))
 
 
 def per_distinct_object(
-    docs: DataFrame, analyse: Callable[[DataFrame], DataFrame], how: str = "inner"
+    docs: DataFrame | Downloads, analyse: Callable[[DataFrame], DataFrame], how: str = "inner"
 ) -> DataFrame:
     """Join each download to the rows that ``analyse`` makes from :func:`distinct_objects`.
 
     ``analyse`` must keep the column ``digest``.
     """
-    return lookup(with_digest(docs), analyse(distinct_objects(docs)), ["digest"], how)
+    rows, bodies = Downloads.of(docs)
+    return lookup(rows, analyse(_objects(bodies)), ["digest"], how)
+
+
+def _objects(bodies: DataFrame) -> DataFrame:
+    return bodies.withColumn("root", parse_once("body")).where(is_object("root"))
 
 
 def _digest(body: Column) -> Column:

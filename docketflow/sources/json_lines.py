@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.columns import computed_once
 from docketflow.functions.json_text import readable_json
-from docketflow.operators.downloads import distinct_bodies, with_digest
+from docketflow.operators.downloads import Downloads
 from docketflow.operators.joins import lookup
 from docketflow.sources.files import has_files
 
@@ -18,15 +18,16 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _DOCUMENT_KEY = ',"document":'
 
 
-def save_documents(docs: DataFrame, path: str) -> None:
+def save_documents(downloads: DataFrame | Downloads, path: str) -> None:
     """Add each successful download that parses as JSON, unless it is saved already."""
+    docs, bodies = Downloads.of(downloads)
     if has_files(docs.sparkSession, path):
         docs = docs.join(read_documents(docs.sparkSession, path), "doc_id", "left_anti")
     document = computed_once(readable_json("body")).alias("document")
-    readable = distinct_bodies(docs).select("digest", document).where("document IS NOT NULL")
+    readable = bodies.select("digest", document).where("document IS NOT NULL")
     header = F.to_json(F.struct("doc_id", "account_id", "fetched_at"), _MICROSECONDS)
     line = F.concat(F.rtrim(header, F.lit("}")), F.lit(_DOCUMENT_KEY), "document", F.lit("}"))
-    lines = lookup(with_digest(docs), readable, ["digest"], "inner").select(line)
+    lines = lookup(docs, readable, ["digest"], "inner").select(line)
     lines.write.mode("append").text(path)
 
 
