@@ -3,20 +3,33 @@
 File names are only ever values in a column, never paths, so none can lead out of the archive.
 """
 
+import re
+from collections.abc import Sequence
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from docketflow.functions.columns import in_python
 from docketflow.functions.times import from_micros
+from docketflow.sources.files import qualified, walk_files
 from docketflow.sources.outputs import append_new
 
+# A part of a path that can make Spark's file sources pass over it.
+_HIDDEN = r"/[._]|\._COPYING_(/|$)"
+
 
 def read_response_files(spark: SparkSession, folder: str, account_id: int) -> DataFrame:
-    """A folder of loose response files as rows of the ``captures`` table.
+    """Every file below a folder as a row of the ``captures`` table, also if empty or hidden.
 
-    The same version of a file always gets the same id. As with any Spark source, empty files and
-    names that start with ``.`` or ``_`` are passed over.
+    The same version of a file always gets the same id.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    root = qualified(spark, folder)
+    usual = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    is_hidden = F.substr("path", F.lit(len(root) + 1)).rlike(_HIDDEN)
+    files = usual.where((F.col("length") > 0) & ~is_hidden).unionByName(_passed_over(spark, root))
     account = F.lit(account_id).cast("bigint")
     return files.select(
         F.xxhash64(account, "path", "modificationTime", "content").alias("capture_id"),
@@ -28,9 +41,35 @@ def read_response_files(spark: SparkSession, folder: str, account_id: int) -> Da
     )
 
 
-def archive_captures(captures: DataFrame, path: str) -> DataFrame:
+def archive_captures(
+    captures: DataFrame, path: str, keys: Sequence[str] = ("capture_id",)
+) -> DataFrame:
     """Add the captures that the archive lacks, with size and SHA-256, and return the archive."""
     measured = captures.withColumns(
         {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
     )
-    return append_new(measured, path, ["capture_id"])
+    return append_new(measured, path, keys)
+
+
+def _passed_over(spark: SparkSession, root: str) -> DataFrame:
+    """The files that the ``binaryFile`` source leaves out, in its columns. Tasks read them."""
+    listed = [
+        (path, length, modified)
+        for path, length, modified in walk_files(spark, root)
+        if length == 0 or re.search(_HIDDEN, path.removeprefix(root))
+    ]
+    content = in_python(_read_file, F.when(F.col("length") > 0, F.col("path")), BinaryType())
+    return spark.createDataFrame(listed, "path string, length bigint, modified bigint").select(
+        "path",
+        "length",
+        F.timestamp_millis("modified").alias("modificationTime"),
+        F.coalesce(content, F.lit(b"")).alias("content"),
+    )
+
+
+def _read_file(path: str) -> bytes:
+    scheme, authority, below = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    scheme = "s3" if scheme == "s3a" else scheme
+    file_system, located = FileSystem.from_uri(f"{scheme}://{authority}{quote(below)}")
+    with file_system.open_input_file(located) as file:
+        return file.read()

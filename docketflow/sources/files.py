@@ -1,7 +1,7 @@
-"""Looking at paths on any file system that Spark can read."""
+"""Working with paths on any file system that Spark can read."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +29,31 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def walk_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Path, size and modification time in milliseconds of every file, hidden ones included."""
+    file_system, located = _locate(spark, folder)
+    for entry in file_system.listStatus(located):
+        path = entry.getPath().toString()
+        if entry.isDirectory():
+            yield from walk_files(spark, path)
+        else:
+            yield path, entry.getLen(), entry.getModificationTime()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as listings spell it: absolute, and with its file system."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, which is made if need be."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"cannot move {path} into {folder}")
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, glob = _locate(spark, f"{literal}/{pattern}")
