@@ -1,6 +1,7 @@
 """One HTTP request per row, made by the executors, with every failure turned into columns."""
 
 import base64
+import json
 import logging
 import os
 import threading
@@ -8,16 +9,19 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from email.message import Message
 from http.cookiejar import DefaultCookiePolicy
 from typing import Any, NamedTuple
+from urllib.parse import quote_plus
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
+from docketflow.functions.columns import in_python
 from docketflow.protocol import REQUEST_TIMEOUT_SECONDS
 
 log = logging.getLogger(__name__)
@@ -29,7 +33,7 @@ CONTEXT = "context"
 
 _EXCHANGE = """
     _id bigint, _time timestamp_ntz, elapsed_ms int, status int, headers map<string, string>,
-    body string, error string"""
+    body string, content binary, error string"""
 _REPLIES_IN_MEMORY = 512
 _MASK = "[secret]"
 
@@ -46,10 +50,13 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """What a transport got back. Without a reply it raises instead."""
+    """What a transport got back. Without a reply it raises instead.
+
+    A ``body`` of bytes is read in the charset that ``Content-Type`` declares, else as UTF-8.
+    """
 
     status: int
-    body: str | None = None
+    body: bytes | str | None = None
     headers: Mapping[str, str] | None = None
 
 
@@ -84,7 +91,7 @@ class NetworkTransport:
             allow_redirects=request.method == "GET",
         )
         response.headers.pop("Set-Cookie", None)
-        return Reply(response.status_code, response.text, dict(response.headers))
+        return Reply(response.status_code, response.content, dict(response.headers))
 
     def open_session(self) -> Any:
         """A new ``requests.Session``; override this to add proxies, certificates or adapters."""
@@ -109,8 +116,12 @@ def request(
     headers: Mapping[str, Column | str] | Column | None = None,
     body: Column | None = None,
     auth: Auth | None = None,
+    obstacle: Column | None = None,
 ) -> Column:
-    """Describe each row's request for :meth:`HttpClient.send`. Null headers are left out."""
+    """Describe each row's request for :meth:`HttpClient.send`. Null headers are left out.
+
+    Where ``obstacle`` is not null nothing is sent, and it becomes the row's error.
+    """
     if not isinstance(headers, Column):
         headers = F.create_map(*(F.lit(part) for pair in (headers or {}).items() for part in pair))
     parts = {
@@ -118,11 +129,17 @@ def request(
         "url": url,
         "headers": headers.cast("map<string, string>"),
         "body": F.lit(body).cast("binary"),
+        "obstacle": obstacle,
         **(auth._asdict() if auth else {}),
     }
     return F.struct(*(part.alias(name) for name, part in parts.items() if part is not None))
 
 
+def received_bytes() -> Column:
+    """The body of a reply from :meth:`HttpClient.send`, byte for byte."""
+    return F.coalesce("content", F.col("body").cast("binary"))
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How requests are made: through which transport, with which secrets and how many at once.
@@ -154,6 +171,9 @@ class HttpClient:
         """Replace each row's ``request`` by its reply.
 
         The reply is ``elapsed_ms`` with ``status``, ``headers`` and ``body``, or with ``error``.
+        ``body`` is null if the bytes are not valid in their charset; unless they are just its UTF-8
+        they are kept in ``content``. A secret that the reply echoes is masked everywhere.
+
         Rows that lack ``id_column`` or ``time_column`` get a unique id and the time of sending, in
         UTC, under those names. The columns ``spread_by`` should identify a row; they deal the rows
         evenly over the sending tasks, so that one large poll or account is not sent by one task.
@@ -178,6 +198,18 @@ class HttpClient:
         sent = outgoing.mapInArrow(sender.send_partition, schema)
         return sent.withColumnsRenamed(lacking).drop(*stamps)
 
+    def unset_secrets(self, names: DataFrame) -> list[str]:
+        """Which of a few names, the one column of ``names``, have no secret on the executors."""
+
+        def is_unset(name: str) -> bool:
+            try:
+                return not self.secrets(name)
+            except LookupError:
+                return True
+
+        checked = names.toDF("name").select("name", in_python(is_unset, "name", BooleanType()))
+        return sorted(name for name, unset in checked.collect() if unset)
+
     def _tasks_and_threads(self, spark: SparkSession) -> tuple[int, int]:
         if self.max_concurrency is None:
             return spark.sparkContext.defaultParallelism, self.threads_per_task
@@ -217,12 +249,13 @@ class _Sender:
         sent_at = time.time_ns() // 1_000
         started = time.monotonic()
         status = headers = body = error = None
-        credential = ""
+        secrets = []
         try:
+            if spec.get("obstacle"):
+                raise ValueError(spec["obstacle"])
             outgoing = {name: value for name, value in spec["headers"] or () if value is not None}
             if "secret_ref" in spec:
-                scheme, credential = self._credential(spec)
-                outgoing["Authorization"] = f"{scheme} {credential}"
+                outgoing["Authorization"], secrets = self._authorization(spec)
             timeout = self.client.timeout
             status, body, headers = self.client.transport(
                 Request(spec["method"], spec["url"], outgoing, spec["body"], timeout, context)
@@ -230,20 +263,59 @@ class _Sender:
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
         elapsed_ms = int((time.monotonic() - started) * 1_000)
+        body, content = _storable_body(body, headers or {}, secrets)
         if headers is not None:
-            headers = [(name, _storable(value, credential)) for name, value in headers.items()]
-        body, error = _storable(body, credential), _storable(error, credential)
-        return request_id, sent_at, elapsed_ms, status, headers, body, error
+            headers = [(name, _storable(value, secrets)) for name, value in headers.items()]
+        error = _storable(error, secrets)
+        return request_id, sent_at, elapsed_ms, status, headers, body, content, error
 
-    def _credential(self, spec: dict[str, Any]) -> tuple[str, str]:
+    def _authorization(self, spec: dict[str, Any]) -> tuple[str, list[str]]:
+        """The header, and the spellings in which a reply or an error might echo its secret."""
         secret = self.client.secrets(spec["secret_ref"])
-        if "user" not in spec:
-            return "Bearer", secret.strip()
-        return "Basic", base64.b64encode(f"{spec['user'] or ''}:{secret}".encode()).decode()
-
-
-def _storable(text: str | None, credential: str) -> bytes | None:
-    """The text as valid UTF-8, without the credential, which replies and errors may echo."""
+        if "user" in spec:
+            login = f"{spec['user'] or ''}:{secret}"
+            scheme, credential = "Basic", base64.b64encode(login.encode()).decode()
+        else:
+            secret = secret.strip()
+            scheme, credential = "Bearer", secret
+        spellings = {credential, secret, json.dumps(secret)[1:-1], quote_plus(secret)} - {""}
+        return f"{scheme} {credential}", sorted(spellings, key=len, reverse=True)
+
+
+def _storable(text: str | None, secrets: Sequence[str]) -> bytes | None:
+    """The text as valid UTF-8, with the secrets masked."""
     if text is None:
         return None
-    return (text.replace(credential, _MASK) if credential else text).encode(errors="replace")
+    for secret in secrets:
+        text = text.replace(secret, _MASK)
+    return text.encode(errors="replace")
+
+
+def _storable_body(
+    body: bytes | str | None, headers: Mapping[str, str], secrets: Sequence[str]
+) -> tuple[bytes | None, bytes | None]:
+    """A reply's text in UTF-8, if it has any, and its own bytes if they differ from that."""
+    if not isinstance(body, bytes):
+        return _storable(body, secrets), None
+    charset = _charset(headers)
+    try:
+        text = _storable(body.decode(charset), secrets)
+    except ValueError:
+        text = None
+    for secret in secrets:
+        for encoding in ("utf-8", "latin-1", "utf-16-le", "utf-16-be"):
+            body = body.replace(secret.encode(encoding, "replace"), _MASK.encode(encoding))
+    return text, None if body == text else body
+
+
+def _charset(headers: Mapping[str, str]) -> str:
+    """The declared charset; UTF-8 if there is none or it is unknown."""
+    message = Message()
+    for name, value in headers.items():
+        message[name] = value
+    charset = message.get_content_charset("utf-8")
+    try:
+        " ".encode(charset)
+    except (LookupError, ValueError):
+        return "utf-8"
+    return charset
