@@ -48,6 +48,11 @@ def feed_of_key(key: ColumnOrName = "item_key") -> Column:
     return F.substring_index(key, ":", 1)
 
 
+def id_of_key(key: ColumnOrName = "item_key") -> Column:
+    """The id in a key made by :func:`item_key`; zero for a key that ends in no number."""
+    return or_zero(F.substring_index(key, ":", -1).try_cast("bigint"))
+
+
 def case_number(item: ColumnOrName = "item") -> Column:
     """The court's case number as served."""
     return as_string(case_number_member(item))
@@ -127,4 +132,4 @@ def item_defects(item: ColumnOrName = "item") -> Column:
             "no_case_number": in_feed(DISTRIBUTIONS) & ~has_text(case_number(item)),
         }
     )
-    return F.when(is_object(item), defects).otherwise("not_object")
+    return first_match([(is_object(item), defects), (F.isnull(item), "unreadable")], "not_object")

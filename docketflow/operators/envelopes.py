@@ -1,13 +1,23 @@
-"""Opening feed responses: arrays of items, bare or under the feed's envelope key."""
+"""Opening feed responses: arrays of items, bare or under the feed's envelope key.
+
+Spark parses each body whole. Only if it refuses one, as it does for a single overlong value, is the
+array cut apart in Python and each item parsed on its own, so one bad item costs no other.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import first_match, or_zero
+from docketflow.functions.columns import computed_once, first_match, or_zero
 from docketflow.functions.items import item_id
+from docketflow.functions.json_arrays import array_texts
 from docketflow.functions.statuses import fetch_failed
 from docketflow.functions.variants import array_length, as_array, is_object, json_type, parse_once
 
+# What an item that is too much for the parser is, by its first character.
+_UNPARSED_TYPES = {"{": "object", "[": "array", '"': "string"}
+
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """Each poll once. This shuffles the bodies, so prefer narrowing the rows first."""
@@ -21,44 +31,54 @@ def with_outcome(polls: DataFrame) -> DataFrame:
     ``bad_shape`` (JSON without an array where one belongs) and ``empty``, which includes an object
     that lacks the envelope key.
     """
-    wrapped = F.try_variant_get("root", _envelope_path(), "variant")
-    outcome = first_match(
-        [
-            (F.isnull("status"), "transport_error"),
-            (F.col("status") == 401, "unauthorized"),
-            (fetch_failed(), "http_error"),
-            (F.isnull("root"), "bad_json"),
-            (F.col("item_count") > 0, "ok"),
-            (F.isnotnull("item_count") | (is_object("root") & F.isnull(wrapped)), "empty"),
-        ],
-        "bad_shape",
-    )
-    length = F.coalesce(array_length("root"), array_length("root", _envelope_path()))
-    return (
-        _with_root(polls)
-        .withColumn("item_count", length)
-        .withColumns({"outcome": outcome, "item_count": or_zero("item_count").cast("bigint")})
-        .drop("root")
-    )
+    return _with_outcome(_opened(polls)).drop("root", "texts")
+
+
+def poll_failed() -> Column:
+    """Whether the ``outcome`` is a failure, rather than a feed with or without items."""
+    return ~F.col("outcome").isin("ok", "empty")
+
+
+def poll_summaries(polls: DataFrame) -> DataFrame:
+    """Each poll once, :func:`with_outcome`. Only a failed one keeps its ``body``, as evidence."""
+    return with_outcome(polls).withColumn("body", F.when(poll_failed(), F.col("body"))).distinct()
 
 
 def with_item_ids(polls: DataFrame) -> DataFrame:
     """Add ``ids``, the integer ids of each poll's items in feed order; null without an array."""
     ids = F.array_compact(F.transform(_items(), lambda item: item_id(item)))
-    return _with_root(polls).withColumn("ids", ids).drop("root")
+    return _opened(polls).withColumn("ids", ids).drop("root", "texts")
 
 
 def explode_items(polls: DataFrame) -> DataFrame:
     """One row per item, with the poll's columns, ``pos``, the variant ``item`` and ``item_id``.
 
-    Repeated polls are not removed, which saves a shuffle when the next step ignores repeats.
+    ``item`` is null if it cannot be parsed. Repeated polls are not removed, which saves a shuffle
+    when the next step ignores repeats.
     """
-    return (
-        _with_root(polls)
-        .select("*", F.posexplode(_items()).alias("pos", "item"))
-        .withColumn("item_id", item_id())
-        .drop("root", "envelope_key", "elapsed_ms", "status", "body", "error")
-    )
+    return _exploded(_opened(polls)).drop("item_json")
+
+
+def open_polls(polls: DataFrame) -> DataFrame:
+    """:func:`explode_items` for jobs that keep evidence, which account for every poll in one pass.
+
+    Each item also has its exact text as ``item_json``. Each failed poll has one row without a
+    ``pos``, whose ``failure`` is the whole poll :func:`with_outcome`.
+    """
+    judged = _with_outcome(_opened(polls, with_texts=True))
+    failure = F.when(poll_failed(), F.struct(*polls.columns, "outcome"))
+    rows = _exploded(judged.withColumn("failure", failure), F.posexplode_outer)
+    return rows.where("pos IS NOT NULL OR failure IS NOT NULL").drop("outcome", "item_count")
+
+
+def failures_of(opened: DataFrame) -> DataFrame:
+    """The failed polls among the rows of :func:`open_polls`."""
+    return opened.where("failure IS NOT NULL").select("failure.*")
+
+
+def items_of(opened: DataFrame) -> DataFrame:
+    """The items among the rows of :func:`open_polls`."""
+    return opened.where("pos IS NOT NULL").drop("failure")
 
 
 def identified_items(polls: DataFrame) -> DataFrame:
@@ -68,15 +88,16 @@ def identified_items(polls: DataFrame) -> DataFrame:
 
 def unwrap_envelope(polls: DataFrame) -> DataFrame:
     """One row per item of each distinct poll, as JSON text, with its place and JSON type."""
-    return explode_items(distinct_polls(polls)).select(
+    starts = [(F.col("item_json").startswith(mark), name) for mark, name in _UNPARSED_TYPES.items()]
+    return _exploded(_opened(distinct_polls(polls))).select(
         "poll_id",
         "pos",
         "run_id",
         "account_id",
         "feed",
-        json_type("item").alias("item_type"),
+        F.coalesce(json_type("item"), first_match(starts, "number")).alias("item_type"),
         "item_id",
-        F.to_json("item").alias("item"),
+        F.coalesce("item_json", F.to_json("item")).alias("item"),
     )
 
 
@@ -97,8 +118,44 @@ def feed_counts(polls: DataFrame) -> DataFrame:
     )
 
 
-def _with_root(polls: DataFrame) -> DataFrame:
-    return polls.withColumn("root", parse_once(F.when(~fetch_failed(), F.col("body"))))
+def _opened(polls: DataFrame, with_texts: bool = False) -> DataFrame:
+    """Add the parsed ``root`` and, if that is null or they are asked for, the items' ``texts``."""
+    body = F.when(~fetch_failed(), F.col("body"))
+    wanted = body if with_texts else F.when(F.isnull("root"), body)
+    texts = array_texts(wanted, F.col("envelope_key"))
+    return polls.withColumn("root", parse_once(body)).withColumn("texts", computed_once(texts))
+
+
+def _with_outcome(opened: DataFrame) -> DataFrame:
+    wrapped = F.try_variant_get("root", _envelope_path(), "variant")
+    outcome = first_match(
+        [
+            (F.isnull("status"), "transport_error"),
+            (F.col("status") == 401, "unauthorized"),
+            (fetch_failed(), "http_error"),
+            (F.isnull("root") & F.isnull("texts"), "bad_json"),
+            (F.col("item_count") > 0, "ok"),
+            (F.isnotnull("item_count") | (is_object("root") & F.isnull(wrapped)), "empty"),
+        ],
+        "bad_shape",
+    )
+    length = F.coalesce(
+        array_length("root"), array_length("root", _envelope_path()), F.array_size("texts.elements")
+    )
+    results = {"outcome": outcome, "item_count": or_zero("item_count").cast("bigint")}
+    return opened.withColumn("item_count", length).withColumns(results)
+
+
+def _exploded(opened: DataFrame, explode: Callable[[Column], Column] = F.posexplode) -> DataFrame:
+    # Zipped beforehand, or every item's row would carry a copy of all its poll's texts.
+    texts = F.coalesce("texts.elements", F.array()).alias("item_json")
+    each = explode(F.arrays_zip(_items().alias("item"), texts)).alias("pos", "each")
+    return (
+        opened.select("*", each)
+        .select("*", "each.*")
+        .withColumn("item_id", item_id())
+        .drop("each", "root", "texts", "envelope_key", "elapsed_ms", "status", "body", "error")
+    )
 
 
 def _envelope_path() -> Column:
@@ -106,4 +163,5 @@ def _envelope_path() -> Column:
 
 
 def _items() -> Column:
-    return F.coalesce(as_array("root"), as_array("root", _envelope_path()))
+    one_by_one = F.transform("texts.elements", F.try_parse_json)
+    return F.coalesce(as_array("root"), as_array("root", _envelope_path()), one_by_one)

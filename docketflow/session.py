@@ -16,7 +16,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A speculative copy of a sending task would repeat its requests.
     "spark.speculation": "false",
-    # Without this, one repeated key in one item makes a whole response unreadable.
+    # Without this, an item with a repeated key cannot be parsed and is quarantined.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
