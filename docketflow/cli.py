@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from docketflow import jobs, models, plans, streaming
 from docketflow.operators.settings import Settings
 from docketflow.session import build_session
-from docketflow.sources.files import has_files
 from docketflow.sources.http import HttpClient
 from docketflow.sources.outputs import publish
 from docketflow.sources.poll_files import load_poll_files
-from docketflow.sources.tables import read_table, table_path
+from docketflow.sources.tables import has_table, table_path
 from docketflow.streaming.batches import Pace
 
 Command = Callable[..., DataFrame]
@@ -119,9 +118,9 @@ def _value(spark: SparkSession, options: argparse.Namespace, parameter: str) ->
         overrides = {name: function for name, function in chosen.items() if function}
         return HttpClient(max_concurrency=options.max_concurrency, **overrides)
     if parameter == "settings":
-        has_accounts = has_files(spark, options.input, "accounts.parquet")
-        accounts = read_table(spark, options.input, "accounts") if has_accounts else None
-        return Settings(accounts, dict(options.set))
+        if has_table(spark, options.input, "accounts"):
+            return Settings.read(spark, options.input, dict(options.set))
+        return Settings(shared=dict(options.set))
     if parameter == "pace":
         return Pace(options.batch_bytes, options.interval)
     return getattr(options, parameter)

@@ -1,18 +1,23 @@
 """The relay's three kinds of request, each written to its own log as it is made."""
 
+import logging
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.functions.columns import has_text, or_empty
 from docketflow.functions.items import by_feed
 from docketflow.operators.settings import Settings
-from docketflow.protocol import FEEDS
+from docketflow.protocol import FEEDS, REQUIRED_SETTINGS
 from docketflow.session import output_folder
 from docketflow.sources.exchanges import record_exchanges
 from docketflow.sources.http import REQUEST, Auth, HttpClient, request
 from docketflow.sources.outputs import Log
-from docketflow.sources.tables import SCHEMAS, read_table, table_path
+from docketflow.sources.tables import SCHEMAS, table_path
+
+logger = logging.getLogger(__name__)
 
 IDEMPOTENCY_HEADER = "Idempotency-Key"
 
@@ -43,10 +48,26 @@ class Courier:
         client: HttpClient | None,
         settings: Settings | None,
     ) -> "Courier":
-        """A courier that by default uses the real network and the data folder's ``accounts``."""
-        settings = settings or Settings(read_table(spark, data_dir, "accounts"))
+        """A courier that by default uses the real network and the data folder's settings."""
+        settings = settings or Settings.read(spark, data_dir)
         return cls(spark, output_folder(spark, out_dir), settings, client or HttpClient())
 
+    @cached_property
+    def unset_secrets(self) -> list[str]:
+        """The secret names in the settings that the executors cannot resolve, checked once."""
+        unset = self.client.unset_secrets(self.settings.secret_names(self.spark))
+        if named := [name for name in unset if name]:
+            logger.warning("passing over the accounts whose secrets are not set: %s", named)
+        return unset
+
+    def runnable(self, rows: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS) -> DataFrame:
+        """The rows of the accounts that have the required settings and the secrets they name."""
+        return self.settings.runnable(rows, required, self.unset_secrets)
+
+    def unrunnable(self, rows: DataFrame) -> DataFrame:
+        """The other accounts in ``rows``, with the settings that they lack or cannot use."""
+        return self.settings.unrunnable(rows, REQUIRED_SETTINGS, self.unset_secrets)
+
     def log(self, name: str, schema: str | None = None) -> Log:
         """The log of that name in the output folder."""
         return Log(self.spark, table_path(self.out_dir, name), schema or SCHEMAS.get(name))
@@ -72,7 +93,8 @@ class Courier:
     ) -> DataFrame:
         """POST each row's ``payload`` to its account's case system and add to ``receipts``.
 
-        The columns ``identity`` tell the rows apart.
+        The columns ``identity`` tell the rows apart. Rows whose token is not set are not posted and
+        get no receipt, so they stay unsent rather than look attempted.
         """
         sink = ["sink_url", "sink_token_ref"]
         headers = {**_JSON_HEADERS, IDEMPOTENCY_HEADER: F.col("item_key"), **(headers or {})}
@@ -81,7 +103,9 @@ class Courier:
             REQUEST: request("POST", F.col("sink_url"), headers, F.col("payload"), token),
             "request_bytes": F.octet_length("payload"),
         }
-        posts = self.settings.attach(documents, sink).withColumns(additions).drop("payload", *sink)
+        has_token = ~or_empty("sink_token_ref").isin(*self.unset_secrets)
+        addressed = self.settings.attach(documents, sink).where(has_token)
+        posts = addressed.withColumns(additions).drop("payload", *sink)
         log = self.log("receipts")
         return record_exchanges(posts, self.client, log, identity, label, id_column="receipt_id")
 
@@ -108,6 +132,9 @@ class Courier:
 
         per_feed = (path, "user", "secret_ref")
         names = ["provider_url", *(f"{feed.prefix}_{name}" for feed in FEEDS for name in per_feed)]
-        url = F.concat_ws("/", F.rtrim("provider_url", F.lit("/")), of_feed(path))
-        requests = request(method, url, headers, body, Auth(of_feed("secret_ref"), of_feed("user")))
+        slash = F.lit("/")
+        url = F.concat(F.rtrim("provider_url", slash), slash, F.ltrim(of_feed(path), slash))
+        login = Auth(of_feed("secret_ref"), of_feed("user"))
+        obstacle = F.when(~has_text("provider_url"), "the setting provider_url is missing")
+        requests = request(method, url, headers, body, login, obstacle)
         return self.settings.attach(rows, names).withColumn(REQUEST, requests).drop(*names)

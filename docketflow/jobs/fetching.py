@@ -11,12 +11,13 @@ from docketflow.functions.items import in_feed
 from docketflow.functions.statuses import fetch_outcome
 from docketflow.functions.urls import resolve_url
 from docketflow.jobs.courier import Courier
-from docketflow.operators.envelopes import with_outcome
+from docketflow.operators.envelopes import poll_failed, with_outcome
 from docketflow.operators.polling import account_feeds
 from docketflow.operators.settings import Settings
 from docketflow.protocol import FEEDS, Feed
+from docketflow.sources.archive import archive_captures
 from docketflow.sources.exchanges import record_exchanges
-from docketflow.sources.http import REQUEST, HttpClient, request
+from docketflow.sources.http import REQUEST, HttpClient, received_bytes, request
 from docketflow.sources.outputs import Log
 from docketflow.sources.tables import read_table, table_path
 
@@ -33,15 +34,15 @@ def scan_feed(due: DataFrame, feed: Feed, courier: Courier) -> DataFrame:
     added to ``refused_accounts``. A poll that ``failed`` in any way has no items.
     """
     login = [f"{feed.prefix}_user", f"{feed.prefix}_secret_ref"]
-    polls = courier.poll(courier.settings.runnable(due.where(in_feed(feed)), login))
+    polls = courier.poll(courier.runnable(due.where(in_feed(feed)), login))
     report_refusals(polls, courier)
-    return with_outcome(polls).selectExpr(
+    return with_outcome(polls).select(
         "poll_id",
         "account_id",
         "feed",
         "status",
-        "outcome NOT IN ('ok', 'empty') AS failed",
-        "outcome = 'unauthorized' AS unauthorized",
+        poll_failed().alias("failed"),
+        (F.col("outcome") == "unauthorized").alias("unauthorized"),
         "item_count",
     )
 
@@ -80,11 +81,10 @@ def fetch_urls(
     """GET each row's ``url``, add the responses to the log at ``path`` and describe them.
 
     Bodies are kept whatever their status. The result has ``key``, ``url``, ``status``, ``outcome``
-    and the size and SHA-256 of the body.
+    and the size and SHA-256 of the body. A call that stopped midway is continued by the next.
     """
-    requests = rows.withColumn(REQUEST, request("GET", F.col("url"), headers))
     stamps = {"id_column": "doc_id", "time_column": "fetched_at"}
-    responses = record_exchanges(requests, client, Log(rows.sparkSession, path), [key], **stamps)
+    responses = _download(rows, key, path, client, headers, **stamps)
     return responses.select(
         key,
         "url",
@@ -95,6 +95,30 @@ def fetch_urls(
     )
 
 
+def download_to_archive(downloads: DataFrame, out_dir: str, client: HttpClient) -> DataFrame:
+    """GET each row's ``url`` and add the reply, byte for byte, to ``response_archive``.
+
+    ``downloads`` also has ``capture_id``, ``account_id``, ``file_name`` and ``saved_at``. Every
+    reply is archived whatever its status, with its ``text`` if the bytes are valid in their
+    charset. A download without a reply stays only in the log ``downloads``, with its error. Returns
+    each download with the status, size, SHA-256 and number of characters of what was archived.
+    """
+    names = ["capture_id", "account_id", "file_name"]
+    made = _download(downloads, "capture_id", table_path(out_dir, "downloads"), client)
+    replies = made.where("status IS NOT NULL").select(
+        *names,
+        "saved_at",
+        "status",
+        received_bytes().alias("content"),
+        F.col("body").alias("text"),
+        "request_id",
+    )
+    archive = archive_captures(replies, table_path(out_dir, "response_archive"), ["request_id"])
+    text_chars = F.length("text").cast("bigint").alias("text_chars")
+    archived = archive.select("request_id", "status", "size_bytes", "sha256", text_chars)
+    return made.select(*names, "request_id").join(archived, "request_id", "left").drop("request_id")
+
+
 def download_api_descriptions(
     spark: SparkSession,
     data_dir: str,
@@ -109,3 +133,16 @@ def download_api_descriptions(
     addressed = courier.settings.attach(accounts, parts).where(has_text("sink_url"))
     urls = addressed.select("account_id", resolve_url(*parts).alias("url"))
     return fetch_urls(urls, "account_id", table_path(courier.out_dir, "api_docs"), courier.client)
+
+
+def _download(
+    rows: DataFrame,
+    key: str,
+    path: str,
+    client: HttpClient,
+    headers: Mapping[str, str] | Column | None = None,
+    **stamps: str,
+) -> DataFrame:
+    log = Log(rows.sparkSession, path)
+    requests = rows.withColumn(REQUEST, request("GET", F.col("url"), headers))
+    return record_exchanges(requests, client, log, [key], log.next_label("download"), **stamps)

@@ -4,7 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketflow.operators import documents, history
+from docketflow.operators import documents, history, repairs
+from docketflow.operators.envelopes import distinct_polls, failures_of, items_of, open_polls
 from docketflow.operators.joins import lookup
 from docketflow.operators.records import ITEM, records_of_polls
 from docketflow.plans import sql
@@ -16,27 +17,33 @@ from docketflow.sources.tables import SCHEMAS, read_table, read_tables, table_pa
 def store_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the items of polls not yet recorded to ``feed_records``, and return the new records.
 
-    This is the step that lets the reports on records run on what a live relay has polled.
+    This is the step that lets the reports on records run on what a live relay has polled. A
+    record has the id under which the relays post the same serving.
     """
     path = table_path(output_folder(spark, out_dir), "feed_records")
     records = Log(spark, path, f"{SCHEMAS['feed_records']}, poll_id bigint")
     recorded = records.read()
     polls = read_table(spark, data_dir, "polls")
     new_polls = lookup(polls, recorded.select("poll_id").distinct(), ["poll_id"], "left_anti")
-    first_id = recorded.selectExpr("coalesce(max(record_id), 0) + 1").scalar()
-    return records.write(records_of_polls(new_polls, first_id))
+    return records.write(records_of_polls(new_polls))
 
 
+# All but `record_id`, whose hash function DuckDB lacks.
 STORED_RECORDS_SQL = f"""
-SELECT row_number() OVER (ORDER BY poll_id, pos) AS record_id, run_id, account_id, feed, pos,
-    polled_at, json_normalize(item)::VARCHAR AS item, poll_id
+SELECT run_id, account_id, feed, pos, polled_at, item::VARCHAR AS item, poll_id
 FROM {sql.POLL_ITEMS}"""
 
 
 def validate_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort the polled items into ``valid_items`` and, with their reasons, ``invalid_items``."""
+    """Sort the polled items into ``valid_items`` and, with their reasons, ``invalid_items``.
+
+    Polls from which no items can be read go to ``invalid_polls``.
+    """
     out_dir = output_folder(spark, out_dir)
-    checked = checkpoint(documents.validate_items(read_table(spark, data_dir, "polls")))
+    polls = distinct_polls(read_table(spark, data_dir, "polls"))
+    opened = checkpoint(documents.validate_items(open_polls(polls)))
+    publish(failures_of(opened), table_path(out_dir, "invalid_polls"))
+    checked = items_of(opened)
     valid = publish(checked.where("is_valid"), table_path(out_dir, "valid_items"))
     invalid = publish(checked.where("NOT is_valid"), table_path(out_dir, "invalid_items"))
     return valid.unionByName(invalid).select("poll_id", "pos", "is_valid", "reasons")
@@ -135,3 +142,45 @@ SELECT document_id, account_id, item_key, coalesce(item_text, descricao) AS desc
     CASE WHEN document_id IS NULL THEN 'inserted' WHEN item_id IS NULL THEN 'kept'
         ELSE 'updated' END AS action
 FROM case_documents FULL JOIN served USING (account_id, item_key)"""
+
+
+def repair_case_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Deactivate surplus copies of each item and move misfiled documents to their case's folder.
+
+    Writes ``repaired_documents``, a full copy of the export, and ``document_repairs``, the changes
+    with their old and new values. The case system itself is not touched.
+    """
+    out_dir = output_folder(spark, out_dir)
+    tables = read_tables(spark, data_dir, "case_documents", "folders", "receipts")
+    repaired = publish(repairs.repair_documents(*tables), table_path(out_dir, "repaired_documents"))
+    publish(repairs.changes(tables[0], repaired), table_path(out_dir, "document_repairs"))
+    return repaired.drop("descricao", "tipo_documento", "data_documento", "created_at")
+
+
+_FOLDER_FITS = """f.account_id = d.account_id AND opened_at <= created_at
+    AND coalesce(closed_at > created_at, true)"""
+
+REPAIRED_DOCUMENTS_SQL = f"""
+WITH placed AS (
+    SELECT *, EXISTS (FROM folders f WHERE folder_id = handle_pasta AND {_FOLDER_FITS}) AS fits,
+        (SELECT {sql.digits("case_number")} FROM receipts r
+            WHERE r.account_id = d.account_id AND r.item_key = d.item_key
+            ORDER BY sent_at DESC, receipt_id DESC LIMIT 1) AS case_digits
+    FROM case_documents d WHERE ativo AND item_key IS NOT NULL),
+judged AS (
+    SELECT document_id, fits, first(document_id) OVER (PARTITION BY account_id, item_key
+            ORDER BY fits DESC, created_at DESC, document_id DESC) AS survivor,
+        (SELECT folder_id FROM folders f
+            WHERE {sql.digits("case_number")} = case_digits AND {_FOLDER_FITS}
+            ORDER BY opened_at DESC, folder_id DESC LIMIT 1) AS home
+    FROM placed d)
+SELECT document_id, account_id, item_key, if(action = 'deactivated', false, ativo) AS ativo,
+    if(action = 'moved', home, handle_pasta) AS handle_pasta, action,
+    nullif(survivor, document_id) AS duplicate_of
+FROM (
+    SELECT *, CASE WHEN survivor != document_id THEN 'deactivated'
+        WHEN fits IS NOT false THEN 'kept' WHEN home IS NULL THEN 'unresolved'
+        ELSE 'moved' END AS action
+    FROM case_documents LEFT JOIN judged USING (document_id))"""

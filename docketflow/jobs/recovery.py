@@ -28,16 +28,18 @@ def relay_resume(
     client: HttpClient | None = None,
     settings: Settings | None = None,
 ) -> DataFrame:
-    """Post the records that stopped runs never attempted, so that every record has a receipt.
+    """Post the records that stopped runs neither attempted nor skipped on purpose.
 
     The output's ``receipts`` hold the old receipts and the new ones. Returns the records posted.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
-    records, old_receipts = read_tables(spark, data_dir, "feed_records", "receipts")
+    tables = ("feed_records", "receipts", "skipped_records")
+    records, old_receipts, skipped = read_tables(spark, data_dir, *tables)
     ledger = courier.log("receipts")
     ledger.write(_absent(old_receipts, ledger.read(), "receipt_id"))
 
-    unsent = checkpoint(_absent(records, ledger.read(), "record_id").dropDuplicates(["record_id"]))
+    handled = ledger.read().unionByName(skipped, allowMissingColumns=True)
+    unsent = checkpoint(_absent(records, handled, "record_id").dropDuplicates(["record_id"]))
     stopped_runs = lookup(records, unsent.select("run_id").distinct(), ["run_id"], "left_semi")
     places = number_records(stopped_runs).select("record_id", "seq")
     receipts = courier.post(record_documents(unsent.join(places, "record_id")), ["record_id"])

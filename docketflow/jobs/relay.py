@@ -6,28 +6,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import has_text, or_false
-from docketflow.functions.items import in_feed
-from docketflow.functions.statuses import fetch_failed, is_accepted, is_rejected, post_outcome
+from docketflow.functions.items import id_of_key
+from docketflow.functions.statuses import is_rejected, post_outcome
 from docketflow.jobs.courier import Courier
 from docketflow.jobs.fetching import due_polls, report_refusals
-from docketflow.operators.acks import case_confirmations, id_confirmations
+from docketflow.operators import envelopes, outbox
 from docketflow.operators.bloom import narrow_to
 from docketflow.operators.documents import with_post_fields
-from docketflow.operators.envelopes import distinct_polls, explode_items
-from docketflow.operators.joins import lookup
 from docketflow.operators.receipts import DELIVERY, accepted_keys
-from docketflow.operators.records import ITEM, parse_records, relay_order
+from docketflow.operators.records import ITEM, numbered_items, parse_records
 from docketflow.operators.settings import Settings
-from docketflow.protocol import DISTRIBUTIONS, PUBLICATIONS
 from docketflow.session import checkpoint
 from docketflow.sources.http import HttpClient
-from docketflow.sources.outputs import publish
+from docketflow.sources.outputs import KeyedTable, publish, state_folder
 from docketflow.sources.tables import read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
-_SERVING = ["poll_id", "pos"]
+_ACCEPTED = "account_id bigint, item_key string, item_id bigint"
 
 
 def relay_feeds(
@@ -36,20 +32,24 @@ def relay_feeds(
     out_dir: str | None = None,
     client: HttpClient | None = None,
     settings: Settings | None = None,
+    name: str = "",
 ) -> DataFrame:
     """Post one document for every item of the stored polls, and keep every reply.
 
     This is the plain relay: repeats are posted again, and nothing is retried or confirmed. It
-    writes ``skipped_accounts``, ``receipts`` and ``rejections``.
+    writes ``skipped_accounts``, ``quarantined_polls``, ``receipts`` and ``rejections``. A run that
+    stopped is continued by the next; a run with a ``name`` is made only once.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
+    label = name or courier.log("rejections").next_label("relay")
     polls = _of_runnable_accounts(read_table(spark, data_dir, "polls"), courier)
-    documents = checkpoint(with_post_fields(explode_items(distinct_polls(polls))).drop("item"))
-    receipts = courier.post(relay_order(documents, _SERVING), _SERVING)
-    log_rejections(receipts, courier)
-    return receipts.select(
-        *_SERVING, "run_id", "feed", "seq", "item_id", "status", post_outcome().alias("outcome")
-    )
+    summaries = checkpoint(envelopes.poll_summaries(polls))
+    _quarantine_polls(summaries.where(envelopes.poll_failed()).drop("item_count"), courier, label)
+    documents = with_post_fields(numbered_items(polls, summaries)).drop("item")
+    receipts = courier.post(documents, ["record_id"], label)
+    log_rejections(receipts, courier, label)
+    outcome = post_outcome().alias("outcome")
+    return receipts.select("poll_id", "pos", "run_id", "feed", "seq", "item_id", "status", outcome)
 
 
 def deliver_documents(
@@ -58,12 +58,17 @@ def deliver_documents(
     out_dir: str | None = None,
     client: HttpClient | None = None,
     settings: Settings | None = None,
+    name: str = "",
 ) -> DataFrame:
-    """Post one document for every stored record, as when a new case system is first filled."""
+    """Post one document for every stored record, as when a new case system is first filled.
+
+    A run that stopped is continued by the next; a run with a ``name`` is made only once.
+    """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
+    label = name or courier.log("rejections").next_label("delivery")
     records = read_table(spark, data_dir, "feed_records").dropDuplicates(["record_id"])
-    receipts = courier.post(record_documents(records), ["record_id"])
-    log_rejections(receipts, courier)
+    receipts = courier.post(record_documents(records), ["record_id"], label)
+    log_rejections(receipts, courier, label)
     return receipts.select(
         "record_id", "account_id", "feed", "item_key", "status", post_outcome().alias("outcome")
     )
@@ -78,11 +83,14 @@ def relay_and_confirm(
 ) -> DataFrame:
     """Post each undelivered item of the stored polls once, then confirm what is safely stored.
 
-    An item counts as delivered if the data folder's receipts, or this job's own, say so.
+    An item counts as delivered if the data folder's receipts, or this job's own, say so. A
+    distribution belongs to the case under which it was first served.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     polls, history = read_tables(spark, data_dir, "polls", "receipts")
-    return relay_undelivered(distinct_polls(polls), courier, history)
+    return relay_undelivered(
+        envelopes.distinct_polls(polls), courier, history, first_numbers_only=True
+    )
 
 
 def relay_live(
@@ -103,46 +111,46 @@ def relay_live(
 def poll_and_relay(due: DataFrame, courier: Courier) -> DataFrame:
     """Make the due polls of the accounts that can run, and relay their undelivered items."""
     polls = courier.poll(_of_runnable_accounts(due, courier))
-    if failed := polls.where(fetch_failed()).count():
-        log.warning("%d polls failed; their errors are in %s", failed, courier.log("polls").path)
     report_refusals(polls, courier)
     return relay_undelivered(polls, courier)
 
 
 def relay_undelivered(
-    polls: DataFrame, courier: Courier, history: DataFrame | None = None, label: str | None = None
+    polls: DataFrame,
+    courier: Courier,
+    history: DataFrame | None = None,
+    label: str | None = None,
+    first_numbers_only: bool = False,
 ) -> DataFrame:
     """Post the first serving of each item that has no 2xx receipt yet, then confirm the safe ones.
 
-    ``polls`` are distinct. Receipts are written before anything is confirmed. An item that was
-    accepted earlier is confirmed again, because being served again means that its confirmation was
-    lost. Calling again with the same ``label`` continues after the last step that finished.
+    ``polls`` are distinct. Failed polls and items without an id are quarantined, and every serving
+    that is not to be posted goes to ``skipped_records``. Receipts are written before anything is
+    confirmed. An item that was accepted earlier is confirmed again, because being served again
+    means that its confirmation was lost. An unaccepted distribution holds back every case number
+    under which it was served, or with ``first_numbers_only`` just the first. Calling again with the
+    same ``label`` continues after the last step that finished.
 
     Returns one row per item with ``action`` (sent or skipped), ``status`` and ``confirmed``, which
     says that a confirmation was sent; the provider's answers are in ``acks``.
     """
     label = label or uuid.uuid4().hex
-    outbox = courier.log("outbox").write(_first_servings(polls), label)
-    without_id = outbox.where("item_id IS NULL").select(*_SERVING, "account_id", "feed", "item")
-    courier.log("quarantined_items").write(without_id, label)
-
-    items = outbox.where("item_id IS NOT NULL").drop("item", "servings")
-    ledger = courier.log("receipts").read()
-    if history is not None:
-        ledger = ledger.unionByName(history, allowMissingColumns=True)
-    delivered = accepted_keys(narrow_to(ledger.select(*DELIVERY, "status"), items, DELIVERY))
-    receipts = courier.post(items.join(delivered, DELIVERY, "left_anti"), DELIVERY, label)
+    opened = checkpoint(outbox.servings(polls))
+    servings = envelopes.items_of(opened)
+    _quarantine_polls(envelopes.failures_of(opened), courier, label)
+    courier.log("quarantined_items").write(outbox.unidentified(servings), label)
+
+    delivered = _delivered(servings, courier, history)
+    items = courier.log("outbox").write(outbox.first_servings(servings, delivered), label)
+    courier.log("skipped_records").write(outbox.skipped_records(servings, items), label)
+    due = items.where("action = 'sent'").drop("action", "servings")
+    receipts = courier.post(due, DELIVERY, label)
     log_rejections(receipts, courier, label)
 
-    outcomes = courier.log("item_outcomes").write(_outcomes(items, receipts), label)
-    safe = outcomes.where("confirmed")
-    publications = id_confirmations(safe.where(in_feed(PUBLICATIONS)), ["item_id"])
-    cases = case_confirmations(
-        safe.where(in_feed(DISTRIBUTIONS))
-        .groupBy("account_id", "case_number")
-        .agg(F.max("run_id").alias("run_id"))
-    )
-    courier.confirm(publications.unionByName(cases, allowMissingColumns=True), label)
+    served_under = items if first_numbers_only else servings
+    outcomes = outbox.outcomes(items, receipts, served_under)
+    outcomes = courier.log("item_outcomes").write(outcomes, label)
+    courier.confirm(outbox.confirmations(outcomes), label)
     return outcomes.select(*ITEM, "action", "status", "confirmed")
 
 
@@ -157,57 +165,28 @@ def log_rejections(receipts: DataFrame, courier: Courier, label: str | None = No
 
 
 def _of_runnable_accounts(rows: DataFrame, courier: Courier) -> DataFrame:
-    """Leave out the accounts that lack settings, and report them in ``skipped_accounts``."""
-    publish(courier.settings.unrunnable(rows), table_path(courier.out_dir, "skipped_accounts"))
-    return courier.settings.runnable(rows)
+    """Leave out the accounts that lack settings or secrets; report them in ``skipped_accounts``."""
+    publish(courier.unrunnable(rows), table_path(courier.out_dir, "skipped_accounts"))
+    return courier.runnable(rows)
 
 
-def _first_servings(polls: DataFrame) -> DataFrame:
-    """Each item as first served, with its count of ``servings``.
+def _quarantine_polls(failed: DataFrame, courier: Courier, label: str) -> None:
+    quarantine = courier.log("quarantined_polls")
+    if count := quarantine.write(failed, label).count():
+        log.warning("%d polls failed or were unreadable; they are in %s", count, quarantine.path)
 
-    Items without an id cannot be told apart, so each keeps its own row and its JSON text.
-    """
-    lacks_id = F.isnull("item_id")
-    first = F.struct(
-        "polled_at",
-        *_SERVING,
-        "run_id",
-        "item_key",
-        "case_number",
-        "payload",
-        F.when(lacks_id, F.to_json("item")).alias("item"),
-    )
-    return (
-        with_post_fields(explode_items(polls))
-        .withColumn("first", first)
-        .groupBy(*ITEM, F.when(lacks_id, F.struct(*_SERVING)))
-        .agg(F.min("first").alias("first"), F.count("*").alias("servings"))
-        .select(*ITEM, "first.*", "servings")
-    )
 
+def _delivered(servings: DataFrame, courier: Courier, history: DataFrame | None) -> DataFrame:
+    """Keys with a 2xx receipt, among them all such keys of the servings.
 
-def _outcomes(items: DataFrame, receipts: DataFrame) -> DataFrame:
-    """What happened to each item, and whether it may be confirmed.
-
-    A case number confirms all of the case's distributions at once, so it waits for every one.
+    The relay's own receipts are looked up in a compact index, which is first brought up to date.
     """
-    case = ["account_id", "case_number"]
-    accepted = or_false(is_accepted())
-    held_back = (
-        receipts.where(in_feed(DISTRIBUTIONS) & ~accepted)
-        .selectExpr(*case, "true AS held_back")
-        .distinct()
-    )
-    skipped = F.isnull("receipt_id")
-    confirmed = F.when(in_feed(PUBLICATIONS), skipped | accepted).otherwise(
-        has_text("case_number") & F.isnull("held_back")
-    )
-    answered = items.join(receipts.select(*DELIVERY, "receipt_id", "status"), DELIVERY, "left")
-    return lookup(answered, held_back, case).select(
-        *ITEM,
-        "run_id",
-        "case_number",
-        F.when(skipped, "skipped").otherwise("sent").alias("action"),
-        "status",
-        confirmed.alias("confirmed"),
+    path = state_folder(courier.out_dir, "accepted_items")
+    accepted = KeyedTable(courier.spark, path, [*DELIVERY, "item_id"], _ACCEPTED)
+    accepted.follow(
+        courier.log("receipts"), lambda new: accepted_keys(new).withColumn("item_id", id_of_key())
     )
+    own = accepted.read_matching(servings).select(*DELIVERY)
+    if history is None:
+        return own
+    return own.union(accepted_keys(narrow_to(history, servings, DELIVERY))).distinct()

@@ -27,8 +27,8 @@ from docketflow.functions.variants import (
     json_type,
     parse_once,
 )
-from docketflow.operators.envelopes import with_item_ids
-from docketflow.operators.joins import join_as_of
+from docketflow.operators.envelopes import identified_items, with_item_ids
+from docketflow.operators.joins import join_as_of, lookup
 from docketflow.operators.ordered import position, running
 from docketflow.operators.receipts import RECEIPT_ORDER, distinct_receipts
 from docketflow.operators.records import ITEM, identified_records, parse_records
@@ -184,28 +184,33 @@ def premature_acks(acks: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def served_after_ack(records: DataFrame, acks: DataFrame) -> DataFrame:
+def served_after_ack(records: DataFrame, polls: DataFrame, acks: DataFrame) -> DataFrame:
     """The items that the provider served again although it had taken their confirmation.
 
-    ``confirmed_at`` is the last confirmation between the item's first and last serving.
+    Servings come from the records and the polls. A confirmation covers an item if it names a key
+    under which the item had been served by then, even if its case number was corrected afterwards.
+    ``ack_key`` and ``confirmed_at`` are those of the last such one before the item's last serving.
     """
-    items = checkpoint(
-        identified_records(records)
-        .withColumns({"item_key": item_key(), "case_number": case_number()})
+    serving = [*ITEM, "polled_at", item_key().alias("item_key"), case_number().alias("case_number")]
+    servings = identified_records(records).select(serving)
+    by_key = checkpoint(
+        servings.unionByName(identified_items(polls).select(serving))
         .groupBy(*ITEM, ack_key().alias("ack_key"))
-        .agg(
-            F.min("polled_at").alias("first_served_at"),
-            F.max("polled_at").alias("last_served_at"),
-        )
-        .where("last_served_at > first_served_at")
-        .withColumn("at", to_micros("last_served_at") - 1)
+        .agg(F.min("polled_at").alias("since"), F.max("polled_at").alias("until"))
+    )
+    spans = by_key.groupBy(*ITEM).agg(
+        F.min("since").alias("first_served_at"), F.max("until").alias("last_served_at")
     )
+    served_again = lookup(by_key, spans.where("last_served_at > first_served_at"), ITEM, "inner")
+    keys = served_again.withColumn("at", to_micros("last_served_at") - 1)
     times = {"at": to_micros("sent_at"), "confirmed_at": F.col("sent_at")}
     confirmations = confirmed_keys(acks).drop("ack_id").distinct().withColumns(times)
     return (
-        join_as_of(items, confirmations, ACK, "at", "item_id", "confirmed_at")
-        .where("confirmed_at >= first_served_at")
-        .select(*ITEM, "ack_key", "first_served_at", "confirmed_at", "last_served_at")
+        join_as_of(keys, confirmations, ACK, "at", "item_id", "confirmed_at")
+        .where("confirmed_at >= since")
+        .groupBy(*spans.columns)
+        .agg(F.max(F.struct("confirmed_at", "ack_key")).alias("last"))
+        .select(*ITEM, "last.ack_key", "first_served_at", "last.confirmed_at", "last_served_at")
     )
 
 

@@ -37,9 +37,13 @@ def backlog_records(records: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def stopped_runs(records: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The runs that left records without any attempt, with how far they got."""
-    attempts = receipts.groupBy("record_id").agg(F.max("sent_at").alias("sent_at"))
+def stopped_runs(records: DataFrame, receipts: DataFrame, skipped: DataFrame) -> DataFrame:
+    """The runs that left records neither attempted nor ``skipped``, with how far they got."""
+    attempts = (
+        receipts.unionByName(skipped, allowMissingColumns=True)
+        .groupBy("record_id")
+        .agg(F.max("sent_at").alias("sent_at"), F.lit(True).alias("handled"))
+    )
     return (
         records.dropDuplicates(["record_id"])
         .join(attempts, "record_id", "left")
@@ -48,7 +52,7 @@ def stopped_runs(records: DataFrame, receipts: DataFrame) -> DataFrame:
             F.min("polled_at").alias("started_at"),
             F.max("sent_at").alias("last_sent_at"),
             F.count("*").alias("records"),
-            F.count_if(F.isnull("sent_at")).alias("unsent"),
+            F.count_if(F.isnull("handled")).alias("unsent"),
         )
         .where("unsent > 0")
     )

@@ -1,14 +1,12 @@
 """Feed records, one per serving of an item: typing, ordering and pacing them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions import items
 from docketflow.functions.times import SECOND, from_micros, millis_between, to_micros
 from docketflow.functions.variants import as_map, is_object, json_type, parse_once
-from docketflow.operators.envelopes import distinct_polls, explode_items, with_outcome
+from docketflow.operators.envelopes import distinct_polls, explode_items, items_of, open_polls
 from docketflow.operators.joins import lookup
 from docketflow.operators.ordered import in_order, maximum, position, running, total
 from docketflow.protocol import DISTRIBUTIONS, FEEDS, PUBLICATIONS
@@ -18,6 +16,17 @@ from docketflow.session import checkpoint
 ITEM = ["account_id", "feed", "item_id"]
 RECORD_ORDER = ["polled_at", "record_id"]
 
+# Leaves room above a poll's first record id for any number of items.
+_FIRST_RECORD_IDS = (1 << 63) - (1 << 31)
+
+
+def record_id() -> Column:
+    """The id of the serving at ``pos`` of ``poll_id``: a 63-bit hash of the poll plus the place.
+
+    Every job derives the same id without asking a table, which links receipts to records.
+    """
+    return F.pmod(F.xxhash64("poll_id"), F.lit(_FIRST_RECORD_IDS)) + F.col("pos")
+
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Turn ``item`` into a variant, keep its text as ``item_json`` and add ``item_id``."""
@@ -33,26 +42,32 @@ def identified_records(records: DataFrame) -> DataFrame:
     return parse_records(records).where("item_id IS NOT NULL")
 
 
-def records_of_polls(polls: DataFrame, first_id: Column) -> DataFrame:
-    """The items of distinct polls as records, with ids from ``first_id`` in poll and feed order.
-
-    Only the polls' item counts are summed up in order; the items themselves are never sorted.
-    """
-    counts = checkpoint(with_outcome(polls).select("poll_id", "item_count").distinct())
-    ends = running(counts, [], ["poll_id"], end=total("item_count"))
-    starts = ends.select("poll_id", (first_id + F.col("end") - F.col("item_count")).alias("start"))
-    return explode_items(distinct_polls(polls).join(starts, "poll_id")).selectExpr(
-        "start + pos AS record_id",
+def records_of_polls(polls: DataFrame) -> DataFrame:
+    """The items of distinct polls as records, each with the exact text that was served."""
+    return items_of(open_polls(distinct_polls(polls))).select(
+        record_id().alias("record_id"),
         "run_id",
         "account_id",
         "feed",
         "pos",
         "polled_at",
-        "to_json(item) AS item",
+        F.col("item_json").alias("item"),
         "poll_id",
     )
 
 
+def numbered_items(polls: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The items of distinct polls with ``record_id`` and ``seq``, as in :func:`number_records`.
+
+    Only the item counts in the polls' ``summaries`` are put in order, never the items themselves.
+    """
+    counts = summaries.select("poll_id", "run_id", "item_count", _feed_rank().alias("feed_rank"))
+    ends = running(counts, ["run_id"], ["feed_rank", "poll_id"], end=total("item_count"))
+    starts = ends.selectExpr("poll_id", "end - item_count + 1 AS seq")
+    numbers = {"record_id": record_id(), "seq": F.col("seq") + F.col("pos")}
+    return explode_items(distinct_polls(polls).join(starts, "poll_id")).withColumns(numbers)
+
+
 def union_feeds(records: DataFrame) -> DataFrame:
     """Both feeds in one typed table. The columns of the other feed are null; servings all stay."""
     details = {
@@ -76,20 +91,16 @@ def union_feeds(records: DataFrame) -> DataFrame:
     )
 
 
-def relay_order(records: DataFrame, within_feed: Sequence[str]) -> DataFrame:
-    """Add ``seq``, a distinct record's place in its run: publications first, then distributions.
+def number_records(records: DataFrame) -> DataFrame:
+    """Each stored record once, without its item, and with ``seq``, its place in the run.
 
-    Records are sent in parallel, so this column is what keeps the order of a run.
+    Publications come first, then distributions. Records are sent in parallel, so this column is
+    what keeps the order of a run.
     """
-    ranked = records.withColumn("feed_rank", _feed_rank())
-    numbered = running(ranked, ["run_id"], ["feed_rank", *within_feed], seq=position())
-    return numbered.drop("feed_rank")
-
-
-def number_records(records: DataFrame) -> DataFrame:
-    """Each stored record once, without its item, and with its ``seq`` in the run."""
     places = records.select("record_id", "run_id", "account_id", "feed", "pos").distinct()
-    return relay_order(places, ["pos", "record_id"])
+    ranked = places.withColumn("feed_rank", _feed_rank())
+    numbered = running(ranked, ["run_id"], ["feed_rank", "pos", "record_id"], seq=position())
+    return numbered.drop("feed_rank")
 
 
 def paced_delivery_plan(records: DataFrame, gap_micros: int = SECOND) -> DataFrame:

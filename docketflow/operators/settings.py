@@ -3,12 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import has_text, names_where
+from docketflow.functions.columns import has_text, names_where, or_empty
 from docketflow.operators.joins import lookup
 from docketflow.protocol import REQUIRED_SETTINGS
+from docketflow.sources.tables import read_tables
+
+SECRET_SETTINGS = tuple(name for name in REQUIRED_SETTINGS if name.endswith("_ref"))
 
 # Unless an account's settings say otherwise: where the feeds lie below its `provider_url`, and
 # where the API description lies as seen from its `sink_url`.
@@ -32,6 +35,23 @@ class Settings:
     accounts: DataFrame | None = None
     shared: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def read(
+        cls, spark: SparkSession, data_dir: str, shared: Mapping[str, str] | None = None
+    ) -> "Settings":
+        """The settings in a data folder's ``accounts``, with the paths from its ``deployments``."""
+        accounts, deployments = read_tables(spark, data_dir, "accounts", "deployments")
+        return cls(accounts.join(deployments, "account_id", "left"), shared or {})
+
+    def secret_names(self, spark: SparkSession) -> DataFrame:
+        """Every name that a secret setting can take, of which the empty one stands for none."""
+        names = [F.lit(self.shared.get(setting)) for setting in SECRET_SETTINGS]
+        rows = spark.sql("SELECT 1 AS shared")
+        if self.accounts is not None:
+            names += [F.col(name) for name in SECRET_SETTINGS if name in self.accounts.columns]
+            rows = rows.unionByName(self.accounts, allowMissingColumns=True)
+        return rows.select(F.explode(F.array(*map(or_empty, names)))).distinct()
+
     def attach(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the named settings of each row's ``account_id`` as columns; null where unset."""
         shared = {**DEFAULT_PATHS, **self.shared}
@@ -42,15 +62,28 @@ class Settings:
             values |= {name: F.coalesce(F.nullif(name, F.lit("")), values[name]) for name in own}
         return rows.withColumns(values)
 
-    def runnable(self, rows: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS) -> DataFrame:
-        """The rows of the accounts that have every required setting."""
-        return self.attach(rows, required).where(_missing(required) == "").drop(*required)
+    def runnable(
+        self, rows: DataFrame, required: Sequence[str], unset_secrets: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of the accounts that have every required setting.
+
+        A setting that names one of the ``unset_secrets`` counts as missing.
+        """
+        usable = self._usable(rows, required, unset_secrets)
+        return usable.where(_missing(required) == "").drop(*required)
 
-    def unrunnable(self, rows: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS) -> DataFrame:
+    def unrunnable(
+        self, rows: DataFrame, required: Sequence[str], unset_secrets: Sequence[str] = ()
+    ) -> DataFrame:
         """The other accounts in ``rows``, unknown ones included, with what each one lacks."""
-        accounts = self.attach(rows.select("account_id").distinct(), required)
+        accounts = self._usable(rows.select("account_id").distinct(), required, unset_secrets)
         return missing_required(accounts, required)
 
+    def _usable(self, rows: DataFrame, names: Sequence[str], unset: Sequence[str]) -> DataFrame:
+        return self.attach(rows, names).withColumns(
+            {n: F.when(~F.col(n).isin(*unset), F.col(n)) for n in names if n in SECRET_SETTINGS}
+        )
+
 
 def missing_required(
     accounts: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS, key: str = "account_id"

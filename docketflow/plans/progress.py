@@ -26,7 +26,8 @@ ANTI JOIN (SELECT * FROM receipts WHERE {sql.ACCEPTED}) USING (account_id, item_
 
 def stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs that stopped midway, to see what resuming them would send."""
-    return backlog.stopped_runs(*read_tables(spark, data_dir, "feed_records", "receipts"))
+    tables = read_tables(spark, data_dir, "feed_records", "receipts", "skipped_records")
+    return backlog.stopped_runs(*tables)
 
 
 STOPPED_RUNS_SQL = """
@@ -141,16 +142,17 @@ GROUP BY n.account_id, n.feed, ack_key HAVING accepted_at IS NULL OR accepted_at
 
 def served_after_ack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items that the provider kept serving after it had taken their confirmation."""
-    return acks.served_after_ack(*read_tables(spark, data_dir, "feed_records", "acks"))
+    return acks.served_after_ack(*read_tables(spark, data_dir, "feed_records", "polls", "acks"))
 
 
 SERVED_AFTER_ACK_SQL = f"""
 WITH served AS (
-    SELECT account_id, feed, item_id,
-        if(feed = 'publications', item_id::VARCHAR, case_number) AS ack_key,
-        min(polled_at) AS first_served_at, max(polled_at) AS last_served_at
-    FROM {sql.RECORDS} WHERE item_id IS NOT NULL GROUP BY ALL)
-SELECT account_id, feed, item_id, ack_key, first_served_at, max(sent_at) AS confirmed_at,
-    last_served_at
+    SELECT *, if(feed = 'publications', item_id::VARCHAR, case_number) AS ack_key,
+        min(polled_at) OVER of_item AS first_served_at,
+        max(polled_at) OVER of_item AS last_served_at
+    FROM ({sql.RECORDS} UNION ALL BY NAME {sql.POLL_ITEMS}) WHERE item_id IS NOT NULL
+    WINDOW of_item AS (PARTITION BY account_id, item_key))
+SELECT DISTINCT ON (account_id, feed, item_id) account_id, feed, item_id, ack_key, first_served_at,
+    sent_at AS confirmed_at, last_served_at
 FROM served JOIN {sql.CONFIRMED_KEYS} USING (account_id, feed, ack_key)
-WHERE sent_at >= first_served_at AND sent_at < last_served_at GROUP BY ALL"""
+WHERE sent_at >= polled_at AND sent_at < last_served_at ORDER BY sent_at DESC, ack_key DESC"""

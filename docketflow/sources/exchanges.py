@@ -1,17 +1,15 @@
 """Making requests and logging their replies, so that a failure repeats little of a long send."""
 
-import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.sources.files import list_files
 from docketflow.sources.http import HttpClient
 from docketflow.sources.outputs import Log
 
-_TICKETS = 1 << 30
-
 
 def record_exchanges(
     rows: DataFrame,
@@ -24,33 +22,33 @@ def record_exchanges(
     """Make each row's request, write the replies to ``log`` and return them as read back.
 
     The columns ``identity`` tell the rows apart; ``stamps`` are passed to :meth:`HttpClient.send`.
-    Calling again with the same ``label`` sends only what was not logged.
+    Calling again with the same ``label`` sends only what was not logged, and the log has a commit
+    of exactly that label once everything is.
 
     Under a concurrency cap only a few tasks may exist at once, and a large send would keep each
     busy for days. It is therefore queued on disk and sent in waves, each committed on its own.
     """
     label = label or uuid.uuid4().hex
-    waves = [rows]
+    waves = [("", rows)]
     if client.max_concurrency is not None:
         queue = Log(rows.sparkSession, f"{log.path}/_queue")
         waves = _waves(rows, queue, identity, label, client.max_concurrency * client.wave_depth)
-
-    labels = [label, *(f"{label}-wave{n}" for n in range(1, len(waves)))]
-    for wave, wave_label in zip(waves, labels):
-        replies = log.write(client.send(wave, identity, **stamps), wave_label)
-    return replies if len(waves) == 1 else Log(log.spark, log.path, replies.schema).read(labels)
+    replies = ((suffix, client.send(wave, identity, **stamps)) for suffix, wave in waves)
+    return log.write_series(label, replies)
 
 
 def _waves(
     rows: DataFrame, queue: Log, identity: Sequence[str], label: str, size: int
-) -> list[DataFrame]:
-    """Cut the rows into waves of about ``size``. The queue fixes the cuts for a later replay."""
-    ticketed = rows.withColumn("_ticket", F.pmod(F.xxhash64(*identity), F.lit(_TICKETS)))
-    # Sorted, so that Parquet's statistics let each wave skip the other waves' rows.
-    queued = queue.write(ticketed.sortWithinPartitions("_ticket"), label)
-    count = max(1, math.ceil(queued.count() / size))
-    width = math.ceil(_TICKETS / count)
-    return [
-        queued.where(F.col("_ticket").between(first, first + width - 1)).drop("_ticket")
-        for first in range(0, _TICKETS, width)
-    ]
+) -> Iterator[tuple[str, DataFrame]]:
+    """Waves of about ``size`` rows, with the suffixes of their labels; the last has none.
+
+    The queue fixes the cuts for a later replay, and gives each wave a folder of its own to read.
+    """
+    count = rows.select(F.ceil(F.count("*") / size)).scalar()
+    dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*identity), count)).hint("rebalance", "wave")
+    queued = queue.write_folder(dealt, label, partition_by=["wave"])
+    *earlier, last = list_files(rows.sparkSession, queued, "wave=*") or [queued]
+    reader = rows.sparkSession.read.schema(rows.schema)
+    for number, folder in enumerate(earlier, 1):
+        yield f"-wave{number}", reader.parquet(folder)
+    yield "", reader.parquet(last)

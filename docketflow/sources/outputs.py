@@ -5,9 +5,10 @@ Spark has put ``_SUCCESS`` into it. Nothing is ever overwritten or deleted. A wr
 already committed is skipped, so a step can be replayed. A table has one writer at a time.
 """
 
+import itertools
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketflow.operators.bloom import narrow_to
-from docketflow.sources.files import has_files, last_file, list_files
+from docketflow.operators.ranges import covering_ranges
+from docketflow.sources.files import has_files, last_file, list_files, move_into
 
 _LABEL = r"[\w-]+"
 _COMMIT = re.compile(rf"(.*/commit=(\d+)~({_LABEL}))")
 
 
+def state_folder(out_dir: str, job: str) -> str:
+    """Where a job keeps what only it needs, so that jobs can share an output folder."""
+    return f"{out_dir}/state/{job}"
+
+
 def append_new(
     rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,16 +72,23 @@ class _CommittedTable:
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Commit ``rows``, unless ``label`` is committed already, and read that commit back."""
-        label = label or uuid.uuid4().hex
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        if committed := self._commits(label):
-            path = committed[0].path
-        else:
-            path = f"{self.path}/commit={self._next_number():08d}~{label}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self.write_folder(rows, label))
+
+    def write_folder(
+        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+    ) -> str:
+        """Commit ``rows``, unless ``label`` is committed already, and tell where the commit is."""
+        if committed := label and self._commits(_checked(label)):
+            return committed[0].path
+        return self._commit(rows, self._next_number(), label or uuid.uuid4().hex, partition_by).path
+
+    def _commit(
+        self, rows: DataFrame, number: int, label: str, partition_by: Sequence[str] = ()
+    ) -> _Commit:
+        path = f"{self.path}/commit={number:08d}~{_checked(label)}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(path)
+        return _Commit(number, label, path)
 
     def _next_number(self) -> int:
         """Unfinished writes keep their numbers too, so no folder is ever used twice."""
@@ -107,9 +121,44 @@ class Log(_CommittedTable):
         wanted = None if labels is None else set(labels)
         return self._load([c for c in self._commits() if wanted is None or c.label in wanted])
 
+    def write_series(self, label: str, parts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+        """Commit one part after another, each under ``label`` and its suffix, and read them back.
+
+        Parts that are committed already are skipped. The folder is listed once, however many parts
+        there are; there must be at least one.
+        """
+        done = {commit.label: commit for commit in self._commits(f"{_checked(label)}*")}
+        numbers, commits = itertools.count(self._next_number()), []
+        for suffix, rows in parts:
+            own = label + suffix
+            commits.append(done.get(own) or self._commit(rows, next(numbers), own))
+        return self.spark.read.schema(rows.schema).parquet(*(commit.path for commit in commits))
+
+    def next_label(self, name: str) -> str:
+        """The first of ``<name>-1``, ``<name>-2`` and so on that is not committed.
+
+        A job that labels its writes with this, and writes to this log last, continues a run that
+        stopped and otherwise starts a new one.
+        """
+        done = {commit.label for commit in self._commits(f"{_checked(name)}-*")}
+        return next(label for n in itertools.count(1) if (label := f"{name}-{n}") not in done)
+
 
 class Snapshot(_CommittedTable):
-    """A table that every write replaces. Earlier versions stay in their folders."""
+    """A table that every write replaces.
+
+    Earlier versions move into the subfolder ``_earlier``, which Parquet readers pass over, so the
+    path of the table reads as its current version.
+    """
+
+    def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``rows`` the current version, unless that has the same ``label``, and read it."""
+        written = super().write(rows, label)
+        current = self._commits()[-1].path
+        for path in list_files(self.spark, self.path, "commit=*"):
+            if path != current:
+                move_into(self.spark, path, f"{self.path}/_earlier")
+        return written
 
     def read(self) -> DataFrame:
         """The rows of the last finished write."""
@@ -119,11 +168,13 @@ class Snapshot(_CommittedTable):
 class KeyedTable(_CommittedTable):
     """A table with one row per key, where a write holds only the rows that changed.
 
-    Reading lays the later writes over the last full copy. After ``compact_every`` of them the
-    table writes a new full copy, so reading stays cheap however long it lives.
+    The last of the ``keys`` is a non-null integer by which every file is sorted, so that Parquet's
+    statistics let a lookup skip most of the table. Whenever more than ``compact_every`` commits of
+    one generation have gathered they are merged into one of the next. The commits to read, and the
+    times that a row is rewritten, thus grow only with the logarithm of the number of writes.
     """
 
-    _FULL_COPY = "compacted-"
+    _MERGE = re.compile(r"compacted-(?P<generation>\d+)-from-(?P<first>\d+)")
 
     def __init__(
         self,
@@ -131,7 +182,7 @@ class KeyedTable(_CommittedTable):
         path: str,
         keys: Sequence[str],
         schema: StructType | str | None = None,
-        compact_every: int = 32,
+        compact_every: int = 15,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
@@ -139,37 +190,67 @@ class KeyedTable(_CommittedTable):
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Upsert ``rows``, which hold each key at most once, and read them back."""
-        written = super().write(rows, label)
-        live = self._live_commits()
-        if len(live) > self.compact_every:
-            super().write(self.read(), f"{self._FULL_COPY}{live[-1].number}")
-        return written
+        order = self.keys[-1]
+        written = super().write(rows.sortWithinPartitions(order), label)
+        for generation in itertools.count():
+            live = self._live_commits()
+            if list(live.values()).count(generation) <= self.compact_every:
+                return written
+            newest = [commit for commit, own in live.items() if own <= generation]
+            merged = self._newest(self._versions(newest)).orderBy(order)
+            super().write(merged, f"compacted-{generation + 1}-from-{newest[0].number}")
+
+    def follow(self, log: Log, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert what ``derive`` makes of the commits that ``log`` has gained since last time."""
+        marks = self._commits("through-*")
+        through = int(marks[-1].label.removeprefix("through-")) if marks else 0
+        if new := [commit for commit in log._commits() if commit.number > through]:
+            self.write(derive(log._load(new)), f"through-{new[-1].number}")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_commits()
-        full_copy = self._load(live[:1])
+        live = list(self._live_commits())
+        oldest = self._load(live[:1])
         if len(live) <= 1:
-            return full_copy
-        changed = self._load(live[1:])
-        if len(live) > 2:
-            changed = self._newest(changed.withColumn("_file", F.col("_metadata.file_path")))
-        unchanged = full_copy.join(changed, self.keys, "left_anti")
-        return unchanged.unionByName(changed).select(*full_copy.columns)
+            return oldest
+        changed = self._load(live[1:]) if len(live) == 2 else self._newest(self._versions(live[1:]))
+        unchanged = oldest.join(changed, self.keys, "left_anti")
+        return unchanged.unionByName(changed).select(*oldest.columns)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``rows``; the others are never shuffled."""
-        stored = self._load(self._live_commits()).withColumn("_file", F.col("_metadata.file_path"))
-        candidates = self._newest(narrow_to(stored, rows, self.keys))
+        """The current rows of the keys that occur in ``rows``, which is read several times.
+
+        Only the stretches of the table near those keys are read, and little else is shuffled.
+        """
+        live = list(self._live_commits())
+        if not live:
+            return self._load(live)
+        nearby = self._versions(live).where(covering_ranges(rows, self.keys[-1]))
+        candidates = self._newest(narrow_to(nearby, rows, self.keys))
         return candidates.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
+    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._load(commits).withColumn("_file", F.col("_metadata.file_path"))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         """Commit numbers are zero-padded, so a key's greatest ``_file`` is its latest write."""
         values = [name for name in versions.columns if name not in (*self.keys, "_file")]
+        if not values:
+            return versions.select(*self.keys).distinct()
         newest = F.max_by(F.struct(*values), "_file").alias("row")
         return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        copies = [n for n, commit in enumerate(commits) if commit.label.startswith(self._FULL_COPY)]
-        return commits[max(copies, default=0) :]
+    def _live_commits(self) -> dict[_Commit, int]:
+        """The commits that no merge has replaced, oldest first, with their generations."""
+        live = {}
+        for commit in self._commits():
+            if merge := self._MERGE.fullmatch(commit.label):
+                live = {old: own for old, own in live.items() if old.number < int(merge["first"])}
+            live[commit] = int(merge["generation"]) if merge else 0
+        return live
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
+    return label

@@ -7,13 +7,16 @@ logs (polls, records, receipts, acks and portal steps) may repeat whole rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from docketflow.sources.files import is_file
+from docketflow.sources.files import has_files, is_file
 
 SCHEMAS = {
     "accounts": """
         account_id bigint, pub_user string, pub_secret_ref string, dist_user string,
         dist_secret_ref string, sink_url string, sink_token_ref string, provider_url string,
         portal_user string""",
+    "deployments": """
+        account_id bigint, pub_poll_path string, pub_confirm_path string, dist_poll_path string,
+        dist_confirm_path string""",
     "polls": """
         poll_id bigint, run_id bigint, account_id bigint, feed string, envelope_key string,
         polled_at timestamp_ntz, elapsed_ms int, status int, body string, error string""",
@@ -24,6 +27,7 @@ SCHEMAS = {
         receipt_id bigint, record_id bigint, run_id bigint, account_id bigint, feed string,
         item_key string, case_number string, sent_at timestamp_ntz, elapsed_ms int,
         request_bytes int, status int, headers map<string, string>, body string, error string""",
+    "skipped_records": "record_id bigint, reason string",
     "acks": """
         ack_id bigint, run_id bigint, account_id bigint, feed string, sent_at timestamp_ntz,
         payload string, status int, error string""",
@@ -50,15 +54,26 @@ SCHEMAS = {
         body string, error string""",
 }
 
+# A folder may lack these tables, which then read as empty.
+_OPTIONAL = ("deployments", "skipped_records")
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. Jobs write in this layout too, so their output can be read as input."""
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds the table."""
+    return has_files(spark, data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
-    return _declared(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
+    reader = spark.read.schema(SCHEMAS[name])
+    if name in _OPTIONAL and not has_table(spark, data_dir, name):
+        return reader.parquet().where("false")
+    return _declared(reader.parquet(table_path(data_dir, name)), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

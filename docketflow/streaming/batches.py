@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.functions.times import from_micros, to_micros
+from docketflow.functions.times import to_micros
+from docketflow.session import checkpoint
 from docketflow.sources.files import has_files
-from docketflow.sources.outputs import Log
+from docketflow.sources.outputs import KeyedTable
 from docketflow.sources.tables import stream_table
 
 
@@ -18,7 +19,7 @@ class Pace:
 
     Without ``interval``, such as ``"5 minutes"``, the stream works off what is there and stops.
     Without ``batch_bytes`` a batch takes all that has arrived. That is the cheapest way through a
-    backlog, since each batch also scans the keys of the past; a limit makes a stop lose less work.
+    backlog; a limit makes a stop lose less work.
     """
 
     batch_bytes: int | None = None
@@ -44,26 +45,20 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def state_folder(out_dir: str, job: str) -> str:
-    """Where a streaming job keeps what only it needs, so that jobs can share an output folder."""
-    return f"{out_dir}/state/{job}"
-
-
 def time_span(rows: DataFrame, moment: str) -> tuple[Column, Column]:
     """The first and last ``moment`` as literal microseconds, which can prune a Parquet scan."""
     first, last = rows.select(to_micros(F.min(moment)), to_micros(F.max(moment))).first()
     return F.lit(first).cast("bigint"), F.lit(last).cast("bigint")
 
 
-def first_arrivals(batch: DataFrame, label: str, state: str, key: str, moment: str) -> DataFrame:
-    """Log and return the rows of a batch that no earlier batch had. Pass only narrow rows.
+def first_arrivals(batch: DataFrame, label: str, state: str, key: str) -> DataFrame:
+    """Store and return the rows of a batch whose integer ``key`` no earlier batch had.
 
-    Copies of a row share their ``moment``, so only that stretch of the log has to be read.
+    Rows with the same key are copies. Pass only narrow rows.
     """
-    seen = Log(batch.sparkSession, f"{state}/seen", batch.schema)
+    seen = KeyedTable(batch.sparkSession, f"{state}/seen", [key], batch.schema)
     new = batch.distinct()
     if has_files(batch.sparkSession, seen.path):
-        first, last = time_span(batch, moment)
-        nearby = seen.read().where(F.col(moment).between(from_micros(first), from_micros(last)))
-        new = new.join(nearby, key, "left_anti")
+        new = checkpoint(new)
+        new = new.join(seen.read_matching(new), key, "left_anti")
     return seen.write(new, label)

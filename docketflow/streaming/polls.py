@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.operators.bloom import narrow_to
 from docketflow.operators.envelopes import identified_items, with_outcome
 from docketflow.operators.polling import hourly_health
 from docketflow.operators.records import ITEM, identified_records
 from docketflow.plans import sql
 from docketflow.session import checkpoint, output_folder
-from docketflow.sources.outputs import Log, Snapshot
+from docketflow.sources.outputs import KeyedTable, Log, Snapshot, state_folder
 from docketflow.sources.tables import read_table, table_path
-from docketflow.streaming.batches import UNTIL_CAUGHT_UP, Pace, first_arrivals, state_folder
+from docketflow.streaming.batches import UNTIL_CAUGHT_UP, Pace, first_arrivals
 
 _NEW_ITEMS = """
     account_id bigint, feed string, item_id bigint, poll_id bigint, polled_at timestamp_ntz"""
@@ -32,13 +31,14 @@ def stream_new_items(
     state = state_folder(out_dir, "new_items")
     announced = Log(spark, table_path(out_dir, "new_items"), _NEW_ITEMS)
     recorded = identified_records(read_table(spark, data_dir, "feed_records"))
-    history = Log(spark, f"{state}/history").write(recorded.select(*ITEM).distinct(), "history")
+    known = KeyedTable(spark, f"{state}/known", ITEM, recorded.select(*ITEM).schema)
+    known.write(recorded.select(*ITEM).distinct(), "history")
 
     def announce(servings: DataFrame, label: str) -> None:
         firsts = servings.groupBy(*ITEM).agg(F.min(F.struct("polled_at", "poll_id")).alias("first"))
         served = checkpoint(firsts.select(*ITEM, "first.poll_id", "first.polled_at"))
-        known = narrow_to(history.unionByName(announced.read().select(*ITEM)), served, ITEM)
-        announced.write(served.join(known, ITEM, "left_anti"), label)
+        known.follow(announced, lambda new: new.select(*ITEM))
+        announced.write(served.join(known.read_matching(served), ITEM, "left_anti"), label)
 
     items = identified_items(pace.read(spark, data_dir, "polls"))
     pace.run(items.select(*ITEM, "poll_id", "polled_at"), announce, state)
@@ -61,7 +61,7 @@ def stream_feed_health(
     hours = Snapshot(spark, table_path(out_dir, "hourly_feed_health"), _HOURS)
 
     def add(polls: DataFrame, label: str) -> None:
-        additions = hourly_health(first_arrivals(polls, label, state, "poll_id", "polled_at"))
+        additions = hourly_health(first_arrivals(polls, label, state, "poll_id"))
         totals = [F.sum(name).alias(name) for name in _HOURLY_COUNTS]
         merged = (
             hours.read()

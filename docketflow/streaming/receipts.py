@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.functions.items import id_of_key
 from docketflow.functions.times import MINUTE, from_micros
 from docketflow.operators.acks import ACK, accepted_posts, confirmed_keys, match_acks
 from docketflow.operators.joins import lookup
@@ -10,20 +11,14 @@ from docketflow.operators.receipts import DELIVERY, ledger_entries, merge_ledger
 from docketflow.operators.traffic import merge_bursts, single_failures
 from docketflow.plans import sql
 from docketflow.session import output_folder
-from docketflow.sources.outputs import KeyedTable, Log, Snapshot
+from docketflow.sources.outputs import KeyedTable, Log, Snapshot, state_folder
 from docketflow.sources.tables import table_path
-from docketflow.streaming.batches import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    first_arrivals,
-    state_folder,
-    time_span,
-)
+from docketflow.streaming.batches import UNTIL_CAUGHT_UP, Pace, first_arrivals, time_span
 
 _LEDGER = """
     account_id bigint, item_key string, attempts bigint, first_sent_at timestamp_ntz,
     accepted_at timestamp_ntz, last_sent_at timestamp_ntz, last_receipt_id bigint, last_status int,
-    item_state string"""
+    item_state string, item_id bigint"""
 _BURSTS = """
     account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, failures bigint,
     client_errors bigint, server_errors bigint, transport_errors bigint"""
@@ -36,16 +31,17 @@ def stream_delivery_ledger(
     """Upsert arriving receipts into ``delivery_ledger``, the delivery state of each item."""
     out_dir = output_folder(spark, out_dir)
     state = state_folder(out_dir, "delivery_ledger")
-    ledger = KeyedTable(spark, table_path(out_dir, "delivery_ledger"), DELIVERY, _LEDGER)
+    path, numbered = table_path(out_dir, "delivery_ledger"), {"item_id": id_of_key()}
+    ledger = KeyedTable(spark, path, [*DELIVERY, "item_id"], _LEDGER)
 
     def upsert(receipts: DataFrame, label: str) -> None:
-        entries = ledger_entries(first_arrivals(receipts, label, state, "receipt_id", "sent_at"))
-        known = ledger.read_matching(entries).drop("item_state")
-        ledger.write(merge_ledger_entries(known.unionByName(entries)), label)
+        entries = ledger_entries(first_arrivals(receipts, label, state, "receipt_id"))
+        known = ledger.read_matching(entries.withColumns(numbered)).select(*entries.columns)
+        ledger.write(merge_ledger_entries(known.union(entries)).withColumns(numbered), label)
 
     keyed = pace.read(spark, data_dir, "receipts").where("item_key IS NOT NULL")
     pace.run(keyed.select("receipt_id", *DELIVERY, "sent_at", "status"), upsert, state)
-    return ledger.read().drop("last_sent_at")
+    return ledger.read().drop("last_sent_at", "item_id")
 
 
 DELIVERY_LEDGER_SQL = f"""
@@ -72,7 +68,7 @@ def stream_failure_bursts(
     bursts = Snapshot(spark, table_path(out_dir, "failure_bursts"), _BURSTS)
 
     def add(failures: DataFrame, label: str) -> None:
-        new = first_arrivals(failures, label, state, "receipt_id", "started_at").drop("receipt_id")
+        new = first_arrivals(failures, label, state, "receipt_id").drop("receipt_id")
         bursts.write(merge_bursts(bursts.read().unionByName(new), gap_minutes), label)
 
     pace.run(single_failures(pace.read(spark, data_dir, "receipts")), add, state)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from docketflow.functions.statuses import is_accepted
 from docketflow.jobs.courier import Courier
 from docketflow.jobs.relay import relay_undelivered
-from docketflow.operators.envelopes import distinct_polls, with_outcome
+from docketflow.operators.envelopes import distinct_polls
 from docketflow.operators.receipts import DELIVERY
 from docketflow.operators.records import ITEM
 from docketflow.operators.settings import Settings
 from docketflow.sources.http import HttpClient
-from docketflow.streaming.batches import UNTIL_CAUGHT_UP, Pace, first_arrivals, state_folder
+from docketflow.sources.outputs import state_folder
+from docketflow.streaming.batches import UNTIL_CAUGHT_UP, Pace, first_arrivals
 
 _SERVED = "account_id bigint, feed string, item_id bigint, item_key string, servings bigint"
 
@@ -33,12 +34,9 @@ def relay_stream(
     state = state_folder(courier.out_dir, "relay")
 
     def relay(batch: DataFrame, label: str) -> None:
-        stamps = batch.select("poll_id", "polled_at")
-        new = first_arrivals(stamps, label, state, "poll_id", "polled_at")
-        polls = batch.join(new, "poll_id", "left_semi")
-        failed = with_outcome(polls).where("outcome NOT IN ('ok', 'empty')").drop("item_count")
-        courier.log("quarantined_polls").write(distinct_polls(failed), label)
-        relay_undelivered(distinct_polls(polls), courier, label=label)
+        new = first_arrivals(batch.select("poll_id"), label, state, "poll_id")
+        polls = distinct_polls(batch.join(new, "poll_id", "left_semi"))
+        relay_undelivered(polls, courier, label=label)
 
     pace.run(pace.read(spark, data_dir, "polls"), relay, state)
     return _progress(courier)
