@@ -99,6 +99,20 @@ def ack(ack_id, payload, **changes):
     } | changes
 
 
+def case_folder(folder_id, **changes):
+    return {"folder_id": folder_id, "account_id": 1, "opened_at": START} | changes
+
+
+def case_document(document_id, item_key, **changes):
+    return {
+        "document_id": document_id,
+        "account_id": 1,
+        "item_key": item_key,
+        "ativo": True,
+        "created_at": at(minutes=document_id),
+    } | changes
+
+
 def step(run_id, name, **changes):
     return {
         "run_id": run_id,
@@ -167,6 +181,16 @@ def assert_matches_sql(frame, sql: str, folder) -> None:
     assert not surplus and not lacking, f"unexpected: {surplus[:3]}, missing: {lacking[:3]}"
 
 
+def rows_scanned(frame) -> int:
+    """How many rows the Parquet scans of a query hand on, after skipping what they can."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = [leaves.apply(n) for n in range(leaves.size())]
+    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def configured(spark, conf):
     before = {name: spark.conf.get(name, None) for name in conf}
