@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -91,16 +93,16 @@ def crash_before_writing(monkeypatch):
     @contextmanager
     def crashing(name, label_end=""):
         def dying(write):
-            def write_or_die(table, rows, label=None):
-                if table.path.endswith(f"/{name}.parquet") and (label or "").endswith(label_end):
+            def write_or_die(table, rows, number, label, *rest):
+                if table.path.endswith(f"/{name}.parquet") and label.endswith(label_end):
                     raise RuntimeError("made-up crash")
-                return write(table, rows, label)
+                return write(table, rows, number, label, *rest)
 
             return write_or_die
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
             for kind in (Log, Snapshot, KeyedTable):
-                patch.setattr(kind, "write", dying(kind.write))
+                patch.setattr(kind, "_commit", dying(kind._commit))
             yield
 
     return crashing

@@ -2,15 +2,16 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from docketflow.functions.items import document
-from docketflow.jobs.items import validate_items
+from docketflow.jobs.items import store_feed_records, validate_items
 from docketflow.operators import documents
 from docketflow.operators.settings import Settings
 from docketflow.plans import feeds, items, progress
 from docketflow.sources.tables import read_table
-from tests.helpers import account, at, poll, read_rows, record, tuples
+from tests.helpers import account, at, configured, poll, read_rows, record, tuples
 
 GOOD = {"Id": 1, "Pasta": 2, "Data": "2025-03-09T02:30:00", "Texto": "ação", "NumeroProcesso": " "}
 
@@ -42,6 +43,61 @@ def test_every_poll_outcome(spark, data_dir):
     assert outcomes == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
+def test_a_body_that_spark_refuses_is_classified_like_any_other(spark, data_dir):
+    # The bodies are made up for the test; `N` is a number too long for Spark's parser.
+    cases = [
+        (" [ N , 1 ] ", "ok", 2),
+        ('{"a": N, "Publicacoes": [1], "Publicacoes": [1, "],"]}', "ok", 2),
+        ('{"a": N, "Publicacoes": [ ]}', "empty", 0),
+        ('{"a": [N]}', "empty", 0),
+        ('{"Publicacoes": N}', "bad_shape", 0),
+        ("N", "bad_shape", 0),
+        ("[N,]", "bad_json", 0),
+        ("[N 1]", "bad_json", 0),
+        ("{1: [N]}", "bad_json", 0),
+        ('{"Publicacoes": [N]', "bad_json", 0),
+        ("[" * 50_000, "bad_json", 0),
+    ]
+    polls = [poll(n, case[0].replace("N", "1" * 1001)) for n, case in enumerate(cases)]
+    classified = feeds.classify_polls(spark, data_dir(polls=polls))
+    outcomes = tuples(classified, "poll_id", "outcome", "item_count")
+    assert outcomes == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
+def test_one_unreadable_item_costs_no_other_in_any_session(spark, data_dir, out_dir):
+    # The items are made up for the test: each passes one limit of Spark's parser.
+    unreadable = [
+        f'{{"Id": 5, "Texto": "{"x" * 20_100_000}"}}',
+        "1" * 1001,
+        f'{{"{"k" * 50_001}": 1}}',
+        "[" * 1001 + "]" * 1001,
+        "[" * 50_000 + '"]"' + "]" * 50_000,
+        '{"Id": 5, "Id": 6}',
+    ]
+    bodies = [f'{{"Publicacoes": [{{"Id": 1}}, {item}, {{"Id": 2}}]}}' for item in unreadable]
+    folder = data_dir(polls=[poll(n, body) for n, body in enumerate(bodies)])
+    with configured(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        unwrapped = feeds.unwrap_envelope(spark, folder)
+        rows = tuples(unwrapped, "poll_id", "pos", "item_type", "item_id")
+        validate_items(spark, folder, out_dir)
+
+    assert [row[3] for row in rows] == [1, None, 2] * 6
+    assert [row[2] for row in rows[1::3]] == "object number object array array object".split()
+    invalid = [row for row in read_rows(out_dir, "invalid_items") if row["reasons"] == "unreadable"]
+    assert sorted(row["item"] for row in invalid) == sorted(unreadable)
+
+
+@pytest.mark.parametrize(
+    "job, table", [(store_feed_records, "feed_records"), (validate_items, "invalid_items")]
+)
+def test_stored_items_are_spelt_as_they_were_served(spark, data_dir, out_dir, job, table):
+    served = ['{"Texto":"x","Id":12.0}', '{ "Id" : 1e2 }', '"a\\u00e7"', "null"]
+    job(spark, data_dir(polls=[poll(1, f"[{' , '.join(served)}]")]), out_dir)
+    assert {row["pos"]: row["item"] for row in read_rows(out_dir, table)} == dict(enumerate(served))
+    if table == "feed_records":
+        assert tuples(items.union_feeds(spark, out_dir), "item_id") == [(None,)] * 4
+
+
 def test_bare_and_wrapped_arrays_agree_and_only_true_integers_are_ids(spark, data_dir):
     array = '[{"Id":0},{"Id":0},{"Id":"1"},{"Id":1.0},{"Id":1e2},{"Id":9223372036854775808},null]'
     folder = data_dir(polls=[poll(1, array), poll(2, f'{{"Publicacoes":{array}}}')] * 2)
@@ -70,7 +126,9 @@ def test_a_document_can_be_mapped_from_other_columns_and_literals(spark, data_di
 
 def test_each_item_lands_in_exactly_one_table_with_its_reasons(spark, data_dir, out_dir):
     served = [GOOD, {}, [GOOD], GOOD | {"Pasta": 0, "Data": "2025-02-29T00:00:00"}]
-    validate_items(spark, data_dir(polls=[poll(1, served, "distributions")] * 2), out_dir)
+    polls = [poll(1, served, "distributions"), poll(2, "<html>"), poll(3, [])]
+    validate_items(spark, data_dir(polls=polls * 2), out_dir)
+    assert [row["body"] for row in read_rows(out_dir, "invalid_polls")] == ["<html>"]
     assert [row["pos"] for row in read_rows(out_dir, "valid_items")] == [0]
     invalid = sorted(read_rows(out_dir, "invalid_items"), key=lambda row: row["pos"])
     assert [json.loads(row["item"]) for row in invalid] == served[1:]

@@ -10,10 +10,16 @@ import requests
 from pyspark.sql import functions as F
 from urllib3 import HTTPResponse
 
-from docketflow.jobs.fetching import download_api_descriptions, fetch_urls, scan_feeds
+from docketflow.jobs.fetching import (
+    download_api_descriptions,
+    download_to_archive,
+    fetch_urls,
+    scan_feeds,
+)
+from docketflow.operators.settings import Settings
 from docketflow.plans.api import find_json_key
 from docketflow.sources.http import Auth, HttpClient, NetworkTransport, Reply, request
-from tests.helpers import account, read_rows, tuples
+from tests.helpers import account, at, read_rows, tuples
 from tests.services import made_up_secret
 
 
@@ -25,7 +31,7 @@ def send(spark, client, auth=None, rows=1, url="https://cases.example/"):
 class EchoAdapter(requests.adapters.HTTPAdapter):
     def send(self, prepared, timeout, **_):
         echo = f"{prepared.method} {prepared.headers['A']} {timeout} ".encode() + prepared.body
-        headers = {"Content-Type": "application/json", "Set-Cookie": "session=made-up"}
+        headers = {"Content-Type": "text/html", "Set-Cookie": "session=made-up"}
         status = 201
         if prepared.url.endswith("/expired"):
             status, headers = 302, {"Location": "/Login"}
@@ -40,10 +46,10 @@ class EchoTransport(NetworkTransport):
         return session
 
 
-def test_the_network_transport_sends_the_request_and_keeps_no_cookie(spark):
+def test_the_network_transport_reads_utf8_by_default_and_keeps_no_cookie(spark):
     (row,) = send(spark, HttpClient(EchoTransport()))
     assert (row.status, row.body, row.error) == (201, 'POST b 30 "é"', None)
-    assert row.headers == {"Content-Type": "application/json"}
+    assert row.headers == {"Content-Type": "text/html"}
 
 
 def test_a_redirected_post_is_not_mistaken_for_an_accepted_one(spark):
@@ -70,6 +76,82 @@ def test_an_echoed_credential_is_not_stored(spark):
     assert row.error == "ValueError: Basic [secret]"
 
 
+@pytest.mark.parametrize("charset", ["utf-8", "latin-1", "utf-16-le"])
+def test_an_echoed_password_is_masked_in_text_and_bytes(spark, charset):
+    def echo(_):
+        spellings = 'se"nhã se\\"nh\\u00e3 se%22nh%C3%A3 é'.encode(charset)
+        return Reply(401, spellings, {"content-type": f"text/plain; charset={charset}"})
+
+    (row,) = send(spark, HttpClient(echo, lambda _: 'se"nhã'), Auth(F.lit("PASS"), F.lit("me")))
+    assert row.body == "[secret] [secret] [secret] é"
+    assert row.content == (None if charset == "utf-8" else row.body.encode(charset))
+
+
+def test_downloads_are_archived_byte_for_byte_beside_their_text(spark, services, out_dir):
+    replies = [
+        ("\ufeffação".encode(), "text/html", "\ufeffação"),
+        ("ação".encode("latin-1"), 'text/html; charset="ISO-8859-1"', "ação"),
+        ("ação".encode("latin-1"), "text/html", None),
+        ("ação".encode(), "text/html; charset=no-such-charset", "ação"),
+        (b"", "text/html", ""),
+    ]
+
+    def site(sent):
+        content, content_type, _ = replies[int(sent.url)]
+        return Reply(500, content, {"Content-Type": content_type})
+
+    downloads = spark.createDataFrame(
+        [(n, 1, "../page.html", at(), str(n)) for n in range(6)],
+        "capture_id long, account_id long, file_name string, saved_at timestamp_ntz, url string",
+    )
+    for _ in range(2):
+        result = download_to_archive(downloads, out_dir, services.client(site))
+        assert tuples(result, "capture_id", "status", "size_bytes", "text_chars") == [
+            (0, 500, 9, 5),
+            (1, 500, 4, 4),
+            (2, 500, 4, None),
+            (3, 500, 6, 4),
+            (4, 500, 0, 0),
+            (5, None, None, None),
+        ]
+    archive = sorted(read_rows(out_dir, "response_archive"), key=lambda row: row["capture_id"])
+    twice = [(content, text) for content, _, text in replies for _ in range(2)]
+    assert [(row["content"], row["text"]) for row in archive] == twice
+    assert [row["capture_id"] for row in read_rows(out_dir, "downloads") if row["error"]] == [5, 5]
+    assert len(services.requests()) == 12
+
+
+def test_a_stopped_download_is_continued(spark, services, out_dir, crash_before_writing):
+    rows, path = spark.range(30).selectExpr("id", "string(id) AS url"), f"{out_dir}/pages.parquet"
+    client = services.client(max_concurrency=2, wave_depth=5)
+    with crash_before_writing("pages", "wave2"):
+        fetch_urls(rows, "id", path, client)
+    assert fetch_urls(rows, "id", path, client).count() == len(services.requests()) == 30
+
+
+def test_each_account_is_polled_at_its_own_address(spark, data_dir, services, out_dir):
+    folder = data_dir(
+        accounts=[
+            account(1, provider_url="https://one.example/v1/"),
+            account(2, provider_url="https://two.example"),
+            account(3, provider_url=None),
+            account(4, provider_url=""),
+        ],
+        deployments=[{"account_id": 1, "pub_poll_path": "/own?all=1", "dist_poll_path": ""}],
+    )
+    settings = Settings.read(spark, folder, {"dist_poll_path": "shared"})
+    scan_feeds(spark, folder, out_dir, services.client(), settings)
+    assert sorted(note["url"] for note in services.requests()) == [
+        "https://one.example/v1/own?all=1",
+        "https://one.example/v1/shared",
+        "https://two.example/publications",
+        "https://two.example/shared",
+    ]
+    errors = {(row["account_id"], row["error"]) for row in read_rows(out_dir, "polls")}
+    missing = "ValueError: the setting provider_url is missing"
+    assert errors == {(1, None), (2, None), (3, missing), (4, missing)}
+
+
 def test_no_more_requests_are_in_flight_than_allowed(spark, services):
     def slowly(_):
         time.sleep(0.02)

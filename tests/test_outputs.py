@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from docketflow.operators.ranges import covering_ranges
 from docketflow.session import checkpoint, output_folder, shared_folder
 from docketflow.sources.outputs import KeyedTable, Log, Snapshot, append_new
-from tests.helpers import tuples
+from tests.helpers import rows_scanned, tuples
 
 
 def failing(spark):
@@ -47,7 +48,9 @@ def test_a_failed_or_half_written_version_leaves_the_last_one_current(spark, out
     spark.range(9).write.options(**unmarked).parquet(f"{out_dir}/commit=00000003~next")
     assert tuples(snapshot.read()) == [(0,)]
     snapshot.write(spark.range(2), "next")
-    assert tuples(snapshot.read()) == [(0,), (1,)]
+    assert tuples(snapshot.read()) == tuples(spark.read.parquet(out_dir), "id") == [(0,), (1,)]
+    (first,) = Path(out_dir).glob("_earlier/commit=00000001~*")
+    assert tuples(spark.read.parquet(str(first))) == [(0,)]
 
 
 def test_upserts_win_in_order_across_compactions(spark, out_dir):
@@ -62,6 +65,31 @@ def test_upserts_win_in_order_across_compactions(spark, out_dir):
     assert sum(label.startswith("compacted") for label in table.labels()) == 2
 
 
+def test_merged_commits_are_merged_again_in_turn(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["id"], "id bigint", compact_every=1)
+    for key in range(5):
+        table.write(spark.range(key, key + 2, numPartitions=1))
+    assert tuples(table.read()) == [(key,) for key in range(6)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_a_small_batch_reads_little_of_a_long_history_and_late_keys_still_count(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["id"], "id bigint", compact_every=2)
+    for remainder in range(3):
+        table.write(spark.range(remainder, 1_500_000, 3))
+    batch = spark.range(1_499_999, 1_500_100).union(spark.range(700_000, 700_001))
+    known = table.read_matching(batch)
+    assert 0 < rows_scanned(known) < 50_000
+    assert tuples(known) == [(700_000,), (1_499_999,)]
+
+
+def test_ranges_cover_ids_however_scattered(spark):
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (None,)], "id bigint")
+    ids = spark.range(10_000).select(F.xxhash64("id").alias("id")).union(extremes)
+    assert ids.where(covering_ranges(ids, "id")).count() == 10_002
+    assert ids.where(covering_ranges(ids.limit(0), "id")).isEmpty()
+
+
 def test_appending_adds_only_new_keys(spark, out_dir):
     append_new(spark.range(2).withColumn("batch", F.lit(1)), out_dir, ["id"])
     table = append_new(spark.range(3).withColumn("batch", F.lit(2)), out_dir, ["id"])

@@ -3,19 +3,24 @@
 import json
 import os
 from contextlib import suppress
+from dataclasses import replace
 from pathlib import Path
 
+import pytest
+
 from docketflow.jobs.confirmations import ack_case_numbers, ack_id_batches
 from docketflow.jobs.fetching import scan_feeds
+from docketflow.jobs.items import store_feed_records
 from docketflow.jobs.recovery import ATTEMPT_HEADER, drain_backlog, relay_resume
 from docketflow.jobs.relay import deliver_documents, relay_and_confirm, relay_feeds, relay_live
 from docketflow.operators.settings import Settings
 from docketflow.plans.deliveries import relay_summary
+from docketflow.plans.progress import stopped_runs
 from docketflow.sources.http import Reply
 from docketflow.sources.tables import read_table
 from docketflow.streaming.relay import relay_stream
 from tests.helpers import account, ack, at, poll, read_rows, receipt, record, tuples
-from tests.services import by_item
+from tests.services import by_item, made_up_secret
 
 
 def publications(poll_id, *ids, **changes):
@@ -33,6 +38,7 @@ def test_the_plain_relay_posts_every_item_and_keeps_every_reply(spark, data_dir,
         poll(2, [{"Id": 2}, {"Id": 3}, {"Id": 2}, "no object"]),
         publications(3, 9, account_id=2),
         publications(4, 9, account_id=3),
+        poll(5, "[{"),
     ]
     folder = data_dir(polls=polls * 2, accounts=[account(1), account(2, sink_url="")])
     result = relay_feeds(spark, folder, out_dir, services.client(by_item({2: 500, 3: None})))
@@ -57,6 +63,7 @@ def test_the_plain_relay_posts_every_item_and_keeps_every_reply(spark, data_dir,
 
     rejections = read_rows(out_dir, "rejections")
     assert [row["body"] for row in rejections] == ["reply to publications:2"] * 2
+    assert [row["body"] for row in read_rows(out_dir, "quarantined_polls")] == ["[{"]
     skipped = read_rows(out_dir, "skipped_accounts")
     assert {row["account_id"]: row["missing_count"] for row in skipped} == {2: 1, 3: 6}
     for table in Path(out_dir).iterdir():
@@ -113,7 +120,7 @@ def test_only_safe_items_are_confirmed_and_accepted_ones_never_resent(
         (9, "sent", 200, False),
     ]
     assert services.confirmations() == [{"Ids": [1, 2]}, {"NumeroProcesso": "whole"}]
-    assert [row["item"] for row in read_rows(out_dir, "quarantined_items")] == ['{"Id":"4"}'] * 2
+    assert [row["item"] for row in read_rows(out_dir, "quarantined_items")] == ['{"Id": "4"}'] * 2
 
     first_run = services.posted_keys()
     relay_and_confirm(spark, folder, out_dir, services.client())
@@ -133,6 +140,86 @@ def test_a_live_cycle_polls_posts_and_confirms(spark, data_dir, services, out_di
     assert len({row["poll_id"] for row in read_rows(out_dir, "polls")}) == 4
 
 
+def test_stored_records_link_to_the_receipts_of_a_live_relay(spark, data_dir, services, out_dir):
+    body = '{"Publicacoes": [{"Id": 1}, {"Id": 2}, {"Id": 1}, {"Id":3.0}], "Distribuicoes": 7}'
+    client, folder = services.client(lambda _: Reply(200, body)), data_dir(accounts=[account(1)])
+    for _ in range(2):
+        relay_live(spark, folder, out_dir, client)
+    stored = dict(tuples(store_feed_records(spark, out_dir, out_dir), "record_id", "item"))
+
+    posted = [stored[row["record_id"]] for row in read_rows(out_dir, "receipts")]
+    assert sorted(posted) == ['{"Id": 1}', '{"Id": 2}']
+    reasons = sorted(row["reason"] for row in read_rows(out_dir, "skipped_records"))
+    assert reasons == ["delivered_before"] * 3 + ["no_id"] * 2 + ["served_again"]
+    assert [row["item"] for row in read_rows(out_dir, "quarantined_items")] == ['{"Id":3.0}'] * 2
+    assert [row["outcome"] for row in read_rows(out_dir, "quarantined_polls")] == ["bad_shape"] * 2
+    assert stopped_runs(spark, out_dir).isEmpty()
+    assert relay_resume(spark, out_dir, out_dir, client, Settings.read(spark, folder)).isEmpty()
+    assert len(services.posts()) == 2
+
+
+@pytest.mark.parametrize(
+    "job, confirmed", [(relay_stream, "C"), (relay_live, "C"), (relay_and_confirm, "BC")]
+)
+def test_which_cases_wait_for_an_item_served_under_two(spark, data_dir, services, job, confirmed):
+    served = [{"Id": n, "NumeroProcesso": number} for n, number in zip([7, 7, 8, 9], "ABBC")]
+
+    def answer(sent):
+        if sent.method == "GET":
+            return Reply(200, json.dumps({"Distribuicoes": served}))
+        return by_item({7: 500})(sent)
+
+    folder = data_dir(accounts=[account(1)], polls=[poll(1, served, "distributions")], receipts=[])
+    job(spark, folder, None, services.client(answer))
+    assert services.confirmations() == [{"NumeroProcesso": number} for number in confirmed]
+
+
+@pytest.mark.parametrize("job", [deliver_documents, relay_feeds])
+def test_a_plain_send_continues_where_it_stopped(
+    spark, data_dir, services, out_dir, crash_before_writing, job
+):
+    records = [record(n, {"Id": n}) for n in range(30)]
+    polls = [publications(1, *range(30))]
+    folder = data_dir(accounts=[account(1)], feed_records=records, polls=polls)
+    client = services.client(lambda _: Reply(400), max_concurrency=2, wave_depth=5)
+    with crash_before_writing("receipts", "wave2"):
+        job(spark, folder, out_dir, client)
+    assert 0 < len(services.posts()) < 30
+
+    assert job(spark, folder, out_dir, client).count() == 30
+    assert len(services.posts()) == len(read_rows(out_dir, "receipts")) == 30
+    assert len(read_rows(out_dir, "rejections")) == 30
+    assert len(list(Path(out_dir).glob("receipts.parquet/_queue/*/wave=*"))) == 3
+
+
+def test_a_named_run_is_made_once_and_others_anew(spark, data_dir, services, out_dir):
+    folder = data_dir(accounts=[account(1)], feed_records=[record(1, {"Id": 1})])
+    client = services.client(max_concurrency=None)
+    for name, posts in [("fill", 1), ("fill", 1), ("", 2), ("", 3)]:
+        deliver_documents(spark, folder, out_dir, client, name=name)
+        assert len(services.posts()) == posts
+
+
+def test_without_its_token_an_accounts_records_stay_unsent(spark, data_dir, services, out_dir):
+    def all_but_one(name):
+        return {}[name] if name == "TOKEN_2" else made_up_secret(name)
+
+    folder = data_dir(
+        accounts=[account(1), account(2)],
+        polls=[publications(n, n, account_id=n) for n in (1, 2)],
+    )
+    hampered = replace(services.client(), secrets=all_but_one)
+    relay_feeds(spark, folder, out_dir, hampered)
+    (skipped,) = read_rows(out_dir, "skipped_accounts")
+    assert (skipped["account_id"], skipped["missing"]) == (2, "sink_token_ref")
+
+    store_feed_records(spark, folder, out_dir)
+    settings = Settings.read(spark, folder)
+    assert relay_resume(spark, out_dir, out_dir, hampered, settings).isEmpty()
+    relay_resume(spark, out_dir, out_dir, services.client(), settings)
+    assert services.posted_keys() == ["publications:1", "publications:2"]
+
+
 def test_the_stream_survives_a_stop_and_resends_only_what_failed(
     spark, data_dir, services, out_dir, crash_before_writing
 ):

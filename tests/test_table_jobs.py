@@ -69,11 +69,28 @@ def test_captures_and_loose_files_are_archived_byte_for_byte(spark, data_dir, tm
     assert list(tmp_path.rglob("*.html")) == [loose / "cópia (2).html"]
 
 
-def test_each_poll_is_recorded_once_and_ids_continue(spark, data_dir, out_dir):
-    store_feed_records(spark, data_dir(polls=[poll(5, [{"Id": 1}, None])]), out_dir)
-    added = store_feed_records(spark, data_dir(polls=[poll(2, [{"Id": 1}])]), out_dir)
-    assert tuples(added, "record_id", "poll_id", "item") == [(3, 2, '{"Id":1}')]
-    assert sorted(row["record_id"] for row in read_rows(out_dir, "feed_records")) == [1, 2, 3]
+def test_empty_and_hidden_loose_files_are_archived_too(spark, tmp_path, out_dir):
+    names = ["a.html", "_b 1%.html", ".c.html", "_d/e.html", "_f=g", "_metadata", "h._COPYING_"]
+    files = {name: name.encode() for name in names} | {"empty.html": b"", ".empty": b""}
+    for name, content in files.items():
+        path = tmp_path / "_saved" / "loose" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    for _ in range(2):
+        archive_response_files(spark, str(tmp_path / "_saved" / "loose"), out_dir)
+    archive = read_rows(out_dir, "response_archive")
+    archived = sorted((row["file_name"], row["content"]) for row in archive)
+    assert archived == sorted((Path(name).name, content) for name, content in files.items())
+
+
+def test_each_poll_is_recorded_once_under_ids_that_never_change(spark, data_dir, out_dir):
+    first = store_feed_records(spark, data_dir(polls=[poll(5, [{"Id": 1}, None])]), out_dir)
+    (one,), (two,) = tuples(first, "record_id")
+    assert two == one + 1
+    folder = data_dir(polls=[poll(2, [{"Id": 1}])])
+    added = store_feed_records(spark, folder, out_dir)
+    assert tuples(added, "poll_id", "item") == [(2, '{"Id": 1}')]
+    assert tuples(first.union(added)) == tuples(store_feed_records(spark, folder))
 
 
 def test_the_item_store_merges_each_poll_once_and_survives_a_stop(
@@ -106,7 +123,7 @@ def test_a_rerun_replaces_the_rollup(spark, data_dir, out_dir):
     for receipt_id in (1, 2):
         folder = data_dir(receipts=[receipt(receipt_id, "publications:1", 200)])
         delivery_rollup(spark, folder, out_dir)
-    current = Snapshot(spark, table_path(out_dir, "delivery_rollup")).read()
+    current = spark.read.parquet(table_path(out_dir, "delivery_rollup"))
     assert tuples(current, "grain", "requests", "items") == [
         (grain, 2, 1) for grain in ("account", "day", "feed", "total")
     ]
