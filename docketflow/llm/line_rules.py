@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import first_match
+from docketflow.functions.columns import computed_once, first_match
 from docketflow.llm.texts import has_word, in_repeated_trigram, lines_of, of_text, word_numbers
 
 LineRule = Callable[[Column], Column]
@@ -72,10 +72,10 @@ def clean_lines(
         return F.when(has_word(line), first_match((r(line), name) for name, r in rules.items()))
 
     lines, size = lines_of("text"), F.length("text")
-    passing = F.filter(lines, lambda _, place: F.col("line_failures")[place].isNull())
+    passing = F.zip_with(lines, "line_failures", lambda line, rule: F.when(F.isnull(rule), line))
     loss = F.when(size > 0, (size - F.length("clean_text")) / size).otherwise(0.0)
     return (
-        docs.withColumn("line_failures", F.transform(lines, first_failure))
+        docs.withColumn("line_failures", computed_once(F.transform(lines, first_failure)))
         .withColumn("clean_text", F.array_join(passing, "\n"))
         .withColumn("loss", loss)
         .withColumn("kept", has_word("clean_text") & (F.col("loss") <= max_loss))

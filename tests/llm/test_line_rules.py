@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from docketflow.llm.line_rules import clean_lines, judge_quality
 from docketflow.llm.queries import line_quality
 from docketflow.llm.tables import read_corpus
@@ -74,6 +76,12 @@ def test_statistics_match_a_plain_count(spark, samples):
     assert [tuple(row.statistics) for row in rows] == list(map(statistics, texts))
 
 
+def test_the_rules_run_once_per_line_whichever_columns_are_used(spark):
+    kept = clean_lines(frame(spark, [(1, "A line.\n" * 30_000)])).where("kept").select("doc_id")
+    assert final_plan(kept).count("lorem ipsum") == 1
+    assert kept.collect() == [(1,)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = frame(spark, [(None, PROSE), (1, PROSE), (1, PROSE)])
     judged = judge_quality(docs.selectExpr("*", "'x' AS KEPT", "1 AS statistics", "2 AS `a.b`"))
@@ -85,6 +93,6 @@ def test_the_verdicts_agree_with_the_labels_without_a_shuffle(spark, samples):
     folder = str(samples / "sf0.01")
     judged = line_quality(spark, folder)
     labelled = judged.where("n_words >= 50").join(read_corpus(spark, folder, "labels"), "doc_id")
-    shares = dict(labelled.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    shares = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[1] > 0.97 and shares[0] < 0.03
     assert "Exchange" not in final_plan(judged)
