@@ -6,12 +6,10 @@ stands, and whatever precedes it, its inside is cut into the same chunks.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import or_zero
 from docketflow.llm.texts import attach, bind, document_key, has_word, lines_of
 from docketflow.operators.joins import lookup
 from docketflow.session import checkpoint
@@ -31,8 +29,8 @@ class Chunking:
     max_lines: int = 16
 
     def __post_init__(self) -> None:
-        if not (1 <= self.window <= 64 and 2 <= self.min_lines <= self.max_lines):
-            raise ValueError("expected 1 <= window <= 64 and 2 <= min_lines <= max_lines")
+        if not (self.window >= 1 and 2 <= self.min_lines <= self.max_lines):
+            raise ValueError("expected window >= 1 and 2 <= min_lines <= max_lines")
 
     def chunks(self, lines: Column) -> Column:
         """The chunks of an array of lines: ``first`` and ``last`` line, from 0, and ``digest``."""
@@ -65,12 +63,16 @@ class Chunking:
     def _rolling_hashes(self, filled: Column) -> Column:
         """For each line, the cyclic polynomial hash (buzhash) of the window that it ends."""
 
-        def term(place: Column, age: int) -> Column:
-            value = or_zero(F.get(filled, place - age)["hash"])
-            return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, -age % 64))
+        def rolled(value: Column, line_hash: Column) -> Column:
+            rotated = F.shiftleft(value, 1).bitwiseOR(F.shiftrightunsigned(value, 63))
+            return rotated.bitwiseXOR(line_hash)
 
-        ages = range(self.window)
-        return F.transform(filled, lambda _, i: reduce(Column.bitwiseXOR, [term(i, a) for a in ages]))
+        def ending_at(_: Column, place: Column) -> Column:
+            length = F.least(place + 1, F.lit(self.window))
+            window = F.slice(filled, place + 2 - length, length)["hash"]
+            return F.aggregate(window, F.lit(0).cast("long"), rolled)
+
+        return F.transform(filled, ending_at)
 
     def _starts(self, rolling: Column) -> Column:
         """The first line, and each line after a strict local minimum that is not near an end."""

@@ -24,7 +24,7 @@ _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit ``pivots``, and ``entries`` with ``vec_id``, ``embedding``, ``nearest`` and ``shard``."""
+    """Unit ``pivots``, and ``entries``: ``vec_id``, ``embedding``, ``nearest`` and ``shard``."""
 
     pivots: np.ndarray
     entries: DataFrame
@@ -184,6 +184,6 @@ def _arrays(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two, which is exact, so no square overflows."""
+    """The vectors as rows, scaled exactly, by powers of two, so that no square overflows."""
     rows = vectors.flatten().to_numpy().reshape(-1, length)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])

@@ -43,7 +43,8 @@ class Bootstrap:
         """The ``instance`` and ``confidence`` of each candidate that trusted patterns extract."""
         linked = mentions.select("instance", "prior", F.explode("patterns").alias("pattern"))
         edges = checkpoint(linked.groupBy("instance", "pattern").agg(F.max("prior").alias("score")))
-        known, unknown = edges.where("score IS NOT NULL"), edges.where("score IS NULL").drop("score")
+        known = edges.where("score IS NOT NULL")
+        unknown = edges.where("score IS NULL").drop("score")
         scored = edges
         for _ in range(self.iterations):
             vouched = lookup(unknown, self._trusted_patterns(scored), ["pattern"], "inner")

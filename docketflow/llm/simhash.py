@@ -38,7 +38,8 @@ def near_duplicate_groups(
     Null and empty texts are linked like any other. Rows that share an id share a component. A row
     with a null id links nothing and has a null component. Other columns are ignored.
     """
-    prints = checkpoint(docs.select("doc_id", simhash(shingle_words).alias("fingerprint")))
+    fingerprint = simhash(shingle_words).alias("fingerprint")
+    prints = checkpoint(docs.select(F.col("doc_id").cast("long"), fingerprint))
     named = prints.where(F.isnotnull("doc_id"))
     distinct = checkpoint(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     copies = lookup(named, distinct, ["fingerprint"], "inner").where("doc_id != node")

@@ -4,7 +4,6 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from docketflow.llm.line_chunks import Chunking, remove_repeated_chunks
-from docketflow.llm.texts import lines_of
 from tests.llm.corpora import ODD_TEXTS, frame, sample_texts, sentences, words
 
 
