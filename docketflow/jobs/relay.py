@@ -4,7 +4,6 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docketflow.functions.items import id_of_key
 from docketflow.functions.statuses import is_rejected, post_outcome

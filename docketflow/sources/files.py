@@ -7,20 +7,29 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob, sorted by name."""
-    return [match.getPath().toString() for match in _glob(spark, folder, pattern)]
+class Listing(Sequence[str]):
+    """Paths sorted by name, each fetched from the JVM only when it is asked for."""
 
+    def __init__(self, statuses: Sequence[Any]) -> None:
+        self._statuses, self._count = statuses, len(statuses)
 
-def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of :func:`list_files` by name, without fetching the others from the JVM."""
-    matches = _glob(spark, folder, pattern)
-    return matches[-1].getPath().toString() if matches else None
+    def __len__(self) -> int:
+        return self._count
+
+    def __getitem__(self, index: int) -> str:
+        return self._statuses[range(self._count)[index]].getPath().toString()
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> Listing:
+    """The paths under ``folder`` that match a glob."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, glob = _locate(spark, f"{literal}/{pattern}")
+    return Listing(file_system.globStatus(glob) or [])
 
 
 def has_files(spark: SparkSession, folder: str, pattern: str = "[^_.]*") -> bool:
     """Whether anything in the folder matches; by default, anything that Spark would read."""
-    return bool(_glob(spark, folder, pattern))
+    return bool(list_files(spark, folder, pattern))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -54,12 +63,6 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"cannot move {path} into {folder}")
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal}/{pattern}")
-    return file_system.globStatus(glob) or []
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """PySpark has no file API of its own, so this goes to Hadoop's."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -8,7 +8,8 @@ already committed is skipped, so a step can be replayed. A table has one writer
 import itertools
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from docketflow.operators.bloom import narrow_to
 from docketflow.operators.ranges import covering_ranges
-from docketflow.sources.files import has_files, last_file, list_files, move_into
+from docketflow.sources.files import has_files, is_file, list_files, move_into
 
 _LABEL = r"[\w-]+"
 _COMMIT = re.compile(rf"(.*/commit=(\d+)~({_LABEL}))")
@@ -57,6 +58,11 @@ class _Commit(NamedTuple):
     label: str
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> "_Commit":
+        folder, number, label = _COMMIT.match(path).groups()
+        return cls(int(number), label, folder)
+
 
 class _CommittedTable:
     """A folder of commits. Without a ``schema`` it cannot be read before its first write."""
@@ -92,8 +98,8 @@ class _CommittedTable:
 
     def _next_number(self) -> int:
         """Unfinished writes keep their numbers too, so no folder is ever used twice."""
-        if newest := last_file(self.spark, self.path, "commit=*"):
-            return int(_COMMIT.match(newest)[2]) + 1
+        if folders := self._folders():
+            return _Commit.at(folders[-1]).number + 1
         if has_files(self.spark, self.path):
             # Spark stops reading a folder's own files once it has partition folders as well.
             raise ValueError(f"{self.path} already holds another table; choose another output")
@@ -101,8 +107,17 @@ class _CommittedTable:
 
     def _commits(self, label: str = "*") -> list[_Commit]:
         markers = list_files(self.spark, self.path, f"commit=*~{label}/_SUCCESS")
-        matches = map(_COMMIT.match, markers)
-        return sorted(_Commit(int(match[2]), match[3], match[1]) for match in matches)
+        return sorted(map(_Commit.at, markers))
+
+    def _newest_first(self) -> Iterator[_Commit]:
+        """The commits, found one by one, so that stopping early costs little in a long table."""
+        return filter(self._is_finished, map(_Commit.at, reversed(self._folders())))
+
+    def _folders(self) -> Sequence[str]:
+        return list_files(self.spark, self.path, "commit=*")
+
+    def _is_finished(self, commit: _Commit) -> bool:
+        return is_file(self.spark, f"{commit.path}/_SUCCESS")
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits and self.schema is None:
@@ -198,14 +213,15 @@ class KeyedTable(_CommittedTable):
                 return written
             newest = [commit for commit, own in live.items() if own <= generation]
             merged = self._newest(self._versions(newest)).orderBy(order)
-            super().write(merged, f"compacted-{generation + 1}-from-{newest[0].number}")
+            first = max((commit.number for commit in live.keys() - newest), default=0) + 1
+            super().write(merged, f"compacted-{generation + 1}-from-{first}")
 
     def follow(self, log: Log, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``derive`` makes of the commits that ``log`` has gained since last time."""
-        marks = self._commits("through-*")
-        through = int(marks[-1].label.removeprefix("through-")) if marks else 0
-        if new := [commit for commit in log._commits() if commit.number > through]:
-            self.write(derive(log._load(new)), f"through-{new[-1].number}")
+        labels = (commit.label.partition("through-")[2] for commit in self._newest_first())
+        through = int(next(filter(None, labels), 0))
+        if new := list(itertools.takewhile(lambda c: c.number > through, log._newest_first())):
+            self.write(derive(log._load(new)), f"through-{new[0].number}")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -242,12 +258,18 @@ class KeyedTable(_CommittedTable):
 
     def _live_commits(self) -> dict[_Commit, int]:
         """The commits that no merge has replaced, oldest first, with their generations."""
-        live = {}
-        for commit in self._commits():
-            if merge := self._MERGE.fullmatch(commit.label):
-                live = {old: own for old, own in live.items() if old.number < int(merge["first"])}
+        folders, live = self._folders(), {}
+        place = len(folders)
+        while (place := place - 1) >= 0:
+            commit = _Commit.at(folders[place])
+            if not self._is_finished(commit):
+                continue
+            merge = self._MERGE.fullmatch(commit.label)
             live[commit] = int(merge["generation"]) if merge else 0
-        return live
+            if merge:
+                first = int(merge["first"])
+                place = bisect_left(folders, first, key=lambda path: _Commit.at(path).number)
+        return dict(reversed(live.items()))
 
 
 def _checked(label: str) -> str:

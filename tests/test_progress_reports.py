@@ -85,7 +85,7 @@ def test_a_run_is_stopped_if_a_record_was_neither_attempted_nor_skipped(spark, d
     runs = [1, 1, 1, 2, 2, 3]
     folder = data_dir(
         feed_records=[record(n, {}, run_id=run_id) for n, run_id in enumerate(runs)] * 2,
-        receipts=[receipt(0, None, 500), receipt(9, None, None, record_id=0), receipt(3, None, None)],
+        receipts=[receipt(0, None, 500), receipt(9, None, None, record_id=0), receipt(3, "k", 200)],
         skipped_records=[{"record_id": 4, "reason": "no_id"}],
     )
     assert tuples(progress.stopped_runs(spark, folder)) == [
