@@ -55,9 +55,11 @@ SEED_RULES: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     ),
 }
 
-_IDENTIFYING = re.compile(r"[0-9@]")
-# Groups of digits, or letters and digits joined by the marks that codes and addresses use.
-_CANDIDATE = re.compile(r"[0-9]+(?: [0-9]+)++(?![\w@]|[.:/-]\w)|\w+(?:[@.:/+-]\w+|,[0-9]{3}\b)*+")
+_IDENTIFYING = re.compile(r"[0-9@_]")
+# Groups of digits, or letters and digits joined by the marks of codes, addresses and handles.
+_CANDIDATE = re.compile(
+    r"[0-9]+(?: [0-9]+){1,9}(?![\w@]|[.:/-]\w)|@?\w+(?:[@.:/+-]\w+|,[0-9]{3}\b)*+"
+)
 _MIN_CANDIDATE_CHARS = 6
 # Amounts, versions and times; dates and ranges of years; quantities; card numbers that failed.
 _HARMLESS = re.compile(

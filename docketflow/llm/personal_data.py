@@ -39,19 +39,20 @@ class Bootstrap:
         if self.iterations < 1:
             raise ValueError("bootstrapping needs at least one iteration")
 
-    def discover(self, mentions: DataFrame) -> DataFrame:
-        """The ``instance`` and ``confidence`` of each candidate that trusted patterns extract."""
+    def learn(self, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each trusted ``pattern``, and each ``instance`` they extract, with its ``confidence``."""
         linked = mentions.select("instance", "prior", F.explode("patterns").alias("pattern"))
         edges = checkpoint(linked.groupBy("instance", "pattern").agg(F.max("prior").alias("score")))
         known = edges.where("score IS NOT NULL")
         unknown = edges.where("score IS NULL").drop("score")
         scored = edges
         for _ in range(self.iterations):
-            vouched = lookup(unknown, self._trusted_patterns(scored), ["pattern"], "inner")
+            patterns = self._trusted_patterns(scored)
+            vouched = lookup(unknown, patterns, ["pattern"], "inner")
             any_is_right = 1 - F.product(1 - F.col("confidence"))
             found = checkpoint(vouched.groupBy("instance").agg(any_is_right.alias("score")))
             scored = known.unionByName(lookup(unknown, found, ["instance"]))
-        return found.withColumnRenamed("score", "confidence")
+        return patterns, found.withColumnRenamed("score", "confidence")
 
     def _trusted_patterns(self, edges: DataFrame) -> DataFrame:
         # One imaginary miss keeps rare patterns modest. Rounding hides the order of summation.
@@ -91,11 +92,22 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     return attach(docs, _spans(docs, bootstrap)).withColumn("text", F.coalesce(redacted, "text"))
 
 
-def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def trusted_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """What was learnt, for review: each ``pattern`` with its ``confidence`` and ``support``."""
+    patterns, _ = bootstrap.learn(_mentions(docs))
+    return patterns
+
+
+def _mentions(docs: DataFrame) -> DataFrame:
     read = F.inline(of_text(find_mentions, MENTIONS_TYPE))
-    mentions = checkpoint(docs.select("doc_id", "text").select(document_key(), read))
+    return checkpoint(docs.select("doc_id", "text").select(document_key(), read))
+
+
+def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    mentions = _mentions(docs)
+    _, instances = bootstrap.learn(mentions)
     candidates = mentions.where("prior IS NULL").withColumn("kind", F.lit(DISCOVERED))
-    discovered = lookup(candidates, bootstrap.discover(mentions), ["instance"], "inner")
+    discovered = lookup(candidates, instances, ["instance"], "inner")
     seeds = mentions.where("kind IS NOT NULL").withColumn("confidence", F.col("prior"))
 
     precedence = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
