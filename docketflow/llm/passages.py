@@ -17,15 +17,16 @@ _CLASS_OF_BYTE = np.array(
 )
 _BYTE_BINS, _LENGTH_BINS, _VOCABULARY_BINS, _FREQUENCY_BINS = len(_CLASSES) + 2, 16, 32, 8
 
-FEATURES = _BYTE_BINS + _LENGTH_BINS + _VOCABULARY_BINS + _FREQUENCY_BINS + 2 + 1
+FEATURES = _BYTE_BINS + _LENGTH_BINS + _VOCABULARY_BINS + _FREQUENCY_BINS + 2 + 2 + 1
 
 
 def passage_features(text: bytes, passage_words: int) -> np.ndarray:
     """A row of ``FEATURES`` numbers from 0 to 1 for each passage of a whole text.
 
     The words are shared evenly among passages of at most ``passage_words``. A row holds histograms
-    of the passage's byte classes, word lengths, hashed words, word frequencies and words in phrases
-    that the text repeats, and how full the passage is. A text without words has one row of zeros.
+    of the passage's byte classes, word lengths, hashed words, word frequencies, doubled words and
+    words in phrases that the text repeats, and how full the passage is. A text without words has
+    one row of zeros.
     """
     words = text.split()
     if not words:
@@ -47,6 +48,7 @@ def passage_features(text: bytes, passage_words: int) -> np.ndarray:
         histogram(lengths - 1, _LENGTH_BINS),
         histogram(hashes % _VOCABULARY_BINS, _VOCABULARY_BINS),
         histogram(frequencies(passages * len(words) + numbers) - 1, _FREQUENCY_BINS),
+        histogram(np.diff(numbers, prepend=-1) == 0, 2),
         histogram(in_repeated_trigram(numbers), 2),
         np.bincount(passages)[:, None] / passage_words,
     ]
