@@ -46,12 +46,12 @@ def batch_by_length(
 ) -> DataFrame:
     """Assign every token of every document to a padded batch of at most ``token_budget`` tokens.
 
-    ``n_tokens`` gives a document's length, such as the size of its token ids; by default its words
-    are counted. A document beyond ``max_length`` becomes several sequences. Each row of the result
-    is a sequence: ``doc_id``, ``token_start``, ``n_tokens``, its ``bucket`` and that bucket's
-    ``padded_length``, its ``batch_id`` and its ``slot`` there, all from 0. Other columns are
-    ignored. Only the last batch of a bucket may have free slots. ``seed`` shuffles each bucket, and
-    the result does not depend on how the input is partitioned.
+    ``n_tokens`` gives a document's length, such as the size of its token ids; only without it is a
+    ``text`` needed, whose words are then counted. A document beyond ``max_length`` becomes several
+    sequences. Each row of the result is a sequence: ``doc_id``, ``token_start``, ``n_tokens``, its
+    ``bucket`` and that bucket's ``padded_length``, its ``batch_id`` and its ``slot`` there, all
+    from 0. Other columns are ignored. Only the last batch of a bucket may have free slots. ``seed``
+    shuffles each bucket, and the result does not depend on how the input is partitioned.
 
     A document without tokens, or with a null or negative count, has one row with no bucket or
     batch. Repeated rows count once, and a null id is batched like any other.
@@ -61,7 +61,8 @@ def batch_by_length(
     if not (0 < max_length <= token_budget and buckets > 0):
         raise ValueError("expected 0 < max_length <= token_budget and at least one bucket")
     length = F.size(words_of("text")) if n_tokens is None else as_column(n_tokens)
-    measured = docs.select(document_key(), F.greatest(length.cast("long"), F.lit(0)).alias("total"))
+    key = document_key() if "text" in docs.columns else F.struct("doc_id").alias("key")
+    measured = docs.select(key, F.greatest(length.cast("long"), F.lit(0)).alias("total"))
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max_length))
     sequences = checkpoint(
         measured.distinct()
