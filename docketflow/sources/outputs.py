@@ -1,7 +1,7 @@
 """Output tables that stay readable, and gain no doubled rows, when a job stops and runs again.
 
 Each write goes to a new ``commit=<number>~<label>`` folder of plain Parquet, which counts once
-Spark has put ``_SUCCESS`` into it. Nothing is ever overwritten or deleted. A write whose label is
+Spark has put ``_SUCCESS`` into it. No data is ever overwritten or deleted. A write whose label is
 already committed is skipped, so a step can be replayed. A table has one writer at a time.
 """
 
