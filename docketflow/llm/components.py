@@ -20,7 +20,8 @@ def smallest_reachable(adjacent: DataFrame) -> DataFrame:
     number of passes that grows with the logarithm of the longest path.
     """
     forests = adjacent.select("node", "neighbours").mapInArrow(_forests, "node long, root long")
-    edges = checkpoint(forests.distinct())
+    # A retried task may batch its rows otherwise, and a shuffle could mix parts of both forests.
+    edges = checkpoint(forests).distinct()
     while not _are_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     return edges

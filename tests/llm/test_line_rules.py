@@ -1,3 +1,5 @@
+"""The lines here, junk and addresses included, are made up for the tests."""
+
 import random
 from collections import Counter
 
