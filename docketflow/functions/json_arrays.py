@@ -25,7 +25,8 @@ def array_texts(text: Column, key: Column) -> Column:
     Gives a struct whose ``elements`` are the texts. There are none if the object lacks the key, and
     null stands for anything that is no array. The struct itself is null if the text is no JSON.
     """
-    source = F.when(F.isnotnull(text), F.struct(text.alias("text"), key.alias("key")))
+    valid = F.make_valid_utf8(text).alias("text")
+    source = F.when(F.isnotnull(text), F.struct(valid, key.alias("key")))
     return in_python(_array_texts, source, StructType().add("elements", ArrayType(StringType())))
 
 
