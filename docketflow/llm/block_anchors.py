@@ -3,47 +3,54 @@
 A repeat of ``min_words`` words covers a whole block of its source if blocks are half that long. So:
 
 1. Every text is cut into non-overlapping blocks, which form the index.
-2. Every rolling window of a block's length probes the index. A block that is hit from another
-   document is an *anchor*.
-3. Each hit, and the block that it hit, is extended to the left and right until it is ``min_words``
-   long, in each way to share the added words between the two sides. Equal extensions are repeats.
-4. Overlapping repeats from one source are chained into maximal ones, and cut out.
-
-Step 3 compares all hits of an anchor at once, by fingerprints of more than 96 bits. Comparing them
-pair by pair would be quadratic in the number of documents that share a passage.
-
-Documents are dealt into *shards* of a few megabytes, and hashes into *buckets*. A shard sends each
-distinct hash to its bucket once, packed into arrays, so a probe costs four bytes and a passage that
-is everywhere weighs no more than one entry per shard. All steps share one shuffle of the texts.
+2. Every rolling window of a block's length probes the index, and hits the blocks that it equals.
+3. Each hit fetches the words around the block, its *reference*, and is extended to the left and
+   right, word by word, as far as both texts agree. What reaches ``min_words`` is cut out.
+
+A block that occurs more than a few times is *crowded*: pairing all its hits with all its references
+would be quadratic. Its hits are first grouped by fingerprints of the words around them, and each is
+extended only against the earliest text of its group. Hashes thus only propose; words decide.
 """
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import compress, pairwise
+from itertools import compress, groupby
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from docketflow.llm.texts import utf8
+from docketflow.llm.word_shards import MESSAGE, Shard, pack, unpack
 
+# A block with more occurrences than this, at any alignment, is crowded.
+_FEW = 3
 _SHARDS_PER_BUCKET = 4
-# An odd multiplier, which has an inverse modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
 _WORD_AND_SPACE = re.compile(rb"\s*\S+\s*")
 
-_PROBES = "shard long, bucket long, blocks array<int>, probes array<int>"
-_ANCHORS = "shard long, bucket long, anchors array<int>"
-_EXTENSIONS = "shard long, bucket long, tags array<int>, checks array<long>, holders array<long>"
-_SOURCES = "shard long, bucket long, sources array<long>"
-_REPEAT = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
-_RESULT = """doc_id long, text binary, n_words long, n_removed long,
-    repeats array<struct<start: long, end: long, source_id: long>>"""
+_ADDRESS = ["doc_id", "offset"]
+_AS_SOURCE = {"doc_id": "source_id", "offset": "source_offset"}
+_FINGERPRINT = ["key", "check"]
+
+_ALIGNMENT = pa.schema(dict.fromkeys(["shard", "doc_id", "source_id", "shift", "page"], pa.int64()))
+_PAGE = pa.schema(dict.fromkeys(["source_id", "version", "page"], pa.int64()) | {"words": "binary"})
+_REPEAT = pa.struct(dict.fromkeys(["start", "end", "source_id", "source_start"], pa.int64()))
+_RESULT = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "text": pa.binary(),
+        "n_words": pa.int64(),
+        "n_removed": pa.int64(),
+        "repeats": pa.list_(_REPEAT),
+    }
+)
 
 
 def remove_repeated_passages(
@@ -52,13 +59,14 @@ def remove_repeated_passages(
     """Remove each word in a run of ``min_words`` that a document with a smaller id also holds.
 
     Returns for every input row its ``doc_id``, the remaining ``text``, ``n_words`` before removal,
-    ``n_removed`` and the ``repeats``: ``start`` and exclusive ``end`` in words, and ``source_id``,
-    the first document with those words. Repeats from different sources may overlap. Runs are judged
+    ``n_removed`` and the ``repeats`` that cover them: ``start`` and exclusive ``end`` in words, and
+    the ``source_id`` and ``source_start`` of the same words. Repeats may overlap. Runs are judged
     on the input, not on what is left, and a kept word keeps the white space after it.
 
     Null texts are empty. Repeats within a document, or between rows that share an id, stay. A row
     with a null id neither loses words nor is a source. Other columns are ignored. ``shard_bytes``
-    sets the memory that a task needs, about twenty times as much, and does not affect the result.
+    sets the memory that a task needs, about forty times as much, and does not affect the result.
+    All steps share one shuffle of the texts.
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
@@ -69,52 +77,36 @@ def remove_repeated_passages(
     texts = docs.select(shard, F.col("doc_id").cast("long"), utf8("text").alias("text"))
     shards = texts.groupBy("shard")
 
-    def with_shards(replies: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-        paired = shards.cogroup(replies.groupBy("shard"))
-        return paired.applyInArrow(lambda own, told: step(own, told), schema)
-
-    probes = shards.applyInArrow(lambda own: search.probe(own), _PROBES)
-    anchors = probes.groupBy("bucket").applyInArrow(_find_anchors, _ANCHORS)
-    extensions = with_shards(anchors, search.extend, _EXTENSIONS)
-    sources = extensions.groupBy("bucket").applyInArrow(_find_sources, _SOURCES)
-    replies = anchors.unionByName(sources, allowMissingColumns=True)
-    result = with_shards(replies, search.cut, _RESULT)
-    return result.withColumn("text", F.col("text").cast("string"))
-
+    def in_shards(told: DataFrame, step: Callable[..., pa.Table], result: pa.Schema) -> DataFrame:
+        paired = shards.cogroup(told.groupBy("shard"))
+        return paired.applyInArrow(lambda own, rows: step(own, rows), from_arrow_schema(result))
 
-class _Shard:
-    """Some documents as one sequence of words, of which a *place* is an index."""
+    def in_buckets(told: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return told.groupBy("bucket").applyInArrow(step, told.schema)
 
-    def __init__(self, docs: pa.Table) -> None:
-        self.texts = docs["text"].to_pylist()
-        digests = [b"".join(map(xxhash.xxh3_128_digest, text.split())) for text in self.texts]
-        self._word_hashes = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-        self.sizes = np.array([len(each) // 16 for each in digests])
-        self.bounds = np.concatenate([[0], self.sizes.cumsum()])
-        self.holders = docs["doc_id"].fill_null(0).to_numpy().repeat(self.sizes)
-        self._ends = np.where(docs["doc_id"].is_valid(), self.bounds[1:], 0).repeat(self.sizes)
+    probes = shards.applyInArrow(lambda own: search.probe(own), from_arrow_schema(MESSAGE))
+    hits = in_buckets(probes, _look_up)
+    earliest = in_buckets(in_shards(hits, search.describe_crowded, MESSAGE), _choose_earliest)
+    alignments = in_shards(hits.union(earliest), search.align, _ALIGNMENT)
+    # An ordinary join, which Spark splits where very many documents repeat one page.
+    excerpts = alignments.join(in_shards(hits, search.quote, _PAGE), ["source_id", "page"])
+    result = in_shards(excerpts, search.extend_and_cut, _RESULT)
+    return result.withColumn("text", F.col("text").cast("string"))
 
-    @cached_property
-    def offsets(self) -> np.ndarray:
-        """How many words of its own document precede each place."""
-        return np.arange(self.bounds[-1]) - self.bounds[:-1].repeat(self.sizes)
 
-    def windows(self, length: int) -> np.ndarray:
-        """The places where a window of this length begins, in the documents that have an id."""
-        return np.flatnonzero(np.arange(self.bounds[-1]) + length <= self._ends)
+class _Excerpt(NamedTuple):
+    """A page of a source, whose word at ``place + shift`` faces a document's word at ``place``."""
 
-    def rolling_hashes(self, places: np.ndarray, length: int, lane: int = 0) -> np.ndarray:
-        """Polynomial hashes of the windows at these places. The two lanes are independent."""
-        words = self._word_hashes[:, lane]
-        sums = np.zeros(len(words) + 1, np.uint64)
-        sums[1:] = (words * np.full(len(words), _BASE, np.uint64).cumprod()).cumsum()
-        unshift = np.full(len(words), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
-        return (sums[places + length] - sums[places]) * unshift[places]
+    source_id: int
+    version: int
+    shift: int
+    page: int
+    words: bytes
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that run on a shard. A *key* is a bucket in its high half and a tag in its low."""
+    """The steps that run on the documents of one shard."""
 
     min_words: int
     buckets: int
@@ -123,148 +115,134 @@ class _Search:
     def block_words(self) -> int:
         return (self.min_words + 1) // 2
 
+    @property
+    def page_words(self) -> int:
+        """Sources are fetched in pages, of which two hold a block and all that may go with it."""
+        return 3 * self.block_words
+
     def probe(self, docs: pa.Table) -> pa.Table:
-        """The tags of all blocks and windows; a window twice if several documents hold it."""
-        shard = _Shard(docs)
-        places = shard.windows(self.block_words)
-        keys = self._keys(shard, places, self.block_words)
-        blocks = np.unique(keys[shard.offsets[places] % self.block_words == 0])
-        distinct, first, group = np.unique(keys, return_index=True, return_inverse=True)
-        holders, times = shard.holders[places], np.ones(len(distinct), int)
-        times[group[holders != holders[first][group]]] = 2
-        probes = distinct.repeat(times)
-        buckets = np.unique(probes >> 32)
-        return _rows(
-            docs,
-            buckets,
-            blocks=_by_bucket(buckets, blocks, _tags(blocks)),
-            probes=_by_bucket(buckets, probes, _tags(probes)),
-        )
-
-    def extend(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
-        """Each distinct extension of the shard's hits, with the first document here to hold it."""
-        shard = _Shard(docs)
-        places, keys, checks = self._extensions(shard, anchors)
-        first, _ = _first_of_each(keys, checks, shard.holders[places])
-        keys, buckets = keys[first], np.unique(keys >> 32)
-        return _rows(
-            docs,
-            buckets,
-            tags=_by_bucket(buckets, keys, _tags(keys)),
-            checks=_by_bucket(buckets, keys, checks[first]),
-            holders=_by_bucket(buckets, keys, shard.holders[places[first]]),
-        )
-
-    def cut(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
-        """Remove the extensions that have an earlier source. These come in the order of asking."""
-        shard = _Shard(docs)
-        places, keys, checks = self._extensions(shard, replies)
-        _, group = _first_of_each(keys, checks, shard.holders[places])
-        sources = _flat(replies.sort_by("bucket"), "sources")[group]
-        is_repeat = sources < shard.holders[places]
-        places, sources = places[is_repeat], sources[is_repeat]
-
-        texts, removed, repeats = [], [], []
-        for text, (low, high) in zip(shard.texts, pairwise(places.searchsorted(shard.bounds))):
-            repeats.append(self._chain(shard.offsets[places[low:high]], sources[low:high]))
-            text, count = _without(text, repeats[-1])
-            texts.append(text)
-            removed.append(count)
-        return pa.table(
-            {
-                "doc_id": docs["doc_id"],
-                "text": pa.array(texts, pa.binary()),
-                "n_words": shard.sizes,
-                "n_removed": pa.array(removed, pa.int64()),
-                "repeats": pa.array(repeats, pa.list_(_REPEAT)),
-            }
-        )
-
-    def _extensions(self, shard: _Shard, anchors: pa.Table) -> tuple[np.ndarray, ...]:
-        """The place, key and check of every stretch of ``min_words`` around a hit."""
-        sizes = anchors["anchors"].combine_chunks().value_lengths().fill_null(0)
-        buckets = anchors["bucket"].to_numpy().repeat(sizes)
-        anchor_keys = buckets << 32 | _flat(anchors, "anchors").view(np.uint32)
+        """All blocks, and each window's key just often enough to tell whether it is crowded."""
+        windows = Shard(docs, self.buckets).windows(self.block_words)
+        blocks = windows[windows["offset"] % self.block_words == 0]
+        probes = windows[["shard", "key"]].groupby("key", sort=False).head(_FEW + 1)
+        return pack(block=blocks, probe=probes)
+
+    def describe_crowded(self, docs: pa.Table, told: pa.Table) -> pa.Table:
+        """The fingerprint of each stretch of ``min_words`` around a hit on a crowded block.
+
+        The first two of each are enough to tell who holds it first, and that it is shared.
+        """
+        shard, crowded = Shard(docs, self.buckets), unpack(told, "crowded")["key"]
         windows = shard.windows(self.block_words)
-        hits = windows[_is_in(self._keys(shard, windows, self.block_words), anchor_keys)]
-
-        places, added = shard.windows(self.min_words), self.min_words - self.block_words
-        places = places[hits.searchsorted(places) < hits.searchsorted(places + added, "right")]
-        checks = shard.rolling_hashes(places, self.min_words, lane=1).view(np.int64)
-        return places, self._keys(shard, places, self.min_words), checks
-
-    def _keys(self, shard: _Shard, places: np.ndarray, length: int) -> np.ndarray:
-        hashes = shard.rolling_hashes(places, length)
-        # The low bits of a polynomial hash are its weakest, so the high ones are folded in.
-        return ((hashes ^ hashes >> 32) % (self.buckets << 32)).view(np.int64)
-
-    def _chain(self, starts: np.ndarray, sources: np.ndarray) -> list[tuple[int, int, int]]:
-        """Join extensions that follow each other by one word and have the same source."""
-        if not len(starts):
-            return []
-        breaks = np.flatnonzero((np.diff(starts) > 1) | (sources[1:] != sources[:-1])) + 1
-        runs = pairwise([0, *breaks, len(starts)])
-        return [(starts[a], starts[b - 1] + self.min_words, sources[a]) for a, b in runs]
-
-
-def _find_anchors(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its probes hit a block. Every block hits itself once."""
-    probes = _flat(bucket, "probes")
-    hit, times = np.unique(probes[_is_in(probes, _flat(bucket, "blocks"))], return_counts=True)
-    found = np.flatnonzero(_is_in(probes, hit[times > 1]))
-    offsets = found.searchsorted(bucket["probes"].combine_chunks().offsets)
-    anchors = pa.ListArray.from_arrays(offsets, probes[found])
-    replies = bucket.select(["shard", "bucket"]).append_column("anchors", anchors)
-    return replies.filter(np.diff(offsets) > 0)
-
-
-def _find_sources(bucket: pa.Table) -> pa.Table:
-    """Tell each shard the first document of the corpus to hold each of its extensions."""
-    tags, checks, holders = (_flat(bucket, name) for name in ("tags", "checks", "holders"))
-    first, group = _first_of_each(tags, checks, holders)
-    offsets = bucket["tags"].combine_chunks().offsets
-    sources = pa.ListArray.from_arrays(offsets, holders[first][group])
-    return bucket.select(["shard", "bucket"]).append_column("sources", sources)
-
-
-def _first_of_each(
-    keys: np.ndarray, checks: np.ndarray, holders: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per distinct fingerprint, in order, the entry of its least holder; and each entry's group."""
-    order = np.lexsort((holders, checks, keys))
-    is_first = np.ones(len(order), bool)
-    is_first[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
-    group = np.empty_like(order)
-    group[order] = is_first.cumsum() - 1
-    return order[is_first], group
-
-
-def _without(text: bytes, repeats: list[tuple[int, int, int]]) -> tuple[bytes, int]:
-    if not repeats:
-        return text, 0
-    words = _WORD_AND_SPACE.findall(text)
-    kept = np.ones(len(words), bool)
-    for start, end, _ in repeats:
-        kept[start:end] = False
-    return b"".join(compress(words, kept.tolist())), len(words) - kept.sum()
-
-
-def _rows(docs: pa.Table, buckets: np.ndarray, **lists: pa.ListArray) -> pa.Table:
-    return pa.table({"shard": pa.repeat(docs["shard"][0], len(buckets)), "bucket": buckets} | lists)
-
-
-def _by_bucket(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """The values of each bucket, given their keys in ascending order."""
-    return pa.ListArray.from_arrays(np.append(keys.searchsorted(buckets << 32), len(keys)), values)
-
-
-def _tags(keys: np.ndarray) -> np.ndarray:
-    return keys.astype(np.int32)
-
-
-def _flat(rows: pa.Table, name: str) -> np.ndarray:
-    return rows[name].combine_chunks().flatten().to_numpy()
-
-
-def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
+        hits = windows.index[windows["key"].isin(crowded)]
+        places, slack = shard.starts(self.min_words), self.min_words - self.block_words
+        places = places[hits.searchsorted(places) < hits.searchsorted(places + slack, "right")]
+        stretches = shard.windows(self.min_words, places)
+        stretches["check"] = shard.checks(self.min_words, places)
+        return pack(stretch=stretches.sort_values(_ADDRESS).groupby(_FINGERPRINT).head(2))
+
+    def align(self, docs: pa.Table, told: pa.Table) -> pa.Table:
+        """The pages of earlier documents to compare each document with, and at which shift."""
+        shard = Shard(docs, self.buckets)
+
+        def hits_on(references: pd.DataFrame, length: int) -> pd.DataFrame:
+            windows = shard.windows(length)
+            sources = references.drop(columns="shard").rename(columns=_AS_SOURCE).set_index("key")
+            hits = windows[windows["key"].isin(sources.index)].join(sources, "key")
+            hits["shift"] = hits["source_offset"] - hits["offset"]
+            return hits[hits["source_id"] < hits["doc_id"]]
+
+        blocks = hits_on(unpack(told, "reference", *_ADDRESS), self.block_words)
+        stretches = hits_on(unpack(told, "earliest", "check", *_ADDRESS), self.min_words)
+        checks = shard.checks(self.min_words, stretches.index.to_numpy())
+        covering = self._covering(stretches[stretches["check"] == checks])
+        pages = pd.concat([self._around_blocks(blocks), self._pages(covering, 0, self.min_words)])
+        return pa.Table.from_pandas(pages[_ALIGNMENT.names].drop_duplicates(), _ALIGNMENT)
+
+    def quote(self, docs: pa.Table, told: pa.Table) -> pa.Table:
+        """The pages around the shard's own blocks that were hit."""
+        own = unpack(told, "hit_block", *_ADDRESS).rename(columns=_AS_SOURCE)
+        wanted = self._around_blocks(own).groupby("source_id")["page"].agg(set).to_dict()
+        sources = [(n, text) for n, text in _rows(docs, "doc_id", "text") if n in wanted]
+        pages = []
+        for source_id, text in sources:
+            # The version keeps apart different texts that share an id.
+            words, version = text.split(), xxhash.xxh3_64_intdigest(text) >> 1
+            for page in wanted[source_id]:
+                own_words = words[page * self.page_words : (page + 1) * self.page_words]
+                pages.append((source_id, version, page, b" ".join(own_words)))
+        return _table(pages, _PAGE)
+
+    def extend_and_cut(self, docs: pa.Table, excerpts: pa.Table) -> pa.Table:
+        """Each document without the repeats that comparing it with its excerpts brings out."""
+        by_document, rows = defaultdict(set), []
+        for doc_id, *excerpt in _rows(excerpts, "doc_id", *_Excerpt._fields):
+            by_document[doc_id].add(_Excerpt(*excerpt))
+        for doc_id, text in _rows(docs, "doc_id", "text"):
+            words = text.split()
+            repeats = sorted(self._extend(words, sorted(by_document[doc_id])))
+            kept = np.ones(len(words), bool)
+            for start, end, *_ in repeats:
+                kept[start:end] = False
+            if repeats:
+                text = b"".join(compress(_WORD_AND_SPACE.findall(text), kept.tolist()))
+            rows.append((doc_id, text, len(words), len(words) - np.count_nonzero(kept), repeats))
+        return _table(rows, _RESULT)
+
+    def _extend(self, words: list[bytes], excerpts: list[_Excerpt]) -> Iterator[tuple[int, ...]]:
+        """For each source and shift, the maximal runs of equal words that are long enough."""
+        for (source_id, _, shift), pages in groupby(excerpts, lambda excerpt: excerpt[:3]):
+            equal = [
+                place
+                for *_, page, text in pages
+                for place, word in enumerate(text.split(), page * self.page_words - shift)
+                if 0 <= place < len(words) and words[place] == word
+            ]
+            for run in np.split(equal, np.flatnonzero(np.diff(equal) > 1) + 1):
+                if len(run) >= self.min_words:
+                    yield run[0], run[-1] + 1, source_id, run[0] + shift
+
+    def _covering(self, stretches: pd.DataFrame) -> pd.DataFrame:
+        """Of stretches that follow each other word by word, just enough to cover the same words."""
+        places = stretches.index
+        is_inside = (places - 1).isin(places) & (places + 1).isin(places)
+        return stretches[~is_inside | (stretches["offset"] % self.min_words == 0)]
+
+    def _around_blocks(self, blocks: pd.DataFrame) -> pd.DataFrame:
+        return self._pages(blocks, -self.block_words, 2 * self.block_words)
+
+    def _pages(self, hits: pd.DataFrame, start: int, end: int) -> pd.DataFrame:
+        """Each hit with each ``page`` of a range of words, counted from its ``source_offset``."""
+        edges = ((hits["source_offset"].to_numpy() + edge).clip(0) for edge in (start, end - 1))
+        return pd.concat(hits.assign(page=edge // self.page_words) for edge in edges)
+
+
+def _look_up(bucket: pa.Table) -> pa.Table:
+    """Answer the probes of a bucket, and tell the owners of the blocks that were hit."""
+    blocks, probes = unpack(bucket, "block", *_ADDRESS), unpack(bucket, "probe")
+    hits = probes[probes["key"].isin(blocks["key"])]
+    occurrences = hits.groupby("key")["key"].transform("size")
+    # Every block is hit once by its own window.
+    rare, crowded = hits[occurrences.between(2, _FEW)], hits[occurrences > _FEW]
+    return pack(
+        reference=rare.drop_duplicates().merge(blocks.drop(columns="shard"), on="key"),
+        crowded=crowded.drop_duplicates(),
+        hit_block=blocks[blocks["key"].isin(hits["key"][occurrences > 1])],
+    )
+
+
+def _choose_earliest(bucket: pa.Table) -> pa.Table:
+    """Tell each shard where its shared stretches first occur."""
+    stretches = unpack(bucket, "stretch", "check", *_ADDRESS)
+    shared = stretches[stretches.duplicated(_FINGERPRINT, keep=False)]
+    firsts = shared.sort_values(_ADDRESS).drop_duplicates(_FINGERPRINT).drop(columns="shard")
+    asking = shared[["shard", *_FINGERPRINT]].drop_duplicates()
+    return pack(earliest=asking.merge(firsts, on=_FINGERPRINT))
+
+
+def _rows(table: pa.Table, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_pylist() for name in names))
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

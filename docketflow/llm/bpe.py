@@ -7,11 +7,12 @@ vocabulary's meaning. The merging is that of :mod:`docketflow.llm.merge_tree`.
 
 import json
 import re
-from collections.abc import Iterator
-from itertools import chain, pairwise, repeat
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -19,9 +20,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 from docketflow.llm.merge_tree import NO_SYMBOL, MergeTable
 from docketflow.llm.texts import utf8
 
-# A task works on about this many bytes at a time, and remembers the ids of about this many words.
-_BYTES_AT_ONCE = 1 << 20
-_REMEMBERED_WORDS = 500_000
+# A task encodes about this much text at a time, and merges each distinct piece in it once.
+_TEXT_BYTES_AT_ONCE = 16 << 20
+_ID_BYTES_AT_ONCE = 1 << 20
+_LISTS_AT_ONCE = 256
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -42,38 +44,39 @@ class Vocabulary:
         _check_supported(model, added)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._decoder = tokenizer.decoder
+        numbers = range(max(tokenizer.get_vocab().values()) + 1)
+        self._tokens = pa.array(map(tokenizer.id_to_token, numbers), pa.string())
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
-        alphabet = range(max(map(ord, pre_tokenizers.ByteLevel.alphabet())) + 1)
-        self._inner_ids = np.array([ids.get(chr(code), NO_SYMBOL) for code in alphabet])
-        self._final_ids = np.array([ids.get(chr(code) + suffix, NO_SYMBOL) for code in alphabet])
-        self._tokens = {number: token for token, number in tokenizer.get_vocab().items()}
-
-        self._special = {t["content"].encode(): np.int32(t["id"]).tobytes() for t in added}
+        # A special token is written as a piece of one character beyond those that stand for bytes.
+        alphabet = list(map(chr, range(ord(max(pre_tokenizers.ByteLevel.alphabet())) + 1)))
+        self._special = {t["content"].encode(): chr(n) for n, t in enumerate(added, len(alphabet))}
+        self._inner_ids, self._final_ids = (
+            np.array([ids.get(c + end, NO_SYMBOL) for c in alphabet] + [t["id"] for t in added])
+            for end in ("", suffix)
+        )
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
-        self._drops_spaces = not self._pieces(" \t\n\v\f\r")
-
-    def encode(self, texts: list[bytes], known: dict[bytes, bytes]) -> list[np.ndarray]:
-        """The ids of each text. ``known`` carries the packed ids of words from call to call."""
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        known.update(self._special)
-        split = [self._words(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, self._encode_words(new)))
-        return [np.frombuffer(b"".join(map(known.get, words)), np.int32) for words in split]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids. Special tokens are written out and unknown ids are skipped."""
-        tokens = list(filter(None, map(self._tokens.get, ids)))
-        return self._decoder.decode(tokens) if self._decoder else " ".join(tokens)
+        self._drops_spaces = not self._pieces(b" \t\n\v\f\r")
+
+    def encode(self, texts: Iterable[bytes]) -> pa.ListArray:
+        """The ids of each text."""
+        return _ids_of_parts(_lists(map(self._words, texts), pa.binary()), self._encode_words)
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        """The text of each list. Special tokens are written out; null and unknown ids are not."""
+        ids = id_lists.flatten().fill_null(NO_SYMBOL).to_numpy()
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        token_lists = _without_nulls(tokens, id_lists.value_lengths().fill_null(0).to_numpy())
+        if self._decoder is None:
+            return pc.binary_join(token_lists, " ")
+        return pa.array([self._decoder.decode(each.as_py()) for each in token_lists], pa.string())
 
     def _words(self, text: bytes) -> list[bytes]:
         """Cut a text into special tokens and stretches that are encoded alike wherever they are."""
         parts, words = self._around_special.split(text), []
-        for plain, special in zip(parts[::2], chain(parts[1::2], repeat(b""))):
+        for plain, special in zip_longest(parts[::2], parts[1::2], fillvalue=b""):
             if self._drops_spaces:
                 words += plain.split()
             else:
@@ -81,24 +84,23 @@ class Vocabulary:
             words.append(special)
         return words
 
-    def _pieces(self, word: str) -> list[str]:
-        normal = self._normalizer.normalize_str(word) if self._normalizer else word
+    def _pieces(self, word: bytes) -> list[str]:
+        if word in self._special:
+            return [self._special[word]]
+        text = word.decode(errors="replace")
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
         return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        split = [self._pieces(word.decode(errors="replace")) for word in words]
-        pieces = list(chain.from_iterable(split))
-        piece_ends = np.cumsum([0, *map(len, pieces)])
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+        return _ids_of_parts(_lists(map(self._pieces, words), pa.string()), self._encode_pieces)
+
+    def _encode_pieces(self, pieces: np.ndarray) -> pa.ListArray:
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         codes = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
-        symbols, finals = self._inner_ids[codes], piece_ends[1:] - 1
+        symbols, finals = self._inner_ids[codes], lengths.cumsum() - 1
         symbols[finals] = self._final_ids[codes[finals]]
-
-        merged = self._merges.merge(symbols, np.diff(piece_ends)).astype(np.int32)
-        is_token = merged != NO_SYMBOL
-        word_ends = piece_ends[np.cumsum([0, *map(len, split)])]
-        byte_ends = np.concatenate([[0], is_token.cumsum()])[word_ends] * merged.itemsize
-        packed = merged[is_token].tobytes()
-        return [packed[start:end] for start, end in pairwise(byte_ends.tolist())]
+        merged = self._merges.merge(symbols, lengths)
+        return _without_nulls(pa.array(merged, pa.int32(), mask=merged == NO_SYMBOL), lengths)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -110,9 +112,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {}
-        for rows in _small(batches):
-            ids = pa.array(vocabulary.encode(rows["text"].to_pylist(), known), pa.list_(pa.int32()))
+        for rows in _bounded(batches, _TEXT_BYTES_AT_ONCE):
+            ids = vocabulary.encode(text.as_py() for text in rows["text"])
             yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
@@ -127,24 +128,46 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _small(batches):
-            lists = rows["token_ids"].fill_null([])
-            texts = [vocabulary.decode(ids.values.drop_null().to_numpy().tolist()) for ids in lists]
-            yield rows.append_column("text", pa.array(texts, pa.string()))
+        for rows in _bounded(batches, _ID_BYTES_AT_ONCE):
+            yield rows.append_column("text", vocabulary.decode(rows["token_ids"]))
 
     tokens = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
     return tokens.mapInArrow(decode, "doc_id long, token_ids array<int>, text string")
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bounded(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        step = max(1, batch.num_rows * _BYTES_AT_ONCE // max(batch.nbytes, 1))
+        step = batch.num_rows // (batch.nbytes // size + 1) + 1
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 
 
+def _lists(lists: Iterator[list], element: pa.DataType) -> pa.ListArray:
+    """Converted a few at a time, since Python objects take many times the memory."""
+    arrays = []
+    while some := list(islice(lists, _LISTS_AT_ONCE)):
+        arrays.append(pa.array(some, pa.list_(element)))
+    return pa.chunked_array(arrays, pa.list_(element)).combine_chunks()
+
+
+def _ids_of_parts(
+    parts: pa.ListArray, encode: Callable[[np.ndarray], pa.ListArray]
+) -> pa.ListArray:
+    """For each list, the ids of its parts one after another. A distinct part is encoded once."""
+    coded = parts.values.dictionary_encode()
+    ids = encode(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
+def _without_nulls(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Cut the values into lists of these lengths, and leave the nulls out of each."""
+    kept = np.flatnonzero(values.is_valid())
+    offsets = kept.searchsorted(np.append(0, lengths.cumsum()))
+    return pa.ListArray.from_arrays(offsets, values.drop_null())
+
+
 def _check_supported(model: dict, added: list[dict]) -> None:
-    if model["type"] != "BPE" or not set(pre_tokenizers.ByteLevel.alphabet()) <= set(model["vocab"]):
+    if model["type"] != "BPE" or set(pre_tokenizers.ByteLevel.alphabet()) - set(model["vocab"]):
         raise ValueError("expected a byte-level BPE vocabulary")
     options = [name for name in _UNSUPPORTED_OPTIONS if model[name]]
     options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in added)]

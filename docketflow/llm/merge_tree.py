@@ -3,19 +3,23 @@
 Each piece of text has a tree with one leaf per symbol, holding the rank of the pair that starts
 there and, to break ties, its place. Inner nodes hold the minimum of their children, so the root is
 the leftmost pair of lowest rank. A merge changes three leaves and their paths to the root, which
-makes a piece of ``n`` symbols cost ``O(n log n)``. Pieces of like length advance together, as the
-rows of one array.
+makes a piece of ``n`` symbols cost ``O(n log n)``. Pieces of like length advance together, side
+by side in one array.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 
 NO_SYMBOL = -1
 
+# One number for each of several pieces, or the number for a single one.
+Numbers = np.ndarray | np.int64
+
 # Trees are worked on in groups of about this many leaves, which fit a processor's cache.
-_LEAVES_AT_ONCE = 1 << 15
+_LEAVES_AT_ONCE = 1 << 17
+# So few unfinished pieces go faster one by one.
+_FEW_ROWS = 3
 
 
 class MergeTable:
@@ -23,9 +27,9 @@ class MergeTable:
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]) -> None:
         left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
-        pairs = pd.Index(left << 32 | right)
-        counts = ~pairs.duplicated(keep="last")
-        self._pairs, self._merged = pairs[counts], merged[counts]
+        pairs = np.append(left << 32 | right, np.iinfo(np.int64).min)
+        self._merged, self._ranks = merged, pairs.argsort(kind="stable")
+        self._sorted_pairs = pairs[self._ranks]
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge within each piece until no pair can be merged.
@@ -45,52 +49,55 @@ class MergeTable:
                 places = (starts[pieces, None] + np.arange(width))[used]
                 rows = np.full(used.shape, NO_SYMBOL, np.int64)
                 rows[used] = symbols[places]
-                self._merge_rows(rows)
+                self._merge_rows(rows.reshape(-1), int(width))
                 merged[places] = rows[used]
         return merged
 
-    def _merge_rows(self, symbols: np.ndarray) -> None:
-        count, width = symbols.shape
-        places = np.arange(width)
-        following = np.tile(np.roll(places, -1), (count, 1))
-        preceding = np.tile(np.roll(places, 1), (count, 1))
-        trees = SegmentTrees(self._ranks(symbols, np.roll(symbols, -1, axis=1)) * width + places)
-
-        rows = np.arange(count)
-        while len(rows := rows[trees.minimum(rows) < len(self._pairs) * width]):
-            rank, left = np.divmod(trees.minimum(rows), width)
-            right = following[rows, left]
-            after = following[rows, right]
-            symbols[rows, left], symbols[rows, right] = self._merged[rank], NO_SYMBOL
-            following[rows, left], preceding[rows, after] = after, left
-
-            changed = np.stack([preceding[rows, left], left, right])
-            ranks = self._ranks(symbols[rows, changed], symbols[rows, following[rows, changed]])
-            trees.update(rows, changed, ranks * width + changed)
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair; one beyond the last if it cannot be merged."""
-        found = self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape)
-        return np.where(found < 0, len(self._pairs), found)
+    def _merge_rows(self, symbols: np.ndarray, width: int) -> None:
+        size = len(symbols)
+        places = np.arange(size)
+        following, preceding = (np.roll(places.reshape(-1, width), n, 1).ravel() for n in (-1, 1))
+
+        def leaf(place: Numbers) -> Numbers:
+            return self._rank(symbols[place], symbols[following[place]]) * size + place
+
+        def merge_at(root: Numbers) -> None:
+            rank, left = divmod(root, size)
+            right = following[left]
+            after = following[right]
+            symbols[left], symbols[right] = self._merged[rank], NO_SYMBOL
+            following[left], preceding[after] = after, left
+            for place in (preceding[left], left, right):
+                trees.update(place, leaf(place))
+
+        trees, unmergeable = SegmentTrees(leaf(places), width), len(self._merged) * size
+        rows = np.arange(size // width)
+        while len(rows := rows[trees.roots[rows] < unmergeable]) > _FEW_ROWS:
+            merge_at(trees.roots[rows])
+        for row in rows:
+            while trees.roots[row] < unmergeable:
+                merge_at(trees.roots[row])
+
+    def _rank(self, left: Numbers, right: Numbers) -> Numbers:
+        """The rank of a pair; one beyond the last if it cannot be merged."""
+        pair = left << 32 | right
+        found = self._sorted_pairs.searchsorted(pair, "right") - 1
+        return np.where(self._sorted_pairs[found] == pair, self._ranks[found], len(self._merged))
 
 
 class SegmentTrees:
-    """A minimum tree over each row of ``leaves``, whose width is a power of two."""
-
-    def __init__(self, leaves: np.ndarray) -> None:
-        self._levels = [leaves]
-        while (level := self._levels[-1]).shape[1] > 1:
-            self._levels.append(np.minimum(level[:, ::2], level[:, 1::2]))
-
-    def minimum(self, rows: np.ndarray) -> np.ndarray:
-        """The roots of the trees of these rows."""
-        return self._levels[-1][rows, 0]
-
-    def update(self, rows: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
-        """Set leaves, and repair the paths from them to the root."""
-        below, *levels = (level.reshape(-1) for level in self._levels)
-        nodes = rows * self._levels[0].shape[1] + places
-        below[nodes] = values
-        for level in levels:
-            level[nodes >> 1] = np.minimum(below[nodes], below[nodes ^ 1])
-            below, nodes = level, nodes >> 1
+    """A minimum tree over each ``width`` consecutive leaves, where that is a power of two."""
+
+    def __init__(self, leaves: np.ndarray, width: int) -> None:
+        self._levels, self.roots = [], leaves
+        while len(self.roots) * width > len(leaves):
+            self._levels.append(self.roots)
+            self.roots = np.minimum(self.roots[::2], self.roots[1::2])
+
+    def update(self, place: Numbers, value: Numbers) -> None:
+        """Set at most one leaf per tree, and repair the path from it to the root."""
+        least = min if np.isscalar(place) else np.minimum
+        for level in self._levels:
+            level[place] = value
+            place, value = place >> 1, least(value, level[place ^ 1])
+        self.roots[place] = value

@@ -3,6 +3,7 @@ import random
 import duckdb
 import pytest
 
+from docketflow.llm import word_shards
 from docketflow.llm.block_anchors import remove_repeated_passages
 from docketflow.llm.queries import DEDUPLICATED_PASSAGES_SQL, deduplicated_passages
 from tests.llm.corpora import ODD_TEXTS, final_plan, frame, random_words, words
@@ -26,10 +27,9 @@ def assert_exact(spark, rows, length, shard_bytes):
     original = {doc_id: words(text) for doc_id, text in rows}
     for row in result:
         assert row.n_words == len(original[row.doc_id]) == row.n_removed + len(words(row.text))
-        for start, end, source in row.repeats:
-            window = " ".join(original[row.doc_id][start : start + length])
+        for start, end, source, source_start in row.repeats:
             assert end - start >= length and source < row.doc_id
-            assert f" {window} " in f" {' '.join(original[source])} "
+            assert original[row.doc_id][start:end] == original[source][source_start:][: end - start]
     return {row.doc_id: row for row in result}
 
 
@@ -51,14 +51,22 @@ def test_fifty_words_are_found_at_every_alignment_and_forty_nine_at_none(spark):
             rows.append((doc_id, "\n".join(copied)))
     result = assert_exact(spark, rows, 50, shard_bytes=2000)
     assert {result[100 + start].n_removed for start in range(30)} == {0}
-    assert (result[207].text, result[207].repeats) == ("a207\nz207", [(1, 51, 0)])
+    assert (result[207].text, result[207].repeats) == ("a207\nz207", [(1, 51, 0, 7)])
 
 
-def test_a_later_holder_of_an_anchor_can_be_the_source(spark):
+@pytest.mark.parametrize("earlier_holders", [1, 5])
+def test_a_later_holder_of_a_block_can_be_the_source(spark, earlier_holders):
     chance = random.Random(2)
     common, rest = random_words(chance, 40), random_words(chance, 15)
-    rows = [(1, " ".join(common)), (2, " ".join(common + rest)), (3, " ".join(common + rest))]
-    assert assert_exact(spark, rows, 50, shard_bytes=100)[3].repeats == [(0, 55, 2)]
+    rows = [*enumerate([" ".join(common)] * earlier_holders)]
+    rows += [(doc_id, " ".join(common + rest)) for doc_id in (8, 9)]
+    assert assert_exact(spark, rows, 50, shard_bytes=100)[9].repeats == [(0, 55, 8, 0)]
+
+
+def test_colliding_keys_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(word_shards, "_rolling", lambda _, places, __: 0 * places.view("uint64"))
+    rows = [(doc_id, f"a b {doc_id} c") for doc_id in range(6)]
+    assert_exact(spark, rows, 4, shard_bytes=20)
 
 
 def test_a_very_common_passage_and_very_long_texts(spark):
@@ -67,7 +75,7 @@ def test_a_very_common_passage_and_very_long_texts(spark):
     texts = [random_words(chance, n % 40) + passage + random_words(chance, 9) for n in range(300)]
     texts += [long_text, ["new", *long_text[777:]], ["again"] * 500, ["again"] * 60]
     result = assert_exact(spark, list(enumerate(map(" ".join, texts))), 50, shard_bytes=20_000)
-    assert result[301].repeats == [(1, 20_000 - 776, 300)]
+    assert result[301].repeats == [(1, 20_000 - 776, 300, 777)]
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -31,12 +31,13 @@ def merged_by_scanning(symbols, merges):
 def test_the_roots_follow_point_updates():
     chance = np.random.default_rng(1)
     leaves, rows = chance.integers(100, size=(5, 16)), np.arange(5)
-    trees = SegmentTrees(leaves.copy())
+    trees = SegmentTrees(leaves.flatten(), 16)
     for _ in range(200):
         places, values = chance.integers(16, size=5), chance.integers(100, size=5)
         leaves[rows, places] = values
-        trees.update(rows, places, values)
-        assert trees.minimum(rows).tolist() == leaves.min(axis=1).tolist()
+        trees.update(places[0], values[0])
+        trees.update((rows * 16 + places)[1:], values[1:])
+        assert trees.roots.tolist() == leaves.min(axis=1).tolist()
 
 
 def test_the_leftmost_pair_of_lowest_rank_merges_first():
@@ -51,18 +52,19 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first():
 
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, BYTE_VOCABULARY])
-def test_random_unicode_is_encoded_and_decoded_as_by_the_library(name, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 2000)
-    chance, known = random.Random(3), {}
+def test_random_unicode_is_encoded_and_decoded_as_by_the_library(name):
+    chance = random.Random(3)
     ours, theirs = bpe.Vocabulary(path_of(name)), Tokenizer.from_file(path_of(name))
     parts = [*"   \n\t\x1c\x85\xa0̸́'sΣİ1<|>", "'LL", "aaaa", "The", "<|endoftext|>"]
     for _ in range(40):
         rare = [chr(chance.choice([chance.randrange(0xD800), 0x1F000 + n])) for n in range(30)]
         texts = ["".join(chance.choices(parts * 3 + rare, k=n % 30)) for n in range(100)]
-        for text, ids in zip(texts, ours.encode([text.encode() for text in texts], known)):
-            expected = theirs.encode(text, add_special_tokens=False).ids
-            assert ids.tolist() == expected, text
-            assert ours.decode(expected) == theirs.decode(expected, skip_special_tokens=False)
+        ids = ours.encode(text.encode() for text in texts)
+        expected = [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+        assert ids.to_pylist() == expected
+        decoded = [theirs.decode(each, skip_special_tokens=False) for each in expected]
+        assert ours.decode(ids[7:]).to_pylist() == decoded[7:]
+    assert ours.encode([b""]).to_pylist() == [[]]
 
 
 def test_odd_and_very_long_texts_survive_a_round_trip(spark):
