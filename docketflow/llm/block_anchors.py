@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from docketflow.llm.texts import utf8
-from docketflow.llm.word_shards import MESSAGE, Shard, pack, unpack
+from docketflow.llm.word_shards import MESSAGE, Shard, is_among, pack, unpack
 
 # A block with more occurrences than this, at any alignment, is crowded.
 _FEW = 3
@@ -122,9 +122,13 @@ class _Search:
 
     def probe(self, docs: pa.Table) -> pa.Table:
         """All blocks, and each window's key just often enough to tell whether it is crowded."""
-        windows = Shard(docs, self.buckets).windows(self.block_words)
-        blocks = windows[windows["offset"] % self.block_words == 0]
-        probes = windows[["shard", "key"]].groupby("key", sort=False).head(_FEW + 1)
+        shard = Shard(docs, self.buckets)
+        keys = shard.keys(self.block_words)
+        blocks = shard.windows(keys, shard.starts(self.block_words, step=self.block_words))
+        asked = np.sort(keys[shard.starts(self.block_words)])
+        later = asked[_FEW + 1 :]
+        asked = np.append(asked[: _FEW + 1], later[later != asked[: len(later)]])
+        probes = pd.DataFrame({"shard": shard.number, "key": asked}, copy=False)
         return pack(block=blocks, probe=probes)
 
     def describe_crowded(self, docs: pa.Table, told: pa.Table) -> pa.Table:
@@ -133,12 +137,11 @@ class _Search:
         The first two of each are enough to tell who holds it first, and that it is shared.
         """
         shard, crowded = Shard(docs, self.buckets), unpack(told, "crowded")["key"]
-        windows = shard.windows(self.block_words)
-        hits = windows.index[windows["key"].isin(crowded)]
+        hits_before = np.append(0, is_among(shard.keys(self.block_words), crowded).cumsum())
         places, slack = shard.starts(self.min_words), self.min_words - self.block_words
-        places = places[hits.searchsorted(places) < hits.searchsorted(places + slack, "right")]
-        stretches = shard.windows(self.min_words, places)
-        stretches["check"] = shard.checks(self.min_words, places)
+        places = places[hits_before[places] < hits_before[places + slack + 1]]
+        stretches = shard.windows(shard.keys(self.min_words), places)
+        stretches["check"] = shard.checks(self.min_words)[places]
         return pack(stretch=stretches.sort_values(_ADDRESS).groupby(_FINGERPRINT).head(2))
 
     def align(self, docs: pa.Table, told: pa.Table) -> pa.Table:
@@ -146,15 +149,16 @@ class _Search:
         shard = Shard(docs, self.buckets)
 
         def hits_on(references: pd.DataFrame, length: int) -> pd.DataFrame:
-            windows = shard.windows(length)
+            keys, places = shard.keys(length), shard.starts(length)
+            windows = shard.windows(keys, places[is_among(keys[places], references["key"])])
             sources = references.drop(columns="shard").rename(columns=_AS_SOURCE).set_index("key")
-            hits = windows[windows["key"].isin(sources.index)].join(sources, "key")
+            hits = windows.join(sources, "key")
             hits["shift"] = hits["source_offset"] - hits["offset"]
             return hits[hits["source_id"] < hits["doc_id"]]
 
         blocks = hits_on(unpack(told, "reference", *_ADDRESS), self.block_words)
         stretches = hits_on(unpack(told, "earliest", "check", *_ADDRESS), self.min_words)
-        checks = shard.checks(self.min_words, stretches.index.to_numpy())
+        checks = shard.checks(self.min_words)[stretches.index]
         covering = self._covering(stretches[stretches["check"] == checks])
         pages = pd.concat([self._around_blocks(blocks), self._pages(covering, 0, self.min_words)])
         return pa.Table.from_pandas(pages[_ALIGNMENT.names].drop_duplicates(), _ALIGNMENT)

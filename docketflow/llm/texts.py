@@ -61,6 +61,14 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length, in bytes, of each word."""
+    codes = np.frombuffer(text, np.uint8)
+    in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    return edges[::2], edges[1::2] - edges[::2]
+
+
 def word_numbers(words: list[bytes]) -> np.ndarray:
     """A number below ``len(words)`` for each word, equal exactly where the words are."""
     return np.fromiter(map({}.setdefault, words, range(len(words))), np.int64, len(words))

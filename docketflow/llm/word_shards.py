@@ -11,60 +11,85 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from docketflow.llm.texts import word_spans
+
 _FIELDS = {"tag": pa.int32(), "check": pa.int64(), "doc_id": pa.int64(), "offset": pa.int32()}
 MESSAGE = pa.schema(
     {"shard": pa.int64(), "bucket": pa.int64(), "kind": pa.string()}
     | {name: pa.list_(element) for name, element in _FIELDS.items()}
 )
 
-# An odd multiplier, which has an inverse modulo 2**64.
+# An odd multiplier: 2**64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
+# The shifts and multipliers of SplitMix64's finaliser.
+_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SIEVE_SIZE = 1 << 22
 
 
 class Shard:
     """The words of those of a shard's documents that have an id, in one sequence of *places*."""
 
     def __init__(self, docs: pa.Table, buckets: int) -> None:
-        self._number, self._buckets = docs["shard"][0].as_py(), buckets
+        self.number, self._buckets = docs["shard"][0].as_py(), buckets
         named = docs.filter(docs["doc_id"].is_valid())
-        texts = named["text"].to_pylist()
-        digests = [b"".join(map(xxhash.xxh3_128_digest, text.split())) for text in texts]
-        self._hashes = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-
-        sizes = np.array([len(each) // 16 for each in digests], int)
-        self._ids = named["doc_id"].to_numpy().repeat(sizes)
-        self._words_left = sizes.cumsum().repeat(sizes) - np.arange(sizes.sum())
-        self._offsets = (sizes.repeat(sizes) - self._words_left).astype(np.int32)
-
-    def starts(self, length: int) -> np.ndarray:
-        """The places where a window of this many words of one document begins."""
-        return np.flatnonzero(self._words_left >= length)
-
-    def windows(self, length: int, places: np.ndarray | None = None) -> pd.DataFrame:
-        """``shard``, ``key``, ``doc_id`` and word ``offset`` of some or all windows, by place."""
-        places = self.starts(length) if places is None else places
-        hashes = _rolling(self._hashes[:, 0], places, length)
+        text = b" ".join(named["text"].to_pylist())
+        word_starts, self._lengths = word_spans(text)
+        self._heads, self._tails = _word_halves(text, word_starts, self._lengths)
+
+        text_ends = (pc.binary_length(named["text"]).to_numpy() + np.int64(1)).cumsum()
+        self._ids = named["doc_id"].to_numpy()
+        self._bounds = np.append(0, word_starts.searchsorted(text_ends))
+
+    def starts(self, length: int, step: int = 1) -> np.ndarray:
+        """Where windows of this many words begin, at every ``step``-th word of each document."""
+        counts = ((np.diff(self._bounds) - length) // step + 1).clip(0)
+        origins = self._bounds[:-1] - step * (counts.cumsum() - counts)
+        return origins.repeat(counts) + np.arange(0, step * counts.sum(), step)
+
+    def keys(self, length: int) -> np.ndarray:
+        """The key of the window at each place; it has a meaning only at :meth:`starts`."""
+        hashes = _rolling(self._hashes(self._heads, self._tails), length)
         # The low bits of a polynomial hash are its weakest, so the high ones are folded in.
-        keys = ((hashes ^ hashes >> 32) % (self._buckets << 32)).view(np.int64)
-        address = {"doc_id": self._ids[places], "offset": self._offsets[places]}
-        return pd.DataFrame({"shard": self._number, "key": keys} | address, places)
+        return ((hashes ^ hashes >> 32) % (self._buckets << 32)).view(np.int64)
+
+    def checks(self, length: int) -> np.ndarray:
+        """64 more bits for the window at each place, independent of its key."""
+        return _rolling(self._hashes(~self._tails, self._heads), length).view(np.int64)
+
+    def windows(self, keys: np.ndarray, places: np.ndarray) -> pd.DataFrame:
+        """``shard``, ``key``, ``doc_id`` and word ``offset`` of the windows at these places."""
+        docs = self._bounds.searchsorted(places, "right") - 1
+        address = {"doc_id": self._ids[docs], "offset": (places - self._bounds[docs]).astype("i4")}
+        return pd.DataFrame({"shard": self.number, "key": keys[places]} | address, places)
+
+    def _hashes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return _mixed(_mixed(first + self._lengths.view(np.uint64) * _BASE) ^ second)
 
-    def checks(self, length: int, places: np.ndarray) -> np.ndarray:
-        """64 more bits for each window, independent of its key."""
-        return _rolling(self._hashes[:, 1], places, length).view(np.int64)
+
+def is_among(keys: np.ndarray, wanted: pd.Series) -> np.ndarray:
+    """Which of many keys are wanted. Their low bits rule most of them out before a lookup."""
+    sieve = np.zeros(_SIEVE_SIZE, bool)
+    sieve[wanted.to_numpy() & _SIEVE_SIZE - 1] = True
+    found = sieve[keys & _SIEVE_SIZE - 1]
+    found[found] = pd.Index(keys[found]).isin(wanted)
+    return found
 
 
 def pack(**kinds: pd.DataFrame) -> pa.Table:
     """Rows of ``MESSAGE`` for entries that have ``shard``, ``key`` and any of its other fields."""
     tables = [MESSAGE.empty_table()]
     for kind, entries in kinds.items():
-        keys = entries["key"].to_numpy()
+        shards, keys = entries["shard"].to_numpy(), entries["key"].to_numpy()
+        routes = shards << 32 | keys >> 32
+        order = routes.argsort(kind="stable")
+        offsets = np.append(np.flatnonzero(np.diff(routes[order], prepend=-1)), len(order))
         fields = {"tag": keys.astype(np.int32)} | {n: entries[n] for n in _FIELDS if n in entries}
-        flat = pa.table({"shard": entries["shard"], "bucket": keys >> 32} | fields)
-        groups = flat.group_by(["shard", "bucket"], use_threads=False)
-        rows = groups.aggregate([(name, "list") for name in fields])
-        rows = rows.rename_columns({f"{name}_list": name for name in fields})
-        tables.append(rows.append_column("kind", pa.repeat(kind, rows.num_rows)))
+        firsts = order[offsets[:-1]]
+        rows = {"shard": shards[firsts], "bucket": keys[firsts] >> 32}
+        for name, values in fields.items():
+            rows[name] = pa.ListArray.from_arrays(offsets, np.asarray(values)[order])
+        tables.append(pa.table(rows | {"kind": pa.repeat(kind, len(firsts))}))
     return pa.concat_tables(tables, promote_options="default")
 
 
@@ -75,12 +100,37 @@ def unpack(messages: pa.Table, kind: str, *fields: str) -> pd.DataFrame:
     shards, buckets = (rows[name].to_numpy().repeat(sizes) for name in ("shard", "bucket"))
     tags, *values = (pc.list_flatten(rows[name]).to_numpy() for name in ("tag", *fields))
     keys = buckets << 32 | tags.view(np.uint32)
-    return pd.DataFrame({"shard": shards, "key": keys} | dict(zip(fields, values)))
-
-
-def _rolling(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """Polynomial hashes of windows, as differences of prefix sums."""
-    sums = np.zeros(len(words) + 1, np.uint64)
-    sums[1:] = (words * np.full(len(words), _BASE, np.uint64).cumprod()).cumsum()
-    unshift = np.full(len(words), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
-    return (sums[places + length] - sums[places]) * unshift[places]
+    return pd.DataFrame({"shard": shards, "key": keys} | dict(zip(fields, values)), copy=False)
+
+
+def _word_halves(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word as two numbers: its own bytes if they fit, else its 128-bit hash."""
+    eight_from = np.ndarray(len(text) + 8, "<u8", text + bytes(16), strides=1)
+    heads = eight_from[starts] & _FIRST_BYTES[lengths.clip(0, 8)]
+    tails = eight_from[starts + 8] & _FIRST_BYTES[(lengths - 8).clip(0, 8)]
+    long = np.flatnonzero(lengths > 16)
+    spans = zip(starts[long].tolist(), (starts + lengths)[long].tolist())
+    digests = b"".join(xxhash.xxh3_128_digest(text[start:end]) for start, end in spans)
+    heads[long], tails[long] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    return heads, tails
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble the values in place."""
+    for shift, multiplier in _MIXING:
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
+
+
+def _rolling(words: np.ndarray, length: int) -> np.ndarray:
+    """The polynomial hashes of all windows, built up from those of half the length."""
+    if length == 1:
+        return words
+    step = 1 if length % 2 else length // 2
+    front = _rolling(words, length - step)
+    back = words if length % 2 else front
+    hashes = front[:-step] * pow(_BASE, step, 1 << 64)
+    hashes += back[length - step :]
+    return hashes
