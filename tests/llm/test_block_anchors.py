@@ -64,7 +64,7 @@ def test_a_later_holder_of_a_block_can_be_the_source(spark, earlier_holders):
 
 
 def test_colliding_keys_remove_nothing(spark, monkeypatch):
-    monkeypatch.setattr(word_shards, "_rolling", lambda _, places, __: 0 * places.view("uint64"))
+    monkeypatch.setattr(word_shards, "_rolling", lambda hashes, length: 0 * hashes[length - 1 :])
     rows = [(doc_id, f"a b {doc_id} c") for doc_id in range(6)]
     assert_exact(spark, rows, 4, shard_bytes=20)
 
