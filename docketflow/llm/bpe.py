@@ -21,7 +21,7 @@ from docketflow.llm.merge_tree import NO_SYMBOL, MergeTable
 from docketflow.llm.texts import utf8
 
 # A task encodes about this much text at a time, and merges each distinct piece in it once.
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _ID_BYTES_AT_ONCE = 1 << 20
 _LISTS_AT_ONCE = 256
 
