@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.columns import first_match, or_empty
 from docketflow.llm.texts import has_word
-from docketflow.operators.ordered import position, running
+from docketflow.operators.ordered import has_group_over, position, running
+from docketflow.session import max_group_rows
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -66,8 +67,9 @@ def rotate_perspectives(
         "turn",
         F.when(has_word(speaker), F.col(speaker)).alias("speaker"),
         or_empty("text").alias("content"),
-    ).distinct()
-    numbered = running(spoken, ["conv_id"], ["turn", "speaker", "content"], place=position())
+    )
+    order = ["turn", "speaker", "content"]
+    numbered = running(_distinct(spoken), ["conv_id"], order, place=position())
     segment = F.floor((F.col("place") - 1) / max_turns).alias("segment")
     segments = numbered.groupBy("conv_id", segment).agg(
         F.sort_array(F.collect_list(F.struct("place", "speaker", "content"))).alias("turns")
@@ -83,6 +85,13 @@ def rotate_perspectives(
     )
 
 
+def _distinct(spoken: DataFrame) -> DataFrame:
+    """Each turn once. If every dialogue fits a task, the later steps share this one shuffle."""
+    if has_group_over(spoken, ["conv_id"], max_group_rows(spoken.sparkSession)):
+        return spoken.distinct()
+    return spoken.repartition("conv_id").distinct()
+
+
 def _as_message(turn: Column) -> Column:
     speaker = turn["speaker"]
     own_roles = [(speaker == SYSTEM, SYSTEM), (speaker == F.col("perspective"), "assistant")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from docketflow.llm.perspectives import rotate_perspectives
 from docketflow.llm.queries import chat_perspectives
 from docketflow.llm.tables import SCHEMAS, read_corpus
+from tests.llm.corpora import final_plan
 
 
 def rotated(spark, rows, **options):
@@ -43,7 +44,7 @@ def test_a_speaker_cannot_forge_a_turn(spark):
         assert view.text.count("<|im_start|>") == view.text.count("<|im_end|>") == 2
 
 
-def test_nulls_ties_and_repeats(spark):
+def test_nulls_ties_and_repeats(spark, at_either_size):
     rows = [
         *[(1, 2, "a", "twice")] * 2,
         (1, 2, "a", "tie"),
@@ -68,6 +69,10 @@ def test_a_long_dialogue_goes_on_in_segments(spark, at_either_size):
         assert own == [str(n) for n in range(start, 41, 2)]
 
 
+def test_ordinary_dialogues_are_shuffled_once(spark, samples):
+    assert final_plan(chat_perspectives(spark, str(samples / "sf0.001"))).count("Exchange") == 1
+
+
 def test_every_sample_turn_is_trained_on_exactly_once(spark, samples):
     folder = str(samples / "sf0.01")
     turns = read_corpus(spark, folder, "conversations").where(F.col("role") != "system").collect()
