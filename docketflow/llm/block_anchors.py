@@ -12,11 +12,11 @@ would be quadratic. Its hits are first grouped by fingerprints of the words arou
 extended only against the earliest text of its group. Hashes thus only propose; words decide.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import compress, groupby
+from itertools import compress, count, groupby
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docketflow.llm.texts import utf8
+from docketflow.llm.texts import utf8, word_spans
 from docketflow.llm.word_shards import MESSAGE, Shard, is_among, pack, unpack
 
 # A block with more occurrences than this, at any alignment, is crowded.
 _FEW = 3
 _SHARDS_PER_BUCKET = 4
-_WORD_AND_SPACE = re.compile(rb"\s*\S+\s*")
 
 _ADDRESS = ["doc_id", "offset"]
 _AS_SOURCE = {"doc_id": "source_id", "offset": "source_offset"}
@@ -136,30 +135,26 @@ class _Search:
 
         The first two of each are enough to tell who holds it first, and that it is shared.
         """
-        shard, crowded = Shard(docs, self.buckets), unpack(told, "crowded")["key"]
-        hits_before = np.append(0, is_among(shard.keys(self.block_words), crowded).cumsum())
-        places, slack = shard.starts(self.min_words), self.min_words - self.block_words
-        places = places[hits_before[places] < hits_before[places + slack + 1]]
-        stretches = shard.windows(shard.keys(self.min_words), places)
-        stretches["check"] = shard.checks(self.min_words)[places]
+        shard = Shard(docs, self.buckets)
+        stretches = self._around_crowded(shard, shard.keys(self.block_words), told)
         return pack(stretch=stretches.sort_values(_ADDRESS).groupby(_FINGERPRINT).head(2))
 
     def align(self, docs: pa.Table, told: pa.Table) -> pa.Table:
         """The pages of earlier documents to compare each document with, and at which shift."""
         shard = Shard(docs, self.buckets)
+        keys, places = shard.keys(self.block_words), shard.starts(self.block_words)
 
-        def hits_on(references: pd.DataFrame, length: int) -> pd.DataFrame:
-            keys, places = shard.keys(length), shard.starts(length)
-            windows = shard.windows(keys, places[is_among(keys[places], references["key"])])
-            sources = references.drop(columns="shard").rename(columns=_AS_SOURCE).set_index("key")
-            hits = windows.join(sources, "key")
+        def hits_on(references: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+            sources = references.drop(columns="shard").rename(columns=_AS_SOURCE)
+            # The merge is on the hashes, which are all the columns that both sides have.
+            hits = windows.reset_index(names="place").merge(sources).set_index("place")
             hits["shift"] = hits["source_offset"] - hits["offset"]
             return hits[hits["source_id"] < hits["doc_id"]]
 
-        blocks = hits_on(unpack(told, "reference", *_ADDRESS), self.block_words)
-        stretches = hits_on(unpack(told, "earliest", "check", *_ADDRESS), self.min_words)
-        checks = shard.checks(self.min_words)[stretches.index]
-        covering = self._covering(stretches[stretches["check"] == checks])
+        rare = unpack(told, "reference", *_ADDRESS)
+        blocks = hits_on(rare, shard.windows(keys, places[is_among(keys, rare["key"])[places]]))
+        earliest = unpack(told, "earliest", "check", *_ADDRESS)
+        covering = self._covering(hits_on(earliest, self._around_crowded(shard, keys, told)))
         pages = pd.concat([self._around_blocks(blocks), self._pages(covering, 0, self.min_words)])
         return pa.Table.from_pandas(pages[_ALIGNMENT.names].drop_duplicates(), _ALIGNMENT)
 
@@ -185,27 +180,28 @@ class _Search:
         for doc_id, text in _rows(docs, "doc_id", "text"):
             words = text.split()
             repeats = sorted(self._extend(words, sorted(by_document[doc_id])))
-            kept = np.ones(len(words), bool)
-            for start, end, *_ in repeats:
-                kept[start:end] = False
-            if repeats:
-                text = b"".join(compress(_WORD_AND_SPACE.findall(text), kept.tolist()))
-            rows.append((doc_id, text, len(words), len(words) - np.count_nonzero(kept), repeats))
+            rest, n_removed = _cut(text, repeats) if repeats else (text, 0)
+            rows.append((doc_id, rest, len(words), n_removed, repeats))
         return _table(rows, _RESULT)
 
     def _extend(self, words: list[bytes], excerpts: list[_Excerpt]) -> Iterator[tuple[int, ...]]:
         """For each source and shift, the maximal runs of equal words that are long enough."""
         for (source_id, _, shift), pages in groupby(excerpts, lambda excerpt: excerpt[:3]):
-            equal = [
-                place
-                for *_, page, text in pages
-                for place, word in enumerate(text.split(), page * self.page_words - shift)
-                if 0 <= place < len(words) and words[place] == word
-            ]
+            places = []
+            for *_, page, text in pages:
+                places += _equal_places(words, text.split(), page * self.page_words - shift)
+            equal = np.array(places, np.int64)
             for run in np.split(equal, np.flatnonzero(np.diff(equal) > 1) + 1):
                 if len(run) >= self.min_words:
                     yield run[0], run[-1] + 1, source_id, run[0] + shift
 
+    def _around_crowded(self, shard: Shard, keys: np.ndarray, told: pa.Table) -> pd.DataFrame:
+        """Each stretch of ``min_words`` that holds a crowded block, with its fingerprint."""
+        hits_before = np.append(0, is_among(keys, unpack(told, "crowded")["key"]).cumsum())
+        places, reach = shard.starts(self.min_words), self.min_words - self.block_words + 1
+        holds_one = hits_before[:-reach] < hits_before[reach:]
+        return shard.fingerprinted(self.min_words, places[holds_one[places]])
+
     def _covering(self, stretches: pd.DataFrame) -> pd.DataFrame:
         """Of stretches that follow each other word by word, just enough to cover the same words."""
         places = stretches.index
@@ -244,6 +240,23 @@ def _choose_earliest(bucket: pa.Table) -> pa.Table:
     return pack(earliest=asking.merge(firsts, on=_FINGERPRINT))
 
 
+def _equal_places(words: list[bytes], others: list[bytes], start: int) -> Iterator[int]:
+    """Where ``words`` agree with ``others``, laid over them from a possibly negative ``start``."""
+    first, end = max(start, 0), max(start + len(others), 0)
+    return compress(count(first), map(eq, words[first:end], others[first - start :]))
+
+
+def _cut(text: bytes, repeats: list[tuple[int, ...]]) -> tuple[bytes, int]:
+    """The text without the words of its repeats, and how many those are."""
+    starts, _ = word_spans(text)
+    kept = np.ones(len(starts), bool)
+    for start, end, *_ in repeats:
+        kept[start:end] = False
+    bounds = np.concatenate([[0], starts[1:], [len(text)]])
+    stretches = bounds[np.diff(kept, prepend=False, append=False)].reshape(-1, 2)
+    return b"".join(text[start:end] for start, end in stretches), np.count_nonzero(~kept)
+
+
 def _rows(table: pa.Table, *names: str) -> Iterator[tuple]:
     return zip(*(table[name].to_pylist() for name in names))
 

@@ -26,6 +26,9 @@ _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SIEVE_SIZE = 1 << 22
 
+Places = np.ndarray | slice
+_ALL = slice(None)
+
 
 class Shard:
     """The words of those of a shard's documents that have an id, in one sequence of *places*."""
@@ -47,24 +50,36 @@ class Shard:
         origins = self._bounds[:-1] - step * (counts.cumsum() - counts)
         return origins.repeat(counts) + np.arange(0, step * counts.sum(), step)
 
-    def keys(self, length: int) -> np.ndarray:
-        """The key of the window at each place; it has a meaning only at :meth:`starts`."""
-        hashes = _rolling(self._hashes(self._heads, self._tails), length)
+    def keys(self, length: int, words: Places = _ALL) -> np.ndarray:
+        """The key of the window at each of ``words``; it has a meaning only at :meth:`starts`."""
+        hashes = _rolling(self._hashes(self._heads[words], self._tails[words], words), length)
         # The low bits of a polynomial hash are its weakest, so the high ones are folded in.
         return ((hashes ^ hashes >> 32) % (self._buckets << 32)).view(np.int64)
 
-    def checks(self, length: int) -> np.ndarray:
-        """64 more bits for the window at each place, independent of its key."""
-        return _rolling(self._hashes(~self._tails, self._heads), length).view(np.int64)
+    def checks(self, length: int, words: Places = _ALL) -> np.ndarray:
+        """64 more bits for the window at each of ``words``, independent of its key."""
+        hashes = self._hashes(~self._tails[words], self._heads[words], words)
+        return _rolling(hashes, length).view(np.int64)
 
     def windows(self, keys: np.ndarray, places: np.ndarray) -> pd.DataFrame:
         """``shard``, ``key``, ``doc_id`` and word ``offset`` of the windows at these places."""
+        return self._addressed(places, key=keys[places])
+
+    def fingerprinted(self, length: int, places: np.ndarray) -> pd.DataFrame:
+        """:meth:`windows` with their ``check`` at ascending places, hashing only their words."""
+        added = np.diff(places, append=len(self._lengths)).clip(max=length)
+        firsts = added.cumsum() - added
+        words = (places - firsts).repeat(added) + np.arange(added.sum())
+        keys, checks = self.keys(length, words), self.checks(length, words)
+        return self._addressed(places, key=keys[firsts], check=checks[firsts])
+
+    def _addressed(self, places: np.ndarray, **hashes: np.ndarray) -> pd.DataFrame:
         docs = self._bounds.searchsorted(places, "right") - 1
         address = {"doc_id": self._ids[docs], "offset": (places - self._bounds[docs]).astype("i4")}
-        return pd.DataFrame({"shard": self.number, "key": keys[places]} | address, places)
+        return pd.DataFrame({"shard": self.number} | hashes | address, places)
 
-    def _hashes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return _mixed(_mixed(first + self._lengths.view(np.uint64) * _BASE) ^ second)
+    def _hashes(self, first: np.ndarray, second: np.ndarray, words: Places) -> np.ndarray:
+        return _mixed(_mixed(first + self._lengths[words].view(np.uint64) * _BASE) ^ second)
 
 
 def is_among(keys: np.ndarray, wanted: pd.Series) -> np.ndarray:
@@ -106,8 +121,9 @@ def unpack(messages: pa.Table, kind: str, *fields: str) -> pd.DataFrame:
 def _word_halves(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each word as two numbers: its own bytes if they fit, else its 128-bit hash."""
     eight_from = np.ndarray(len(text) + 8, "<u8", text + bytes(16), strides=1)
-    heads = eight_from[starts] & _FIRST_BYTES[lengths.clip(0, 8)]
-    tails = eight_from[starts + 8] & _FIRST_BYTES[(lengths - 8).clip(0, 8)]
+    heads = eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+    tails, over = np.zeros_like(heads), np.flatnonzero(lengths > 8)
+    tails[over] = eight_from[starts[over] + 8] & _FIRST_BYTES.take(lengths[over] - 8, mode="clip")
     long = np.flatnonzero(lengths > 16)
     spans = zip(starts[long].tolist(), (starts + lengths)[long].tolist())
     digests = b"".join(xxhash.xxh3_128_digest(text[start:end]) for start, end in spans)

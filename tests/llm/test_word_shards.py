@@ -36,6 +36,17 @@ def test_windows_share_a_key_exactly_if_they_share_their_words(texts, length, st
         assert len(pairs) == len(set(hashes)) == len(set(expected.values()))
 
 
+@settings(deadline=None)
+@given(st.sets(st.integers(0, 53)), st.integers(1, 7))
+def test_some_windows_alone_hash_as_they_do_among_all(chosen, length):
+    text = b" ".join(b"%d" % number**7 for number in range(60))
+    shard = Shard(pa.table({"shard": [0], "doc_id": [1], "text": [text]}), buckets=1000)
+    places = np.array(sorted(chosen), np.int64)
+    found = shard.fingerprinted(length, places)
+    assert np.array_equal(found["key"], shard.keys(length)[places])
+    assert np.array_equal(found["check"], shard.checks(length)[places])
+
+
 def test_keys_that_share_their_low_bits_are_told_apart():
     keys = np.array([5, 5 + (1 << 40), 6])
     assert is_among(keys, pd.Series([5, 7])).tolist() == [True, False, False]
