@@ -48,9 +48,7 @@ class PermutationIndex:
         length, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == length)
 
-        distinct = usable.select("embedding").distinct()
-        sample = distinct.orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).toArrow()
-        chosen = _matrix(sample["embedding"].combine_chunks(), length)
+        chosen = _matrix(_sample(usable, pivots), length)
         chosen /= np.linalg.norm(chosen, axis=1, keepdims=True)
 
         shards = max(1, ceil(size / shard_rows))
@@ -97,6 +95,17 @@ class PermutationIndex:
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, k: int = 5, **options: float) -> float:
+        """The share of the queries' true ``k`` nearest that :meth:`search` finds with ``options``.
+
+        The truth comes from the cosine to every row. It is 1 if there is nothing to find.
+        """
+        found = self.search(queries, k, **options).select("query_id", "vec_id", "rank")
+        truth = self.search(queries, k, rerank_share=1).select("query_id", "vec_id")
+        compared = truth.join(found, ["query_id", "vec_id"], "left")
+        hits, wanted = compared.agg(F.count("rank"), F.count("*")).first()
+        return hits / wanted if wanted else 1.0
+
 
 class InvertedFile:
     """For each pivot, the rows that have it among their ``nearest``, and at which position."""
@@ -151,11 +160,22 @@ class _Shard:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Single precision is widened only inside the tasks, which halves what is stored and shuffled.
+    is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding)
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     return rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
 
 
+def _sample(vectors: DataFrame, size: int) -> pa.ListArray:
+    """The ``size`` distinct vectors of least hash. Of all others only the hash is shuffled."""
+    hashed = vectors.select(F.xxhash64("embedding").alias("hash"), "embedding")
+    least = hashed.select("hash").distinct().orderBy("hash").limit(size)
+    chosen = hashed.join(F.broadcast(least), "hash", "left_semi").distinct()
+    return chosen.orderBy("hash", "embedding").limit(size).toArrow()["embedding"].combine_chunks()
+
+
 def _to_every(rows: DataFrame, name: str, count: int) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long"))))
 
@@ -173,7 +193,7 @@ def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, prefix: int) ->
                 ordered = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
                 yield rows.append_column("nearest", pa.array(list(ordered)))
 
-    schema = "vec_id long, embedding array<double>, nearest array<int>"
+    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, nearest array<int>"
     return vectors.distinct().mapInArrow(describe, schema)
 
 
@@ -185,5 +205,5 @@ def _arrays(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
     """The vectors as rows, scaled exactly, by powers of two, so that no square overflows."""
-    rows = vectors.flatten().to_numpy().reshape(-1, length)
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(-1, length)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])

@@ -50,6 +50,23 @@ def test_reranking_everything_is_exact_across_shards_and_blocks(spark):
     assert {row[:3]: row.score for row in found.collect()} == pytest.approx(expected)
 
 
+def test_the_index_measures_its_own_recall(spark):
+    vectors = np.random.default_rng(3).normal(size=(200, 8))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index, queries = PermutationIndex.build(rows, pivots=16, prefix=2), rows.where("vec_id < 20")
+    hasty = {"prefix": 2, "rerank_share": 0, "min_reranked": 5}
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, **hasty).collect()}
+    truth = {(query, other) for query, _, other in exact_neighbours(range(200), vectors, range(20))}
+    assert index.recall(queries, **hasty) == len(found & truth) / len(truth) < 1
+
+
+def test_single_precision_is_scored_in_double(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [3 * 2.0**100, 4 * 2.0**100]), (3, [np.inf, 1.0]), (4, None)]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    found = PermutationIndex.build(rows).search(rows).collect()
+    assert sorted(found) == [(1, 1, 2, 0.6), (2, 1, 1, 0.6)]
+
+
 def test_odd_vectors_take_no_part(spark):
     good = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [0.0, -1e-200]), (3, [-1.0, 0.0])]
     bad = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
