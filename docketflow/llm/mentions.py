@@ -13,8 +13,9 @@ MENTIONS_TYPE = """array<struct<
 class Mention(NamedTuple):
     """One occurrence of an identifier, by code point offsets.
 
-    ``instance`` is a hash of its spelling. A seed has a ``kind`` and the ``prior`` 1, a number that
-    is known to be harmless has the prior 0, and every other candidate has neither.
+    ``instance`` is Spark's ``xxhash64`` of its spelling. A seed has the ``prior`` 1, a number that
+    is known to be harmless has 0, and any other candidate has none. Only the seeds that follow one
+    of ``SEED_RULES`` have a ``kind``.
     """
 
     kind: str | None
@@ -40,6 +41,10 @@ def _is_card(spelling: str) -> bool:
     return 14 <= len(digits) <= 19 and luhn % 10 == 0
 
 
+def _is_phone(spelling: str) -> bool:
+    return 10 <= len(_digits(spelling)) <= 15
+
+
 # The shape of each kind of seed and the test that a match must pass. To keep the search linear, an
 # address's domain is optional in the shape and an IP address cannot begin inside a number.
 SEED_RULES: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
@@ -49,12 +54,16 @@ SEED_RULES: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     ),
     "ip": (re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_ip),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    "phone": (
-        re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-        lambda spelling: 10 <= len(_digits(spelling)) <= 15,
-    ),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 
+# A card or phone number fails its rule if it runs on into the next number, such as an expiry date.
+# These narrower shapes are tried on whatever the rules have left.
+_RUN_ON_RULES = [
+    (re.compile(r"(?<![\w.])(?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}(?:\1[0-9]{4}){2})\b"), _is_card),
+    (re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}\b"), _is_phone),
+]
+
 _IDENTIFYING = re.compile(r"[0-9@_]")
 # Groups of digits, or letters and digits joined by the marks of codes, addresses and handles.
 _CANDIDATE = re.compile(
@@ -69,6 +78,10 @@ _HARMLESS = re.compile(
     r"|[0-9]{1,4}(?:-?[a-z]+)++"
     r"|(?:[0-9][ -]?){14,19}"
 )
+# A credential is a long mixture of letters and digits that is assigned to one of these names.
+_CREDENTIAL_NAME = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|api.?key)["' ]*[:=]["' ]*$""")
+_CREDENTIAL = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[^.]{16}")
+_SPARK_HASH_SEED = 42
 _CONTEXT_CHARS = 80
 _WORD_BEFORE, _WORD_AFTER = re.compile(r"\w+\W*"), re.compile(r"\W*+\w+")
 
@@ -79,8 +92,8 @@ def find_mentions(raw: bytes) -> list[Mention]:
     found, offset = [], 0
     for line in text.split("\n"):
         for kind, start, end, prior in _identifiers(line) if _IDENTIFYING.search(line) else ():
-            instance = xxhash.xxh3_64_intdigest(line[start:end].encode()) >> 1
-            patterns = _patterns(line, start, end)
+            digest = xxhash.xxh64_digest(line[start:end].encode(), _SPARK_HASH_SEED)
+            instance, patterns = int.from_bytes(digest, signed=True), _patterns(line, start, end)
             found.append(Mention(kind, offset + start, offset + end, instance, prior, patterns))
         offset += len(line) + 1
     return found
@@ -88,14 +101,27 @@ def find_mentions(raw: bytes) -> list[Mention]:
 
 def _identifiers(line: str) -> Iterator[tuple[str | None, int, int, float | None]]:
     unclaimed = list(line)
-    for kind, (shape, is_valid) in SEED_RULES.items():
-        for match in shape.finditer(line):
+
+    def claim(text: str, shape: re.Pattern, is_valid: Callable[[str], bool]) -> Iterator[re.Match]:
+        for match in shape.finditer(text):
             if is_valid(match[0]):
                 unclaimed[match.start() : match.end()] = "\n" * len(match[0])
-                yield kind, *match.span(), 1.0
+                yield match
+
+    for kind, rule in SEED_RULES.items():
+        yield from ((kind, *match.span(), 1.0) for match in claim(line, *rule))
+    for rule in _RUN_ON_RULES:
+        yield from ((None, *match.span(), 1.0) for match in claim("".join(unclaimed), *rule))
     for match in _CANDIDATE.finditer("".join(unclaimed)):
         if len(match[0]) >= _MIN_CANDIDATE_CHARS and _IDENTIFYING.search(match[0]):
-            yield None, *match.span(), 0.0 if _HARMLESS.fullmatch(match[0]) else None
+            yield None, *match.span(), _prior(line, match)
+
+
+def _prior(line: str, candidate: re.Match) -> float | None:
+    before = line[max(0, candidate.start() - _CONTEXT_CHARS) : candidate.start()]
+    if _CREDENTIAL.match(candidate[0]) and _CREDENTIAL_NAME.search(before):
+        return 1.0
+    return 0.0 if _HARMLESS.fullmatch(candidate[0]) else None
 
 
 def _patterns(line: str, start: int, end: int) -> list[str]:

@@ -1,9 +1,11 @@
 """Finding and redacting personal data by bootstrapping, after Agichtein and Gravano's Snowball.
 
-E-mail addresses, IP addresses, card numbers and phone numbers can be told by their shape. They are
-the seeds. The words around any identifier are its patterns, which links patterns and instances in
-one graph for the whole corpus. A pattern is trusted if nearly all of its distinct instances are
-personal. It then vouches for its other instances, which may make further patterns trusted.
+E-mail addresses, IP addresses, card numbers and phone numbers can be told by their shape, and
+credentials by being assigned to a name such as ``password``. They are the seeds, along with any
+identifiers that the caller knows. The words around any identifier are its patterns, which links
+patterns and instances in one graph for the whole corpus. A pattern is trusted if nearly all of its
+distinct instances are personal. It then vouches for its other instances, which may make further
+patterns trusted.
 """
 
 from dataclasses import dataclass
@@ -24,25 +26,30 @@ DISCOVERED = "identifier"
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """How far trust spreads.
+    """Where trust starts and how far it spreads.
 
     A pattern needs ``min_support`` distinct personal instances, so copies of a text add nothing,
     and a confidence of ``min_confidence``. Each of the ``iterations`` reaches one step further from
     the seeds; few of them limit the drift towards unrelated numbers.
+
+    ``known`` may add any number of seeds, such as some customer numbers, in a column
+    ``identifier``. They match whole candidates of the same spelling; nulls match none.
     """
 
     iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.7
+    known: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.iterations < 1:
             raise ValueError("bootstrapping needs at least one iteration")
 
     def learn(self, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each trusted ``pattern``, and each ``instance`` they extract, with its ``confidence``."""
-        linked = mentions.select("instance", "prior", F.explode("patterns").alias("pattern"))
-        edges = checkpoint(linked.groupBy("instance", "pattern").agg(F.max("prior").alias("score")))
+        """Each trusted ``pattern``, and each personal ``instance``, with its ``confidence``."""
+        priors = self._priors(mentions)
+        linked = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
+        edges = checkpoint(lookup(linked, priors, ["instance"]))
         known = edges.where("score IS NOT NULL")
         unknown = edges.where("score IS NULL").drop("score")
         scored = edges
@@ -52,7 +59,16 @@ class Bootstrap:
             any_is_right = 1 - F.product(1 - F.col("confidence"))
             found = checkpoint(vouched.groupBy("instance").agg(any_is_right.alias("score")))
             scored = known.unionByName(lookup(unknown, found, ["instance"]))
-        return patterns, found.withColumnRenamed("score", "confidence")
+        personal = priors.where("score > 0").unionByName(found)
+        return patterns, personal.withColumnRenamed("score", "confidence")
+
+    def _priors(self, mentions: DataFrame) -> DataFrame:
+        """The fixed scores. What is a seed in one place is personal in all others too."""
+        priors = mentions.where("prior IS NOT NULL").select("instance", "prior")
+        if self.known is not None:
+            spelling = F.col("identifier").cast("string")
+            priors = priors.union(self.known.select(F.xxhash64(spelling), F.lit(1.0)))
+        return priors.groupBy("instance").agg(F.max("prior").alias("score"))
 
     def _trusted_patterns(self, edges: DataFrame) -> DataFrame:
         # One imaginary miss keeps rare patterns modest. Rounding hides the order of summation.
@@ -68,8 +84,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """One row per input row: ``doc_id`` and its ``personal_spans``. No text is shuffled.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
-    ``confidence``. Seeds are of the kinds ``email``, ``ip``, ``card`` and ``phone``, and those of
-    different kinds may overlap. A discovered ``identifier`` is marked wherever it occurs. Spans are
+    ``confidence``. Spans of the kinds ``email``, ``ip``, ``card`` and ``phone`` may overlap. All
+    else is an ``identifier``, and is marked wherever it occurs: credentials, card and phone numbers
+    that run on into another number, known identifiers and those that patterns discover. Spans are
     ordered by start and then by kind as named here.
 
     Null and empty texts have no spans. Repeated rows get the same spans and add no evidence. Ids
@@ -106,7 +123,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = _mentions(docs)
     _, instances = bootstrap.learn(mentions)
-    candidates = mentions.where("prior IS NULL").withColumn("kind", F.lit(DISCOVERED))
+    candidates = mentions.where("kind IS NULL").withColumn("kind", F.lit(DISCOVERED))
     discovered = lookup(candidates, instances, ["instance"], "inner")
     seeds = mentions.where("kind IS NOT NULL").withColumn("confidence", F.col("prior"))
 
