@@ -19,6 +19,10 @@ from docketflow.session import checkpoint
 
 # This many vectors are compared with all pivots at a time.
 _ROWS_AT_ONCE = 512
+# A shard, or a block of queries, holds about this many components and pivots at most.
+_NUMBERS_PER_PART = 1 << 23
+# Within that bound, a table is cut into this many parts, unless they would be too small.
+_WANTED_PARTS, _MIN_PART_ROWS = 16, 8192
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -32,12 +36,13 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, pivots: int = 4096, prefix: int = 32, shard_rows: int = 8192
+        cls, vectors: DataFrame, pivots: int = 4096, prefix: int = 32, shard_rows: int | None = None
     ) -> "PermutationIndex":
         """Index every row of ``vec_id`` and ``embedding`` under its ``prefix`` nearest pivots.
 
         The pivots are a sample of at most ``pivots`` distinct vectors, chosen by hash; nothing else
-        is collected. Rows are dealt into shards by id, so a common vector crowds none of them.
+        is collected. Rows are dealt by id into shards of about ``shard_rows``, so a common vector
+        crowds none of them. The default is that of :func:`part_rows`.
 
         Rows take no part if their id is null, if their vector is null, zero or holds a null or
         non-finite component, or if its length is not the most common one. Repeated rows count once.
@@ -51,7 +56,7 @@ class PermutationIndex:
         chosen = _matrix(_sample(usable, pivots), length)
         chosen /= np.linalg.norm(chosen, axis=1, keepdims=True)
 
-        shards = max(1, ceil(size / shard_rows))
+        shards = max(1, ceil(size / (shard_rows or part_rows(size, length + prefix))))
         entries = _with_nearest_pivots(usable, chosen, prefix)
         shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
         return cls(chosen, checkpoint(entries.withColumn("shard", shard)), shards)
@@ -63,24 +68,25 @@ class PermutationIndex:
         prefix: int = 128,
         rerank_share: float = 0.1,
         min_reranked: int = 128,
-        block_rows: int = 8192,
+        block_rows: int | None = None,
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
         ``queries`` has ``vec_id`` and ``embedding``, read as in :meth:`build`. A query never finds
         its own id. ``score`` is the exact cosine in double precision, and ties go to the smaller
-        id. An id with several vectors counts once, by its best.
+        id. An id with several vectors, on either side, counts once, by its best.
 
         A query reads the lists of its ``prefix`` nearest pivots. In every shard it reranks the best
         ``rerank_share`` by footrule, at least ``min_reranked`` and with all ties, so recall does
         not fall as the index grows. A share of 1 makes the search exact. A task holds one shard and
         one block of about ``block_rows`` queries, and returns only ``k`` rows for each query.
         """
-        usable = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
+        pivot_count, length = self.pivots.shape
+        usable = _usable(queries).where(F.size("embedding") == length)
         asked = checkpoint(_with_nearest_pivots(usable, self.pivots, prefix))
-        blocks = max(1, ceil(asked.count() / block_rows))
+        size = asked.count()
+        blocks = max(1, ceil(size / (block_rows or part_rows(size, length + prefix))))
         asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        pivot_count, length = self.pivots.shape
 
         def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
             if not entries.num_rows or not block.num_rows:
@@ -107,6 +113,15 @@ class PermutationIndex:
         return hits / wanted if wanted else 1.0
 
 
+def part_rows(size: int, width: int) -> int:
+    """How many of ``size`` rows, of ``width`` numbers each, go into one shard or block of queries.
+
+    Every shard is copied once for each block, and the other way round. Parts therefore grow with
+    the table, which keeps them few, until they reach what a task can hold.
+    """
+    return max(1, min(max(_MIN_PART_ROWS, size // _WANTED_PARTS), _NUMBERS_PER_PART // width))
+
+
 class InvertedFile:
     """For each pivot, the rows that have it among their ``nearest``, and at which position."""
 
@@ -147,7 +162,9 @@ class _Shard:
                 rows = rows[distances <= np.partition(distances, shortlist - 1)[shortlist - 1]]
             ids, scores = self._rerank(rows, vector, k)
             matches.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCH)
+        found = pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCH)
+        pairs = found.group_by(["query_id", "vec_id"], use_threads=False)
+        return pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
 
     def _rerank(self, rows: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         # Unlike a matrix product, this sums every row in the same order: equal vectors tie exactly.

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from docketflow.llm.permutation_index import InvertedFile, PermutationIndex
+from docketflow.llm.permutation_index import InvertedFile, PermutationIndex, part_rows
 from docketflow.llm.queries import nearest_embeddings
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -67,6 +67,19 @@ def test_single_precision_is_scored_in_double(spark):
     assert sorted(found) == [(1, 1, 2, 0.6), (2, 1, 1, 0.6)]
 
 
+def test_a_query_with_several_vectors_finds_each_id_once(spark):
+    vectors = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 4.0]), (3, [-1.0, 0.0])]
+    rows = spark.createDataFrame(vectors, VECTORS)
+    found = PermutationIndex.build(rows).search(rows.where("vec_id = 1"), k=2).collect()
+    assert sorted(found) == [(1, 1, 2, 0.8), (1, 2, 3, 0.0)]
+
+
+def test_parts_grow_with_the_table_up_to_a_fixed_size():
+    rows = [part_rows(size, width=128) for size in (0, 10**5, 320_000, 10**8, 10**11)]
+    assert rows == [8192, 8192, 20_000, 65_536, 65_536]
+    assert part_rows(10**8, width=4096) == 2048
+
+
 def test_odd_vectors_take_no_part(spark):
     good = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [0.0, -1e-200]), (3, [-1.0, 0.0])]
     bad = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
