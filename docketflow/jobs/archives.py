@@ -6,7 +6,8 @@ from docketflow.operators.joins import mark_latest
 from docketflow.operators.receipts import dead_letters
 from docketflow.plans import sql
 from docketflow.session import output_folder
-from docketflow.sources.archive import archive_captures, read_response_files
+from docketflow.sources.archive import archive_captures, archive_files
+from docketflow.sources.loose_files import FileTree
 from docketflow.sources.outputs import append_new
 from docketflow.sources.tables import read_table, table_path
 
@@ -25,7 +26,8 @@ FROM {sql.RECEIPTS} WHERE status >= 400"""
 
 def archive_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the captured responses byte for byte, and mark each file name's current version."""
-    return _archive(read_table(spark, data_dir, "captures"), output_folder(spark, out_dir))
+    path = table_path(output_folder(spark, out_dir), "response_archive")
+    return _versions(archive_captures(read_table(spark, data_dir, "captures"), path))
 
 
 ARCHIVED_RESPONSES_SQL = """
@@ -39,12 +41,17 @@ FROM captures"""
 def archive_response_files(
     spark: SparkSession, folder: str, out_dir: str | None = None, account_id: int = 0
 ) -> DataFrame:
-    """Add a folder of one account's loose response files to the same archive."""
-    return _archive(read_response_files(spark, folder, account_id), output_folder(spark, out_dir))
+    """Add a folder of one account's loose response files to the same archive.
 
+    Tasks list and read the files at any depth, empty and hidden ones too. ``archived_files`` tells
+    where each came from, and lets a later run open only those that are new or changed.
+    """
+    out_dir = output_folder(spark, out_dir)
+    paths = (table_path(out_dir, name) for name in ("response_archive", "archived_files"))
+    return _versions(archive_files(FileTree.at(spark, folder), account_id, *paths))
 
-def _archive(captures: DataFrame, out_dir: str) -> DataFrame:
-    archive = archive_captures(captures, table_path(out_dir, "response_archive"))
+
+def _versions(archive: DataFrame) -> DataFrame:
     return mark_latest(archive, ["account_id", "file_name"], ["saved_at", "capture_id"]).select(
         "capture_id", "account_id", "file_name", "size_bytes", "sha256", "is_latest"
     )

@@ -3,42 +3,48 @@
 File names are only ever values in a column, never paths, so none can lead out of the archive.
 """
 
-import re
 from collections.abc import Sequence
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from docketflow.functions.columns import in_python
 from docketflow.functions.times import from_micros
-from docketflow.sources.files import qualified, walk_files
-from docketflow.sources.outputs import append_new
+from docketflow.session import checkpoint
+from docketflow.sources.loose_files import FileTree
+from docketflow.sources.outputs import Log, append_new
 
-# A part of a path that can make Spark's file sources pass over it.
-_HIDDEN = r"/[._]|\._COPYING_(/|$)"
+_ARCHIVED_FILE = """
+    capture_id bigint, account_id bigint, path string, size_bytes bigint, modified_ns bigint"""
 
 
-def read_response_files(spark: SparkSession, folder: str, account_id: int) -> DataFrame:
-    """Every file below a folder as a row of the ``captures`` table, also if empty or hidden.
+def archive_files(tree: FileTree, account_id: int, path: str, index_path: str) -> DataFrame:
+    """Add every file of a tree to the archive at ``path``, and return the archive.
 
-    The same version of a file always gets the same id.
+    A version of a file is known by its path, size and time of modification, which give its
+    ``capture_id``. The log at ``index_path`` lists them, so that a later call opens only the files
+    that are new or changed, and a capture can be traced to the folder it came from.
     """
-    root = qualified(spark, folder)
-    usual = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    is_hidden = F.substr("path", F.lit(len(root) + 1)).rlike(_HIDDEN)
-    files = usual.where((F.col("length") > 0) & ~is_hidden).unionByName(_passed_over(spark, root))
+    index = Log(tree.spark, index_path, _ARCHIVED_FILE)
     account = F.lit(account_id).cast("bigint")
-    return files.select(
-        F.xxhash64(account, "path", "modificationTime", "content").alias("capture_id"),
-        account.alias("account_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        from_micros(F.unix_micros("modificationTime")).alias("saved_at"),
-        F.lit(None).cast("int").alias("status"),
-        "content",
+    version = F.xxhash64(account, "path", "size_bytes", "modified_ns")
+    identity = {"capture_id": version, "account_id": account}
+    listed = tree.files().withColumns(identity)
+    new = checkpoint(listed.join(index.read(), "capture_id", "left_anti"))
+    captures = (
+        tree.read(new)
+        .where("content IS NOT NULL")
+        .withColumns(identity)
+        .select(
+            *identity,
+            F.substring_index("path", "/", -1).alias("file_name"),
+            from_micros(F.expr("modified_ns DIV 1000")).alias("saved_at"),
+            F.lit(None).cast("int").alias("status"),
+            "content",
+        )
     )
+    archive = archive_captures(captures, path)
+    index.write(new.join(archive, "capture_id", "left_semi"))
+    return archive
 
 
 def archive_captures(
@@ -49,27 +55,3 @@ def archive_captures(
         {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
     )
     return append_new(measured, path, keys)
-
-
-def _passed_over(spark: SparkSession, root: str) -> DataFrame:
-    """The files that the ``binaryFile`` source leaves out, in its columns. Tasks read them."""
-    listed = [
-        (path, length, modified)
-        for path, length, modified in walk_files(spark, root)
-        if length == 0 or re.search(_HIDDEN, path.removeprefix(root))
-    ]
-    content = in_python(_read_file, F.when(F.col("length") > 0, F.col("path")), BinaryType())
-    return spark.createDataFrame(listed, "path string, length bigint, modified bigint").select(
-        "path",
-        "length",
-        F.timestamp_millis("modified").alias("modificationTime"),
-        F.coalesce(content, F.lit(b"")).alias("content"),
-    )
-
-
-def _read_file(path: str) -> bytes:
-    scheme, authority, below = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
-    scheme = "s3" if scheme == "s3a" else scheme
-    file_system, located = FileSystem.from_uri(f"{scheme}://{authority}{quote(below)}")
-    with file_system.open_input_file(located) as file:
-        return file.read()
