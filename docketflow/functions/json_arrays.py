@@ -7,16 +7,17 @@ long, too deep or has a repeated key. This keeps every element as it was written
 import json
 import re
 from collections.abc import Iterator
-from typing import NoReturn
+from typing import NamedTuple, NoReturn
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
-from docketflow.functions.columns import in_python
+JSON_STRING = r'"(?:[^"\\]+|\\.)*+"'
 
 _SPACE = re.compile(r"[ \t\r\n]*")
-_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]+|\\.)*+"|[\[\]{}]')
+_STRING_OR_BRACKET = re.compile(JSON_STRING + r"|[\[\]{}]")
 
 
 def array_texts(text: Column, key: Column) -> Column:
@@ -25,29 +26,43 @@ def array_texts(text: Column, key: Column) -> Column:
     Gives a struct whose ``elements`` are the texts. There are none if the object lacks the key, and
     null stands for anything that is no array. The struct itself is null if the text is no JSON.
     """
-    valid = F.make_valid_utf8(text).alias("text")
-    source = F.when(F.isnotnull(text), F.struct(valid, key.alias("key")))
-    return in_python(_array_texts, source, StructType().add("elements", ArrayType(StringType())))
 
+    def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        # Nearly all rows come without a text, and are not looked at one by one.
+        given = pc.indices_nonzero(texts.is_valid())
+        sources = zip(given.to_pylist(), texts.take(given), keys.take(given))
+        results = [None] * len(texts)
+        for row, own_text, own_key in sources:
+            results[row] = _array_texts(own_text.as_py(), own_key.as_py())
+        return pa.array(results, pa.struct({"elements": pa.list_(pa.string())}))
 
-def _array_texts(source: dict[str, str]) -> tuple[list[str] | None] | None:
-    reader = _Reader(source["text"])
+    return F.arrow_udf(cut, "struct<elements: array<string>>")(F.make_valid_utf8(text), key)
+
+
+def locate_array(text: str, key: str) -> tuple[int, int, int]:
+    """Where the array of :func:`array_texts` starts and ends, and where the whole JSON value ends.
+
+    The stretch begins at the array's key. It is just the key if that holds no array, and empty if
+    there is neither. Raises ``ValueError`` if the text is no JSON.
+    """
+    reader = _Reader(text)
+    found = reader.array_under(key)
+    return found.start, found.end, reader.place
+
+
+def _array_texts(text: str, key: str) -> tuple[list[str] | None] | None:
     try:
-        if not reader.take("{"):
-            return (reader.elements(),)
-        found = []
-        for _ in reader.entries("}"):
-            name = json.loads(reader.value())
-            if not (isinstance(name, str) and reader.take(":")):
-                return None
-            elements = reader.elements()
-            if name == source["key"]:
-                found = elements
-        return (found,)
-    except (ValueError, RecursionError):
+        return (_Reader(text).array_under(key).elements,)
+    except ValueError:
         return None
 
 
+class _Array(NamedTuple):
+    elements: list[str] | None
+    start: int = 0
+    end: int = 0
+
+
 def _refuse(constant: str) -> NoReturn:
     raise ValueError(f"{constant} is not JSON")
 
@@ -56,14 +71,29 @@ class _Reader:
     """Steps through the outer levels of a JSON text, and raises ``ValueError`` if it is invalid."""
 
     def __init__(self, text: str) -> None:
-        self._text, self._place = text, 0
+        self._text, self.place = text, 0
         self._decoder = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse)
 
+    def array_under(self, key: str) -> _Array:
+        """Step over the root value. If it repeats the key, the last one counts."""
+        if not self.take("{"):
+            elements = self.elements()
+            return _Array(None) if elements is None else _Array(elements, 0, self.place)
+        found = _Array([])
+        for _ in self.entries("}"):
+            start, name, name_end = self.place, self.value(), self.place
+            if not (name.startswith('"') and self.take(":")):
+                raise ValueError("expected a member")
+            elements = self.elements()
+            if json.loads(name) == key:
+                found = _Array(elements, start, name_end if elements is None else self.place)
+        return found
+
     def take(self, mark: str) -> bool:
         """Step over white space, and over ``mark`` if it comes next."""
-        self._place = _SPACE.match(self._text, self._place).end()
-        if is_next := self._text.startswith(mark, self._place):
-            self._place += len(mark)
+        self.place = _SPACE.match(self._text, self.place).end()
+        if is_next := self._text.startswith(mark, self.place):
+            self.place += len(mark)
         return is_next
 
     def entries(self, closer: str) -> Iterator[None]:
@@ -85,12 +115,12 @@ class _Reader:
 
     def value(self) -> str:
         """Step over the next value and return its text."""
-        start = _SPACE.match(self._text, self._place).end()
+        start = _SPACE.match(self._text, self.place).end()
         try:
-            _, self._place = self._decoder.raw_decode(self._text, start)
+            _, self.place = self._decoder.raw_decode(self._text, start)
         except RecursionError:
-            self._place = self._closing_bracket(start)
-        return self._text[start : self._place]
+            self.place = self._closing_bracket(start)
+        return self._text[start : self.place]
 
     def _closing_bracket(self, start: int) -> int:
         depth = 0

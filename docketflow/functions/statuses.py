@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import ColumnOrName, as_column, first_match
+from docketflow.protocol import FAILED_FETCH_STATUSES
 
 # Client errors that pass: expired token, request timeout, folder in use, too many requests.
 _PASSING_CLIENT_ERRORS = (401, 408, 409, 429)
@@ -32,7 +33,8 @@ def post_failed(status: ColumnOrName = "status") -> Column:
 
 def fetch_failed(status: ColumnOrName = "status") -> Column:
     """A download whose body must not be used: no reply, or 400 to 599; never null."""
-    return F.isnull(status) | as_column(status).between(400, 599)
+    lowest, highest = FAILED_FETCH_STATUSES[0], FAILED_FETCH_STATUSES[-1]
+    return F.isnull(status) | as_column(status).between(lowest, highest)
 
 
 def post_outcome(status: ColumnOrName = "status") -> Column:

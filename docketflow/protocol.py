@@ -29,6 +29,13 @@ REQUIRED_SETTINGS = (
     "sink_token_ref",
 )
 
+# Those of them that posting a document needs, and those that polling and confirming need.
+SINK_SETTINGS = ("sink_url", "sink_token_ref")
+LOGIN_SETTINGS = tuple(name for name in REQUIRED_SETTINGS if name not in SINK_SETTINGS)
+
+# With one of these statuses, a download's body is an error message whatever it looks like.
+FAILED_FETCH_STATUSES = range(400, 600)
+
 REQUEST_TIMEOUT_SECONDS = 30
 MAX_IDS_PER_ACK = 50
 

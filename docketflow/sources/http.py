@@ -1,7 +1,5 @@
 """One HTTP request per row, made by the executors, with every failure turned into columns."""
 
-import base64
-import json
 import logging
 import os
 import threading
@@ -9,10 +7,8 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from email.message import Message
 from http.cookiejar import DefaultCookiePolicy
 from typing import Any, NamedTuple
-from urllib.parse import quote_plus
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, StructType
 
 from docketflow.functions.columns import in_python
-from docketflow.protocol import REQUEST_TIMEOUT_SECONDS
+from docketflow.protocol import FAILED_FETCH_STATUSES, REQUEST_TIMEOUT_SECONDS
+from docketflow.sources.replies import Credential, read_body
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +30,8 @@ CONTEXT = "context"
 
 _EXCHANGE = """
     _id bigint, _time timestamp_ntz, elapsed_ms int, status int, headers map<string, string>,
-    body string, content binary, error string"""
+    body string, content binary, damaged boolean, masked boolean, error string"""
 _REPLIES_IN_MEMORY = 512
-_MASK = "[secret]"
 
 
 class Request(NamedTuple):
@@ -117,10 +113,14 @@ def request(
     body: Column | None = None,
     auth: Auth | None = None,
     obstacle: Column | None = None,
+    envelope_key: Column | None = None,
+    strict: bool = False,
 ) -> Column:
     """Describe each row's request for :meth:`HttpClient.send`. Null headers are left out.
 
-    Where ``obstacle`` is not null nothing is sent, and it becomes the row's error.
+    Where ``obstacle`` is not null nothing is sent, and it becomes the row's error. An
+    ``envelope_key`` says that the reply is a feed, whose items must not be altered. A ``strict``
+    request gets no text for a reply with an invalid byte, which suits downloads that may be binary.
     """
     if not isinstance(headers, Column):
         headers = F.create_map(*(F.lit(part) for pair in (headers or {}).items() for part in pair))
@@ -130,6 +130,8 @@ def request(
         "headers": headers.cast("map<string, string>"),
         "body": F.lit(body).cast("binary"),
         "obstacle": obstacle,
+        "envelope_key": envelope_key,
+        "strict": F.lit(True) if strict else None,
         **(auth._asdict() if auth else {}),
     }
     return F.struct(*(part.alias(name) for name, part in parts.items() if part is not None))
@@ -147,6 +149,7 @@ class HttpClient:
     ``max_concurrency`` caps the requests in flight across the whole cluster, and ``wave_depth``
     times as many are logged at a time. ``None`` sends everything in one go from every core, which
     suits dry runs and other transports that touch no real service. A request is tried once.
+    ``keep_bytes`` stores a reply's bytes even where its text gives them back.
     """
 
     transport: Callable[[Request], Reply] = field(default_factory=NetworkTransport)
@@ -155,6 +158,7 @@ class HttpClient:
     max_concurrency: int | None = 32
     threads_per_task: int = 4
     wave_depth: int = 5_000
+    keep_bytes: bool = False
 
     def __post_init__(self) -> None:
         for name in ("max_concurrency", "threads_per_task", "wave_depth"):
@@ -171,8 +175,9 @@ class HttpClient:
         """Replace each row's ``request`` by its reply.
 
         The reply is ``elapsed_ms`` with ``status``, ``headers`` and ``body``, or with ``error``.
-        ``body`` is null if the bytes are not valid in their charset; unless they are just its UTF-8
-        they are kept in ``content``. A secret that the reply echoes is masked everywhere.
+        It is ``damaged`` if a byte is invalid in its charset. Unless its bytes are just the UTF-8
+        of ``body`` they are kept in ``content``. ``masked`` tells that it echoed the secret, which
+        was taken out as :mod:`~.replies` describes.
 
         Rows that lack ``id_column`` or ``time_column`` get a unique id and the time of sending, in
         UTC, under those names. The columns ``spread_by`` should identify a row; they deal the rows
@@ -226,6 +231,7 @@ class _Sender:
     first_id: int
     tasks: int
     exchange_type: pa.StructType
+    credentials: dict[tuple, Credential] = field(default_factory=dict)
 
     def send_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = self.first_id + TaskContext.get().partitionId()
@@ -248,74 +254,49 @@ class _Sender:
     def _exchange(self, request_id: int, spec: dict[str, Any], context: Any) -> tuple:
         sent_at = time.time_ns() // 1_000
         started = time.monotonic()
-        status = headers = body = error = None
-        secrets = []
+        status = headers = received = error = None
+        credential = Credential()
         try:
             if spec.get("obstacle"):
                 raise ValueError(spec["obstacle"])
             outgoing = {name: value for name, value in spec["headers"] or () if value is not None}
             if "secret_ref" in spec:
-                outgoing["Authorization"], secrets = self._authorization(spec)
+                credential = self._credential(spec)
+                outgoing["Authorization"] = credential.header
             timeout = self.client.timeout
-            status, body, headers = self.client.transport(
+            status, received, headers = self.client.transport(
                 Request(spec["method"], spec["url"], outgoing, spec["body"], timeout, context)
             )
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
         elapsed_ms = int((time.monotonic() - started) * 1_000)
-        body, content = _storable_body(body, headers or {}, secrets)
-        if headers is not None:
-            headers = [(name, _storable(value, secrets)) for name, value in headers.items()]
-        error = _storable(error, secrets)
-        return request_id, sent_at, elapsed_ms, status, headers, body, content, error
-
-    def _authorization(self, spec: dict[str, Any]) -> tuple[str, list[str]]:
-        """The header, and the spellings in which a reply or an error might echo its secret."""
+        stored = self._stored(spec, credential, Reply(status, received, headers), error)
+        return request_id, sent_at, elapsed_ms, status, *stored
+
+    def _stored(
+        self, spec: dict[str, Any], credential: Credential, reply: Reply, error: str | None
+    ) -> tuple:
+        """The columns of an exchange from ``headers`` on."""
+        envelope_key = None if reply.status in FAILED_FETCH_STATUSES else spec.get("envelope_key")
+        given = dict(reply.headers or {})
+        body = read_body(reply.body, given, credential, envelope_key)
+        text = None if body.damaged and spec.get("strict") else _utf8(body.text)
+        content = body.content if self.client.keep_bytes or body.content != text else None
+        safe = {name: value and credential.masked(value) for name, value in given.items()}
+        headers = None if reply.headers is None else [(n, _utf8(v)) for n, v in safe.items()]
+        safe_error = error and credential.masked(error)
+        masked = body.masked or safe != given or safe_error != error
+        return headers, text, content, body.damaged, masked, _utf8(safe_error)
+
+    def _credential(self, spec: dict[str, Any]) -> Credential:
+        """The secret is looked up for every request, so that one that is rotated takes effect."""
         secret = self.client.secrets(spec["secret_ref"])
-        if "user" in spec:
-            login = f"{spec['user'] or ''}:{secret}"
-            scheme, credential = "Basic", base64.b64encode(login.encode()).decode()
-        else:
-            secret = secret.strip()
-            scheme, credential = "Bearer", secret
-        spellings = {credential, secret, json.dumps(secret)[1:-1], quote_plus(secret)} - {""}
-        return f"{scheme} {credential}", sorted(spellings, key=len, reverse=True)
-
-
-def _storable(text: str | None, secrets: Sequence[str]) -> bytes | None:
-    """The text as valid UTF-8, with the secrets masked."""
-    if text is None:
-        return None
-    for secret in secrets:
-        text = text.replace(secret, _MASK)
-    return text.encode(errors="replace")
-
-
-def _storable_body(
-    body: bytes | str | None, headers: Mapping[str, str], secrets: Sequence[str]
-) -> tuple[bytes | None, bytes | None]:
-    """A reply's text in UTF-8, if it has any, and its own bytes if they differ from that."""
-    if not isinstance(body, bytes):
-        return _storable(body, secrets), None
-    charset = _charset(headers)
-    try:
-        text = _storable(body.decode(charset), secrets)
-    except ValueError:
-        text = None
-    for secret in secrets:
-        for encoding in ("utf-8", "latin-1", "utf-16-le", "utf-16-be"):
-            body = body.replace(secret.encode(encoding, "replace"), _MASK.encode(encoding))
-    return text, None if body == text else body
-
-
-def _charset(headers: Mapping[str, str]) -> str:
-    """The declared charset; UTF-8 if there is none or it is unknown."""
-    message = Message()
-    for name, value in headers.items():
-        message[name] = value
-    charset = message.get_content_charset("utf-8")
-    try:
-        " ".encode(charset)
-    except (LookupError, ValueError):
-        return "utf-8"
-    return charset
+        parts = (spec["user"] or "", secret) if "user" in spec else (secret,)
+        if parts not in self.credentials:
+            make = Credential.basic if "user" in spec else Credential.bearer
+            self.credentials[parts] = make(*parts)
+        return self.credentials[parts]
+
+
+def _utf8(text: str | None) -> bytes | None:
+    return None if text is None else text.encode(errors="replace")
