@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from typing import Any
@@ -10,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from docketflow import jobs, models, plans, streaming
+from docketflow.jobs.courier import skipped_report
 from docketflow.operators.settings import Settings
 from docketflow.session import build_session
 from docketflow.sources.http import HttpClient
@@ -33,15 +35,22 @@ def commands() -> dict[str, Command]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+    """Run one command and print the first rows of its result.
+
+    A job that had to leave accounts out serves all the others first, and then ends with status 1.
+    """
     options = _parser().parse_args(arguments)
     spark = build_session()
     parameters = list(inspect.signature(options.command).parameters)[2:]
     values = {name: _value(spark, options, name) for name in parameters}
+    report = skipped_report(spark, options.out_dir) if "settings" in parameters else None
+    earlier_reports = report and report.labels()
     result = options.command(spark, options.input, **values)
     if options.out_dir and "out_dir" not in parameters:
         result = publish(result, table_path(options.out_dir, options.command.__name__))
     result.show(options.show, truncate=40)
+    if report and report.labels() != earlier_reports and (skipped := report.read().count()):
+        sys.exit(f"accounts left out for want of settings or secrets: {skipped}; see {report.path}")
 
 
 def _is_command(candidate: Any) -> bool:

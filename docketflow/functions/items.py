@@ -38,6 +38,12 @@ def item_id(item: ColumnOrName = "item") -> Column:
     return as_integer(member(item, "Id"))
 
 
+def item_ids(value: ColumnOrName, path: Column | str = "$") -> Column:
+    """The :func:`item_id` of each element of the JSON array at ``path``, without copying them."""
+    only_ids = F.try_variant_get(value, path, "array<struct<Id: variant>>")
+    return F.transform(only_ids["Id"], lambda identifier: as_integer(identifier))
+
+
 def item_key(identifier: ColumnOrName = "item_id") -> Column:
     """``<feed>:<Id>``, the idempotency key of a post; null without an id."""
     return F.concat("feed", F.lit(":"), as_column(identifier).cast("string"))

@@ -7,14 +7,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import has_text, or_empty
+from docketflow.functions.columns import has_text
 from docketflow.functions.items import by_feed
+from docketflow.operators.backlog import waiting_by_account
 from docketflow.operators.settings import Settings
-from docketflow.protocol import FEEDS, REQUIRED_SETTINGS
+from docketflow.protocol import FEEDS, REQUIRED_SETTINGS, SINK_SETTINGS
 from docketflow.session import output_folder
 from docketflow.sources.exchanges import record_exchanges
 from docketflow.sources.http import REQUEST, Auth, HttpClient, request
-from docketflow.sources.outputs import Log
+from docketflow.sources.outputs import Log, Snapshot
 from docketflow.sources.tables import SCHEMAS, table_path
 
 logger = logging.getLogger(__name__)
@@ -22,6 +23,18 @@ logger = logging.getLogger(__name__)
 IDEMPOTENCY_HEADER = "Idempotency-Key"
 
 _JSON_HEADERS = {"Content-Type": "application/json", "Accept": "application/json"}
+_SKIPPED_ACCOUNT = {
+    "account_id": "bigint",
+    "missing_settings": "string",
+    "unset_secrets": "string",
+    "waiting_items": "bigint",
+    "waiting_since": "timestamp_ntz",
+}
+
+
+def skipped_report(spark: SparkSession, out_dir: str) -> Snapshot:
+    """The accounts that the last job in an output folder had to leave out."""
+    return Snapshot(spark, table_path(out_dir, "skipped_accounts"))
 
 
 class Courier:
@@ -60,13 +73,31 @@ class Courier:
             logger.warning("passing over the accounts whose secrets are not set: %s", named)
         return unset
 
+    def has_secret(self, name: Column) -> Column:
+        """Whether the executors can resolve a secret name that the settings use."""
+        return ~name.isin(*self.unset_secrets)
+
     def runnable(self, rows: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS) -> DataFrame:
         """The rows of the accounts that have the required settings and the secrets they name."""
-        return self.settings.runnable(rows, required, self.unset_secrets)
-
-    def unrunnable(self, rows: DataFrame) -> DataFrame:
-        """The other accounts in ``rows``, with the settings that they lack or cannot use."""
-        return self.settings.unrunnable(rows, REQUIRED_SETTINGS, self.unset_secrets)
+        return self.settings.runnable(rows, required, self.has_secret)
+
+    def report_skipped(
+        self, accounts: DataFrame, required: Sequence[str] = REQUIRED_SETTINGS
+    ) -> None:
+        """Make those of the distinct ``accounts`` that cannot run the ``skipped_accounts``."""
+        self.publish_skipped(self.settings.unrunnable(accounts, required, self.has_secret))
+
+    def report_unposted(self, waiting: DataFrame) -> None:
+        """:meth:`report_skipped` for the accounts that cannot post these items or records."""
+        self.report_skipped(waiting_by_account(waiting), SINK_SETTINGS)
+
+    def publish_skipped(self, accounts: DataFrame) -> DataFrame:
+        """Replace ``skipped_accounts``. What waits is null if the job did not read the items."""
+        columns = (
+            (F.col(name) if name in accounts.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in _SKIPPED_ACCOUNT.items()
+        )
+        return skipped_report(self.spark, self.out_dir).write(accounts.select(*columns))
 
     def log(self, name: str, schema: str | None = None) -> Log:
         """The log of that name in the output folder."""
@@ -76,10 +107,12 @@ class Courier:
         """GET the ``feed`` of each row's ``account_id`` and add the responses to ``polls``.
 
         Rows also have a ``run_id``. Unless they bring a ``poll_id`` and ``polled_at`` of their own,
-        they get those of the request.
+        they get those of the request. A response's items are stored as they were served, even if
+        they happen to hold the password, and an invalid byte costs only its own character.
         """
         due = due.withColumn("envelope_key", by_feed(lambda feed: feed.envelope_key))
-        requests = self._to_provider(due, "GET", "poll_path", {"Accept": "application/json"})
+        headers, key = {"Accept": "application/json"}, F.col("envelope_key")
+        requests = self._to_provider(due, "GET", "poll_path", headers, envelope_key=key)
         identity = ["poll_id"] if "poll_id" in due.columns else ["run_id", "account_id", "feed"]
         stamps = {"id_column": "poll_id", "time_column": "polled_at"}
         return record_exchanges(requests, self.client, self.log("polls"), identity, label, **stamps)
@@ -93,21 +126,21 @@ class Courier:
     ) -> DataFrame:
         """POST each row's ``payload`` to its account's case system and add to ``receipts``.
 
-        The columns ``identity`` tell the rows apart. Rows whose token is not set are not posted and
-        get no receipt, so they stay unsent rather than look attempted.
+        The columns ``identity`` tell the rows apart. Rows whose account has no address or token are
+        not posted and get no receipt, so they stay unsent rather than look attempted.
         """
-        sink = ["sink_url", "sink_token_ref"]
         headers = {**_JSON_HEADERS, IDEMPOTENCY_HEADER: F.col("item_key"), **(headers or {})}
         token = Auth(F.col("sink_token_ref"))
         additions = {
             REQUEST: request("POST", F.col("sink_url"), headers, F.col("payload"), token),
             "request_bytes": F.octet_length("payload"),
         }
-        has_token = ~or_empty("sink_token_ref").isin(*self.unset_secrets)
-        addressed = self.settings.attach(documents, sink).where(has_token)
-        posts = addressed.withColumns(additions).drop("payload", *sink)
-        log = self.log("receipts")
-        return record_exchanges(posts, self.client, log, identity, label, id_column="receipt_id")
+        addressed = self.settings.attach(documents, SINK_SETTINGS)
+        posts = addressed.withColumns(additions).drop("payload", *SINK_SETTINGS)
+        url, token_name = F.col(REQUEST)["url"], F.col(REQUEST)["secret_ref"]
+        sendable = has_text(url) & has_text(token_name) & self.has_secret(token_name)
+        log, stamps = self.log("receipts"), {"id_column": "receipt_id"}
+        return record_exchanges(posts, self.client, log, identity, label, sendable, **stamps)
 
     def confirm(self, confirmations: DataFrame, label: str | None = None) -> DataFrame:
         """POST each row's ``payload`` to the provider of its ``feed`` and add to ``acks``."""
@@ -124,6 +157,7 @@ class Courier:
         path: str,
         headers: Mapping[str, str],
         body: Column | None = None,
+        envelope_key: Column | None = None,
     ) -> DataFrame:
         """Add a request to the ``path`` setting of each row's feed, under that feed's login."""
 
@@ -136,5 +170,5 @@ class Courier:
         url = F.concat(F.rtrim("provider_url", slash), slash, F.ltrim(of_feed(path), slash))
         login = Auth(of_feed("secret_ref"), of_feed("user"))
         obstacle = F.when(~has_text("provider_url"), "the setting provider_url is missing")
-        requests = request(method, url, headers, body, login, obstacle)
+        requests = request(method, url, headers, body, login, obstacle, envelope_key)
         return self.settings.attach(rows, names).withColumn(REQUEST, requests).drop(*names)

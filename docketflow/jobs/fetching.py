@@ -2,19 +2,20 @@
 
 import time
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import has_text
-from docketflow.functions.items import in_feed
+from docketflow.functions.items import in_feed, item_text
 from docketflow.functions.statuses import fetch_outcome
 from docketflow.functions.urls import resolve_url
 from docketflow.jobs.courier import Courier
-from docketflow.operators.envelopes import poll_failed, with_outcome
+from docketflow.operators.envelopes import explode_items, poll_failed, with_outcome
 from docketflow.operators.polling import account_feeds
 from docketflow.operators.settings import Settings
-from docketflow.protocol import FEEDS, Feed
+from docketflow.protocol import FEEDS, LOGIN_SETTINGS, Feed
 from docketflow.sources.archive import archive_captures
 from docketflow.sources.exchanges import record_exchanges
 from docketflow.sources.http import REQUEST, HttpClient, received_bytes, request
@@ -33,8 +34,7 @@ def scan_feed(due: DataFrame, feed: Feed, courier: Courier) -> DataFrame:
     Accounts without a login for the feed are passed over, and those whose login was refused are
     added to ``refused_accounts``. A poll that ``failed`` in any way has no items.
     """
-    login = [f"{feed.prefix}_user", f"{feed.prefix}_secret_ref"]
-    polls = courier.poll(courier.runnable(due.where(in_feed(feed)), login))
+    polls = courier.poll(_with_login(due, feed, courier))
     report_refusals(polls, courier)
     return with_outcome(polls).select(
         "poll_id",
@@ -54,13 +54,51 @@ def scan_feeds(
     client: HttpClient | None = None,
     settings: Settings | None = None,
 ) -> DataFrame:
-    """Poll both feeds of every account once and land the responses, without relaying them."""
+    """Poll both feeds of every account once and land the responses, without relaying them.
+
+    A feed without a usable login is not polled, and its account goes to ``skipped_accounts``.
+    """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
-    due = due_polls(read_table(spark, data_dir, "accounts"))
+    accounts = read_table(spark, data_dir, "accounts")
+    courier.report_skipped(accounts.select("account_id"), LOGIN_SETTINGS)
+    due = due_polls(accounts)
     publications, distributions = (scan_feed(due, feed, courier) for feed in FEEDS)
     return publications.unionByName(distributions)
 
 
+def scan_feed_bytes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    client: HttpClient | None = None,
+    settings: Settings | None = None,
+) -> DataFrame:
+    """Poll both feeds of every account, land each response byte for byte and list its items.
+
+    A feed without a usable login is not polled, and its account goes to ``skipped_accounts``.
+    """
+    courier = Courier.open(spark, data_dir, out_dir, client, settings)
+    accounts = read_table(spark, data_dir, "accounts")
+    courier.report_skipped(accounts.select("account_id"), LOGIN_SETTINGS)
+    return scan_items(due_polls(accounts), courier)
+
+
+def scan_items(due: DataFrame, courier: Courier) -> DataFrame:
+    """Make the due polls, land every reply's bytes beside its text, and read the items back.
+
+    An invalid byte costs one character and no item. Returns ``poll_id``, ``pos``, ``item_id`` and
+    ``item_text`` for every item, and ``reply_damaged`` if any byte of its reply was invalid; the
+    column ``content`` of ``polls`` then still has what was sent.
+    """
+    client = replace(courier.client, keep_bytes=True)
+    keeper = Courier(courier.spark, courier.out_dir, courier.settings, client)
+    publications, distributions = (_with_login(due, feed, courier) for feed in FEEDS)
+    polls = keeper.poll(publications.unionByName(distributions))
+    report_refusals(polls, courier)
+    text, damaged = item_text().alias("item_text"), F.col("damaged").alias("reply_damaged")
+    return explode_items(polls).select("poll_id", "pos", "item_id", text, damaged)
+
+
 def report_refusals(polls: DataFrame, courier: Courier) -> None:
     """Log the accounts and feeds whose login the provider refused."""
     refused = (
@@ -135,6 +173,11 @@ def download_api_descriptions(
     return fetch_urls(urls, "account_id", table_path(courier.out_dir, "api_docs"), courier.client)
 
 
+def _with_login(due: DataFrame, feed: Feed, courier: Courier) -> DataFrame:
+    login = [f"{feed.prefix}_user", f"{feed.prefix}_secret_ref"]
+    return courier.runnable(due.where(in_feed(feed)), login)
+
+
 def _download(
     rows: DataFrame,
     key: str,
@@ -144,5 +187,5 @@ def _download(
     **stamps: str,
 ) -> DataFrame:
     log = Log(rows.sparkSession, path)
-    requests = rows.withColumn(REQUEST, request("GET", F.col("url"), headers))
+    requests = rows.withColumn(REQUEST, request("GET", F.col("url"), headers, strict=True))
     return record_exchanges(requests, client, log, [key], log.next_label("download"), **stamps)

@@ -1,7 +1,7 @@
 """Jobs that finish what earlier runs left undone."""
 
 import time
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from docketflow.functions.columns import first_match
 from docketflow.functions.statuses import is_accepted, is_refused_for_good, post_outcome
 from docketflow.jobs.courier import Courier
-from docketflow.jobs.relay import log_rejections, record_documents
+from docketflow.jobs.relay import post_records, record_documents
+from docketflow.jobs.runs import Run
 from docketflow.operators.backlog import backlog_records
 from docketflow.operators.joins import lookup
 from docketflow.operators.records import ITEM, number_records
@@ -30,7 +31,8 @@ def relay_resume(
 ) -> DataFrame:
     """Post the records that stopped runs neither attempted nor skipped on purpose.
 
-    The output's ``receipts`` hold the old receipts and the new ones. Returns the records posted.
+    The output's ``receipts`` hold the old receipts and the new ones. Accounts that cannot post
+    go to ``skipped_accounts``, and a later run finds their records. Returns the records posted.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     tables = ("feed_records", "receipts", "skipped_records")
@@ -42,8 +44,8 @@ def relay_resume(
     unsent = checkpoint(_absent(records, handled, "record_id").dropDuplicates(["record_id"]))
     stopped_runs = lookup(records, unsent.select("run_id").distinct(), ["run_id"], "left_semi")
     places = number_records(stopped_runs).select("record_id", "seq")
-    receipts = courier.post(record_documents(unsent.join(places, "record_id")), ["record_id"])
-    log_rejections(receipts, courier)
+    receipts = post_records(unsent.join(places, "record_id"), courier)
+    courier.report_unposted(unsent)
     outcome = post_outcome().alias("outcome")
     return receipts.select("record_id", "run_id", "account_id", "feed", "seq", "status", outcome)
 
@@ -63,18 +65,31 @@ def drain_backlog(
     Each pass posts all remaining items once and commits its receipts; the pause between passes
     doubles. A drain that stopped continues after its last finished pass when it is run under the
     same ``name``, and a new name starts a new drain. What is left goes to ``dead_letters``.
+
+    Accounts without an address or token go to ``skipped_accounts`` and use up no attempt. The drain
+    stays open for them, and sends their items when it is run again and they can post.
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1")
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     records, history = read_tables(spark, data_dir, "feed_records", "receipts")
-    finished = set(courier.log("receipts").labels())
     ledger = courier.log("receipts").read().unionByName(history, allowMissingColumns=True)
     backlog = courier.log("backlog").write(record_documents(backlog_records(records, ledger)), name)
+    drain = partial(_drain, courier, max_attempts, pause_seconds)
+    settled = Run(courier, name).work_off(backlog, drain)
+    return settled.selectExpr(
+        *ITEM, "record_id", "attempt AS attempts", "status AS last_status", "outcome"
+    )
+
 
+def _drain(
+    courier: Courier, max_attempts: int, pause_seconds: float, backlog: DataFrame, name: str
+) -> DataFrame:
+    """The last receipt, with its ``outcome``, of each item that has had all its attempts."""
     outcome = first_match(
         [(is_accepted(), "delivered"), (is_refused_for_good(), "rejected")], "exhausted"
     )
+    finished = set(courier.log("receipts").labels())
     passes = []
     remaining = backlog
     for attempt in range(1, max_attempts + 1):
@@ -92,9 +107,7 @@ def drain_backlog(
     is_final = (F.col("outcome") != "exhausted") | (F.col("attempt") == max_attempts)
     final = reduce(lambda a, b: a.unionByName(b), passes).where(is_final)
     courier.log("dead_letters").write(final.where("outcome != 'delivered'"), name)
-    return final.selectExpr(
-        *ITEM, "record_id", "attempt AS attempts", "status AS last_status", "outcome"
-    )
+    return final
 
 
 def _absent(rows: DataFrame, receipts: DataFrame, key: str) -> DataFrame:

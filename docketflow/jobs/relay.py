@@ -9,16 +9,18 @@ from docketflow.functions.items import id_of_key
 from docketflow.functions.statuses import is_rejected, post_outcome
 from docketflow.jobs.courier import Courier
 from docketflow.jobs.fetching import due_polls, report_refusals
+from docketflow.jobs.runs import Run
 from docketflow.operators import envelopes, outbox
 from docketflow.operators.bloom import narrow_to
 from docketflow.operators.documents import with_post_fields
 from docketflow.operators.receipts import DELIVERY, accepted_keys
-from docketflow.operators.records import ITEM, numbered_items, parse_records
+from docketflow.operators.records import ITEM, number_servings, parse_records
 from docketflow.operators.settings import Settings
+from docketflow.protocol import SINK_SETTINGS
 from docketflow.session import checkpoint
 from docketflow.sources.http import HttpClient
-from docketflow.sources.outputs import KeyedTable, publish, state_folder
-from docketflow.sources.tables import read_table, read_tables, table_path
+from docketflow.sources.outputs import KeyedTable, state_folder
+from docketflow.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +44,9 @@ def relay_feeds(
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     label = name or courier.log("rejections").next_label("relay")
     polls = _of_runnable_accounts(read_table(spark, data_dir, "polls"), courier)
-    summaries = checkpoint(envelopes.poll_summaries(polls))
-    _quarantine_polls(summaries.where(envelopes.poll_failed()).drop("item_count"), courier, label)
-    documents = with_post_fields(numbered_items(polls, summaries)).drop("item")
+    opened = checkpoint(outbox.servings(envelopes.distinct_polls(polls)))
+    _quarantine_polls(envelopes.failures_of(opened), courier, label)
+    documents = number_servings(envelopes.items_of(opened).drop("item"))
     receipts = courier.post(documents, ["record_id"], label)
     log_rejections(receipts, courier, label)
     outcome = post_outcome().alias("outcome")
@@ -61,13 +63,15 @@ def deliver_documents(
 ) -> DataFrame:
     """Post one document for every stored record, as when a new case system is first filled.
 
-    A run that stopped is continued by the next; a run with a ``name`` is made only once.
+    Accounts without an address or token go to ``skipped_accounts``, and the run stays open for
+    them: calling it again posts just their records. A run that stopped is continued in the same
+    way. A finished run with a ``name`` is not made again; without a name, a new one starts.
+    Returns all that the run has posted so far.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
-    label = name or courier.log("rejections").next_label("delivery")
+    run = Run(courier, name) if name else Run.numbered(courier, "delivery")
     records = read_table(spark, data_dir, "feed_records").dropDuplicates(["record_id"])
-    receipts = courier.post(record_documents(records), ["record_id"], label)
-    log_rejections(receipts, courier, label)
+    receipts = run.work_off(records, lambda some, label: post_records(some, courier, label))
     return receipts.select(
         "record_id", "account_id", "feed", "item_key", "status", post_outcome().alias("outcome")
     )
@@ -82,14 +86,15 @@ def relay_and_confirm(
 ) -> DataFrame:
     """Post each undelivered item of the stored polls once, then confirm what is safely stored.
 
-    An item counts as delivered if the data folder's receipts, or this job's own, say so. A
-    distribution belongs to the case under which it was first served.
+    An item counts as delivered if the data folder's receipts, or this job's own, say so. The items
+    of accounts that cannot post are deferred to a later run and counted in ``skipped_accounts``.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     polls, history = read_tables(spark, data_dir, "polls", "receipts")
-    return relay_undelivered(
-        envelopes.distinct_polls(polls), courier, history, first_numbers_only=True
-    )
+    label = uuid.uuid4().hex
+    outcomes = relay_undelivered(envelopes.distinct_polls(polls), courier, history, label)
+    courier.report_unposted(courier.log("outbox").read([label]).where(outbox.is_deferred()))
+    return outcomes
 
 
 def relay_live(
@@ -119,7 +124,6 @@ def relay_undelivered(
     courier: Courier,
     history: DataFrame | None = None,
     label: str | None = None,
-    first_numbers_only: bool = False,
 ) -> DataFrame:
     """Post the first serving of each item that has no 2xx receipt yet, then confirm the safe ones.
 
@@ -127,11 +131,13 @@ def relay_undelivered(
     that is not to be posted goes to ``skipped_records``. Receipts are written before anything is
     confirmed. An item that was accepted earlier is confirmed again, because being served again
     means that its confirmation was lost. An unaccepted distribution holds back every case number
-    under which it was served, or with ``first_numbers_only`` just the first. Calling again with the
-    same ``label`` continues after the last step that finished.
+    under which it was served. Calling again with the same ``label`` continues after the last step
+    that finished.
 
-    Returns one row per item with ``action`` (sent or skipped), ``status`` and ``confirmed``, which
-    says that a confirmation was sent; the provider's answers are in ``acks``.
+    Returns one row per item with ``action``, ``status`` and ``confirmed``, which says that a
+    confirmation was sent; the provider's answers are in ``acks``. The action is ``sent``,
+    ``skipped`` if it was accepted before, or ``deferred`` if its account cannot post. A deferred
+    item is not confirmed, so the provider serves it again.
     """
     label = label or uuid.uuid4().hex
     opened = checkpoint(outbox.servings(polls))
@@ -139,16 +145,16 @@ def relay_undelivered(
     _quarantine_polls(envelopes.failures_of(opened), courier, label)
     courier.log("quarantined_items").write(outbox.unidentified(servings), label)
 
-    delivered = _delivered(servings, courier, history)
-    items = courier.log("outbox").write(outbox.first_servings(servings, delivered), label)
+    firsts = outbox.first_servings(servings, _delivered(servings, courier, history))
+    checked = courier.settings.with_faults(firsts, SINK_SETTINGS, courier.has_secret)
+    planned = outbox.defer_unsendable(checked).select(*firsts.columns)
+    items = courier.log("outbox").write(planned, label)
     courier.log("skipped_records").write(outbox.skipped_records(servings, items), label)
     due = items.where("action = 'sent'").drop("action", "servings")
     receipts = courier.post(due, DELIVERY, label)
     log_rejections(receipts, courier, label)
 
-    served_under = items if first_numbers_only else servings
-    outcomes = outbox.outcomes(items, receipts, served_under)
-    outcomes = courier.log("item_outcomes").write(outcomes, label)
+    outcomes = courier.log("item_outcomes").write(outbox.outcomes(items, receipts, servings), label)
     courier.confirm(outbox.confirmations(outcomes), label)
     return outcomes.select(*ITEM, "action", "status", "confirmed")
 
@@ -158,6 +164,13 @@ def record_documents(records: DataFrame) -> DataFrame:
     return with_post_fields(parse_records(records)).drop("item", "item_json")
 
 
+def post_records(records: DataFrame, courier: Courier, label: str | None = None) -> DataFrame:
+    """Post the document of each of the distinct records, and log those that are rejected."""
+    receipts = courier.post(record_documents(records), ["record_id"], label)
+    log_rejections(receipts, courier, label)
+    return receipts
+
+
 def log_rejections(receipts: DataFrame, courier: Courier, label: str | None = None) -> None:
     """Add the rejected posts, with the whole of their replies, to the error log ``rejections``."""
     courier.log("rejections").write(receipts.where(is_rejected()), label)
@@ -165,7 +178,7 @@ def log_rejections(receipts: DataFrame, courier: Courier, label: str | None = No
 
 def _of_runnable_accounts(rows: DataFrame, courier: Courier) -> DataFrame:
     """Leave out the accounts that lack settings or secrets; report them in ``skipped_accounts``."""
-    publish(courier.unrunnable(rows), table_path(courier.out_dir, "skipped_accounts"))
+    courier.report_skipped(rows.select("account_id").distinct())
     return courier.runnable(rows)
 
 

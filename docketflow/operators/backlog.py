@@ -1,6 +1,6 @@
 """What has been served against what has been accepted: pending records, lag, backlog and funnel."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import or_false
@@ -26,14 +26,30 @@ def pending_records(records: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def backlog_records(records: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The latest record of each item that has an id and was never accepted."""
-    keyed = identified_records(records).withColumn("item_key", item_key())
+    """The latest record of each of the :func:`undelivered_items`, with its first ``polled_at``."""
     record = F.struct("record_id", "run_id", "feed", F.col("item_json").alias("item"))
+    latest = F.max_by(record, F.struct(*RECORD_ORDER)).alias("latest")
+    items = undelivered_items(records, receipts, latest)
+    return items.select("account_id", "polled_at", "latest.*")
+
+
+def undelivered_items(records: DataFrame, receipts: DataFrame, *more: Column) -> DataFrame:
+    """Each item that has an id and was never accepted, with the ``polled_at`` of its first record.
+
+    ``more`` are further aggregates over its records.
+    """
+    keyed = identified_records(records).withColumn("item_key", item_key())
     return (
         lookup(keyed, accepted_keys(receipts), DELIVERY, "left_anti")
         .groupBy(*DELIVERY)
-        .agg(F.max_by(record, F.struct(*RECORD_ORDER)).alias("latest"))
-        .select("account_id", "latest.*")
+        .agg(F.min("polled_at").alias("polled_at"), *more)
+    )
+
+
+def waiting_by_account(waiting: DataFrame) -> DataFrame:
+    """Per account: how many of these rows it has, and the earliest ``polled_at`` among them."""
+    return waiting.groupBy("account_id").agg(
+        F.count("*").alias("waiting_items"), F.min("polled_at").alias("waiting_since")
     )
 
 

@@ -1,7 +1,8 @@
 """Opening feed responses: arrays of items, bare or under the feed's envelope key.
 
-Spark parses each body whole. Only if it refuses one, as it does for a single overlong value, is the
-array cut apart in Python and each item parsed on its own, so one bad item costs no other.
+Spark parses each body whole, and an ordinary poll goes nowhere else. Python cuts an array apart in
+two cases only: if Spark refuses the body, as it does for a single overlong value, so that one bad
+item costs no other; and if a job wants the exact text of an item, which Spark would respell.
 """
 
 from collections.abc import Callable
@@ -10,13 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import computed_once, first_match, or_zero
-from docketflow.functions.items import item_id
+from docketflow.functions.items import item_id, item_ids
 from docketflow.functions.json_arrays import array_texts
 from docketflow.functions.statuses import fetch_failed
 from docketflow.functions.variants import array_length, as_array, is_object, json_type, parse_once
 
 # What an item that is too much for the parser is, by its first character.
 _UNPARSED_TYPES = {"{": "object", "[": "array", '"': "string"}
+# How a JSON value that is too much for the parser begins. An error page or empty body does not.
+_MAY_BE_JSON = r'\A[ \t\r\n]*+[\[{"0-9-]'
+# The columns of a response, which no item's row should carry a copy of.
+_RESPONSE = ("envelope_key", "elapsed_ms", "status", "headers", "body", "content", "error")
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -39,14 +44,10 @@ def poll_failed() -> Column:
     return ~F.col("outcome").isin("ok", "empty")
 
 
-def poll_summaries(polls: DataFrame) -> DataFrame:
-    """Each poll once, :func:`with_outcome`. Only a failed one keeps its ``body``, as evidence."""
-    return with_outcome(polls).withColumn("body", F.when(poll_failed(), F.col("body"))).distinct()
-
-
 def with_item_ids(polls: DataFrame) -> DataFrame:
     """Add ``ids``, the integer ids of each poll's items in feed order; null without an array."""
-    ids = F.array_compact(F.transform(_items(), lambda item: item_id(item)))
+    one_by_one = F.transform(_parsed_texts(), lambda item: item_id(item))
+    ids = F.array_compact(F.coalesce(_ids(), one_by_one))
     return _opened(polls).withColumn("ids", ids).drop("root", "texts")
 
 
@@ -59,13 +60,15 @@ def explode_items(polls: DataFrame) -> DataFrame:
     return _exploded(_opened(polls)).drop("item_json")
 
 
-def open_polls(polls: DataFrame) -> DataFrame:
+def open_polls(polls: DataFrame, all_texts: bool = True) -> DataFrame:
     """:func:`explode_items` for jobs that keep evidence, which account for every poll in one pass.
 
-    Each item also has its exact text as ``item_json``. Each failed poll has one row without a
-    ``pos``, whose ``failure`` is the whole poll :func:`with_outcome`.
+    Each item also has its exact text as ``item_json``; without ``all_texts``, that is certain only
+    for the items that lack an id. Each failed poll has one row without a ``pos``, whose ``failure``
+    is the whole poll :func:`with_outcome`.
     """
-    judged = _with_outcome(_opened(polls, with_texts=True))
+    wants_texts = F.lit(True) if all_texts else F.exists(_ids(), F.isnull)
+    judged = _with_outcome(_opened(polls, wants_texts))
     failure = F.when(poll_failed(), F.struct(*polls.columns, "outcome"))
     rows = _exploded(judged.withColumn("failure", failure), F.posexplode_outer)
     return rows.where("pos IS NOT NULL OR failure IS NOT NULL").drop("outcome", "item_count")
@@ -118,11 +121,11 @@ def feed_counts(polls: DataFrame) -> DataFrame:
     )
 
 
-def _opened(polls: DataFrame, with_texts: bool = False) -> DataFrame:
-    """Add the parsed ``root`` and, if that is null or they are asked for, the items' ``texts``."""
+def _opened(polls: DataFrame, wants_texts: Column | bool = False) -> DataFrame:
+    """Add the parsed ``root`` and, if that was refused or they are wanted, the items' ``texts``."""
     body = F.when(~fetch_failed(), F.col("body"))
-    wanted = body if with_texts else F.when(F.isnull("root"), body)
-    texts = array_texts(wanted, F.col("envelope_key"))
+    needs_python = F.when(F.isnull("root"), body.rlike(_MAY_BE_JSON)).otherwise(wants_texts)
+    texts = array_texts(F.when(needs_python, body), F.col("envelope_key"))
     return polls.withColumn("root", parse_once(body)).withColumn("texts", computed_once(texts))
 
 
@@ -154,7 +157,7 @@ def _exploded(opened: DataFrame, explode: Callable[[Column], Column] = F.posexpl
         opened.select("*", each)
         .select("*", "each.*")
         .withColumn("item_id", item_id())
-        .drop("each", "root", "texts", "envelope_key", "elapsed_ms", "status", "body", "error")
+        .drop("each", "root", "texts", *_RESPONSE)
     )
 
 
@@ -163,5 +166,12 @@ def _envelope_path() -> Column:
 
 
 def _items() -> Column:
-    one_by_one = F.transform("texts.elements", F.try_parse_json)
-    return F.coalesce(as_array("root"), as_array("root", _envelope_path()), one_by_one)
+    return F.coalesce(as_array("root"), as_array("root", _envelope_path()), _parsed_texts())
+
+
+def _parsed_texts() -> Column:
+    return F.transform("texts.elements", F.try_parse_json)
+
+
+def _ids() -> Column:
+    return F.coalesce(item_ids("root"), item_ids("root", _envelope_path()))

@@ -1,6 +1,6 @@
 """The decisions of a confirming relay: what to post, what to skip and what is safe to confirm."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import first_match, has_text, or_false
@@ -20,10 +20,11 @@ _CASE = ["account_id", "case_number"]
 def servings(polls: DataFrame) -> DataFrame:
     """:func:`~.envelopes.open_polls`, with each item ready to be posted under its ``record_id``.
 
-    Only an item without an id keeps its text, as ``item``.
+    Only an item without an id keeps its text, as ``item``, so a poll whose items all have one is
+    parsed once, by Spark.
     """
     text = F.when(F.isnull("item_id"), F.col("item_json"))
-    opened = with_post_fields(open_polls(polls))
+    opened = with_post_fields(open_polls(polls, all_texts=False))
     return opened.withColumns({"record_id": record_id(), "item": text}).drop("item_json")
 
 
@@ -50,6 +51,17 @@ def first_servings(servings: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def defer_unsendable(items: DataFrame) -> DataFrame:
+    """Turn the ``action`` from ``sent`` to ``deferred`` unless the item's account ``can_run``."""
+    must_wait = (F.col("action") == "sent") & ~F.col("can_run")
+    return items.withColumn("action", F.when(must_wait, "deferred").otherwise(F.col("action")))
+
+
+def is_deferred() -> Column:
+    """Whether an item waits for its account's address or token."""
+    return F.col("action") == "deferred"
+
+
 def skipped_records(servings: DataFrame, items: DataFrame) -> DataFrame:
     """The ``record_id`` of every serving that is not to be posted, with the ``reason``."""
     firsts = items.selectExpr(*DELIVERY, "action", "record_id AS first_id")
@@ -64,16 +76,16 @@ def skipped_records(servings: DataFrame, items: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def outcomes(items: DataFrame, receipts: DataFrame, served_under: DataFrame) -> DataFrame:
+def outcomes(items: DataFrame, receipts: DataFrame, servings: DataFrame) -> DataFrame:
     """What happened to each item, and whether it may be ``confirmed``.
 
     A case number confirms all of the case's distributions at once, so it waits for every item that
-    has a row with that number in ``served_under``.
+    any of the ``servings`` names under that number.
     """
     is_safe = (F.col("action") == "skipped") | or_false(is_accepted())
     answered = items.join(receipts.select(*DELIVERY, "status"), DELIVERY, "left")
     unsafe = answered.where(in_feed(DISTRIBUTIONS) & ~is_safe).select(*DELIVERY)
-    waiting = lookup(served_under.where(in_feed(DISTRIBUTIONS)), unsafe, DELIVERY, "left_semi")
+    waiting = lookup(servings.where(in_feed(DISTRIBUTIONS)), unsafe, DELIVERY, "left_semi")
     held_back = waiting.selectExpr(*_CASE, "true AS held_back").distinct()
     confirmed = F.when(in_feed(PUBLICATIONS), is_safe).otherwise(
         has_text("case_number") & F.isnull("held_back")

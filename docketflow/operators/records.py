@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketflow.functions import items
 from docketflow.functions.times import SECOND, from_micros, millis_between, to_micros
 from docketflow.functions.variants import as_map, is_object, json_type, parse_once
-from docketflow.operators.envelopes import distinct_polls, explode_items, items_of, open_polls
+from docketflow.operators.envelopes import distinct_polls, items_of, open_polls
 from docketflow.operators.joins import lookup
 from docketflow.operators.ordered import in_order, maximum, position, running, total
 from docketflow.protocol import DISTRIBUTIONS, FEEDS, PUBLICATIONS
@@ -56,16 +56,16 @@ def records_of_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def numbered_items(polls: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The items of distinct polls with ``record_id`` and ``seq``, as in :func:`number_records`.
+def number_servings(servings: DataFrame) -> DataFrame:
+    """Add ``seq``, as in :func:`number_records`, to all the items of distinct polls.
 
-    Only the item counts in the polls' ``summaries`` are put in order, never the items themselves.
+    Only the polls' item counts are put in order, never the items themselves.
     """
-    counts = summaries.select("poll_id", "run_id", "item_count", _feed_rank().alias("feed_rank"))
-    ends = running(counts, ["run_id"], ["feed_rank", "poll_id"], end=total("item_count"))
-    starts = ends.selectExpr("poll_id", "end - item_count + 1 AS seq")
-    numbers = {"record_id": record_id(), "seq": F.col("seq") + F.col("pos")}
-    return explode_items(distinct_polls(polls).join(starts, "poll_id")).withColumns(numbers)
+    polls = servings.groupBy("poll_id", "run_id", _feed_rank().alias("feed_rank")).count()
+    ends = running(polls, ["run_id"], ["feed_rank", "poll_id"], end=total("count"))
+    starts = ends.selectExpr("poll_id", "end - count + 1 AS seq")
+    placed = lookup(servings, starts, ["poll_id"], "inner")
+    return placed.withColumn("seq", F.col("seq") + F.col("pos"))
 
 
 def union_feeds(records: DataFrame) -> DataFrame:

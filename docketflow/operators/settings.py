@@ -1,18 +1,21 @@
 """Account settings: checking them, and putting them on the rows that need them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.functions.columns import has_text, names_where, or_empty
+from docketflow.functions.columns import has_text, names_where, or_empty, or_false
 from docketflow.operators.joins import lookup
 from docketflow.protocol import REQUIRED_SETTINGS
 from docketflow.sources.tables import read_tables
 
 SECRET_SETTINGS = tuple(name for name in REQUIRED_SETTINGS if name.endswith("_ref"))
 
+# Tells whether the secret of a given name is set.
+SecretCheck = Callable[[Column], Column]
+
 # Unless an account's settings say otherwise: where the feeds lie below its `provider_url`, and
 # where the API description lies as seen from its `sink_url`.
 DEFAULT_PATHS = {
@@ -62,27 +65,35 @@ class Settings:
             values |= {name: F.coalesce(F.nullif(name, F.lit("")), values[name]) for name in own}
         return rows.withColumns(values)
 
-    def runnable(
-        self, rows: DataFrame, required: Sequence[str], unset_secrets: Sequence[str] = ()
+    def with_faults(
+        self, rows: DataFrame, required: Sequence[str], is_set: SecretCheck
     ) -> DataFrame:
-        """The rows of the accounts that have every required setting.
+        """Add why each row's account cannot run, as two lists of settings, and ``can_run``.
 
-        A setting that names one of the ``unset_secrets`` counts as missing.
+        The ``missing_settings`` are null or empty, as all are for an unknown account. The
+        ``unset_secrets`` are not, but name a secret that is not set.
         """
-        usable = self._usable(rows, required, unset_secrets)
-        return usable.where(_missing(required) == "").drop(*required)
+        secrets = (name for name in required if name in SECRET_SETTINGS)
+        missing = _missing(required)
+        unset = names_where({name: has_text(name) & ~is_set(F.col(name)) for name in secrets})
+        can_run = (missing == "") & (unset == "")
+        faults = {"missing_settings": missing, "unset_secrets": unset, "can_run": can_run}
+        return self.attach(rows, required).withColumns(faults).drop(*required)
+
+    def runnable(self, rows: DataFrame, required: Sequence[str], is_set: SecretCheck) -> DataFrame:
+        """The rows of the accounts that have the required settings and the secrets they name."""
+        return self.with_faults(rows, required, is_set).where("can_run").select(*rows.columns)
 
     def unrunnable(
-        self, rows: DataFrame, required: Sequence[str], unset_secrets: Sequence[str] = ()
+        self, rows: DataFrame, required: Sequence[str], is_set: SecretCheck
     ) -> DataFrame:
-        """The other accounts in ``rows``, unknown ones included, with what each one lacks."""
-        accounts = self._usable(rows.select("account_id").distinct(), required, unset_secrets)
-        return missing_required(accounts, required)
-
-    def _usable(self, rows: DataFrame, names: Sequence[str], unset: Sequence[str]) -> DataFrame:
-        return self.attach(rows, names).withColumns(
-            {n: F.when(~F.col(n).isin(*unset), F.col(n)) for n in names if n in SECRET_SETTINGS}
-        )
+        """The other rows, :meth:`with_faults`."""
+        return self.with_faults(rows, required, is_set).where("NOT can_run").drop("can_run")
+
+
+def is_declared(name: Column) -> Column:
+    """Whether the row's ``secret_names`` hold exactly this name. A null list holds none."""
+    return or_false(F.array_contains("secret_names", name))
 
 
 def missing_required(

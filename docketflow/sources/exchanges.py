@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.sources.files import list_files
@@ -17,23 +17,27 @@ def record_exchanges(
     log: Log,
     identity: Sequence[str],
     label: str | None = None,
+    sendable: Column | None = None,
     **stamps: str,
 ) -> DataFrame:
     """Make each row's request, write the replies to ``log`` and return them as read back.
 
     The columns ``identity`` tell the rows apart; ``stamps`` are passed to :meth:`HttpClient.send`.
     Calling again with the same ``label`` sends only what was not logged, and the log has a commit
-    of exactly that label once everything is.
+    of exactly that label once everything is. Rows that are not ``sendable`` are neither sent nor
+    logged, even if they were when an earlier call queued them.
 
     Under a concurrency cap only a few tasks may exist at once, and a large send would keep each
     busy for days. It is therefore queued on disk and sent in waves, each committed on its own.
     """
     label = label or uuid.uuid4().hex
+    sendable = F.lit(True) if sendable is None else sendable
     waves = [("", rows)]
     if client.max_concurrency is not None:
         queue = Log(rows.sparkSession, f"{log.path}/_queue")
-        waves = _waves(rows, queue, identity, label, client.max_concurrency * client.wave_depth)
-    replies = ((suffix, client.send(wave, identity, **stamps)) for suffix, wave in waves)
+        size = client.max_concurrency * client.wave_depth
+        waves = _waves(rows.where(sendable), queue, identity, label, size)
+    replies = ((end, client.send(wave.where(sendable), identity, **stamps)) for end, wave in waves)
     return log.write_series(label, replies)
 
 

@@ -16,7 +16,7 @@ SCHEMAS = {
         portal_user string""",
     "deployments": """
         account_id bigint, pub_poll_path string, pub_confirm_path string, dist_poll_path string,
-        dist_confirm_path string""",
+        dist_confirm_path string, secret_names array<string>""",
     "polls": """
         poll_id bigint, run_id bigint, account_id bigint, feed string, envelope_key string,
         polled_at timestamp_ntz, elapsed_ms int, status int, body string, error string""",

@@ -36,6 +36,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     return {
         "accounts": [account(1), account(2), *(dice.incomplete_account(n) for n in (3, 5, 6))],
+        "deployments": [
+            {"account_id": 1, "secret_names": ["PUB_1", None, "dist_1", "TOKEN_1", "TOKEN_1"]},
+            {"account_id": 2, "secret_names": ["PUB_2", "DIST_2", "TOKEN_2", "DIST_1"]},
+            {"account_id": 3, "secret_names": None},
+        ],
         "polls": dice.with_repeats([dice.poll(n) for n in range(1, 120)]),
         "feed_records": dice.with_repeats([dice.record(n) for n in range(300)]),
         "receipts": dice.with_repeats([dice.receipt(n) for n in range(250)]),

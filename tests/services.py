@@ -16,6 +16,17 @@ def made_up_secret(name: str) -> str:
     return f"s3cret-of-{name}"
 
 
+def secrets_without(*unset: str) -> Callable[[str], str]:
+    """Finds a secret under every name but these."""
+
+    def find(name: str) -> str:
+        if name in unset:
+            raise LookupError(name)
+        return made_up_secret(name)
+
+    return find
+
+
 def by_item(statuses: dict[int, int | None]) -> Callable[[Request], Reply]:
     """Answer a post by its item's id, where None is no reply, and anything else with 200."""
 
@@ -35,7 +46,12 @@ class Services:
 
     notes: Path
 
-    def client(self, answer: Callable[[Request], Reply] | None = None, **options) -> HttpClient:
+    def client(
+        self,
+        answer: Callable[[Request], Reply] | None = None,
+        secrets: Callable[[str], str] = made_up_secret,
+        **options,
+    ) -> HttpClient:
         answer = answer or by_item({})
 
         def transport(request: Request) -> Reply:
@@ -47,7 +63,7 @@ class Services:
                 with open(self.notes / f"{os.getpid()}-{threading.get_ident()}", "a") as notes:
                     print(json.dumps(note | {"ended": time.time()}), file=notes)
 
-        return HttpClient(transport, made_up_secret, **options)
+        return HttpClient(transport, secrets, **options)
 
     def requests(self) -> list[dict]:
         lines = [line for notes in self.notes.iterdir() for line in notes.read_text().splitlines()]

@@ -4,7 +4,10 @@ import pytest
 
 from docketflow import cli
 from docketflow.sources.http import Reply
-from tests.helpers import api_doc, read_rows, record
+from tests.helpers import account, api_doc, read_rows, record
+from tests.services import secrets_without
+
+all_but_one_token = secrets_without("TOKEN_2")
 
 
 def echo_address(request):
@@ -31,13 +34,37 @@ def test_a_query_takes_its_parameters_and_can_be_saved(data_dir, out_dir, capsys
     assert [row["value_json"] for row in read_rows(out_dir, "find_json_key")] == ["5"]
 
 
-def test_a_job_runs_on_shared_settings_and_a_named_transport(data_dir, out_dir):
+def run_job(name, folder, out_dir, *more, secrets="tests.services:made_up_secret"):
     options = {
-        "--input": data_dir(feed_records=[record(1, {"Id": 1})]),
+        "--input": folder,
         "--output": out_dir,
         "--transport": "tests.test_cli:echo_address",
-        "--secrets": "tests.services:made_up_secret",
-        "--set": "sink_url=https://cases.example/?a=b",
+        "--secrets": secrets,
     }
-    cli.main(["deliver_documents", *(part for option in options.items() for part in option)])
+    cli.main([name, *(part for option in options.items() for part in option), *more])
+
+
+def test_a_job_runs_on_shared_settings_and_a_named_transport(data_dir, out_dir):
+    shared = ["--set", "sink_url=https://cases.example/?a=b", "--set", "sink_token_ref=TOKEN"]
+    run_job("deliver_documents", data_dir(feed_records=[record(1, {"Id": 1})]), out_dir, *shared)
     assert [row["body"] for row in read_rows(out_dir, "receipts")] == ["https://cases.example/?a=b"]
+
+
+@pytest.mark.parametrize(
+    "name", ["skipped_accounts", "deliver_documents", "relay_resume", "drain_backlog"]
+)
+def test_a_job_fails_after_writing_which_accounts_it_left_out(data_dir, out_dir, name):
+    records = [record(n, {"Id": n}, account_id=n) for n in (1, 2)]
+    folder = data_dir(accounts=[account(1), account(2)], feed_records=records, receipts=[])
+    with pytest.raises(SystemExit, match="left out .*: 1; see .*skipped_accounts"):
+        run_job(name, folder, out_dir, secrets="tests.test_cli:all_but_one_token")
+    (skipped,) = read_rows(out_dir, "skipped_accounts")
+    assert (skipped["account_id"], skipped["waiting_items"]) == (2, 1)
+    run_job(name, folder, out_dir)
+
+
+def test_an_earlier_jobs_report_fails_no_other(data_dir, out_dir):
+    folder = data_dir(accounts=[account(1, pub_user=None)], feed_records=[], receipts=[])
+    with pytest.raises(SystemExit):
+        run_job("skipped_accounts", folder, out_dir)
+    run_job("download_api_descriptions", folder, out_dir)

@@ -16,6 +16,7 @@ from docketflow.jobs.relay import deliver_documents, relay_and_confirm, relay_fe
 from docketflow.operators.settings import Settings
 from docketflow.plans.deliveries import relay_summary
 from docketflow.plans.progress import stopped_runs
+from docketflow.protocol import REQUIRED_SETTINGS
 from docketflow.sources.http import Reply
 from docketflow.sources.tables import read_table
 from docketflow.streaming.relay import relay_stream
@@ -65,7 +66,8 @@ def test_the_plain_relay_posts_every_item_and_keeps_every_reply(spark, data_dir,
     assert [row["body"] for row in rejections] == ["reply to publications:2"] * 2
     assert [row["body"] for row in read_rows(out_dir, "quarantined_polls")] == ["[{"]
     skipped = read_rows(out_dir, "skipped_accounts")
-    assert {row["account_id"]: row["missing_count"] for row in skipped} == {2: 1, 3: 6}
+    missing = {row["account_id"]: row["missing_settings"] for row in skipped}
+    assert missing == {2: "sink_url", 3: ", ".join(REQUIRED_SETTINGS)}
     for table in Path(out_dir).iterdir():
         assert "s3cret" not in str(read_rows(out_dir, table.stem))
     assert tuples(relay_summary(spark, out_dir)) == [
@@ -158,10 +160,8 @@ def test_stored_records_link_to_the_receipts_of_a_live_relay(spark, data_dir, se
     assert len(services.posts()) == 2
 
 
-@pytest.mark.parametrize(
-    "job, confirmed", [(relay_stream, "C"), (relay_live, "C"), (relay_and_confirm, "BC")]
-)
-def test_which_cases_wait_for_an_item_served_under_two(spark, data_dir, services, job, confirmed):
+@pytest.mark.parametrize("job", [relay_stream, relay_live, relay_and_confirm])
+def test_both_cases_wait_for_an_item_served_under_two(spark, data_dir, services, job):
     served = [{"Id": n, "NumeroProcesso": number} for n, number in zip([7, 7, 8, 9], "ABBC")]
 
     def answer(sent):
@@ -171,7 +171,7 @@ def test_which_cases_wait_for_an_item_served_under_two(spark, data_dir, services
 
     folder = data_dir(accounts=[account(1)], polls=[poll(1, served, "distributions")], receipts=[])
     job(spark, folder, None, services.client(answer))
-    assert services.confirmations() == [{"NumeroProcesso": number} for number in confirmed]
+    assert services.confirmations() == [{"NumeroProcesso": "C"}]
 
 
 @pytest.mark.parametrize("job", [deliver_documents, relay_feeds])
@@ -211,7 +211,7 @@ def test_without_its_token_an_accounts_records_stay_unsent(spark, data_dir, serv
     hampered = replace(services.client(), secrets=all_but_one)
     relay_feeds(spark, folder, out_dir, hampered)
     (skipped,) = read_rows(out_dir, "skipped_accounts")
-    assert (skipped["account_id"], skipped["missing"]) == (2, "sink_token_ref")
+    assert (skipped["account_id"], skipped["unset_secrets"]) == (2, "sink_token_ref")
 
     store_feed_records(spark, folder, out_dir)
     settings = Settings.read(spark, folder)
