@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from docketflow.llm.block_anchors import remove_repeated_passages
 from docketflow.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from docketflow.llm.filter_audit import audit_orders, count_failures, standard_rules
+from docketflow.llm.language_id import LanguageIdentifier
 from docketflow.llm.length_buckets import batch_by_length
 from docketflow.llm.line_chunks import remove_repeated_chunks
 from docketflow.llm.line_rules import judge_quality
+from docketflow.llm.manifest import LEAF_FIELDS, build_manifest, fold_witness, leaf_hash
 from docketflow.llm.permutation_index import PermutationIndex
 from docketflow.llm.personal_data import SEED_KINDS, find_personal_data
 from docketflow.llm.perspectives import rotate_perspectives
@@ -129,3 +132,79 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("quality.score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     held_out = is_held_out().alias("held_out")
     return classifier.score(docs).select("doc_id", held_out, "quality.score", predicted)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in a Merkle tree of the corpus, with the witness that proves it."""
+    return build_manifest(read_corpus(spark, data_dir))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle proof, put to the test: a fixed seventh of them is tampered with.
+
+    Those are presented with ``n_chars`` one too high, and must not be ``verified``.
+    """
+    is_tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.col("n_chars").cast("decimal(20)") + F.when(is_tampered, 1).otherwise(0)
+    presented = leaf_hash([n_chars if name == "n_chars" else name for name in LEAF_FIELDS])
+    carry = {"tampered_leaf": F.when(is_tampered, presented)}
+    siblings = F.transform("witness", lambda step: F.concat(step["left"], step["right"]))
+    proofs = build_manifest(read_corpus(spark, data_dir), carry).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        fold_witness(F.coalesce("carried.tampered_leaf", "leaf")).alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as told by a model that never saw the held-out quarter."""
+    docs = read_corpus(spark, data_dir).withColumn("held_out", is_held_out(folds=4, fold=2))
+    identified = LanguageIdentifier.fit(docs.where("NOT held_out")).identify(docs)
+    named = identified.select("doc_id", "held_out", "language.*")
+    return named.withColumnRenamed("lang", "lang_pred")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+    WITH RECURSIVE orders(filter_order) AS (
+        SELECT '' UNION ALL
+        SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+        WHERE NOT contains(filter_order, letter)),
+    split AS (
+        SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    judged AS (
+        SELECT doc_id, part, concat(
+            if(len(words) < 50, 'A', ''),
+            if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 5 * length(whole), 'C', ''),
+            if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+            if(min(doc_id) OVER (PARTITION BY whole) < doc_id, 'E', '')) AS failed
+        FROM split),
+    traced AS (
+        SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+            translate(failed, filter_order[1 : step - 1], '') != failed AS gone
+        FROM judged LEFT JOIN labels USING (doc_id), orders, range(1, 6) AS t(step)
+        WHERE length(filter_order) = 5),
+    counted AS (
+        SELECT part, filter_order, step::INT AS step, letter,
+            count(*) FILTER (NOT gone AND NOT fails) AS kept,
+            count(*) FILTER (NOT gone AND fails) AS removed,
+            count(*) FILTER (gone AND fails) AS redundant,
+            count(*) FILTER (failed = letter) AS unique_fails,
+            count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+            count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost
+        FROM traced GROUP BY ALL)
+    SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+    FROM counted"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what four quality rules and exact deduplication remove in every order."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    rules = standard_rules()
+    return audit_orders(count_failures(docs, labels, rules), [*rules, "E"])

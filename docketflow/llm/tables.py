@@ -7,7 +7,7 @@ from docketflow.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int",
+    "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
@@ -18,9 +18,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def is_held_out() -> Column:
-    """True for the fixed fifth of all ``doc_id`` values whose labels are kept for evaluation."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def is_held_out(folds: int = 5, fold: int = 0) -> Column:
+    """True for the one of several fixed folds of ``doc_id`` values that is kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

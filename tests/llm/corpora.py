@@ -6,6 +6,8 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from docketflow.llm.tables import SCHEMAS
+
 DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
 ODD_TEXTS = [
@@ -27,6 +29,13 @@ def frame(spark, rows, partitions=3):
     return spark.createDataFrame(table).repartition(partitions)
 
 
+def write_corpus(spark, folder, **tables):
+    """A corpus folder with these rows in its tables."""
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir):
     texts |= {100: texts[0], 101: one_line, 102: f"{one_line} More."}
     texts[103] = " ".join([*sentences(chance, 12), "Mail ann@example.org now."])
     rows = [*texts.items(), (1, texts[1])]
-    folder = write_corpus(spark, tmp_path, rows, [(n, int(n < 40)) for n in range(55)])
+    folder = write_corpus(spark, tmp_path, rows, [(n, int(n < 40), 0) for n in range(55)])
 
     batches = corpus_pipeline.run(spark, folder, out_dir)
 
@@ -40,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir):
 
 
 def test_rows_of_nulls_pass_through(spark, tmp_path):
-    folder = write_corpus(spark, tmp_path, [(None, None), (1, None), (2, "")], [(None, None)])
+    folder = write_corpus(spark, tmp_path, [(None, None), (1, None), (2, "")], [(None,) * 3])
     batches = corpus_pipeline.run(spark, folder).orderBy("doc_id").collect()
     assert [(row.doc_id, row.batch_id) for row in batches] == [(None, None), (1, None)]
 

@@ -7,10 +7,11 @@ import pytest
 from docketflow.llm.attention import GatedAttention, Training
 from docketflow.llm.quality_classifier import QualityClassifier
 from docketflow.llm.queries import quality_scores
-from docketflow.llm.tables import SCHEMAS, read_corpus, training_labels
+from docketflow.llm.tables import read_corpus, training_labels
 from tests.llm.corpora import ODD_TEXTS, frame, random_words
 
 BRIEFLY = Training(steps=5)
+LABELS = "doc_id long, quality int"
 
 
 def test_the_gradients_match_finite_differences():
@@ -40,7 +41,7 @@ def test_attention_finds_the_one_bad_passage_in_unseen_documents(spark):
         return " ".join(word for passage in own for word in passage)
 
     docs = frame(spark, [(n, text(8, None if n % 2 else chance.randrange(8))) for n in range(80)])
-    labels = spark.createDataFrame([(n, n % 2) for n in range(80)], SCHEMAS["labels"])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(80)], LABELS)
     unseen = frame(spark, [(1, text(30, None)), (2, text(30, 29))])
     clean, spoiled = QualityClassifier.fit(docs, labels).score(unseen).orderBy("doc_id").collect()
     assert clean.quality.score > 0.9 and spoiled.quality.score < 0.3
@@ -50,13 +51,14 @@ def test_attention_finds_the_one_bad_passage_in_unseen_documents(spark):
 
 def test_held_out_accuracy_on_the_samples(spark, samples):
     folder = str(samples / "sf0.01")
-    labels = dict(read_corpus(spark, folder, "labels").collect())
+    labels = dict(read_corpus(spark, folder, "labels").drop("toxic").collect())
     rows = quality_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     unseen = {row.doc_id: row.predicted for row in rows if row.held_out and row.doc_id in labels}
     assert np.mean([labels[doc_id] == guess for doc_id, guess in unseen.items()]) > 0.95
-    assert dict(training_labels(spark, folder).collect()).keys() == labels.keys() - unseen.keys()
+    learnt_from = {row.doc_id for row in training_labels(spark, folder).collect()}
+    assert learnt_from == labels.keys() - unseen.keys()
 
 
 @pytest.mark.parametrize("bound, expected", [({"max_documents": 7}, 7), ({"max_passages": 9}, 4)])
@@ -64,7 +66,7 @@ def test_the_sample_is_bounded(spark, monkeypatch, bound, expected):
     samples = []
     monkeypatch.setattr(GatedAttention, "fitted", lambda _, bags, *rest: samples.append(bags))
     docs = frame(spark, [(n, "word " * 100) for n in range(30)])
-    labels = spark.createDataFrame([(n, 1) for n in range(300)], SCHEMAS["labels"])
+    labels = spark.createDataFrame([(n, 1) for n in range(300)], LABELS)
     QualityClassifier.fit(docs, labels, **bound)
     assert [len(bag) for bag in samples[0]] == [2] * expected
 
@@ -73,7 +75,7 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a"), (-1, "a"), (-1, "a"), *enumerate([*ODD_TEXTS, "long text " * 200_000])]
     docs = frame(spark, rows).selectExpr("*", "7 AS quality", "7 AS row", "7 AS label")
     marks = [(None, 1), (-1, 0), (-1, 1), (0, 1), (1, None), (3, 0), (3, 0), (99, 1)]
-    labels = spark.createDataFrame(marks, SCHEMAS["labels"])
+    labels = spark.createDataFrame(marks, LABELS)
     classifier = QualityClassifier.fit(docs, labels, training=BRIEFLY)
     scores = [row.quality.score for row in classifier.score(docs).orderBy("doc_id").collect()]
     assert len(scores) == len(rows) and all(0 < score < 1 for score in scores)
