@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.columns import first_match, or_empty
 from docketflow.llm.texts import has_word
-from docketflow.operators.ordered import has_group_over, position, running
-from docketflow.session import max_group_rows
+from docketflow.operators.ordered import latest, position, running
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
+_TURN = ["turn", "speaker", "content"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -44,23 +45,26 @@ class ChatTemplate:
 def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
-    max_turns: int = 512,
+    max_turns: int | None = None,
+    context_turns: int = 4,
     template: ChatTemplate = ChatTemplate(),
 ) -> DataFrame:
-    """Render each dialogue once per participant, as the assistant among named users.
+    """Render each whole dialogue once per participant, as the assistant among named users.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column; others are ignored.
     The result has ``conv_id``, ``segment``, ``perspective`` (the participant), ``messages`` (each
     with ``role``, ``name`` and ``content``), the rendered ``text`` and its ``loss_mask``: the
     ``start`` and exclusive ``end``, in code points, of everything that the participant says.
 
-    A dialogue of more than ``max_turns`` goes on in further segments, numbered from 0, so no turn
-    is lost and no row or group is unbounded. Each segment rotates through those who speak in it.
+    A dialogue must fit one row, and is then segment 0. For those that may not, ``max_turns`` cuts
+    dialogues into segments, so that no task holds one whole. A later segment opens with the system
+    turn in force and the ``context_turns`` before it, which are shown again but masked. It rotates
+    through those who speak after that, so every turn is still trained on exactly once.
 
     The speaker ``system`` keeps that role. A null or blank speaker is the user ``unknown``. Neither
     is a participant; a segment without any is rendered once, with a null perspective and an empty
-    mask. Null texts are empty and repeated rows count once. Null turns come first, ties go by
-    speaker and then text, and the rows with a null ``conv_id`` form one dialogue.
+    mask. Null texts are empty, long ones stay whole and repeated rows count once. Null turns come
+    first, ties go by speaker and then text, and the rows with a null ``conv_id`` form one dialogue.
     """
     spoken = turns.select(
         "conv_id",
@@ -68,28 +72,52 @@ def rotate_perspectives(
         F.when(has_word(speaker), F.col(speaker)).alias("speaker"),
         or_empty("text").alias("content"),
     )
-    order = ["turn", "speaker", "content"]
-    numbered = running(_distinct(spoken), ["conv_id"], order, place=position())
-    segment = F.floor((F.col("place") - 1) / max_turns).alias("segment")
-    segments = numbered.groupBy("conv_id", segment).agg(
-        F.sort_array(F.collect_list(F.struct("place", "speaker", "content"))).alias("turns")
-    )
+    segments = _whole(spoken) if max_turns is None else _cut(spoken, max_turns, context_turns)
 
     participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != SYSTEM)
-    views = segments.withColumn("perspective", F.explode_outer(participants)).select(
-        "conv_id", "segment", "perspective", F.transform("turns", _as_message).alias("messages")
-    )
+    views = segments.withColumn("perspective", F.explode_outer(participants))
+    views = views.withColumn("messages", F.transform(F.concat("context", "turns"), _as_message))
     rendered = F.transform("messages", lambda m: F.concat(template.header(m), template.body(m)))
-    return views.withColumns(
-        {"text": F.array_join(rendered, "\n"), "loss_mask": _loss_mask("messages", template)}
+    shown_again = F.size(F.filter("context.speaker", lambda name: name == F.col("perspective")))
+    trained = F.filter(_assistant_spans("messages", template), lambda _, n: n >= shown_again)
+    return views.select(
+        "conv_id",
+        "segment",
+        "perspective",
+        "messages",
+        F.array_join(rendered, "\n").alias("text"),
+        trained.alias("loss_mask"),
     )
 
 
-def _distinct(spoken: DataFrame) -> DataFrame:
-    """Each turn once. If every dialogue fits a task, the later steps share this one shuffle."""
-    if has_group_over(spoken, ["conv_id"], max_group_rows(spoken.sparkSession)):
-        return spoken.distinct()
-    return spoken.repartition("conv_id").distinct()
+def _whole(spoken: DataFrame) -> DataFrame:
+    """Each dialogue's ``turns`` in order, as one ``segment`` without ``context``."""
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN)))
+    dialogues = spoken.groupBy("conv_id").agg(in_order.alias("turns"))
+    first = {"segment": F.lit(0).cast("long"), "context": F.slice("turns", 1, 0)}
+    return dialogues.withColumns(first)
+
+
+def _cut(spoken: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Each ``segment`` with its own ``turns`` and the ``context`` that precedes them."""
+    if not 0 <= context_turns <= max_turns > 0:
+        raise ValueError("expected 0 <= context_turns <= max_turns and at least one turn")
+    prompt = latest(F.when(F.col("speaker") == SYSTEM, F.struct(*_TURN)))
+    numbered = running(spoken.distinct(), ["conv_id"], _TURN, place=position(), prompt=prompt)
+    own, last = (F.floor((F.col("place") - 1 + ahead) / max_turns) for ahead in (0, context_turns))
+    shown = numbered.withColumn("own", own).withColumn("segment", F.explode(F.sequence(own, last)))
+
+    def listed(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct(*_TURN))))
+
+    # If the first turn shown is itself the prompt, it is not shown twice.
+    opening = F.min_by(F.when(F.col("prompt") != F.struct(*_TURN), F.col("prompt")), "place")
+    is_own = F.col("segment") == F.col("own")
+    segments = shown.groupBy("conv_id", "segment").agg(
+        F.concat(F.array_compact(F.array(opening)), listed(~is_own)).alias("context"),
+        listed(is_own).alias("turns"),
+    )
+    return segments.where(F.size("turns") > 0)
 
 
 def _as_message(turn: Column) -> Column:
@@ -100,7 +128,7 @@ def _as_message(turn: Column) -> Column:
     return F.struct(role.alias("role"), name.alias("name"), turn["content"].alias("content"))
 
 
-def _loss_mask(messages: str, template: ChatTemplate) -> Column:
+def _assistant_spans(messages: str, template: ChatTemplate) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["offset"] + F.length(template.header(message))
         end = start + F.length(template.body(message))

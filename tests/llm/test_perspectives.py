@@ -1,5 +1,8 @@
 """All chat turns here are made up for the tests."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from docketflow.llm.perspectives import rotate_perspectives
@@ -18,6 +21,36 @@ def trained(view):
     return [view.text[span.start : span.end].removesuffix("<|im_end|>") for span in view.loss_mask]
 
 
+def plain_views(said, max_turns, context_turns):
+    """``(segment, perspective, text, loss_mask)`` of one dialogue, written turn by turn."""
+    for segment, first in enumerate(range(0, len(said), max_turns)):
+        shown, own = max(first - context_turns, 0), said[first : first + max_turns]
+        prompts = [turn for turn in said[:shown] if turn[0] == "system" != said[shown][0]]
+        context = prompts[-1:] + said[shown:first]
+        for perspective in sorted({speaker for speaker, _ in own} - {"system"}) or [None]:
+            text, mask = "", []
+            for place, (speaker, content) in enumerate(context + own):
+                roles = {"system": "system", perspective: "assistant"}
+                text += f"<|im_start|>{roles.get(speaker, f'user name={speaker}')}\n"
+                start, text = len(text), f"{text}{content}<|im_end|>\n"
+                if speaker == perspective and place >= len(context):
+                    mask.append((start, len(text) - 1))
+            yield segment, perspective, text[:-1], mask
+
+
+@pytest.mark.parametrize("max_turns, context_turns", [(None, 4), (50, 4), (7, 7), (3, 0)])
+def test_long_dialogues_match_a_plain_rendering(spark, max_turns, context_turns):
+    chance = random.Random(1)
+    speakers = chance.choices(["ana", "bo", "cy", "system"], [9, 9, 3, 1], k=598)
+    said = [("system", "Be brief."), ("early", "Bye 👋")]
+    said += [(speaker, "é" * chance.randrange(4)) for speaker in speakers]
+    rows = [(1, turn, *each) for turn, each in enumerate(said)]
+    views = rotated(spark, rows, max_turns=max_turns, context_turns=context_turns)
+    found = [(view.segment, view.perspective, view.text, view.loss_mask) for view in views]
+    assert found == list(plain_views(said, max_turns or len(said), context_turns))
+    assert all(view.text.startswith("<|im_start|>system") for view in views)
+
+
 def test_every_participant_is_the_assistant_once(spark):
     said = [("system", "Be brief."), ("ana", "Hi 👋"), ("bo b", "Olá"), ("cy", "Yo"), ("ana", "Bye")]
     ana, bob, cy = rotated(spark, [(1, turn, *each) for turn, each in enumerate(said)])
