@@ -8,15 +8,16 @@ A repeat of ``min_words`` words covers a whole block of its source if blocks are
    right, word by word, as far as both texts agree. What reaches ``min_words`` is cut out.
 
 A block that occurs more than a few times is *crowded*: pairing all its hits with all its references
-would be quadratic. Its hits are first grouped by fingerprints of the words around them, and each is
-extended only against the earliest text of its group. Hashes thus only propose; words decide.
+would be quadratic. Fingerprints of the words around a hit then choose one reference for it, the
+earliest that can give a repeat, and it is extended like any other. Hashes propose; words decide.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import compress, count, groupby
-from operator import eq
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -28,18 +29,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from docketflow.llm.texts import utf8, word_spans
-from docketflow.llm.word_shards import MESSAGE, Shard, is_among, pack, unpack
+from docketflow.llm.word_shards import MESSAGE, Post, Shard, is_among, unpack
 
 # A block with more occurrences than this, at any alignment, is crowded.
 _FEW = 3
 _SHARDS_PER_BUCKET = 4
+_PAGES_PER_CHAPTER = 64
 
 _ADDRESS = ["doc_id", "offset"]
 _AS_SOURCE = {"doc_id": "source_id", "offset": "source_offset"}
 _FINGERPRINT = ["key", "check"]
 
-_ALIGNMENT = pa.schema(dict.fromkeys(["shard", "doc_id", "source_id", "shift", "page"], pa.int64()))
-_PAGE = pa.schema(dict.fromkeys(["source_id", "version", "page"], pa.int64()) | {"words": "binary"})
+_HIT = pa.struct(dict.fromkeys(["doc_id", "offset", "source_offset", "length"], pa.int64()))
+_REQUEST = pa.schema(
+    dict.fromkeys(["shard", "source_id", "chapter", "first_page", "last_page"], pa.int64())
+    | {"hits": pa.list_(_HIT)}
+)
+_PAGE = pa.struct({"page": pa.int64(), "words": pa.binary()})
+_CHAPTER = pa.schema(
+    dict.fromkeys(["source_id", "version", "chapter"], pa.int64()) | {"pages": pa.list_(_PAGE)}
+)
+_EXCERPT = ["source_id", "version", "hits", "pages"]
 _REPEAT = pa.struct(dict.fromkeys(["start", "end", "source_id", "source_start"], pa.int64()))
 _RESULT = pa.schema(
     {
@@ -51,27 +61,33 @@ _RESULT = pa.schema(
     }
 )
 
+_Answers = dict[str, pd.DataFrame]
+
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, shard_bytes: int = 4 << 20
+    docs: DataFrame, min_words: int = 50, shard_bytes: int = 4 << 20, max_direct_buckets: int = 4096
 ) -> DataFrame:
     """Remove each word in a run of ``min_words`` that a document with a smaller id also holds.
 
     Returns for every input row its ``doc_id``, the remaining ``text``, ``n_words`` before removal,
     ``n_removed`` and the ``repeats`` that cover them: ``start`` and exclusive ``end`` in words, and
-    the ``source_id`` and ``source_start`` of the same words. Repeats may overlap. Runs are judged
-    on the input, not on what is left, and a kept word keeps the white space after it.
-
-    Null texts are empty. Repeats within a document, or between rows that share an id, stay. A row
-    with a null id neither loses words nor is a source. Other columns are ignored. ``shard_bytes``
-    sets the memory that a task needs, about forty times as much, and does not affect the result.
-    All steps share one shuffle of the texts.
+    the ``source_id`` and ``source_start`` of the same words. A repeat is maximal: it cannot be made
+    longer in its source. Repeats may overlap, but none lies inside another. Runs are judged on the
+    input, not on what is left, and a kept word keeps the white space after it.
+
+    Null texts are empty, and a very long one is searched whole. Repeats within a document, or
+    between rows that share an id, stay. A row with a null id neither loses words nor is a source.
+    Other columns are ignored. A task needs about forty times ``shard_bytes``, or the longest text,
+    in memory. Beyond ``max_direct_buckets``, hashes travel in bundles. Neither setting affects what
+    is removed. All steps share one shuffle of the texts.
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = total_bytes // shard_bytes + 1
-    search = _Search(min_words, buckets=shard_count // _SHARDS_PER_BUCKET + 1)
+    buckets = shard_count // _SHARDS_PER_BUCKET + 1
+    post = Post.between(shard_count, buckets, max_direct_buckets)
+    search = _Search(min_words, buckets, post)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shard_count)).alias("shard")
     texts = docs.select(shard, F.col("doc_id").cast("long"), utf8("text").alias("text"))
     shards = texts.groupBy("shard")
@@ -80,27 +96,61 @@ def remove_repeated_passages(
         paired = shards.cogroup(told.groupBy("shard"))
         return paired.applyInArrow(lambda own, rows: step(own, rows), from_arrow_schema(result))
 
-    def in_buckets(told: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return told.groupBy("bucket").applyInArrow(step, told.schema)
+    def in_buckets(told: DataFrame, step: Callable[[pa.Table], _Answers]) -> DataFrame:
+        asked = post.deliver(told, "bucket").groupBy("bucket")
+        answers = asked.applyInArrow(lambda own: post.pack("shard", **step(own)), told.schema)
+        return post.deliver(answers, "shard")
 
     probes = shards.applyInArrow(lambda own: search.probe(own), from_arrow_schema(MESSAGE))
     hits = in_buckets(probes, _look_up)
     earliest = in_buckets(in_shards(hits, search.describe_crowded, MESSAGE), _choose_earliest)
-    alignments = in_shards(hits.union(earliest), search.align, _ALIGNMENT)
-    # An ordinary join, which Spark splits where very many documents repeat one page.
-    excerpts = alignments.join(in_shards(hits, search.quote, _PAGE), ["source_id", "page"])
-    result = in_shards(excerpts, search.extend_and_cut, _RESULT)
+    requests = in_shards(hits.union(earliest), search.request, _REQUEST)
+    # An ordinary join, which Spark splits where very many shards repeat one chapter.
+    excerpts = requests.join(in_shards(hits, search.quote, _CHAPTER), ["source_id", "chapter"])
+    asked_for = F.expr("filter(pages, each -> each.page BETWEEN first_page AND last_page)")
+    result = in_shards(excerpts.withColumn("pages", asked_for), search.extend_and_cut, _RESULT)
     return result.withColumn("text", F.col("text").cast("string"))
 
 
-class _Excerpt(NamedTuple):
-    """A page of a source, whose word at ``place + shift`` faces a document's word at ``place``."""
+class _Hit(NamedTuple):
+    """Hashes say that ``length`` words from ``offset`` are those of a source from its own."""
 
+    offset: int
     source_id: int
-    version: int
-    shift: int
-    page: int
-    words: bytes
+    source_offset: int
+    length: int
+
+
+class _Repeat(NamedTuple):
+    start: int
+    end: int
+    source_id: int
+    source_start: int
+
+
+class _Source:
+    """The pages that were fetched of an earlier text, joined where they follow each other."""
+
+    def __init__(self, pages: dict[int, bytes], page_words: int) -> None:
+        self._starts: list[int] = []
+        self._stretches: list[list[bytes]] = []
+        for page, text in sorted(pages.items()):
+            if page - 1 not in pages:
+                self._starts.append(page * page_words)
+                self._stretches.append([])
+            self._stretches[-1] += text.split()
+
+    def extend(self, words: list[bytes], hit: _Hit) -> _Repeat:
+        """The longest run through the first word of a hit in which ``words`` agree with these."""
+        stretch = bisect_right(self._starts, hit.source_offset) - 1
+        before = after = 0
+        if stretch >= 0:
+            own, place = self._stretches[stretch], hit.source_offset - self._starts[stretch]
+            after = _agreeing(words, range(hit.offset, len(words)), own, range(place, len(own)))
+            if after:
+                before = _agreeing(words, range(hit.offset)[::-1], own, range(place)[::-1])
+        start, end = hit.offset - before, hit.offset + after
+        return _Repeat(start, end, hit.source_id, hit.source_offset - before)
 
 
 @dataclass(frozen=True)
@@ -109,6 +159,7 @@ class _Search:
 
     min_words: int
     buckets: int
+    post: Post
 
     @property
     def block_words(self) -> int:
@@ -120,15 +171,15 @@ class _Search:
         return 3 * self.block_words
 
     def probe(self, docs: pa.Table) -> pa.Table:
-        """All blocks, and each window's key just often enough to tell whether it is crowded."""
+        """The key of each block and window, just often enough to tell whether it is crowded."""
         shard = Shard(docs, self.buckets)
         keys = shard.keys(self.block_words)
-        blocks = shard.windows(keys, shard.starts(self.block_words, step=self.block_words))
+        blocks = self._blocks(shard, keys).groupby("key").head(_FEW)
         asked = np.sort(keys[shard.starts(self.block_words)])
         later = asked[_FEW + 1 :]
         asked = np.append(asked[: _FEW + 1], later[later != asked[: len(later)]])
         probes = pd.DataFrame({"shard": shard.number, "key": asked}, copy=False)
-        return pack(block=blocks, probe=probes)
+        return self.post.pack("bucket", block=blocks, probe=probes)
 
     def describe_crowded(self, docs: pa.Table, told: pa.Table) -> pa.Table:
         """The fingerprint of each stretch of ``min_words`` around a hit on a crowded block.
@@ -137,10 +188,11 @@ class _Search:
         """
         shard = Shard(docs, self.buckets)
         stretches = self._around_crowded(shard, shard.keys(self.block_words), told)
-        return pack(stretch=stretches.sort_values(_ADDRESS).groupby(_FINGERPRINT).head(2))
+        firsts = stretches.sort_values(_ADDRESS).groupby(_FINGERPRINT).head(2)
+        return self.post.pack("bucket", stretch=firsts)
 
-    def align(self, docs: pa.Table, told: pa.Table) -> pa.Table:
-        """The pages of earlier documents to compare each document with, and at which shift."""
+    def request(self, docs: pa.Table, told: pa.Table) -> pa.Table:
+        """The shard's hits on earlier documents, and the pages that extending them may need."""
         shard = Shard(docs, self.buckets)
         keys, places = shard.keys(self.block_words), shard.starts(self.block_words)
 
@@ -148,52 +200,95 @@ class _Search:
             sources = references.drop(columns="shard").rename(columns=_AS_SOURCE)
             # The merge is on the hashes, which are all the columns that both sides have.
             hits = windows.reset_index(names="place").merge(sources).set_index("place")
-            hits["shift"] = hits["source_offset"] - hits["offset"]
-            return hits[hits["source_id"] < hits["doc_id"]]
+            return hits[hits["source_id"] < hits["doc_id"]][[*_ADDRESS, *_AS_SOURCE.values()]]
 
         rare = unpack(told, "reference", *_ADDRESS)
         blocks = hits_on(rare, shard.windows(keys, places[is_among(keys, rare["key"])[places]]))
         earliest = unpack(told, "earliest", "check", *_ADDRESS)
         covering = self._covering(hits_on(earliest, self._around_crowded(shard, keys, told)))
-        pages = pd.concat([self._around_blocks(blocks), self._pages(covering, 0, self.min_words)])
-        return pa.Table.from_pandas(pages[_ALIGNMENT.names].drop_duplicates(), _ALIGNMENT)
+        both = [blocks.assign(length=self.block_words), covering.assign(length=self.min_words)]
+        return _table(list(self._requests(shard.number, pd.concat(both).sort_index())), _REQUEST)
 
     def quote(self, docs: pa.Table, told: pa.Table) -> pa.Table:
-        """The pages around the shard's own blocks that were hit."""
-        own = unpack(told, "hit_block", *_ADDRESS).rename(columns=_AS_SOURCE)
-        wanted = self._around_blocks(own).groupby("source_id")["page"].agg(set).to_dict()
-        sources = [(n, text) for n, text in _rows(docs, "doc_id", "text") if n in wanted]
-        pages = []
-        for source_id, text in sources:
-            # The version keeps apart different texts that share an id.
-            words, version = text.split(), xxhash.xxh3_64_intdigest(text) >> 1
-            for page in wanted[source_id]:
-                own_words = words[page * self.page_words : (page + 1) * self.page_words]
-                pages.append((source_id, version, page, b" ".join(own_words)))
-        return _table(pages, _PAGE)
+        """The pages around the shard's own blocks that were hit. It finds the crowded ones anew."""
+        shard = Shard(docs, self.buckets)
+        blocks = self._blocks(shard, shard.keys(self.block_words))
+        shared = pd.concat(unpack(told, kind)["key"] for kind in ("reference", "crowded"))
+        wanted = defaultdict(set)
+        for doc_id, offset in blocks.loc[blocks["key"].isin(shared), _ADDRESS].to_numpy().tolist():
+            edges = max(offset - self.block_words, 0), offset + 2 * self.block_words - 1
+            wanted[doc_id].update(edge // self.page_words for edge in edges)
+
+        chapters, size = [], self.page_words
+        for source_id, text in _rows(docs, "doc_id", "text"):
+            if source_id in wanted:
+                # The version keeps apart different texts that share an id.
+                words, version = text.split(), xxhash.xxh3_64_intdigest(text) >> 1
+                for chapter, numbers in groupby(sorted(wanted[source_id]), _chapter_of):
+                    pages = [(n, b" ".join(words[n * size : (n + 1) * size])) for n in numbers]
+                    chapters.append((source_id, version, chapter, pages))
+        return _table(chapters, _CHAPTER)
 
     def extend_and_cut(self, docs: pa.Table, excerpts: pa.Table) -> pa.Table:
-        """Each document without the repeats that comparing it with its excerpts brings out."""
-        by_document, rows = defaultdict(set), []
-        for doc_id, *excerpt in _rows(excerpts, "doc_id", *_Excerpt._fields):
-            by_document[doc_id].add(_Excerpt(*excerpt))
+        """Each document without the repeats that extending its hits brings out."""
+        hits, pages, sources = defaultdict(set), defaultdict(dict), defaultdict(list)
+        for source_id, version, listed, quoted in _rows(excerpts, *_EXCERPT):
+            pages[source_id, version].update(page.values() for page in quoted)
+            for hit in listed:
+                hits[hit.pop("doc_id")].add(_Hit(source_id=source_id, **hit))
+        for (source_id, _), own in sorted(pages.items()):
+            sources[source_id].append(_Source(own, self.page_words))
+
+        rows = []
         for doc_id, text in _rows(docs, "doc_id", "text"):
             words = text.split()
-            repeats = sorted(self._extend(words, sorted(by_document[doc_id])))
+            repeats = _outermost(list(self._extend(words, sorted(hits[doc_id]), sources)))
             rest, n_removed = _cut(text, repeats) if repeats else (text, 0)
             rows.append((doc_id, rest, len(words), n_removed, repeats))
         return _table(rows, _RESULT)
 
-    def _extend(self, words: list[bytes], excerpts: list[_Excerpt]) -> Iterator[tuple[int, ...]]:
-        """For each source and shift, the maximal runs of equal words that are long enough."""
-        for (source_id, _, shift), pages in groupby(excerpts, lambda excerpt: excerpt[:3]):
-            places = []
-            for *_, page, text in pages:
-                places += _equal_places(words, text.split(), page * self.page_words - shift)
-            equal = np.array(places, np.int64)
-            for run in np.split(equal, np.flatnonzero(np.diff(equal) > 1) + 1):
-                if len(run) >= self.min_words:
-                    yield run[0], run[-1] + 1, source_id, run[0] + shift
+    def _extend(
+        self, words: list[bytes], hits: list[_Hit], sources: dict[int, list[_Source]]
+    ) -> Iterator[_Repeat]:
+        """The hits that grow long enough. One that can add no word to earlier ones is left out."""
+        covered_to, compared_to = 0, defaultdict(int)
+        for hit in hits:
+            if hit.length == self.min_words and hit.offset + hit.length <= covered_to:
+                continue
+            for source in sources[hit.source_id]:
+                alignment = source, hit.source_offset - hit.offset
+                if hit.offset >= compared_to[alignment]:
+                    repeat = source.extend(words, hit)
+                    compared_to[alignment] = repeat.end
+                    if repeat.end - repeat.start >= self.min_words:
+                        covered_to = max(covered_to, repeat.end)
+                        yield repeat
+
+    def _requests(self, shard: int, hits: pd.DataFrame) -> Iterator[tuple]:
+        """Rows of ``_REQUEST`` for hits in the order of their places: one per source and chapter.
+
+        Every part of a repeat is near some hit. So none reaches beyond its *region*, the words that
+        an unbroken chain of hits may cover, and the source is needed only opposite that region.
+        """
+        places = hits.index.to_numpy()
+        opens_region = np.diff(places, prepend=-np.inf) > self.min_words + self.block_words
+        chains = pd.Series(places).groupby(opens_region.cumsum())
+        opposite = hits["source_offset"].to_numpy() - places
+        firsts = (chains.transform("min") + opposite - self.block_words).clip(0) // self.page_words
+        lasts = (chains.transform("max") + opposite + self.min_words - 1) // self.page_words
+
+        spans, listed = {}, defaultdict(list)
+        for source_id, first, last in set(zip(hits["source_id"], firsts, lasts)):
+            for chapter in range(_chapter_of(first), _chapter_of(last) + 1):
+                so_far = spans.get((source_id, chapter), (first, last))
+                spans[source_id, chapter] = min(so_far[0], first), max(so_far[1], last)
+        chapters = _chapter_of(hits["source_offset"] // self.page_words)
+        for *key, hit in zip(hits["source_id"], chapters, hits[_HIT.names].to_numpy().tolist()):
+            listed[tuple(key)].append(tuple(hit))
+        return ((shard, *key, *span, listed[key]) for key, span in spans.items())
+
+    def _blocks(self, shard: Shard, keys: np.ndarray) -> pd.DataFrame:
+        return shard.windows(keys, shard.starts(self.block_words, step=self.block_words))
 
     def _around_crowded(self, shard: Shard, keys: np.ndarray, told: pa.Table) -> pd.DataFrame:
         """Each stretch of ``min_words`` that holds a crowded block, with its fingerprint."""
@@ -208,45 +303,47 @@ class _Search:
         is_inside = (places - 1).isin(places) & (places + 1).isin(places)
         return stretches[~is_inside | (stretches["offset"] % self.min_words == 0)]
 
-    def _around_blocks(self, blocks: pd.DataFrame) -> pd.DataFrame:
-        return self._pages(blocks, -self.block_words, 2 * self.block_words)
-
-    def _pages(self, hits: pd.DataFrame, start: int, end: int) -> pd.DataFrame:
-        """Each hit with each ``page`` of a range of words, counted from its ``source_offset``."""
-        edges = ((hits["source_offset"].to_numpy() + edge).clip(0) for edge in (start, end - 1))
-        return pd.concat(hits.assign(page=edge // self.page_words) for edge in edges)
 
-
-def _look_up(bucket: pa.Table) -> pa.Table:
-    """Answer the probes of a bucket, and tell the owners of the blocks that were hit."""
+def _look_up(bucket: pa.Table) -> _Answers:
+    """Tell each shard the references of the rare blocks that it hit, and the crowded ones' keys."""
     blocks, probes = unpack(bucket, "block", *_ADDRESS), unpack(bucket, "probe")
     hits = probes[probes["key"].isin(blocks["key"])]
     occurrences = hits.groupby("key")["key"].transform("size")
-    # Every block is hit once by its own window.
+    # Every block is hit once by its own window, so its owner is told too.
     rare, crowded = hits[occurrences.between(2, _FEW)], hits[occurrences > _FEW]
-    return pack(
-        reference=rare.drop_duplicates().merge(blocks.drop(columns="shard"), on="key"),
-        crowded=crowded.drop_duplicates(),
-        hit_block=blocks[blocks["key"].isin(hits["key"][occurrences > 1])],
-    )
+    references = rare.drop_duplicates().merge(blocks.drop(columns="shard"), on="key")
+    return {"reference": references, "crowded": crowded.drop_duplicates()}
 
 
-def _choose_earliest(bucket: pa.Table) -> pa.Table:
+def _choose_earliest(bucket: pa.Table) -> _Answers:
     """Tell each shard where its shared stretches first occur."""
     stretches = unpack(bucket, "stretch", "check", *_ADDRESS)
     shared = stretches[stretches.duplicated(_FINGERPRINT, keep=False)]
     firsts = shared.sort_values(_ADDRESS).drop_duplicates(_FINGERPRINT).drop(columns="shard")
     asking = shared[["shard", *_FINGERPRINT]].drop_duplicates()
-    return pack(earliest=asking.merge(firsts, on=_FINGERPRINT))
+    return {"earliest": asking.merge(firsts, on=_FINGERPRINT)}
+
+
+def _chapter_of(page: int) -> int:
+    return page // _PAGES_PER_CHAPTER
+
+
+def _agreeing(words: list[bytes], places: range, others: list[bytes], other_places: range) -> int:
+    """For how many steps the words at ``places`` equal the others at ``other_places``."""
+    differ = map(ne, map(words.__getitem__, places), map(others.__getitem__, other_places))
+    return next(compress(count(), differ), min(len(places), len(other_places)))
 
 
-def _equal_places(words: list[bytes], others: list[bytes], start: int) -> Iterator[int]:
-    """Where ``words`` agree with ``others``, laid over them from a possibly negative ``start``."""
-    first, end = max(start, 0), max(start + len(others), 0)
-    return compress(count(first), map(eq, words[first:end], others[first - start :]))
+def _outermost(repeats: list[_Repeat]) -> list[_Repeat]:
+    """In order, and without those inside another. Of equal ones, the earliest source stays."""
+    kept = []
+    for repeat in sorted(repeats, key=lambda each: (each.start, -each.end, each)):
+        if not kept or repeat.end > kept[-1].end:
+            kept.append(repeat)
+    return kept
 
 
-def _cut(text: bytes, repeats: list[tuple[int, ...]]) -> tuple[bytes, int]:
+def _cut(text: bytes, repeats: list[_Repeat]) -> tuple[bytes, int]:
     """The text without the words of its repeats, and how many those are."""
     starts, _ = word_spans(text)
     kept = np.ones(len(starts), bool)

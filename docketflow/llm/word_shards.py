@@ -3,17 +3,27 @@
 Documents are dealt into *shards*, and hashes into *buckets*. A hash travels as a ``key`` whose high
 half is its bucket and whose low half is its *tag*. All that a shard and a bucket have to tell each
 other is packed into arrays, one row per kind of message, so a hash costs four bytes of shuffle.
+
+Among very many buckets those rows would be nearly empty. A :class:`Post` then bundles the messages
+to neighbouring receivers and sorts them apart on the way, for two more bytes a hash.
 """
 
+from dataclasses import dataclass
+from math import isqrt
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketflow.llm.texts import word_spans
 
-_FIELDS = {"tag": pa.int32(), "check": pa.int64(), "doc_id": pa.int64(), "offset": pa.int32()}
+_PAYLOAD = {"check": pa.int64(), "doc_id": pa.int64(), "offset": pa.int32()}
+# In a bundle, an entry's shard or bucket is that of its row plus its step.
+_FIELDS = {"tag": pa.int32(), "shard_step": pa.int16(), "bucket_step": pa.int16()} | _PAYLOAD
 MESSAGE = pa.schema(
     {"shard": pa.int64(), "bucket": pa.int64(), "kind": pa.string()}
     | {name: pa.list_(element) for name, element in _FIELDS.items()}
@@ -91,31 +101,76 @@ def is_among(keys: np.ndarray, wanted: pd.Series) -> np.ndarray:
     return found
 
 
-def pack(**kinds: pd.DataFrame) -> pa.Table:
-    """Rows of ``MESSAGE`` for entries that have ``shard``, ``key`` and any of its other fields."""
-    tables = [MESSAGE.empty_table()]
-    for kind, entries in kinds.items():
-        shards, keys = entries["shard"].to_numpy(), entries["key"].to_numpy()
-        routes = shards << 32 | keys >> 32
+@dataclass(frozen=True)
+class Post:
+    """Carries messages between shards and buckets, in rows for ``bundle`` receivers each."""
+
+    bundle: int = 1
+
+    @classmethod
+    def between(cls, shards: int, buckets: int, max_rows: int) -> "Post":
+        """Direct if a shard then writes at most ``max_rows`` of a kind, else in bundles.
+
+        Their size makes a task that sorts bundles apart as large as one that handles a bucket.
+        """
+        return cls(1 if buckets <= max_rows else min(isqrt(shards) + 1, np.iinfo(np.int16).max))
+
+    def pack(self, receiver: str, **kinds: pd.DataFrame) -> pa.Table:
+        """Rows of ``MESSAGE`` on their way to each ``"shard"`` or each ``"bucket"``.
+
+        The entries of a kind have ``shard``, ``key`` and any of ``check``, ``doc_id``, ``offset``.
+        """
+        tables = (self._rows(receiver, kind, entries) for kind, entries in kinds.items())
+        return pa.concat_tables([MESSAGE.empty_table(), *tables], promote_options="default")
+
+    def deliver(self, messages: DataFrame, receiver: str) -> DataFrame:
+        """The packed messages in rows that have one receiver each, and so bundle their senders."""
+        if self.bundle == 1:
+            return messages
+        (sender,) = {"shard", "bucket"} - {receiver}
+
+        def sort_apart(bundles: pa.Table) -> pa.Table:
+            kinds = {}
+            for kind in bundles["kind"].unique().to_pylist():
+                example = pc.index(bundles["kind"], kind).as_py()
+                fields = (name for name in _PAYLOAD if bundles[name][example].is_valid)
+                kinds[kind] = unpack(bundles, kind, *fields)
+            return self.pack(sender, **kinds)
+
+        bundles = messages.withColumn("senders", F.floor(F.col(sender) / self.bundle))
+        return bundles.groupBy("senders", receiver).applyInArrow(sort_apart, messages.schema)
+
+    def _rows(self, bundled: str, kind: str, entries: pd.DataFrame) -> pa.Table:
+        keys = entries["key"].to_numpy()
+        ends = {"shard": entries["shard"].to_numpy(), "bucket": keys >> 32}
+        fields = {"tag": keys.astype(np.int32)} | {n: entries[n] for n in _PAYLOAD if n in entries}
+        if self.bundle > 1:
+            steps = fields[f"{bundled}_step"] = (ends[bundled] % self.bundle).astype(np.int16)
+            ends[bundled] = ends[bundled] - steps
+        routes = ends["shard"] << 32 | ends["bucket"]
         order = routes.argsort(kind="stable")
         offsets = np.append(np.flatnonzero(np.diff(routes[order], prepend=-1)), len(order))
-        fields = {"tag": keys.astype(np.int32)} | {n: entries[n] for n in _FIELDS if n in entries}
         firsts = order[offsets[:-1]]
-        rows = {"shard": shards[firsts], "bucket": keys[firsts] >> 32}
+        rows = {name: numbers[firsts] for name, numbers in ends.items()}
         for name, values in fields.items():
             rows[name] = pa.ListArray.from_arrays(offsets, np.asarray(values)[order])
-        tables.append(pa.table(rows | {"kind": pa.repeat(kind, len(firsts))}))
-    return pa.concat_tables(tables, promote_options="default")
+        return pa.table(rows | {"kind": pa.repeat(kind, len(firsts))})
 
 
 def unpack(messages: pa.Table, kind: str, *fields: str) -> pd.DataFrame:
     """The entries of one kind, with ``shard``, ``key`` and the named fields."""
     rows = messages.filter(pc.equal(messages["kind"], kind))
     sizes = pc.list_value_length(rows["tag"]).to_numpy()
-    shards, buckets = (rows[name].to_numpy().repeat(sizes) for name in ("shard", "bucket"))
-    tags, *values = (pc.list_flatten(rows[name]).to_numpy() for name in ("tag", *fields))
-    keys = buckets << 32 | tags.view(np.uint32)
-    return pd.DataFrame({"shard": shards, "key": keys} | dict(zip(fields, values)), copy=False)
+
+    def flat(name: str) -> np.ndarray:
+        return pc.list_flatten(rows[name]).to_numpy()
+
+    def numbers(end: str) -> np.ndarray:
+        of_row, steps = rows[end].to_numpy().repeat(sizes), flat(f"{end}_step")
+        return of_row + steps if len(steps) else of_row
+
+    address = {"shard": numbers("shard"), "key": numbers("bucket") << 32 | flat("tag").view("u4")}
+    return pd.DataFrame(address | {name: flat(name) for name in fields}, copy=False)
 
 
 def _word_halves(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:

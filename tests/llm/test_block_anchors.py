@@ -1,9 +1,11 @@
 import random
+from itertools import pairwise
 
 import duckdb
+import pyarrow as pa
 import pytest
 
-from docketflow.llm import word_shards
+from docketflow.llm import block_anchors, word_shards
 from docketflow.llm.block_anchors import remove_repeated_passages
 from docketflow.llm.queries import DEDUPLICATED_PASSAGES_SQL, deduplicated_passages
 from tests.llm.corpora import ODD_TEXTS, final_plan, frame, random_words, words
@@ -21,8 +23,8 @@ def kept_words(rows, length):
     return kept
 
 
-def assert_exact(spark, rows, length, shard_bytes):
-    result = remove_repeated_passages(frame(spark, rows), length, shard_bytes).collect()
+def assert_exact(spark, rows, length, shard_bytes, **options):
+    result = remove_repeated_passages(frame(spark, rows), length, shard_bytes, **options).collect()
     assert {row.doc_id: words(row.text) for row in result} == kept_words(rows, length)
     original = {doc_id: words(text) for doc_id, text in rows}
     for row in result:
@@ -30,6 +32,10 @@ def assert_exact(spark, rows, length, shard_bytes):
         for start, end, source, source_start in row.repeats:
             assert end - start >= length and source < row.doc_id
             assert original[row.doc_id][start:end] == original[source][source_start:][: end - start]
+            own, other = [0, *original[row.doc_id], 0], [1, *original[source], 1]
+            assert own[start] != other[source_start]
+            assert own[end + 1] != other[source_start + end - start + 1]
+        assert all(a.start < b.start and a.end < b.end for a, b in pairwise(row.repeats))
     return {row.doc_id: row for row in result}
 
 
@@ -63,6 +69,32 @@ def test_a_later_holder_of_a_block_can_be_the_source(spark, earlier_holders):
     assert assert_exact(spark, rows, 50, shard_bytes=100)[9].repeats == [(0, 55, 8, 0)]
 
 
+def test_repeats_through_crowded_blocks_are_maximal(spark):
+    whole = random_words(random.Random(4), 200)
+    rows = [(0, " ".join(whole[:124])), *((n, " ".join(whole)) for n in range(1, 10))]
+    result = assert_exact(spark, rows, 50, shard_bytes=3000)
+    assert [result[n].repeats for n in range(2, 10)] == [[(0, 200, 1, 0)]] * 8
+
+
+def test_bundled_messages_find_the_same_in_a_patchwork_of_passages(spark, monkeypatch):
+    monkeypatch.setattr(block_anchors, "_PAGES_PER_CHAPTER", 2)
+    chance = random.Random(5)
+    texts = [random_words(chance, 150)]
+    for _ in range(120):
+        patches = (chance.choice(texts)[chance.randrange(40) :] for _ in range(3))
+        borrowed = [word for patch in patches for word in patch[: chance.randrange(90)]]
+        texts.append(random_words(chance, chance.randrange(40)) + borrowed)
+    rows = list(zip(chance.sample(range(500), len(texts)), map(" ".join, texts)))
+    assert_exact(spark, rows, 9, shard_bytes=2000, max_direct_buckets=1)
+
+
+def test_a_hot_block_sends_a_few_entries_per_shard():
+    block = " ".join(random_words(random.Random(6), 25)).encode()
+    docs = pa.Table.from_pylist([{"shard": 0, "doc_id": n, "text": block} for n in range(20_000)])
+    told = block_anchors._Search(50, buckets=10, post=word_shards.Post()).probe(docs)
+    assert [len(word_shards.unpack(told, kind)) for kind in ("block", "probe")] == [3, 4]
+
+
 def test_colliding_keys_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(word_shards, "_rolling", lambda hashes, length: 0 * hashes[length - 1 :])
     rows = [(doc_id, f"a b {doc_id} c") for doc_id in range(6)]

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docketflow.llm.texts import word_spans
-from docketflow.llm.word_shards import Shard, is_among, pack, unpack
+from docketflow.llm.word_shards import Post, Shard, is_among, unpack
 
 # Words that differ only in a zero byte, or just before or after their 8th and 16th byte.
 WORDS = [b"a", b"a\0", *(b"x" * size + end for size in (7, 8, 15, 16) for end in (b"a", b"b"))]
@@ -54,6 +54,18 @@ def test_keys_that_share_their_low_bits_are_told_apart():
 
 def test_entries_travel_in_one_row_per_shard_and_bucket():
     entries = [(1, 2**32 - 1, 7), (0, 2**32 + 4, 8), (1, 3, 9)]
-    told = pack(hit=pd.DataFrame(entries, columns=["shard", "key", "doc_id"]))
+    told = Post().pack("bucket", hit=pd.DataFrame(entries, columns=["shard", "key", "doc_id"]))
     assert told.num_rows == 2
     assert sorted(unpack(told, "hit", "doc_id").itertuples(index=False)) == sorted(entries)
+
+
+def test_a_shards_messages_stay_level_as_the_corpus_grows():
+    chance, sizes = np.random.default_rng(1), []
+    for shards in (128, 16_000, 250_000, 25_000_000):
+        keys = chance.integers(shards // 4 << 32, size=700_000)
+        post = Post.between(shards, shards // 4, max_rows=4096)
+        told = post.pack("bucket", probe=pd.DataFrame({"shard": shards - 1, "key": keys}))
+        assert np.array_equal(np.sort(unpack(told, "probe")["key"]), np.sort(keys))
+        assert told.num_rows <= 4096
+        sizes.append(told.nbytes)
+    assert max(sizes) < 1.6 * min(sizes)
