@@ -6,6 +6,7 @@ vocabulary's meaning. The merging is that of :mod:`docketflow.llm.merge_tree`.
 """
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice, zip_longest
@@ -20,6 +21,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from docketflow.llm.merge_tree import NO_SYMBOL, MergeTable
 from docketflow.llm.texts import utf8
 
+DEFAULT_VOCABULARY = "word_bpe_49k.json"
+
 # A task encodes about this much text at a time, and merges each distinct piece in it once.
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _ID_BYTES_AT_ONCE = 1 << 20
@@ -34,10 +37,12 @@ class Vocabulary:
     """A vocabulary file, read once and then sent to the tasks with the job.
 
     Pieces must not reach from one word into the next, as holds for the GPT-2 and CLIP families.
-    Options that would change the merging raise ``ValueError``.
+    Options that would change the merging raise ``ValueError``. Without a ``path``, the default one
+    is read from the folder that the variable ``TOKENIZER_DIR`` names.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str = "") -> None:
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         tokenizer = Tokenizer.from_file(path)
         declared = json.loads(tokenizer.to_str())
         model, added = declared["model"], declared["added_tokens"]

@@ -1,17 +1,29 @@
 """Batching by length, with the bucket boundaries that waste the least padding."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from docketflow.functions.columns import ColumnOrName, as_column
-from docketflow.llm.texts import document_key, words_of
-from docketflow.operators.ordered import position, running
+from docketflow.llm.texts import words_of
+from docketflow.operators.ordered import running, total
 from docketflow.session import checkpoint
 
+# What tells sequences apart. The `version` is a hash of the document, whose id may not be unique.
+_SEQUENCE = ["doc_id", "version", "token_start"]
+_CUT = pa.schema(dict.fromkeys([*_SEQUENCE, "n_tokens"], pa.int64()) | {"ids": pa.binary()})
+_PADDED = "input_ids array<int>, attention_mask array<boolean>"
+# A bucket is put in order in slices of about this many tokens.
+_TOKENS_PER_SLICE = 1 << 20
+_SEQUENCES_AT_ONCE = 256
+
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The at most ``buckets`` lengths to pad to that minimise padding, in ascending order.
@@ -46,6 +58,7 @@ def batch_by_length(
 ) -> DataFrame:
     """Assign every token of every document to a padded batch of at most ``token_budget`` tokens.
 
+    This plans the batches from lengths alone; :func:`pack_token_ids` also fills them.
     ``n_tokens`` gives a document's length, such as the size of its token ids; only without it is a
     ``text`` needed, whose words are then counted. A document beyond ``max_length`` becomes several
     sequences. Each row of the result is a sequence: ``doc_id``, ``token_start``, ``n_tokens``, its
@@ -58,44 +71,129 @@ def batch_by_length(
 
     The histogram covers all documents and has at most ``max_length`` entries.
     """
-    if not (0 < max_length <= token_budget and buckets > 0):
-        raise ValueError("expected 0 < max_length <= token_budget and at least one bucket")
+    _check(max_length, buckets, token_budget)
     length = F.size(words_of("text")) if n_tokens is None else as_column(n_tokens)
-    key = document_key() if "text" in docs.columns else F.struct("doc_id").alias("key")
-    measured = docs.select(key, F.greatest(length.cast("long"), F.lit(0)).alias("total"))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max_length))
-    sequences = checkpoint(
-        measured.distinct()
-        .withColumn("token_start", F.explode(starts))
-        .withColumn("n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(max_length)))
+    version = F.xxhash64("text") if "text" in docs.columns else F.lit(0)
+    measured = docs.select("doc_id", version.alias("version"), length.cast("long").alias("total"))
+    count = F.greatest("total", F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(max_length))
+    sequences = measured.withColumn("token_start", F.explode(starts)).select(
+        "doc_id",
+        F.xxhash64("version", count).alias("version"),
+        "token_start",
+        F.least(count - F.col("token_start"), F.lit(max_length)).alias("n_tokens"),
     )
+    return _assign(sequences, buckets, token_budget, seed)
+
+
+def pack_token_ids(
+    encoded: DataFrame,
+    max_length: int = 4096,
+    buckets: int = 16,
+    token_budget: int = 65536,
+    seed: int = 0,
+    pad_id: int = 0,
+) -> DataFrame:
+    """The batches of :func:`batch_by_length`, filled with each document's ``token_ids``.
+
+    Every sequence also has its ``input_ids``, padded with ``pad_id`` to its ``padded_length``, and
+    an ``attention_mask`` that is true for its own tokens. A document's sequences, in the order of
+    ``token_start``, give back all its ids however many they are. The ids are shuffled once, two
+    bytes each where that holds them, and come out in long runs of consecutive batches and slots.
+
+    Null ids are left out. A document without any has one row with empty arrays and no batch.
+    Repeated rows count once, and columns other than ``doc_id`` and ``token_ids`` are ignored.
+    """
+    _check(max_length, buckets, token_budget)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = zip(batch["doc_id"].to_pylist(), batch["token_ids"])
+            rows = dict.fromkeys(row for own in documents for row in _cut(*own, max_length))
+            yield pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_CUT)))
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SEQUENCES_AT_ONCE):
+                yield _padded(batch.slice(start, _SEQUENCES_AT_ONCE), pad_id)
+
+    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
+    documents = encoded.select(F.col("doc_id").cast("long"), ids)
+    sequences = documents.mapInArrow(cut, from_arrow_schema(_CUT))
+    placed = _assign(sequences, buckets, token_budget, seed)
+    schema = StructType(placed.drop("ids").schema.fields + StructType.fromDDL(_PADDED).fields)
+    return placed.mapInArrow(pad, schema)
+
+
+def _check(max_length: int, buckets: int, token_budget: int) -> None:
+    if not (0 < max_length <= token_budget and buckets > 0):
+        raise ValueError("expected 0 < max_length <= token_budget and at least one bucket")
+
+
+def _assign(sequences: DataFrame, buckets: int, token_budget: int, seed: int) -> DataFrame:
+    """Each distinct sequence with its bucket, padded length, batch and slot."""
+    sequences = checkpoint(sequences)
     filled = sequences.where("n_tokens > 0")
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
+    lengths = checkpoint(filled.select(*_SEQUENCE, "n_tokens").distinct())
+    histogram = dict(lengths.groupBy("n_tokens").count().collect())
 
     boundaries = optimal_boundaries(histogram, buckets)
     capacities = [token_budget // boundary for boundary in boundaries]
     sizes = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values()))
     first_batches = [0, *accumulate(-(-int(n) // room) for n, room in zip(sizes, capacities))]
+    slices = [int(n) * length // _TOKENS_PER_SLICE + 1 for n, length in zip(sizes, boundaries)]
 
+    # A bucket is ordered by a hash. Equal ranges of that hash are therefore even slices of it, and
+    # a sequence's place follows from its rank in its slice and the counts of the slices before.
     bucket = F.size(F.filter(_longs(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    shuffled = F.xxhash64(F.lit(seed), "key", "token_start")
-    ranked = running(
-        filled.withColumns({"bucket": bucket, "shuffled": shuffled}),
-        ["bucket"],
-        ["shuffled", "key", "total", "token_start"],
-        place=position(),
-    )
-    before, capacity = F.col("place") - 1, F.get(_longs(capacities), "bucket")
-    sequence = ["key.doc_id", "token_start", "n_tokens"]
-    batched = ranked.select(
-        *sequence,
+    shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_SEQUENCE), 11) / 2.0**53
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        own = F.floor(F.col("shuffled") * F.get(_longs(slices), "bucket"))
+        return rows.withColumns({"bucket": bucket, "shuffled": shuffled}).withColumn("slice", own)
+
+    counts = sliced(lengths).groupBy("bucket", "slice").count()
+    ends = running(counts, ["bucket"], ["slice"], end=total("count"))
+    in_slice = Window.partitionBy("bucket", "slice").orderBy("shuffled", *_SEQUENCE)
+    ranks = {
+        "before": F.col("end") - F.col("count") + F.dense_rank().over(in_slice) - 1,
+        "is_repeat": F.row_number().over(in_slice) > F.rank().over(in_slice),
+    }
+    ranked = sliced(filled).join(ends, ["bucket", "slice"]).withColumns(ranks)
+
+    before, capacity = F.col("before"), F.get(_longs(capacities), "bucket")
+    batched = ranked.where("NOT is_repeat").select(
+        *sequences.columns,
         "bucket",
         F.get(_longs(boundaries), "bucket").alias("padded_length"),
         (F.get(_longs(first_batches), "bucket") + F.floor(before / capacity)).alias("batch_id"),
         (before % capacity).alias("slot"),
     )
-    empty = sequences.where("n_tokens = 0").select(*sequence)
-    return batched.unionByName(empty, allowMissingColumns=True)
+    empty = sequences.where("n_tokens = 0").distinct()
+    return batched.unionByName(empty, allowMissingColumns=True).drop("version")
+
+
+def _cut(doc_id: int | None, token_ids: pa.ListScalar, max_length: int) -> Iterator[tuple]:
+    """A document's rows of ``_CUT``, with the ids as bytes."""
+    ids = token_ids.values.drop_null().to_numpy()
+    version = xxhash.xxh3_64_intdigest(ids) >> 1
+    packed = ids.astype("<i4" if (ids >> 16).any() else "<u2")
+    for start in range(0, max(len(ids), 1), max_length):
+        own = packed[start : start + max_length]
+        yield doc_id, version, start, len(own), own.tobytes()
+
+
+def _padded(rows: pa.RecordBatch, pad_id: int) -> pa.RecordBatch:
+    offsets = np.append(0, rows["padded_length"].fill_null(0).to_numpy().cumsum())
+    ids, mask = np.full(offsets[-1], pad_id, np.int32), np.zeros(offsets[-1], bool)
+    for start, count, packed in zip(offsets, rows["n_tokens"].to_pylist(), rows["ids"].to_pylist()):
+        own = slice(start, start + count)
+        ids[own] = np.frombuffer(packed, "<u2" if len(packed) == 2 * count else "<i4")
+        mask[own] = True
+    rows = rows.drop_columns("ids")
+    for name, values in (("input_ids", ids), ("attention_mask", mask)):
+        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return rows
 
 
 def _longs(values: list[int]) -> Column:

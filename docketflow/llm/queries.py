@@ -1,7 +1,5 @@
 """Each operator applied to a whole table of a corpus folder, with its production settings."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from docketflow.llm.block_anchors import remove_repeated_passages
 from docketflow.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from docketflow.llm.filter_audit import audit_orders, count_failures, standard_rules
 from docketflow.llm.language_id import LanguageIdentifier
-from docketflow.llm.length_buckets import batch_by_length
+from docketflow.llm.length_buckets import pack_token_ids
 from docketflow.llm.line_chunks import remove_repeated_chunks
 from docketflow.llm.line_rules import judge_quality
 from docketflow.llm.manifest import LEAF_FIELDS, build_manifest, fold_witness, leaf_hash
@@ -22,7 +20,6 @@ from docketflow.llm.tables import is_held_out, read_corpus, training_labels
 from docketflow.llm.texts import words_of
 
 MIN_QUALITY_SCORE = 0.3
-DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +39,9 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
 
 
-def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in batches of like length, counted in words."""
-    return batch_by_length(read_corpus(spark, data_dir))
+def length_batches(spark: SparkSession, data_dir: str, vocabulary_path: str = "") -> DataFrame:
+    """Every document's BPE token ids, padded and masked, in batches of like length."""
+    return pack_token_ids(encode_texts(read_corpus(spark, data_dir), Vocabulary(vocabulary_path)))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +70,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str = "") -> DataFrame:
-    """Each document's number of BPE tokens, with digests of their ids and of their decoded text.
-
-    The default vocabulary lies in the folder that the variable ``TOKENIZER_DIR`` names.
-    """
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    vocabulary = Vocabulary(path)
+    """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
+    vocabulary = Vocabulary(vocabulary_path)
     encoded = encode_texts(read_corpus(spark, data_dir), vocabulary)
     written_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decode_tokens(encoded, vocabulary).select(

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from docketflow.llm import bpe
 from docketflow.llm.merge_tree import NO_SYMBOL, MergeTable, SegmentTrees
-from docketflow.llm.queries import DEFAULT_VOCABULARY, token_round_trip
+from docketflow.llm.queries import token_round_trip
 from tests.llm.corpora import ODD_TEXTS, frame, sample_texts
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -51,7 +51,7 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first():
         assert merged[merged != NO_SYMBOL].tolist() == expected
 
 
-@pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, BYTE_VOCABULARY])
+@pytest.mark.parametrize("name", [bpe.DEFAULT_VOCABULARY, BYTE_VOCABULARY])
 def test_random_unicode_is_encoded_and_decoded_as_by_the_library(name):
     chance = random.Random(3)
     ours, theirs = bpe.Vocabulary(path_of(name)), Tokenizer.from_file(path_of(name))
@@ -93,7 +93,7 @@ def test_options_that_change_the_merging_are_refused(tmp_path):
 
 
 def test_the_report_on_sample_documents(spark, samples):
-    theirs, expected = Tokenizer.from_file(path_of(DEFAULT_VOCABULARY)), []
+    theirs, expected = Tokenizer.from_file(path_of(bpe.DEFAULT_VOCABULARY)), []
     for doc_id, text in sample_texts(samples / "sf0.001"):
         ids = theirs.encode(text, add_special_tokens=False).ids
         written = " ".join(map(str, ids)), theirs.decode(ids, skip_special_tokens=False)
