@@ -3,63 +3,98 @@
 A vector is represented by its nearest pivots, in order. Vectors that are near each other see the
 pivots in nearly the same order, so the Spearman footrule between two orders stands in for their
 distance. Each shard of the index keeps one posting list per pivot. A query reads only the lists of
-its own nearest pivots, ranks the shard by footrule and reranks the best by their exact cosine.
+its own nearest pivots, ranks the rows found there by footrule and reranks the best by exact cosine.
+
+Shards belong to *regions*, and a query visits the shards of its regions only. The vectors of each
+length are a region. A *routed* index cuts those up further, by nearest pivot: on clustered vectors
+a query then skips nearly all of the index, while evenly spread ones have neighbours everywhere.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from docketflow.session import checkpoint
 
-# This many vectors are compared with all pivots at a time.
-_ROWS_AT_ONCE = 512
+# This many vectors are compared with all pivots, or with a whole shard, at a time.
+_ROWS_AT_ONCE = 256
 # A shard, or a block of queries, holds about this many components and pivots at most.
 _NUMBERS_PER_PART = 1 << 23
 # Within that bound, a table is cut into this many parts, unless they would be too small.
 _WANTED_PARTS, _MIN_PART_ROWS = 16, 8192
+# The commonest lengths get pivots. The vectors of any further length are compared exactly.
+_LENGTHS_WITH_PIVOTS = 8
+_ANY_PIVOT = -1
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# A vector length and a nearest pivot, or `_ANY_PIVOT`.
+Cell = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit ``pivots``, and ``entries``: ``vec_id``, ``embedding``, ``nearest`` and ``shard``."""
+    """The unit ``pivots`` of each length, the region of each cell and the ``shards`` of a region.
 
-    pivots: np.ndarray
+    ``entries`` has ``vec_id``, ``embedding``, ``nearest``, ``region`` and ``shard``.
+    """
+
+    pivots: Mapping[int, np.ndarray]
+    regions: Mapping[Cell, int]
+    shards: Mapping[int, int]
     entries: DataFrame
-    shards: int
+    routed: bool
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, pivots: int = 4096, prefix: int = 32, shard_rows: int | None = None
+        cls,
+        vectors: DataFrame,
+        pivots: int = 4096,
+        prefix: int = 32,
+        shard_rows: int | None = None,
+        routed: bool = False,
     ) -> "PermutationIndex":
         """Index every row of ``vec_id`` and ``embedding`` under its ``prefix`` nearest pivots.
 
-        The pivots are a sample of at most ``pivots`` distinct vectors, chosen by hash; nothing else
-        is collected. Rows are dealt by id into shards of about ``shard_rows``, so a common vector
-        crowds none of them. The default is that of :func:`part_rows`.
+        Vectors of different lengths have no cosine, so each length is indexed and searched apart.
+        Its pivots are a sample of at most ``pivots`` distinct vectors, chosen by hash; only those
+        and a count per cell are collected. A region's rows are dealt by id into shards of about
+        ``shard_rows``, by default :func:`part_rows`, so a common vector crowds none of them.
 
-        Rows take no part if their id is null, if their vector is null, zero or holds a null or
-        non-finite component, or if its length is not the most common one. Repeated rows count once.
-        Other columns are ignored.
+        Rows take no part if their id is null, or if their vector is null, zero or holds a null or
+        non-finite component. Repeated rows count once. Other columns are ignored.
         """
-        usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        length, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("embedding") == length)
-
-        chosen = _matrix(_sample(usable, pivots), length)
-        chosen /= np.linalg.norm(chosen, axis=1, keepdims=True)
-
-        shards = max(1, ceil(size / (shard_rows or part_rows(size, length + prefix))))
-        entries = _with_nearest_pivots(usable, chosen, prefix)
-        shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-        return cls(chosen, checkpoint(entries.withColumn("shard", shard)), shards)
+        usable, length = _usable(vectors), F.size("embedding").alias("length")
+        sizes = Counter(dict(sorted(usable.groupBy(length).count().collect())))
+        commonest = (own for own, _ in sizes.most_common(_LENGTHS_WITH_PIVOTS))
+        chosen = {own: _sample(usable, own, pivots) for own in commonest}
+
+        first = F.coalesce(F.get("nearest", 0), F.lit(_ANY_PIVOT)) if routed else F.lit(_ANY_PIVOT)
+        placed = checkpoint(_with_nearest_pivots(usable, chosen, prefix))
+        placed = placed.select("*", length, first.alias("pivot"))
+        counts = {(own, _ANY_PIVOT): size for own, size in sizes.items()}
+        if routed:
+            by_cell = placed.groupBy("length", "pivot").count()
+            counts = {(own, pivot): size for own, pivot, size in by_cell.collect()}
+
+        regions, shards = {}, {}
+        for own, size in sizes.items():
+            room = shard_rows or part_rows(size, own + prefix)
+            order = _near_together(chosen[own]) if routed and own in chosen else [_ANY_PIVOT]
+            for cells in _filled([(own, pivot) for pivot in order], counts, room):
+                regions |= dict.fromkeys(cells, len(shards))
+                shards[len(shards)] = ceil(sum(counts[cell] for cell in cells) / room)
+        table = [(*cell, region, shards[region]) for cell, region in regions.items()]
+        entries = _looked_up(placed, table, "length int, pivot int, region int, shards long")
+        entries = entries.select("vec_id", "embedding", "nearest", "region", _dealt("shard"))
+        return cls(chosen, regions, shards, entries, routed)
 
     def search(
         self,
@@ -69,6 +104,7 @@ class PermutationIndex:
         rerank_share: float = 0.1,
         min_reranked: int = 128,
         block_rows: int | None = None,
+        probes: int | None = 8,
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -76,27 +112,39 @@ class PermutationIndex:
         its own id. ``score`` is the exact cosine in double precision, and ties go to the smaller
         id. An id with several vectors, on either side, counts once, by its best.
 
-        A query reads the lists of its ``prefix`` nearest pivots. In every shard it reranks the best
-        ``rerank_share`` by footrule, at least ``min_reranked`` and with all ties, so recall does
-        not fall as the index grows. A share of 1 makes the search exact. A task holds one shard and
-        one block of about ``block_rows`` queries, and returns only ``k`` rows for each query.
+        In a routed index a query visits the regions of its ``probes`` nearest pivots, or with
+        ``None`` all of its length. In a shard it reads the lists of its ``prefix`` nearest pivots
+        and reranks the best ``rerank_share`` by footrule, at least ``min_reranked`` and with all
+        ties. All regions and a share of 1 make the search exact. A task holds one shard and one
+        block of about ``block_rows`` queries, and returns only ``k`` rows for each query.
         """
-        pivot_count, length = self.pivots.shape
-        usable = _usable(queries).where(F.size("embedding") == length)
-        asked = checkpoint(_with_nearest_pivots(usable, self.pivots, prefix))
-        size = asked.count()
-        blocks = max(1, ceil(size / (block_rows or part_rows(size, length + prefix))))
-        asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        described = _with_nearest_pivots(_usable(queries), self.pivots, prefix)
+        asked = checkpoint(self._with_regions(described, probes))
+        sizes = asked.groupBy("region", F.size("embedding")).count().collect()
+        table = [
+            (region, self.shards[region], ceil(n / (block_rows or part_rows(n, length + prefix))))
+            for region, length, n in sizes
+        ]
+
+        def in_tiles(rows: DataFrame, own: Column, other: str) -> GroupedData:
+            sized = _looked_up(rows, table, "region int, shards long, blocks long")
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+            tiled = sized.select("vec_id", "embedding", "nearest", "region", own, every)
+            return tiled.groupBy("region", "shard", "block")
 
         def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
             if not entries.num_rows or not block.num_rows:
                 return _MATCH.empty_table()
-            shortlist = max(k, min_reranked, ceil(rerank_share * entries.num_rows))
-            return _Shard(entries, length, pivot_count).search(block, k, shortlist)
+            least = max(k, min_reranked)
+            most = max(least, ceil(rerank_share * entries.num_rows))
+            return _Shard(entries).search(block, k, least, most)
 
-        entries = _to_every(self.entries, "block", blocks).groupBy("shard", "block")
-        tiles = entries.cogroup(_to_every(asked, "shard", self.shards).groupBy("shard", "block"))
+        shards = in_tiles(self.entries, F.col("shard"), "block")
+        tiles = shards.cogroup(in_tiles(asked, _dealt("block"), "shard"))
         found = tiles.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+        if len(self.shards) > 1:
+            # The vectors of one id meet in a shard only within a region.
+            found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -107,11 +155,23 @@ class PermutationIndex:
         The truth comes from the cosine to every row. It is 1 if there is nothing to find.
         """
         found = self.search(queries, k, **options).select("query_id", "vec_id", "rank")
-        truth = self.search(queries, k, rerank_share=1).select("query_id", "vec_id")
+        truth = self.search(queries, k, rerank_share=1, probes=None).select("query_id", "vec_id")
         compared = truth.join(found, ["query_id", "vec_id"], "left")
         hits, wanted = compared.agg(F.count("rank"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
+    def _with_regions(self, queries: DataFrame, probes: int | None) -> DataFrame:
+        """Each query once for each ``region`` that it visits."""
+        measured = queries.withColumn("length", F.size("embedding"))
+        if not self.routed or probes is None:
+            table = {(length, region) for (length, _), region in self.regions.items()}
+            return _looked_up(measured, sorted(table), "length int, region int").drop("length")
+        cells = F.array_append(F.slice("nearest", 1, probes), _ANY_PIVOT)
+        table = [(*cell, region) for cell, region in self.regions.items()]
+        probing = measured.withColumn("pivot", F.explode(cells))
+        visits = _looked_up(probing, table, "length int, pivot int, region int")
+        return visits.drop("length", "pivot").distinct()
+
 
 def part_rows(size: int, width: int) -> int:
     """How many of ``size`` rows, of ``width`` numbers each, go into one shard or block of queries.
@@ -127,45 +187,85 @@ class InvertedFile:
 
     def __init__(self, nearest: np.ndarray, pivot_count: int) -> None:
         self._size, self._prefix = nearest.shape
-        order = nearest.argsort(axis=None)
-        self._rows, self._positions = np.divmod(order, self._prefix)
-        self._starts = nearest.ravel()[order].searchsorted(np.arange(pivot_count + 1))
+        rows, positions = np.divmod(nearest.argsort(axis=None), self._prefix)
+        self._lengths = np.bincount(nearest.ravel(), minlength=pivot_count)
+        cuts = self._lengths.cumsum()
+        self._rows, self._positions = np.split(rows, cuts), np.split(positions.astype("i4"), cuts)
 
     def footrule(self, query: np.ndarray) -> np.ndarray:
         """For each row, how far its pivots are in total from their positions in ``query``.
 
-        A pivot that the query lacks counts as standing just beyond both prefixes. Every row starts
-        as if that held for all its pivots, and each posting read corrects one of them.
+        A pivot that the query lacks counts as standing just beyond both prefixes.
         """
-        beyond = max(len(query), self._prefix)
-        starts, sizes = self._starts[query], self._starts[query + 1] - self._starts[query]
-        postings = np.arange(sizes.sum()) + (starts - (sizes.cumsum() - sizes)).repeat(sizes)
-        own, asked = self._positions[postings], np.arange(len(query)).repeat(sizes)
-        saved = np.bincount(self._rows[postings], beyond - own - abs(asked - own), self._size)
-        return (beyond - np.arange(self._prefix)).sum() - saved
+        return (max(len(query), self._prefix) - np.arange(self._prefix)).sum() - self._saved(query)
+
+    def nearest_rows(self, query: np.ndarray, count: int) -> np.ndarray:
+        """Of the rows in the query's lists, the ``count`` of least footrule, with all ties."""
+        saved = self._saved(query)
+        rows = np.flatnonzero(saved > 0)
+        if len(rows) <= count:
+            return rows
+        saved = saved[rows].astype("i4")
+        return rows[saved >= np.partition(saved, -count)[-count]]
+
+    def _saved(self, query: np.ndarray) -> np.ndarray:
+        """By how much the query's lists put each row below the footrule of one that is in none."""
+        pivots = query.tolist()
+        rows = np.concatenate([self._rows[pivot] for pivot in pivots])
+        own = np.concatenate([self._positions[pivot] for pivot in pivots])
+        asked = np.arange(len(query), dtype="i4").repeat(self._lengths[query])
+        return np.bincount(rows, max(len(query), self._prefix) - own - abs(asked - own), self._size)
 
 
 class _Shard:
-    """The vectors of one shard with their inverted file."""
+    """The vectors of one shard, which all have the same length."""
 
-    def __init__(self, entries: pa.Table, length: int, pivot_count: int) -> None:
-        self._ids, self._vectors, nearest = _arrays(entries, length)
+    def __init__(self, entries: pa.Table) -> None:
+        self._ids, self._vectors, self._nearest = _arrays(entries)
         self._norms = np.linalg.norm(self._vectors, axis=1)
-        self._file = InvertedFile(nearest, pivot_count)
-
-    def search(self, queries: pa.Table, k: int, shortlist: int) -> pa.Table:
+        self._rough = _unit(self._vectors).astype(np.float32)
+        # The best rows may be the query's own, or further vectors of an id that is found already.
+        self._spare = len(self._ids) - len(np.unique(self._ids)) + 1
+
+    def search(self, queries: pa.Table, k: int, least: int, most: int) -> pa.Table:
+        """The ``k`` best ids for each query, among ``least`` to ``most`` rows of its choice."""
+        query_ids, vectors, nearest = _arrays(queries)
+        shortlists = self._shortlists(_unit(vectors).astype(np.float32), nearest, least, most)
         matches = []
-        for query_id, vector, nearest in zip(*_arrays(queries, self._vectors.shape[1])):
-            rows = np.flatnonzero(self._ids != query_id)
-            distances = self._file.footrule(nearest)[rows]
-            if len(rows) > shortlist:
-                rows = rows[distances <= np.partition(distances, shortlist - 1)[shortlist - 1]]
-            ids, scores = self._rerank(rows, vector, k)
+        for query_id, vector, (rows, estimates) in zip(query_ids, vectors, shortlists):
+            rows = self._contenders(rows, estimates, k)
+            ids, scores = self._rerank(rows[self._ids[rows] != query_id], vector, k)
             matches.append((np.full(len(ids), query_id), ids, scores))
         found = pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCH)
         pairs = found.group_by(["query_id", "vec_id"], use_threads=False)
         return pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
 
+    def _shortlists(
+        self, queries: np.ndarray, nearest: np.ndarray, least: int, most: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the rows to rerank and their cosines in single precision."""
+        every = np.arange(len(self._ids))
+        if most + self._spare >= len(every) or not nearest.size:
+            for start in range(0, len(queries), _ROWS_AT_ONCE):
+                cosines = queries[start : start + _ROWS_AT_ONCE] @ self._rough.T
+                yield from ((every, own) for own in cosines)
+            return
+        postings = InvertedFile(self._nearest, nearest.max() + 1)
+        for query, pivots in zip(queries, nearest):
+            rows = postings.nearest_rows(pivots, most + self._spare)
+            if len(rows) < least + self._spare:
+                yield every, self._rough @ query
+            else:
+                yield rows, self._rough.take(rows, axis=0) @ query
+
+    def _contenders(self, rows: np.ndarray, estimates: np.ndarray, k: int) -> np.ndarray:
+        """The rows that may be among the best, allowing for the rounding of single precision."""
+        count = k + self._spare
+        if len(rows) <= count:
+            return rows
+        rounding = (self._rough.shape[1] + 4) * np.finfo(np.float32).eps
+        return rows[estimates >= np.partition(estimates, -count)[-count] - rounding]
+
     def _rerank(self, rows: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         # Unlike a matrix product, this sums every row in the same order: equal vectors tie exactly.
         dots = (self._vectors[rows] * vector).sum(axis=1)
@@ -185,39 +285,83 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.ListArray:
+def _sample(vectors: DataFrame, length: int, size: int) -> np.ndarray:
     """The ``size`` distinct vectors of least hash. Of all others only the hash is shuffled."""
-    hashed = vectors.select(F.xxhash64("embedding").alias("hash"), "embedding")
+    own = vectors.where(F.size("embedding") == length)
+    hashed = own.select(F.xxhash64("embedding").alias("hash"), "embedding")
     least = hashed.select("hash").distinct().orderBy("hash").limit(size)
     chosen = hashed.join(F.broadcast(least), "hash", "left_semi").distinct()
-    return chosen.orderBy("hash", "embedding").limit(size).toArrow()["embedding"].combine_chunks()
+    table = chosen.orderBy("hash", "embedding").limit(size).toArrow()
+    return _unit(_matrix(table["embedding"].combine_chunks(), length))
 
 
-def _to_every(rows: DataFrame, name: str, count: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long"))))
+def _near_together(pivots: np.ndarray) -> Iterator[int]:
+    """A walk that always goes on to the nearest pivot left, and so takes clusters one by one."""
+    is_left, current = np.ones(len(pivots), bool), 0
+    for _ in pivots:
+        yield current
+        is_left[current] = False
+        current = int(np.where(is_left, pivots @ pivots[current], -np.inf).argmax())
 
 
-def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    prefix = min(prefix, len(pivots))
+def _filled(cells: list[Cell], counts: Mapping[Cell, int], room: int) -> Iterator[list[Cell]]:
+    """The cells that have rows, in runs of at most ``room`` rows unless one cell is larger."""
+    run, rows = [], 0
+    for cell in filter(counts.__contains__, cells):
+        if run and rows + counts[cell] > room:
+            yield run
+            run, rows = [], 0
+        run.append(cell)
+        rows += counts[cell]
+    yield run
 
+
+def _looked_up(rows: DataFrame, table: list[tuple], schema: str) -> DataFrame:
+    """Join on the columns in common with a table that has at most one row per pivot or length."""
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    small = rows.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(table, fields)))
+    return rows.join(F.broadcast(small), [name for name in small.columns if name in rows.columns])
+
+
+def _dealt(part: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(f"{part}s")).alias(part)
+
+
+def _with_nearest_pivots(
+    vectors: DataFrame, pivots: Mapping[int, np.ndarray], prefix: int
+) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows if prefix else 0, _ROWS_AT_ONCE):
-                rows = batch.slice(start, _ROWS_AT_ONCE)
-                distances = -_matrix(rows["embedding"], pivots.shape[1]) @ pivots.T
-                nearest = distances.argpartition(prefix - 1, axis=1)[:, :prefix]
-                order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1)
-                ordered = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                yield rows.append_column("nearest", pa.array(list(ordered)))
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                alike = batch.filter(lengths == length)
+                own = pivots.get(length, np.zeros((0, length)))
+                for start in range(0, alike.num_rows, _ROWS_AT_ONCE):
+                    rows = alike.slice(start, _ROWS_AT_ONCE)
+                    nearest = _nearest_pivots(_matrix(rows["embedding"], length), own, prefix)
+                    yield rows.append_column("nearest", pa.array(list(nearest)))
 
     schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, nearest array<int>"
     return vectors.distinct().mapInArrow(describe, schema)
 
 
-def _arrays(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
+    if not len(pivots):
+        return np.zeros((len(vectors), 0), np.int32)
+    distances, prefix = -vectors @ pivots.T, min(prefix, len(pivots))
+    nearest = distances.argpartition(prefix - 1, axis=1)[:, :prefix]
+    order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1)
+    return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+
+
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids, vectors, nearest = (rows[c].combine_chunks() for c in ("vec_id", "embedding", "nearest"))
-    orders = nearest.flatten().to_numpy().reshape(len(ids), -1)
-    return ids.to_numpy(), _matrix(vectors, length), orders
+    orders = nearest.flatten().to_numpy().reshape(len(ids), len(nearest[0]))
+    return ids.to_numpy(), _matrix(vectors, len(vectors[0])), orders
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _matrix(vectors: pa.ListArray, length: int) -> np.ndarray:

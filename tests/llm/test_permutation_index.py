@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from docketflow.llm import permutation_index
 from docketflow.llm.permutation_index import InvertedFile, PermutationIndex, part_rows
 from docketflow.llm.queries import nearest_embeddings
 
@@ -82,9 +83,39 @@ def test_parts_grow_with_the_table_up_to_a_fixed_size():
 
 def test_odd_vectors_take_no_part(spark):
     good = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [0.0, -1e-200]), (3, [-1.0, 0.0])]
-    bad = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
+    bad = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
     rows = spark.createDataFrame([*good, *good, (None, [1.0, 0.0]), *enumerate(bad, 4)], VECTORS)
     rows = rows.selectExpr("*", "7 AS shard", "7 AS score")
     found = PermutationIndex.build(rows).search(rows.where("vec_id NOT IN (2, 3)")).collect()
     assert sorted(found) == [(1, 1, 2, pytest.approx(0.6)), (1, 2, 3, 0.0)]
     assert PermutationIndex.build(rows.limit(0)).search(rows).collect() == []
+
+
+def test_each_length_is_searched_apart_also_without_pivots(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "_LENGTHS_WITH_PIVOTS", 2)
+    chance, vectors, expected = np.random.default_rng(4), [], {}
+    for length, count in [(2, 9), (3, 8), (4, 7), (5, 1)]:
+        ids, own = range(10 * length, 10 * length + count), chance.normal(size=(count, length))
+        vectors += zip(ids, own.tolist())
+        expected |= exact_neighbours(ids, own, ids)
+    rows = spark.createDataFrame(vectors, VECTORS)
+    for routed in (False, True):
+        found = PermutationIndex.build(rows, routed=routed).search(rows).collect()
+        assert {row[:3]: row.score for row in found} == pytest.approx(expected)
+
+
+def test_a_routed_index_skips_most_regions_and_splits_a_common_vector(spark):
+    chance = np.random.default_rng(5)
+    vectors = chance.normal(size=(40, 16)).repeat(50, axis=0) + chance.normal(0, 0.2, (2000, 16))
+    vectors[1::3] = vectors[1]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index = PermutationIndex.build(rows, pivots=256, prefix=8, shard_rows=100, routed=True)
+    assert index.entries.groupBy("region", "shard").count().where("count > 150").isEmpty()
+
+    queries = rows.where("vec_id % 30 = 0")
+    for row in index.entries.where("vec_id % 30 = 0").collect():
+        assert len({index.regions[16, pivot] for pivot in row.nearest[:4]}) < len(index.shards) / 3
+    found = index.search(queries, prefix=8, min_reranked=30, probes=4).collect()
+    truth = exact_neighbours(range(2000), vectors, range(0, 2000, 30))
+    right = {(row.query_id, row.vec_id) for row in found} & {(q, other) for q, _, other in truth}
+    assert len(right) >= 0.95 * len(truth)
