@@ -1,13 +1,19 @@
 """Reading one text for personal data: validated seeds, other identifiers and their contexts."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
+from docketflow.llm.contexts import Context, contexts_of
+from docketflow.llm.phrases import HashedText, Sieve, code_points
+
 MENTIONS_TYPE = """array<struct<
-    kind: string, start: int, end: int, instance: long, prior: double, patterns: array<string>>>"""
+    kind: string, start: int, end: int, instance: long, prior: double,
+    contexts: array<struct<pattern: string, cue: string>>, only_if_known: boolean>>"""
 
 
 class Mention(NamedTuple):
@@ -15,7 +21,8 @@ class Mention(NamedTuple):
 
     ``instance`` is Spark's ``xxhash64`` of its spelling. A seed has the ``prior`` 1, a number that
     is known to be harmless has 0, and any other candidate has none. Only the seeds that follow one
-    of ``SEED_RULES`` have a ``kind``.
+    of ``SEED_RULES`` have a ``kind``. Words that count ``only_if_known`` have merely passed the
+    sieve of :class:`KnownIdentifiers`.
     """
 
     kind: str | None
@@ -23,7 +30,38 @@ class Mention(NamedTuple):
     end: int
     instance: int
     prior: float | None
-    patterns: list[str]
+    contexts: list[Context]
+    only_if_known: bool
+
+
+class Candidates(NamedTuple):
+    """What a pattern may discover: codes of at least ``min_chars`` in which ``mark`` is found."""
+
+    min_chars: int = 6
+    mark: re.Pattern = re.compile(r"[0-9@_]")
+
+
+@dataclass(frozen=True)
+class KnownIdentifiers:
+    """Finds where a text may hold one of any number of identifiers, whatever they look like."""
+
+    sieve: Sieve
+    outlines: Sequence[tuple[int, int, int]]
+
+    @staticmethod
+    def outline(identifier: str) -> tuple[int, int, int]:
+        """How many characters come before its first word, its words, and those after its last."""
+        gaps = re.split(r"\w+", identifier)
+        return len(gaps[0]), len(gaps) - 1, len(gaps[-1])
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """All their occurrences that cut no word in two, and a few other runs of words."""
+        hashed = HashedText(code_points(text))
+        for before, words, after in self.outlines:
+            ends = hashed.ends[words - 1 :] + after
+            spans = np.stack([hashed.starts[: len(ends)] - before, ends])
+            spans = spans[:, (spans[0] >= 0) & (spans[1] <= len(text))]
+            yield from zip(*spans[:, self.sieve.passes(hashed.hashes(*spans))].tolist())
 
 
 def _digits(spelling: str) -> list[int]:
@@ -57,19 +95,20 @@ SEED_RULES: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 
-# A card or phone number fails its rule if it runs on into the next number, such as an expiry date.
-# These narrower shapes are tried on whatever the rules have left.
-_RUN_ON_RULES = [
+# A card or phone number fails its rule if it runs on into the next number, such as an expiry date,
+# or lacks a country code. These narrower shapes are tried on whatever the rules have left.
+_NARROW_RULES = [
     (re.compile(r"(?<![\w.])(?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}(?:\1[0-9]{4}){2})\b"), _is_card),
     (re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}\b"), _is_phone),
+    (re.compile(r"(?<!\w)\([0-9]{2,3}\) ?[0-9]{3,5}[ .-][0-9]{4}\b"), _is_phone),
+    (re.compile(r"(?<![\w.])[0-9]{3}\.[0-9]{3}\.[0-9]{4}(?!\w|\.[0-9])"), _is_phone),
 ]
 
-_IDENTIFYING = re.compile(r"[0-9@_]")
+_SEED_MARK = re.compile(r"[0-9@]")
 # Groups of digits, or letters and digits joined by the marks of codes, addresses and handles.
 _CANDIDATE = re.compile(
     r"[0-9]+(?: [0-9]+){1,9}(?![\w@]|[.:/-]\w)|@?\w+(?:[@.:/+-]\w+|,[0-9]{3}\b)*+"
 )
-_MIN_CANDIDATE_CHARS = 6
 # Amounts, versions and times; dates and ranges of years; quantities; card numbers that failed.
 _HARMLESS = re.compile(
     r"v?[0-9]+(?:[.,:][0-9]+)++"
@@ -82,24 +121,44 @@ _HARMLESS = re.compile(
 _CREDENTIAL_NAME = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|api.?key)["' ]*[:=]["' ]*$""")
 _CREDENTIAL = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[^.]{16}")
 _SPARK_HASH_SEED = 42
-_CONTEXT_CHARS = 80
-_WORD_BEFORE, _WORD_AFTER = re.compile(r"\w+\W*"), re.compile(r"\W*+\w+")
+_NEARBY_CHARS = 80
 
 
-def find_mentions(raw: bytes) -> list[Mention]:
-    """The seeds of a text, leftmost and not overlapping within a kind, and its other candidates."""
+def find_mentions(
+    raw: bytes, candidates: Candidates = Candidates(), known: KnownIdentifiers | None = None
+) -> list[Mention]:
+    """The seeds of a text, leftmost and not overlapping within a kind, and its other mentions."""
     text = raw.decode(errors="replace")
     found, offset = [], 0
     for line in text.split("\n"):
-        for kind, start, end, prior in _identifiers(line) if _IDENTIFYING.search(line) else ():
-            digest = xxhash.xxh64_digest(line[start:end].encode(), _SPARK_HASH_SEED)
-            instance, patterns = int.from_bytes(digest, signed=True), _patterns(line, start, end)
-            found.append(Mention(kind, offset + start, offset + end, instance, prior, patterns))
+        if _SEED_MARK.search(line) or candidates.mark.search(line):
+            for kind, start, end, prior in _identifiers(line, candidates):
+                found.append(_mention(text, offset + start, offset + end, kind, prior))
         offset += len(line) + 1
+    if known is not None:
+        further = set(known.spans(text)) - {(mention.start, mention.end) for mention in found}
+        found += (_mention(text, *span, only_if_known=True) for span in sorted(further))
     return found
 
 
-def _identifiers(line: str) -> Iterator[tuple[str | None, int, int, float | None]]:
+def _mention(
+    text: str,
+    start: int,
+    end: int,
+    kind: str | None = None,
+    prior: float | None = None,
+    only_if_known: bool = False,
+) -> Mention:
+    digest = xxhash.xxh64_digest(text[start:end].encode(), _SPARK_HASH_SEED)
+    before = text[max(0, start - _NEARBY_CHARS) : start].rpartition("\n")[2]
+    after = text[end : end + _NEARBY_CHARS].partition("\n")[0]
+    instance, contexts = int.from_bytes(digest, signed=True), contexts_of(before, after)
+    return Mention(kind, start, end, instance, prior, contexts, only_if_known)
+
+
+def _identifiers(
+    line: str, candidates: Candidates
+) -> Iterator[tuple[str | None, int, int, float | None]]:
     unclaimed = list(line)
 
     def claim(text: str, shape: re.Pattern, is_valid: Callable[[str], bool]) -> Iterator[re.Match]:
@@ -110,27 +169,15 @@ def _identifiers(line: str) -> Iterator[tuple[str | None, int, int, float | None
 
     for kind, rule in SEED_RULES.items():
         yield from ((kind, *match.span(), 1.0) for match in claim(line, *rule))
-    for rule in _RUN_ON_RULES:
+    for rule in _NARROW_RULES:
         yield from ((None, *match.span(), 1.0) for match in claim("".join(unclaimed), *rule))
     for match in _CANDIDATE.finditer("".join(unclaimed)):
-        if len(match[0]) >= _MIN_CANDIDATE_CHARS and _IDENTIFYING.search(match[0]):
+        if len(match[0]) >= candidates.min_chars and candidates.mark.search(match[0]):
             yield None, *match.span(), _prior(line, match)
 
 
 def _prior(line: str, candidate: re.Match) -> float | None:
-    before = line[max(0, candidate.start() - _CONTEXT_CHARS) : candidate.start()]
+    before = line[max(0, candidate.start() - _NEARBY_CHARS) : candidate.start()]
     if _CREDENTIAL.match(candidate[0]) and _CREDENTIAL_NAME.search(before):
         return 1.0
     return 0.0 if _HARMLESS.fullmatch(candidate[0]) else None
-
-
-def _patterns(line: str, start: int, end: int) -> list[str]:
-    """The contexts of up to two words around a mention, which stands in them as ``{}``."""
-    before = _WORD_BEFORE.findall(line[max(0, start - _CONTEXT_CHARS) : start])
-    after = _WORD_AFTER.findall(line[end : end + _CONTEXT_CHARS])
-    contexts = [
-        "".join([*before[len(before) - left :], "{}", *after[:right]])
-        for left, right in ((1, 0), (2, 0), (1, 1), (0, 1), (0, 2))
-        if left <= len(before) and right <= len(after)
-    ]
-    return [re.sub(r"[0-9]+", "0", " ".join(context.lower().split())) for context in contexts]

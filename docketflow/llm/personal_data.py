@@ -4,18 +4,27 @@ E-mail addresses, IP addresses, card numbers and phone numbers can be told by th
 credentials by being assigned to a name such as ``password``. They are the seeds, along with any
 identifiers that the caller knows. The words around any identifier are its patterns, which links
 patterns and instances in one graph for the whole corpus. A pattern is trusted if nearly all of its
-distinct instances are personal. It then vouches for its other instances, which may make further
-patterns trusted.
+distinct instances are personal, and if it is not mostly found around ordinary words. It then
+vouches for its other instances, which may make further patterns trusted.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from docketflow.functions.columns import in_python, or_zero
-from docketflow.llm.mentions import MENTIONS_TYPE, SEED_RULES, find_mentions
+from docketflow.llm.contexts import count_occurrences
+from docketflow.llm.mentions import (
+    MENTIONS_TYPE,
+    SEED_RULES,
+    Candidates,
+    KnownIdentifiers,
+    find_mentions,
+)
+from docketflow.llm.phrases import Sieve, phrase_hash
 from docketflow.llm.texts import attach, document_key, of_text, utf8
 from docketflow.operators.joins import lookup
 from docketflow.session import checkpoint
@@ -23,61 +32,110 @@ from docketflow.session import checkpoint
 SEED_KINDS = tuple(SEED_RULES)
 DISCOVERED = "identifier"
 
+_OUTLINE = "before int, words int, after int"
+
 
 @dataclass(frozen=True)
 class Bootstrap:
     """Where trust starts and how far it spreads.
 
     A pattern needs ``min_support`` distinct personal instances, so copies of a text add nothing,
-    and a confidence of ``min_confidence``. Each of the ``iterations`` reaches one step further from
-    the seeds; few of them limit the drift towards unrelated numbers.
+    and a confidence of ``min_confidence`` among its instances. Personal data must also fill
+    ``min_share`` of all its occurrences in the corpus, which rules out the likes of ``the {}``.
+    Each of the ``iterations`` reaches one step further from the seeds; few of them limit the drift.
+
+    Patterns discover the ``candidates``. One is marked where a trusted pattern surrounds it, and
+    everywhere only once ``min_cues`` different neighbouring words vouch for it.
 
-    ``known`` may add any number of seeds, such as some customer numbers, in a column
-    ``identifier``. They match whole candidates of the same spelling; nulls match none.
+    ``known`` may add any number of seeds, such as customer numbers or names, in a column
+    ``identifier``. Whatever their shape, they are marked wherever they stand with exactly that
+    spelling and cut no word in two. Nulls, and those without any letter or digit, match nothing.
     """
 
     iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.7
+    min_share: float = 0.2
+    min_cues: int = 2
+    candidates: Candidates = Candidates()
     known: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.iterations < 1:
             raise ValueError("bootstrapping needs at least one iteration")
 
-    def learn(self, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each trusted ``pattern``, and each personal ``instance``, with its ``confidence``."""
-        priors = self._priors(mentions)
-        linked = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
-        edges = checkpoint(lookup(linked, priors, ["instance"]))
-        known = edges.where("score IS NOT NULL")
-        unknown = edges.where("score IS NULL").drop("score")
-        scored = edges
+    def mentions(self, docs: DataFrame) -> DataFrame:
+        """Every mention in the texts, with the ``key`` of its document."""
+        if self.known is None:
+            return checkpoint(self._read(docs, None))
+        spellings = self.known.select(F.col("identifier").cast("string")).dropna().distinct()
+        outline = in_python(KnownIdentifiers.outline, "identifier", DataType.fromDDL(_OUTLINE))
+        hashes = {"instance": F.xxhash64("identifier"), "hash": phrase_hash("identifier")}
+        known = checkpoint(spellings.withColumns({"outline": outline, **hashes}))
+        outlines = known.select("outline.*").where("words > 0").distinct().collect()
+        finder = KnownIdentifiers(Sieve.of(known), list(map(tuple, outlines))) if outlines else None
+
+        listed = known.select("instance", F.lit(1.0).alias("listed"))
+        read = lookup(self._read(docs, finder), listed, ["instance"])
+        confirmed = read.where("listed IS NOT NULL OR NOT only_if_known")
+        seeded = confirmed.withColumn("prior", F.coalesce("listed", "prior"))
+        return checkpoint(seeded.drop("listed"))
+
+    def learn(self, docs: DataFrame, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Score the graph: each trusted ``pattern``, and each ``instance`` that is personal.
+
+        Both have a ``confidence``. An instance also tells whether it is personal ``everywhere``.
+        """
+        # What is a seed in one place is personal in all others too.
+        priors = mentions.groupBy("instance").agg(F.max("prior").alias("score")).dropna()
+        linked = mentions.select("instance", F.inline("contexts"))
+        counted = linked.groupBy("instance", "pattern", "cue").agg(F.count("*").alias("mentions"))
+        all_edges = checkpoint(counted)
+        usual = all_edges.groupBy("pattern").count().where(F.col("count") >= self.min_support)
+        occurrences = count_occurrences(docs, usual.select("pattern"))
+        edges = lookup(lookup(all_edges, occurrences, ["pattern"], "inner"), priors, ["instance"])
+
+        scored = checkpoint(edges)
+        fixed, unknown = scored.dropna(subset="score"), scored.where("score IS NULL").drop("score")
         for _ in range(self.iterations):
             patterns = self._trusted_patterns(scored)
-            vouched = lookup(unknown, patterns, ["pattern"], "inner")
-            any_is_right = 1 - F.product(1 - F.col("confidence"))
-            found = checkpoint(vouched.groupBy("instance").agg(any_is_right.alias("score")))
-            scored = known.unionByName(lookup(unknown, found, ["instance"]))
-        personal = priors.where("score > 0").unionByName(found)
-        return patterns, personal.withColumnRenamed("score", "confidence")
-
-    def _priors(self, mentions: DataFrame) -> DataFrame:
-        """The fixed scores. What is a seed in one place is personal in all others too."""
-        priors = mentions.where("prior IS NOT NULL").select("instance", "prior")
-        if self.known is not None:
-            spelling = F.col("identifier").cast("string")
-            priors = priors.union(self.known.select(F.xxhash64(spelling), F.lit(1.0)))
-        return priors.groupBy("instance").agg(F.max("prior").alias("score"))
+            found = checkpoint(self._vouched_for(unknown, patterns))
+            if found.isEmpty():
+                break
+            scored = fixed.unionByName(lookup(unknown, found.drop("everywhere"), ["instance"]))
+        seeds = priors.where("score > 0").withColumn("everywhere", F.lit(True))
+        return patterns, seeds.unionByName(found).withColumnRenamed("score", "confidence")
+
+    def _read(self, docs: DataFrame, known: KnownIdentifiers | None) -> DataFrame:
+        find = partial(find_mentions, candidates=self.candidates, known=known)
+        read = F.inline(of_text(find, MENTIONS_TYPE))
+        return docs.select("doc_id", "text").select(document_key(), read)
 
     def _trusted_patterns(self, edges: DataFrame) -> DataFrame:
         # One imaginary miss keeps rare patterns modest. Rounding hides the order of summation.
         confidence = F.round(F.sum(or_zero("score")) / (F.count("*") + 1), 9)
+        # Occurrences are counted around single words, so they may lack some longer mentions.
+        occurrences = F.greatest(F.max("occurrences"), F.sum("mentions"))
+        share = F.round(F.sum(or_zero("score") * F.col("mentions")) / occurrences, 9)
         patterns = edges.groupBy("pattern").agg(
-            confidence.alias("confidence"), F.count_if(F.col("score") > 0).alias("support")
+            confidence.alias("confidence"),
+            F.count_if(F.col("score") > 0).alias("support"),
+            share.alias("share"),
+        )
+        return patterns.where(
+            (F.col("confidence") >= self.min_confidence)
+            & (F.col("support") >= self.min_support)
+            & (F.col("share") >= self.min_share)
+        )
+
+    def _vouched_for(self, edges: DataFrame, patterns: DataFrame) -> DataFrame:
+        """Patterns that share a cue are one piece of evidence, as good as the best of them."""
+        vouched = lookup(edges, patterns, ["pattern"], "inner")
+        cues = vouched.groupBy("instance", "cue").agg(F.max("confidence").alias("confidence"))
+        return cues.groupBy("instance").agg(
+            (1 - F.product(1 - F.col("confidence"))).alias("score"),
+            (F.count("*") >= self.min_cues).alias("everywhere"),
         )
-        is_supported = F.col("support") >= self.min_support
-        return patterns.where(is_supported & (F.col("confidence") >= self.min_confidence))
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -85,12 +143,13 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
     ``confidence``. Spans of the kinds ``email``, ``ip``, ``card`` and ``phone`` may overlap. All
-    else is an ``identifier``, and is marked wherever it occurs: credentials, card and phone numbers
-    that run on into another number, known identifiers and those that patterns discover. Spans are
-    ordered by start and then by kind as named here.
+    else is an ``identifier``: credentials, phone numbers without a country code, card and phone
+    numbers that run on into another number, known identifiers and those that patterns discover.
+    Spans are ordered by start and then by kind as named here.
 
-    Null and empty texts have no spans. Repeated rows get the same spans and add no evidence. Ids
-    play no part, so they may be null or shared. Other columns are ignored.
+    Null and empty texts have no spans, and a very long one is read whole, in linear time. Repeated
+    rows get the same spans and add no support to a pattern. Ids play no part, so they may be null
+    or shared. Other columns are ignored.
     """
     found = docs.select(document_key()).join(_spans(docs, bootstrap), "key", "left")
     spans = F.coalesce("personal_spans", F.array()).alias("personal_spans")
@@ -101,8 +160,8 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     """Replace each span of :func:`find_personal_data` in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans are replaced together, by the kind of the first. Adds ``personal_spans``,
-    which refer to the text as it was. A text without any, null included, stays as it is, and all
-    rows and other columns pass through.
+    which refer to the text as it was and replace a column of that name. A text without any, null
+    included, stays as it is, and all rows and other columns pass through.
     """
     marked = F.struct(utf8("text").alias("text"), "personal_spans")
     redacted = in_python(_redact, F.when(F.size("personal_spans") > 0, marked), StringType())
@@ -110,22 +169,21 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
 
 def trusted_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """What was learnt, for review: each ``pattern`` with its ``confidence`` and ``support``."""
-    patterns, _ = bootstrap.learn(_mentions(docs))
+    """What was learnt, for review: each ``pattern``, its ``confidence``, ``support``, ``share``."""
+    patterns, _ = bootstrap.learn(docs, bootstrap.mentions(docs))
     return patterns
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    read = F.inline(of_text(find_mentions, MENTIONS_TYPE))
-    return checkpoint(docs.select("doc_id", "text").select(document_key(), read))
-
-
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    mentions = _mentions(docs)
-    _, instances = bootstrap.learn(mentions)
+    mentions = bootstrap.mentions(docs)
+    patterns, instances = bootstrap.learn(docs, mentions)
     candidates = mentions.where("kind IS NULL").withColumn("kind", F.lit(DISCOVERED))
-    discovered = lookup(candidates, instances, ["instance"], "inner")
+    personal = lookup(candidates, instances, ["instance"], "inner")
+    needed = F.explode_outer(F.when(~F.col("everywhere"), F.col("contexts.pattern")))
+    trusted = patterns.select("pattern", F.lit(True).alias("trusted"))
+    in_context = lookup(personal.withColumn("pattern", needed), trusted, ["pattern"])
     seeds = mentions.where("kind IS NOT NULL").withColumn("confidence", F.col("prior"))
+    discovered = in_context.where("everywhere OR trusted").select(*seeds.columns)
 
     precedence = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence").alias("span")
