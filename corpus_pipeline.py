@@ -2,13 +2,16 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns of ``documents``, with ``n_chars`` recounted where they changed
-a text; extra columns are dropped. No documents give no rows.
+a text. Extra columns are dropped, whatever their names. No documents give no rows.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm.length_buckets import batch_by_length
+from docketflow.llm.bpe import Vocabulary, encode_texts
+from docketflow.llm.length_buckets import pack_token_ids
 from docketflow.llm.line_chunks import remove_repeated_chunks
 from docketflow.llm.personal_data import redact_personal_data
 from docketflow.llm.quality_classifier import QualityClassifier
@@ -17,6 +20,8 @@ from docketflow.llm.simhash import drop_near_duplicates
 from docketflow.llm.tables import read_corpus, training_labels
 from docketflow.llm.texts import has_word
 from docketflow.session import output_folder
+from docketflow.sources.files import qualified
+from docketflow.sources.outputs import Log
 from docketflow.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -25,7 +30,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's labels, rejects.
 
-    A null text is judged as an empty one, and repeated rows alike. Without labels all rows stay.
+    A null text is judged as an empty one, a very long one by all its passages, and rows that repeat
+    or share an id each by their own text. Without labels all rows stay.
     """
     classifier = QualityClassifier.fit(docs, training_labels(spark, sf_dir))
     return classifier.keep(docs.select(COLUMNS), MIN_QUALITY_SCORE)
@@ -34,7 +40,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated runs of lines, and the documents that consisted of nothing else.
 
-    Texts that arrive null or empty, rows with a null id and repeated rows all stay.
+    Texts that arrive null or empty, rows with a null id and repeated rows all stay. Texts under
+    one id are ordered by their hashes, and a very long text is searched to its last line.
     """
     trimmed = remove_repeated_chunks(docs.select(COLUMNS))
     is_emptied = (F.size("removed_chunks") > 0) & ~has_word("text")
@@ -44,22 +51,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates.
 
-    Null and empty texts form one group, repeated rows become one, and rows with a null id stay.
+    Null and empty texts form one group, and a very long text is fingerprinted whole. Of the rows
+    that share an id, the one with the least text stays. Rows with a null id all stay.
     """
     return drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=3)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
+    """Replace personal data by placeholders.
+
+    Every row stays and is redacted by its own text, however long. A null text stays null.
+    """
     return _recounted(redact_personal_data(docs.select(COLUMNS)), "personal_spans")
 
 
 def form_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign the documents to batches of like length, counted in words.
+    """Encode the texts, and fill batches of like length with their padded token ids and masks.
 
-    A text without words gets a row but no batch, and repeated rows count once.
+    A very long text becomes several sequences, and one without tokens gets a row but no batch.
+    Repeated rows count once, while different texts under one id are all batched.
     """
-    return batch_by_length(docs)
+    return pack_token_ids(encode_texts(docs, Vocabulary()))
 
 
 STAGES = [
@@ -74,15 +86,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all stages on the folder's documents and return the batches.
 
-    Each stage is written to ``<out_dir>/<stage>.parquet``, which must not exist, and read back for
-    the next. The batches refer by ``doc_id`` to the texts in ``pii_redaction.parquet``. By default
-    ``out_dir`` is a new folder inside the one that ``spark.checkpoint.dir`` names.
+    Each stage is committed to ``<out_dir>/<stage>.parquet`` and read back for the next. Running
+    again with the same ``out_dir`` continues after the last finished stage; a folder that was begun
+    on another corpus is refused. By default ``out_dir`` is a new folder inside the one that
+    ``spark.checkpoint.dir`` names.
     """
     folder, docs = output_folder(spark, out_dir), read_corpus(spark, sf_dir)
+    corpus = hashlib.sha256(qualified(spark, sf_dir).encode()).hexdigest()[:16]
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), table_path(folder, name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        table = Log(spark, table_path(folder, name))
+        if not (written_from := table.labels()):
+            table.write(stage(spark, docs, sf_dir), corpus)
+        elif written_from != [corpus]:
+            raise ValueError(f"{table.path} was made from another corpus; choose another output")
+        docs = table.read()
     return docs
 
 
