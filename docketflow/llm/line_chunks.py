@@ -91,11 +91,11 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Adds
     ``removed_chunks``: the ``first`` and ``last`` line of each, from 0, and the ``source_id`` of
-    the document that keeps it. Every row is returned, and other columns pass through.
+    the document that keeps it. It replaces a column of that name; all rows and other columns stay.
 
     Null and empty texts, texts of one line and rows with a null id stay as they are. A repeated row
     is not a copy of itself: each repeat gets the same result. Different texts under one id are
-    ordered by their hashes.
+    ordered by their hashes. A very long text is cut into chunks from its first line to its last.
 
     Only digests are counted corpus-wide. Bytes are shuffled and compared just for the chunks whose
     digest repeats, each against its one first occurrence, so a common chunk makes no pairs.

@@ -65,7 +65,8 @@ def clean_lines(
     at most ``max_loss``. Blank lines stay. A null or empty text loses nothing and is not kept.
 
     Rows are judged one by one, without a shuffle, so repeated rows and null ids need no care.
-    Other columns pass through, unless an added one replaces them.
+    Every line of a very long text is judged. Other columns pass through, unless an added one
+    replaces them.
     """
 
     def first_failure(line: Column) -> Column:

@@ -35,8 +35,9 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to. No link is missed. Equal fingerprints
     are searched for once, so a group of copies of any size makes no pairs.
 
-    Null and empty texts are linked like any other. Rows that share an id share a component. A row
-    with a null id links nothing and has a null component. Other columns are ignored.
+    Null and empty texts are linked like any other, and every shingle of a very long one counts.
+    Rows that share an id share a component. A row with a null id links nothing and has a null
+    component. Other columns are ignored.
     """
     fingerprint = simhash(shingle_words).alias("fingerprint")
     prints = checkpoint(docs.select(F.col("doc_id").cast("long"), fingerprint))

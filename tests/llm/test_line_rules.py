@@ -11,6 +11,9 @@ from docketflow.llm.tables import read_corpus
 from tests.llm.corpora import ODD_TEXTS, final_plan, frame, sample_texts, sentences, words
 
 PROSE = "\n".join(sentences(random.Random(1), 6))
+# What random lines are made of, and how often.
+PIECES = {"ordinary": 20, "words": 20, "v1.5": 3, "end.": 6, "“said.”": 2, "Home": 6}
+PIECES |= {"|": 8, "WOW!!": 3, "###": 4, "©": 1, "Privacy Policy": 1}
 
 
 def statistics(text):
@@ -26,6 +29,42 @@ def statistics(text):
     )
 
 
+def plain_verdict(line):
+    """The rules, without regular expressions, for lines that are made of ``PIECES``."""
+    tokens, dense = line.split(), max(2, len(line) / 25)
+    if not tokens:
+        return None
+    if len(line) <= 200 and ("©" in line or "privacy policy" in line.lower()):
+        return "boilerplate"
+    bare = "".join(character if character.isalnum() else " " for character in line).split()
+    if bare == ["Home"] or tokens.count("|") >= dense:
+        return "navigation"
+    ends_sentence = any(token.rstrip("”")[-1] in ".!" for token in tokens)
+    runs = sum(token.endswith(("!!", "###")) for token in tokens)
+    return "punctuation" if not ends_sentence or runs >= dense else None
+
+
+def test_verdicts_and_losses_match_a_plain_version(spark):
+    chance = random.Random(2)
+
+    def line():
+        length = chance.choice([0, 1, 6, 40])
+        return " ".join(chance.choices(list(PIECES), PIECES.values(), k=length))
+
+    texts = ["\n".join(line() for _ in range(chance.randrange(6))) for _ in range(500)]
+    seen = set()
+    for row in judge_quality(frame(spark, enumerate(texts)), min_words=5).collect():
+        lines = row.text.split("\n")
+        clean = "\n".join(line for line in lines if not plain_verdict(line))
+        n_words, *_, n_repeats = statistics(row.text)
+        passes_base = n_words >= 5 and 2 * n_repeats <= n_words
+        kept = passes_base and bool(words(clean)) and 2 * len(clean) >= len(row.text)
+        assert (row.line_failures, row.clean_text) == (list(map(plain_verdict, lines)), clean)
+        assert row.kept == kept
+        seen.update(row.line_failures, [kept])
+    assert seen == {None, "boilerplate", "navigation", "punctuation", True, False}
+
+
 def test_each_line_is_named_by_the_first_rule_it_fails(spark):
     verdicts = {
         "A plain sentence.": None,

@@ -1,7 +1,11 @@
 import random
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
-from docketflow.llm.tables import SCHEMAS
+from docketflow.llm.bpe import Vocabulary
+from docketflow.llm.tables import SCHEMAS, read_corpus
 from tests.llm.corpora import sentences
 
 
@@ -27,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir):
 
     left, dropped = set(texts), []
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        docs = spark.read.parquet(f"{out_dir}/{name}.parquet")
+        docs = spark.read.parquet(f"{out_dir}/{name}.parquet").drop("commit")
         assert docs.dtypes == spark.createDataFrame([], SCHEMAS["documents"]).dtypes
         kept = {row.doc_id: row for row in docs.collect()}
         dropped.append(left - kept.keys())
@@ -37,6 +41,49 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir):
     assert redacted.text.endswith("Mail [EMAIL] now.") and redacted.n_chars == len(redacted.text)
     assert all(row.text == texts[doc_id] for doc_id, row in kept.items())
     assert sorted(row.doc_id for row in batches.collect()) == sorted(left)
+    (ids,) = Vocabulary().encode([redacted.text.encode()]).to_pylist()
+    sequence = batches.where("doc_id = 103").first()
+    assert sequence.input_ids[: sum(sequence.attention_mask)] == ids
+
+
+def test_a_stopped_run_continues_after_its_last_stage(spark, tmp_path, out_dir, monkeypatch):
+    begun, failing = [], {"second"}
+
+    def stage(name):
+        def run(_, docs, __):
+            begun.append(name)
+            return docs.where("raise_error('made-up crash') IS NULL") if name in failing else docs
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    folder = write_corpus(spark, tmp_path, [(1, "text")], [])
+    with pytest.raises(Exception, match="made-up crash"):
+        corpus_pipeline.run(spark, folder, out_dir)
+    assert Path(out_dir, "second.parquet").exists()
+    failing.clear()
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, folder, out_dir).count() == 1
+    assert begun == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", [], []), out_dir)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_very_long_text_a_shared_id_and_clashing_columns(spark, tmp_path, name, stage):
+    long_text = "\n".join(sentences(random.Random(2), 10_000))
+    texts = [(1, "Another text."), (1, "One text."), (2, long_text)]
+    folder = write_corpus(spark, tmp_path, texts, [])
+    clashing = ["quality", "removed_chunks", "fingerprint", "personal_spans", "token_ids", "key"]
+    docs = read_corpus(spark, folder).selectExpr("*", *(f"7 AS {column}" for column in clashing))
+    result = stage(spark, docs, folder)
+    if name == "packing":
+        tokens = dict(result.groupBy("doc_id").sum("n_tokens").collect())
+        assert tokens == {1: 6, 2: len(Vocabulary().encode([long_text.encode()])[0])}
+    else:
+        assert result.columns == corpus_pipeline.COLUMNS
+        expected = texts[::2] if name == "simhash_near_dedup" else texts
+        assert sorted(row[:2] for row in result.collect()) == expected
 
 
 def test_rows_of_nulls_pass_through(spark, tmp_path):

@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from operator import mul
 
 import numpy as np
 import pytest
@@ -14,6 +16,34 @@ BRIEFLY = Training(steps=5)
 LABELS = "doc_id long, quality int"
 
 
+def test_the_forward_pass_matches_the_formulas_written_out():
+    chance = np.random.default_rng(3)
+    shapes = GatedAttention.untrained(4, Training(encoding_size=3, attention_size=2)).weights
+    w = {name: chance.normal(size=value.shape) for name, value in shapes.items()}
+    bag = chance.normal(size=(5, 4))
+
+    def dot(left, right):
+        return sum(map(mul, left, right))
+
+    def sigmoid(value):
+        return 1 / (1 + math.exp(-value))
+
+    def layer(name, inputs, activation):
+        units = zip(w[name].T, w[f"{name}_bias"])
+        return [activation(dot(inputs, weights) + bias) for weights, bias in units]
+
+    encoded = [layer("encoder", passage, math.tanh) for passage in bag]
+    odds = []
+    for own in encoded:
+        gated = map(mul, layer("content", own, math.tanh), layer("gate", own, sigmoid))
+        odds.append(math.exp(dot(gated, w["attention"])))
+    attention = [each / sum(odds) for each in odds]
+    pooled = [dot(attention, unit) for unit in zip(*encoded)]
+    score, paid = GatedAttention(w).predict(bag)
+    assert paid == pytest.approx(attention)
+    assert score == pytest.approx(sigmoid(dot(pooled, w["classifier"]) + w["classifier_bias"]))
+
+
 def test_the_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
     shapes = GatedAttention.untrained(4, Training(encoding_size=3, attention_size=2)).weights
