@@ -16,17 +16,19 @@ _CLASS_OF_BYTE = np.array(
     ]
 )
 _BYTE_BINS, _LENGTH_BINS, _VOCABULARY_BINS, _FREQUENCY_BINS = len(_CLASSES) + 2, 16, 32, 8
+# Pairs of bytes are hashed into 2**7 bins, by the high bits of a product with this odd number.
+_PAIR_BINS, _PAIR_SHIFT, _PAIR_MULTIPLIER = 128, 32 - 7, np.uint32(0x9E3779B1)
 
-FEATURES = _BYTE_BINS + _LENGTH_BINS + _VOCABULARY_BINS + _FREQUENCY_BINS + 2 + 2 + 1
+FEATURES = _BYTE_BINS + _PAIR_BINS + _LENGTH_BINS + _VOCABULARY_BINS + _FREQUENCY_BINS + 2 + 2 + 1
 
 
 def passage_features(text: bytes, passage_words: int) -> np.ndarray:
     """A row of ``FEATURES`` numbers from 0 to 1 for each passage of a whole text.
 
     The words are shared evenly among passages of at most ``passage_words``. A row holds histograms
-    of the passage's byte classes, word lengths, hashed words, word frequencies, doubled words and
-    words in phrases that the text repeats, and how full the passage is. A text without words has
-    one row of zeros.
+    of the passage's byte classes, hashed character bigrams, word lengths, hashed words, word
+    frequencies, doubled words and words in phrases that the text repeats, and how full the passage
+    is. A text without words has one row of zeros.
     """
     words = text.split()
     if not words:
@@ -37,6 +39,8 @@ def passage_features(text: bytes, passage_words: int) -> np.ndarray:
     hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
     numbers = word_numbers(words)
     classes = _CLASS_OF_BYTE[np.frombuffer(b"".join(words), np.uint8)]
+    spaced = b" ".join(words).lower() + b"  "
+    pairs = np.ndarray(len(spaced) - 1, "<u2", spaced, strides=1) * _PAIR_MULTIPLIER >> _PAIR_SHIFT
 
     def histogram(values: np.ndarray, bins: int, rows: np.ndarray = passages) -> np.ndarray:
         cells = rows * bins + np.minimum(values, bins - 1)
@@ -45,6 +49,7 @@ def passage_features(text: bytes, passage_words: int) -> np.ndarray:
 
     shares = [
         histogram(classes, _BYTE_BINS, passages.repeat(lengths)),
+        histogram(pairs, _PAIR_BINS, passages.repeat(lengths + 1)),
         histogram(lengths - 1, _LENGTH_BINS),
         histogram(hashes % _VOCABULARY_BINS, _VOCABULARY_BINS),
         histogram(frequencies(passages * len(words) + numbers) - 1, _FREQUENCY_BINS),
@@ -54,3 +59,13 @@ def passage_features(text: bytes, passage_words: int) -> np.ndarray:
     ]
     # The root keeps rare marks from being drowned out by letters.
     return np.sqrt(np.hstack(shares), dtype=np.float32)
+
+
+def garbled(text: bytes) -> bytes | None:
+    """The text with random letters in place of a to z. None if most of it would stay as it is."""
+    codes = np.frombuffer(text, np.uint8)
+    is_letter = (codes >= ord("a")) & (codes <= ord("z"))
+    if 2 * np.count_nonzero(is_letter) <= len(codes):
+        return None
+    letters = np.random.default_rng(zlib.crc32(text)).integers(26, size=len(codes), dtype=np.uint8)
+    return np.where(is_letter, letters + ord("a"), codes).tobytes()

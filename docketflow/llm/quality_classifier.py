@@ -5,10 +5,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from docketflow.functions.columns import in_python
 from docketflow.llm.attention import GatedAttention, Training
-from docketflow.llm.passages import FEATURES, passage_features
-from docketflow.llm.texts import of_text
+from docketflow.llm.passages import FEATURES, garbled, passage_features
+from docketflow.llm.texts import of_text, utf8
 from docketflow.session import checkpoint
 
 
@@ -28,12 +30,16 @@ class QualityClassifier:
         max_passages: int = 100_000,
         passage_words: int = 64,
         training: Training = Training(),
+        garble_every: int | None = 16,
     ) -> "QualityClassifier":
         """Learn from the texts of ``docs`` and the ``quality``, 0 or 1, in ``labels``.
 
         The network is fitted on a sample of the labelled documents, taken whole and in the order of
         a hash of their ids: at most ``max_documents``, with at most ``max_passages`` between them.
-        Spark draws and encodes the sample; only its features, 400 bytes a passage, are collected.
+        Spark draws and encodes the sample; only its features, 450 bytes a passage, are collected.
+
+        Labels seldom include gibberish that is laid out like prose. So one document in
+        ``garble_every`` is also learnt as bad with random letters, still within ``max_passages``.
 
         Null labels, null ids and labels without a document are passed over. Repeated rows count
         once and conflicting labels are averaged. Without any label every text scores 0.5.
@@ -42,21 +48,32 @@ class QualityClassifier:
         known = known.agg(F.avg("quality").alias("label"))
         order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
         present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        chosen = present.orderBy(*order).limit(max_documents)
-
-        bag = of_text(lambda text: passage_features(text, passage_words).tobytes(), "binary")
+        first = present.orderBy(*order).limit(max_documents)
+        ranked = first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        twice = F.when(F.col("rank") % F.lit(garble_every) == 0, F.lit([False, True]))
+        chosen = ranked.withColumn("is_garbled", F.explode(twice.otherwise(F.lit([False]))))
+
+        def encode(example: dict) -> bytes | None:
+            text = garbled(example["text"]) if example["is_garbled"] else example["text"]
+            if text is None:
+                return None
+            return passage_features(text, passage_words).astype(np.float16).tobytes()
+
+        key = ["rank", "is_garbled"]
+        example = F.struct(utf8("text").alias("text"), "is_garbled")
+        label = F.when(F.col("is_garbled"), 0.0).otherwise(F.col("label")).alias("label")
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        encoded = sample.select("doc_id", "label", bag.alias("bag"))
-        bags = checkpoint(encoded.groupBy("doc_id", "label").agg(F.min("bag").alias("bag")))
+        encoded = sample.select(*key, label, in_python(encode, example, BinaryType()).alias("bag"))
+        bags = checkpoint(encoded.groupBy(*key, "label").agg(F.min("bag").alias("bag")))
 
-        budget = max_passages * FEATURES * np.float32().itemsize
-        sizes = bags.select("doc_id", F.length("bag").alias("size")).where(F.col("size") <= budget)
-        spent = sizes.withColumn("spent", F.sum("size").over(Window.orderBy(*order)))
-        affordable = spent.where(F.col("spent") <= budget).select("doc_id")
-        rows = sorted(bags.join(F.broadcast(affordable), "doc_id").collect())
+        budget = max_passages * FEATURES * np.float16().itemsize
+        sizes = bags.select(*key, F.length("bag").alias("size")).where(F.col("size") <= budget)
+        spent = sizes.withColumn("spent", F.sum("size").over(Window.orderBy(*key)))
+        affordable = spent.where(F.col("spent") <= budget).select(*key)
+        rows = sorted(bags.join(F.broadcast(affordable), key).collect())
 
         network = GatedAttention.untrained(FEATURES, training).fitted(
-            [np.frombuffer(row.bag, np.float32).reshape(-1, FEATURES) for row in rows],
+            [np.frombuffer(row.bag, np.float16).reshape(-1, FEATURES) for row in rows],
             np.array([row.label for row in rows]),
             training,
         )

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from operator import mul
 
@@ -10,7 +11,7 @@ from docketflow.llm.attention import GatedAttention, Training
 from docketflow.llm.quality_classifier import QualityClassifier
 from docketflow.llm.queries import quality_scores
 from docketflow.llm.tables import read_corpus, training_labels
-from tests.llm.corpora import ODD_TEXTS, frame, random_words
+from tests.llm.corpora import ODD_TEXTS, frame, random_words, sample_texts
 
 BRIEFLY = Training(steps=5)
 LABELS = "doc_id long, quality int"
@@ -91,6 +92,17 @@ def test_held_out_accuracy_on_the_samples(spark, samples):
     assert learnt_from == labels.keys() - unseen.keys()
 
 
+def test_prose_whose_letters_are_random_consonants_is_rejected(spark, samples):
+    folder, chance = samples / "sf0.01", random.Random(4)
+    docs, labels = read_corpus(spark, str(folder)), training_labels(spark, str(folder))
+    # The damage is made up for the test.
+    spoiled = [
+        (doc_id, re.sub("[a-z]", lambda _: chance.choice("bcdfghjklmnpqrstvwxz"), text))
+        for doc_id, text in sample_texts(folder)[:200]
+    ]
+    assert QualityClassifier.fit(docs, labels).keep(frame(spark, spoiled), 0.3).count() <= 20
+
+
 @pytest.mark.parametrize("bound, expected", [({"max_documents": 7}, 7), ({"max_passages": 9}, 4)])
 def test_the_sample_is_bounded(spark, monkeypatch, bound, expected):
     samples = []
