@@ -2,14 +2,16 @@
 
 The vocabulary is a JSON file of the ``tokenizers`` library. The normaliser, pre-tokeniser and
 decoder that the file declares are used as they are, since their Unicode tables are part of the
-vocabulary's meaning. The merging is that of :mod:`docketflow.llm.merge_tree`.
+vocabulary's meaning. Only where they are the well-known ones of the CLIP family does Arrow do their
+work, for the words on which all tables agree. The merging is that of :mod:`~.merge_tree`.
 """
 
+import codecs
 import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, zip_longest
+from itertools import count, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from docketflow.llm.texts import utf8
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # A task encodes about this much text at a time, and merges each distinct piece in it once.
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 16 << 20
 _ID_BYTES_AT_ONCE = 1 << 20
 _LISTS_AT_ONCE = 256
 
@@ -32,6 +34,21 @@ _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 _END_OF_WORD = re.compile(r"(?<=\S)(?= )")
 
+# How the vocabularies of the CLIP family declare their normaliser and pre-tokeniser.
+_CLIP_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _CLIP_PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin, Cyrillic and Han characters and punctuation that never compose, and whose class and lower
+# case are the same in every version of Unicode.
+_PLAIN_WORD = r"\A[!-~À-įĲ-žЀ-џ‐-‧一-龥]*\z"
+
 
 class Vocabulary:
     """A vocabulary file, read once and then sent to the tasks with the job.
@@ -64,10 +81,25 @@ class Vocabulary:
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
         self._drops_spaces = not self._pieces(b" \t\n\v\f\r")
+        self._is_like_clip = (
+            (declared["normalizer"] or {}).get("normalizers") == _CLIP_NORMALIZERS
+            and declared["pre_tokenizer"].get("pretokenizers") == _CLIP_PRE_TOKENIZERS
+            and all(token.split() == [token] for token in self._special)
+        )
 
     def encode(self, texts: Iterable[bytes]) -> pa.ListArray:
         """The ids of each text."""
-        return _ids_of_parts(_lists(map(self._words, texts), pa.binary()), self._encode_words)
+        if not self._is_like_clip:
+            return _ids_of_parts(_lists(map(self._words, texts), pa.binary()), self._encode_words)
+        spaced = pa.array((self._around_special.sub(rb" \1 ", text) for text in texts), pa.binary())
+        words = pc.ascii_split_whitespace(spaced.view(pa.string()))
+        return _ids_of_parts(words, self._encode_clip_words)
+
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn batches of ``doc_id`` and binary ``text`` into ``doc_id`` and ``token_ids``."""
+        for rows in _bounded(batches, _TEXT_BYTES_AT_ONCE):
+            ids = self.encode(text.as_py() for text in rows["text"])
+            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list. Special tokens are written out; null and unknown ids are not."""
@@ -96,13 +128,25 @@ class Vocabulary:
         normal = self._normalizer.normalize_str(text) if self._normalizer else text
         return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
-        return _ids_of_parts(_lists(map(self._pieces, words), pa.string()), self._encode_pieces)
-
-    def _encode_pieces(self, pieces: np.ndarray) -> pa.ListArray:
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
-        symbols, finals = self._inner_ids[codes], lengths.cumsum() - 1
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        pieces = map(self._pieces, words.to_numpy(zero_copy_only=False))
+        return _ids_of_parts(_lists(pieces, pa.string()), self._encode_pieces)
+
+    def _encode_clip_words(self, words: pa.StringArray) -> pa.ListArray:
+        """The same, with the plain words all cut into pieces at once."""
+        raw = words.view(pa.binary())
+        is_special = pc.is_in(raw, pa.array(self._special.keys(), pa.binary()))
+        is_other = pc.or_(is_special, pc.invert(pc.match_substring_regex(words, _PLAIN_WORD)))
+        others = raw.filter(is_other).to_numpy(zero_copy_only=False)
+        their_pieces = pa.array((" ".join(self._pieces(word)) for word in others), pa.string())
+        plain_pieces = _clip_pieces(pc.if_else(is_other, "", words))
+        spaced = pc.replace_with_mask(plain_pieces, is_other, their_pieces)
+        return _ids_of_parts(pc.ascii_split_whitespace(spaced), self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        lengths = pc.utf8_length(pieces).to_numpy().astype(np.int64)
+        codes = np.frombuffer(_joined(pieces, "").as_py().encode("utf-32-le"), "<u4")
+        symbols, finals = self._inner_ids[codes], lengths.cumsum()[lengths > 0] - 1
         symbols[finals] = self._final_ids[codes[finals]]
         merged = self._merges.merge(symbols, lengths)
         return _without_nulls(pa.array(merged, pa.int32(), mask=merged == NO_SYMBOL), lengths)
@@ -115,14 +159,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     texts have no ids. Rows are encoded one by one, without a shuffle, so repeated rows and null ids
     need no care. Other columns are ignored.
     """
+    schema = "doc_id long, token_ids array<int>"
+    return as_binary(docs).mapInArrow(vocabulary.encode_batches, schema)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _bounded(batches, _TEXT_BYTES_AT_ONCE):
-            ids = vocabulary.encode(text.as_py() for text in rows["text"])
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, token_ids array<int>")
+def as_binary(docs: DataFrame) -> DataFrame:
+    """The documents as :meth:`Vocabulary.encode_batches` takes them."""
+    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -155,12 +198,26 @@ def _lists(lists: Iterator[list], element: pa.DataType) -> pa.ListArray:
     return pa.chunked_array(arrays, pa.list_(element)).combine_chunks()
 
 
-def _ids_of_parts(
-    parts: pa.ListArray, encode: Callable[[np.ndarray], pa.ListArray]
-) -> pa.ListArray:
+def _joined(strings: pa.StringArray, separator: str) -> pa.StringScalar:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), separator)[0]
+
+
+def _clip_pieces(words: pa.StringArray) -> pa.StringArray:
+    """The pieces of each plain word, separated by spaces and with a character for each byte."""
+    cut = pc.replace_substring_regex(pc.utf8_lower(words), _CLIP_PIECE, r"\0 ")
+    lines = _joined(pc.ascii_rtrim_whitespace(cut), "\n").as_buffer()
+    # A byte stands for itself if it is a visible character, and else for the next free one.
+    free, visible = count(256), set(pre_tokenizers.ByteLevel.alphabet())
+    alphabet = [chr(byte if chr(byte) in visible else next(free)) for byte in range(256)]
+    alphabet[ord(" ")], alphabet[ord("\n")] = " ", "\n"
+    spelt, _ = codecs.charmap_decode(lines, "strict", "".join(alphabet))
+    return pc.split_pattern(spelt, "\n").values[: len(words)]
+
+
+def _ids_of_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """For each list, the ids of its parts one after another. A distinct part is encoded once."""
     coded = parts.values.dictionary_encode()
-    ids = encode(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
+    ids = encode(coded.dictionary).take(coded.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
 

@@ -1,7 +1,7 @@
 """Batching by length, with the bucket boundaries that waste the least padding."""
 
 from collections.abc import Iterator, Mapping
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketflow.functions.columns import ColumnOrName, as_column
+from docketflow.llm.bpe import Vocabulary, as_binary
 from docketflow.llm.texts import words_of
 from docketflow.operators.ordered import running, total
 from docketflow.session import checkpoint
@@ -19,7 +20,7 @@ from docketflow.session import checkpoint
 # What tells sequences apart. The `version` is a hash of the document, whose id may not be unique.
 _SEQUENCE = ["doc_id", "version", "token_start"]
 _CUT = pa.schema(dict.fromkeys([*_SEQUENCE, "n_tokens"], pa.int64()) | {"ids": pa.binary()})
-_PADDED = "input_ids array<int>, attention_mask array<boolean>"
+_PADDED = "input_ids array<int>, attention_mask binary"
 # A bucket is put in order in slices of about this many tokens.
 _TOKENS_PER_SLICE = 1 << 20
 _SEQUENCES_AT_ONCE = 256
@@ -87,27 +88,30 @@ def batch_by_length(
 
 
 def pack_token_ids(
-    encoded: DataFrame,
+    docs: DataFrame,
     max_length: int = 4096,
     buckets: int = 16,
     token_budget: int = 65536,
     seed: int = 0,
     pad_id: int = 0,
+    vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
     """The batches of :func:`batch_by_length`, filled with each document's ``token_ids``.
 
+    With a ``vocabulary`` the ids are made from ``text`` instead, in the same step that cuts them.
+
     Every sequence also has its ``input_ids``, padded with ``pad_id`` to its ``padded_length``, and
-    an ``attention_mask`` that is true for its own tokens. A document's sequences, in the order of
-    ``token_start``, give back all its ids however many they are. The ids are shuffled once, two
-    bytes each where that holds them, and come out in long runs of consecutive batches and slots.
+    an ``attention_mask`` of as many bytes, 1 for a token and 0 for padding. A document's sequences,
+    in the order of ``token_start``, give back all its ids however many they are. The ids are
+    shuffled once, two bytes each where that holds them, and come out in runs of consecutive slots.
 
-    Null ids are left out. A document without any has one row with empty arrays and no batch.
-    Repeated rows count once, and columns other than ``doc_id`` and ``token_ids`` are ignored.
+    Null ids are left out. A document without any has one row that is empty and has no batch.
+    Repeated rows count once, and other columns are ignored.
     """
     _check(max_length, buckets, token_budget)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in vocabulary.encode_batches(batches) if vocabulary else batches:
             documents = zip(batch["doc_id"].to_pylist(), batch["token_ids"])
             rows = dict.fromkeys(row for own in documents for row in _cut(*own, max_length))
             yield pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_CUT)))
@@ -118,7 +122,7 @@ def pack_token_ids(
                 yield _padded(batch.slice(start, _SEQUENCES_AT_ONCE), pad_id)
 
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
-    documents = encoded.select(F.col("doc_id").cast("long"), ids)
+    documents = as_binary(docs) if vocabulary else docs.select(F.col("doc_id").cast("long"), ids)
     sequences = documents.mapInArrow(cut, from_arrow_schema(_CUT))
     placed = _assign(sequences, buckets, token_budget, seed)
     schema = StructType(placed.drop("ids").schema.fields + StructType.fromDDL(_PADDED).fields)
@@ -190,10 +194,12 @@ def _padded(rows: pa.RecordBatch, pad_id: int) -> pa.RecordBatch:
         own = slice(start, start + count)
         ids[own] = np.frombuffer(packed, "<u2" if len(packed) == 2 * count else "<i4")
         mask[own] = True
-    rows = rows.drop_columns("ids")
-    for name, values in (("input_ids", ids), ("attention_mask", mask)):
-        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values))
-    return rows
+    masks = pa.array((mask[start:end].tobytes() for start, end in pairwise(offsets)), pa.binary())
+    return (
+        rows.drop_columns("ids")
+        .append_column("input_ids", pa.ListArray.from_arrays(offsets, ids))
+        .append_column("attention_mask", masks)
+    )
 
 
 def _longs(values: list[int]) -> Column:

@@ -41,7 +41,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_batches(spark: SparkSession, data_dir: str, vocabulary_path: str = "") -> DataFrame:
     """Every document's BPE token ids, padded and masked, in batches of like length."""
-    return pack_token_ids(encode_texts(read_corpus(spark, data_dir), Vocabulary(vocabulary_path)))
+    return pack_token_ids(read_corpus(spark, data_dir), vocabulary=Vocabulary(vocabulary_path))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,6 +69,20 @@ def test_random_unicode_is_encoded_and_decoded_as_by_the_library(name):
     assert ours.encode([b""]).to_pylist() == [[]]
 
 
+def test_every_character_of_plain_words_is_encoded_as_by_the_library():
+    path, chance = path_of(bpe.DEFAULT_VOCABULARY), random.Random(4)
+    ours, theirs = bpe.Vocabulary(path), Tokenizer.from_file(path)
+    every = pa.array(map(chr, range(0xD800)))
+    plain = every.filter(pc.match_substring_regex(every, bpe._PLAIN_WORD)).to_pylist()
+    texts = [f"{own} A{own}a 1{own}1 .{own}. '{own}{own}" for own in plain]
+    texts += ["".join(chance.choices([*plain[:420], *"''sLl  " * 40], k=40)) for _ in range(500)]
+    expected = [each.ids for each in theirs.encode_batch(texts, add_special_tokens=False)]
+    assert ours._is_like_clip and ours.encode(map(str.encode, texts)).to_pylist() == expected
+    # The invalid bytes are made up for the test.
+    assert ours.encode([b"a\xe7b \xc3"]) == ours.encode(["a�b �".encode()])
+    assert ours.encode([]).to_pylist() == []
+
+
 def test_odd_and_very_long_texts_survive_a_round_trip(spark):
     vocabulary = bpe.Vocabulary(path_of(BYTE_VOCABULARY))
     texts = [*ODD_TEXTS, "ab" * 5000, "many words " * 100_000]
