@@ -10,7 +10,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm.bpe import Vocabulary, encode_texts
+from docketflow.llm.bpe import Vocabulary
 from docketflow.llm.length_buckets import pack_token_ids
 from docketflow.llm.line_chunks import remove_repeated_chunks
 from docketflow.llm.personal_data import redact_personal_data
@@ -71,7 +71,7 @@ def form_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A very long text becomes several sequences, and one without tokens gets a row but no batch.
     Repeated rows count once, while different texts under one id are all batched.
     """
-    return pack_token_ids(encode_texts(docs, Vocabulary()))
+    return pack_token_ids(docs, vocabulary=Vocabulary())
 
 
 STAGES = [
