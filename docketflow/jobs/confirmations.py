@@ -1,4 +1,7 @@
-"""Jobs that confirm to the provider what the case system has already accepted."""
+"""Jobs that confirm to the provider what the case system has already accepted.
+
+An account without a usable login goes to ``skipped_accounts``, and its confirmations stay owed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +9,7 @@ from docketflow.jobs.courier import Courier
 from docketflow.operators import acks
 from docketflow.operators.receipts import RECEIPT_ORDER
 from docketflow.operators.settings import Settings
-from docketflow.protocol import MAX_IDS_PER_ACK
+from docketflow.protocol import DISTRIBUTIONS, MAX_IDS_PER_ACK, PUBLICATIONS, Feed
 from docketflow.session import checkpoint
 from docketflow.sources.http import HttpClient
 from docketflow.sources.tables import read_table
@@ -23,7 +26,8 @@ def ack_id_batches(
     """Confirm every accepted publication that is still unconfirmed, oldest first, in id lists."""
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     owed = acks.unconfirmed_ids(read_table(spark, data_dir, "receipts"), _sent(data_dir, courier))
-    sent = courier.confirm(acks.id_confirmations(checkpoint(owed), RECEIPT_ORDER, max_ids))
+    lists = acks.id_confirmations(_with_login(owed, PUBLICATIONS, courier), RECEIPT_ORDER, max_ids)
+    sent = courier.confirm(lists)
     return sent.select("account_id", "batch_no", "id_count", "payload", "status")
 
 
@@ -37,10 +41,18 @@ def ack_case_numbers(
     """Confirm each case number whose distributions are all accepted and not yet confirmed."""
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     owed = acks.unconfirmed_cases(read_table(spark, data_dir, "receipts"), _sent(data_dir, courier))
-    sent = courier.confirm(acks.case_confirmations(owed))
+    sent = courier.confirm(acks.case_confirmations(_with_login(owed, DISTRIBUTIONS, courier)))
     return sent.select("account_id", "case_number", "receipts", "last_sent_at", "status")
 
 
+def _with_login(owed: DataFrame, feed: Feed, courier: Courier) -> DataFrame:
+    """The owed ids or case numbers of the accounts that can log in. The others are reported."""
+    owed = checkpoint(owed)
+    waiting = owed.groupBy("account_id").count().withColumnRenamed("count", "waiting_items")
+    courier.report_skipped(waiting, feed.login_settings)
+    return courier.runnable(owed, feed.login_settings)
+
+
 def _sent(data_dir: str, courier: Courier) -> DataFrame:
     """The stored confirmations and this job's own, so that a rerun repeats only what failed."""
     stored = read_table(courier.spark, data_dir, "acks")

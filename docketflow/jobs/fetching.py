@@ -174,8 +174,7 @@ def download_api_descriptions(
 
 
 def _with_login(due: DataFrame, feed: Feed, courier: Courier) -> DataFrame:
-    login = [f"{feed.prefix}_user", f"{feed.prefix}_secret_ref"]
-    return courier.runnable(due.where(in_feed(feed)), login)
+    return courier.runnable(due.where(in_feed(feed)), feed.login_settings)
 
 
 def _download(

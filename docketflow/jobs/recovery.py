@@ -13,6 +13,7 @@ from docketflow.jobs.relay import post_records, record_documents
 from docketflow.jobs.runs import Run
 from docketflow.operators.backlog import backlog_records
 from docketflow.operators.joins import lookup
+from docketflow.operators.receipts import DELIVERY, accepted_keys
 from docketflow.operators.records import ITEM, number_records
 from docketflow.operators.settings import Settings
 from docketflow.session import checkpoint
@@ -67,14 +68,18 @@ def drain_backlog(
     same ``name``, and a new name starts a new drain. What is left goes to ``dead_letters``.
 
     Accounts without an address or token go to ``skipped_accounts`` and use up no attempt. The drain
-    stays open for them, and sends their items when it is run again and they can post.
+    stays open for them, and when it is run again and they can post, it sends those of their items
+    that no other job has delivered meanwhile.
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1")
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     records, history = read_tables(spark, data_dir, "feed_records", "receipts")
     ledger = courier.log("receipts").read().unionByName(history, allowMissingColumns=True)
+    is_continued = name in courier.log("backlog").labels()
     backlog = courier.log("backlog").write(record_documents(backlog_records(records, ledger)), name)
+    if is_continued:
+        backlog = lookup(backlog, accepted_keys(ledger), DELIVERY, "left_anti")
     drain = partial(_drain, courier, max_attempts, pause_seconds)
     settled = Run(courier, name).work_off(backlog, drain)
     return settled.selectExpr(

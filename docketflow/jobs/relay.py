@@ -16,7 +16,7 @@ from docketflow.operators.documents import with_post_fields
 from docketflow.operators.receipts import DELIVERY, accepted_keys
 from docketflow.operators.records import ITEM, number_servings, parse_records
 from docketflow.operators.settings import Settings
-from docketflow.protocol import SINK_SETTINGS
+from docketflow.protocol import REQUIRED_SETTINGS, SINK_SETTINGS
 from docketflow.session import checkpoint
 from docketflow.sources.http import HttpClient
 from docketflow.sources.outputs import KeyedTable, state_folder
@@ -39,16 +39,19 @@ def relay_feeds(
 
     This is the plain relay: repeats are posted again, and nothing is retried or confirmed. It
     writes ``skipped_accounts``, ``quarantined_polls``, ``receipts`` and ``rejections``. A run that
-    stopped is continued by the next; a run with a ``name`` is made only once.
+    stopped is continued by the next. A run with a ``name`` is made only once, but stays open for
+    the accounts that it skipped.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
-    label = name or courier.log("rejections").next_label("relay")
-    polls = _of_runnable_accounts(read_table(spark, data_dir, "polls"), courier)
-    opened = checkpoint(outbox.servings(envelopes.distinct_polls(polls)))
-    _quarantine_polls(envelopes.failures_of(opened), courier, label)
-    documents = number_servings(envelopes.items_of(opened).drop("item"))
-    receipts = courier.post(documents, ["record_id"], label)
-    log_rejections(receipts, courier, label)
+    run = Run(courier, name or courier.log("rejections").next_label("relay"), REQUIRED_SETTINGS)
+    polls = read_table(spark, data_dir, "polls")
+    opened = checkpoint(outbox.servings(envelopes.distinct_polls(polls)).drop("item"))
+    _quarantine_polls(envelopes.failures_of(opened), courier, run.name)
+
+    def post(servings: DataFrame, label: str) -> DataFrame:
+        return _post(number_servings(courier.runnable(servings)), courier, label)
+
+    receipts = run.work_off(envelopes.items_of(opened), post, polls.select("account_id").distinct())
     outcome = post_outcome().alias("outcome")
     return receipts.select("poll_id", "pos", "run_id", "feed", "seq", "item_id", "status", outcome)
 
@@ -106,7 +109,8 @@ def relay_live(
 ) -> DataFrame:
     """Poll every account's live feeds, post what is new and confirm it: one complete cycle.
 
-    Run it on a schedule with the same ``out_dir``, whose receipts are its memory.
+    Run it on a schedule with the same ``out_dir``, whose receipts are its memory. Accounts that
+    lack a setting or a secret are not polled, and go to ``skipped_accounts``.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     return poll_and_relay(due_polls(read_table(spark, data_dir, "accounts")), courier)
@@ -114,7 +118,8 @@ def relay_live(
 
 def poll_and_relay(due: DataFrame, courier: Courier) -> DataFrame:
     """Make the due polls of the accounts that can run, and relay their undelivered items."""
-    polls = courier.poll(_of_runnable_accounts(due, courier))
+    courier.report_skipped(due.select("account_id").distinct())
+    polls = courier.poll(courier.runnable(due))
     report_refusals(polls, courier)
     return relay_undelivered(polls, courier)
 
@@ -166,9 +171,7 @@ def record_documents(records: DataFrame) -> DataFrame:
 
 def post_records(records: DataFrame, courier: Courier, label: str | None = None) -> DataFrame:
     """Post the document of each of the distinct records, and log those that are rejected."""
-    receipts = courier.post(record_documents(records), ["record_id"], label)
-    log_rejections(receipts, courier, label)
-    return receipts
+    return _post(record_documents(records), courier, label)
 
 
 def log_rejections(receipts: DataFrame, courier: Courier, label: str | None = None) -> None:
@@ -176,10 +179,10 @@ def log_rejections(receipts: DataFrame, courier: Courier, label: str | None = No
     courier.log("rejections").write(receipts.where(is_rejected()), label)
 
 
-def _of_runnable_accounts(rows: DataFrame, courier: Courier) -> DataFrame:
-    """Leave out the accounts that lack settings or secrets; report them in ``skipped_accounts``."""
-    courier.report_skipped(rows.select("account_id").distinct())
-    return courier.runnable(rows)
+def _post(documents: DataFrame, courier: Courier, label: str | None) -> DataFrame:
+    receipts = courier.post(documents, ["record_id"], label)
+    log_rejections(receipts, courier, label)
+    return receipts
 
 
 def _quarantine_polls(failed: DataFrame, courier: Courier, label: str) -> None:

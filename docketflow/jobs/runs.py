@@ -1,30 +1,32 @@
 """Runs that stay open for the accounts that cannot post yet.
 
 A run is done in *parts*. The first takes all of the run's records and posts those whose account has
-an address and a token. What it leaves is committed to ``deferred_records`` and is the whole input
+its settings and secrets. What it leaves is committed to ``deferred_records`` and is the whole input
 of the next part, which begins once any of those accounts can post. Every step of a part is written
 under the part's label, so calling a run again replays its finished parts without a request.
 """
 
 import itertools
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from docketflow.jobs.courier import Courier
+from docketflow.operators.backlog import waiting_by_account
 from docketflow.protocol import SINK_SETTINGS
 from docketflow.sources.outputs import Log
 
 
 @dataclass(frozen=True)
 class Run:
-    """One named piece of sending, which may take several calls to finish."""
+    """One named piece of sending, which waits for each account's ``required`` settings."""
 
     courier: Courier
     name: str
+    required: Sequence[str] = SINK_SETTINGS
 
     @classmethod
     def numbered(cls, courier: Courier, series: str) -> "Run":
@@ -38,14 +40,18 @@ class Run:
         return cls(courier, f"{series}-{int(last[1]) + is_finished}")
 
     def work_off(
-        self, records: DataFrame, settle: Callable[[DataFrame, str], DataFrame]
+        self,
+        records: DataFrame,
+        settle: Callable[[DataFrame, str], DataFrame],
+        accounts: DataFrame | None = None,
     ) -> DataFrame:
         """Settle all of the run's records that can be, and report the rest in ``skipped_accounts``.
 
         ``records`` has a distinct ``record_id``, ``account_id`` and ``polled_at``. ``settle`` takes
         some of them and a label for its writes, and returns a row for each record that it is done
         with. The result is those rows, from this call's parts and all earlier ones. Records that
-        arrive after the first part belong to a later run.
+        arrive after the first part belong to a later run. Distinct ``accounts``, if given, are
+        reported even if no record waits for them.
         """
         settled, remaining = [], records
         for part in itertools.count(1):
@@ -55,10 +61,13 @@ class Run:
             left = remaining.select("record_id", "account_id", "polled_at")
             left = left.join(settled[-1], "record_id", "left_anti")
             deferred = _deferred_records(self.courier).write(left, label)
-            if self.courier.runnable(deferred, SINK_SETTINGS).isEmpty():
+            if self.courier.runnable(deferred, self.required).isEmpty():
                 break
             remaining = records.join(deferred, "record_id", "left_semi")
-        self.courier.report_unposted(deferred)
+        waiting = waiting_by_account(deferred)
+        if accounts is not None:
+            waiting = accounts.join(waiting, "account_id", "full").fillna({"waiting_items": 0})
+        self.courier.report_skipped(waiting, self.required)
         return reduce(lambda earlier, later: earlier.unionByName(later), settled)
 
 

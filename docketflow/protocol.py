@@ -12,6 +12,11 @@ class Feed:
     document_type: str
     prefix: str
 
+    @property
+    def login_settings(self) -> tuple[str, str]:
+        """The settings that polling and confirming this feed need."""
+        return f"{self.prefix}_user", f"{self.prefix}_secret_ref"
+
 
 PUBLICATIONS = Feed("publications", "Publicacoes", "Publicacao", "pub")
 DISTRIBUTIONS = Feed("distributions", "Distribuicoes", "Distribuicao", "dist")
