@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from docketflow.llm.merge_tree import NO_SYMBOL, MergeTable
-from docketflow.llm.texts import utf8
+from docketflow.llm.texts import map_batches, utf8
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -160,7 +160,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     need no care. Other columns are ignored.
     """
     schema = "doc_id long, token_ids array<int>"
-    return as_binary(docs).mapInArrow(vocabulary.encode_batches, schema)
+    return map_batches(as_binary(docs), vocabulary.encode_batches, schema)
 
 
 def as_binary(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.llm.phrases import HashedText, Sieve, code_points, in_pieces, phrase_hash
-from docketflow.llm.texts import utf8
+from docketflow.llm.texts import map_batches, utf8
 from docketflow.session import checkpoint
 
 SLOT = "{}"
@@ -61,7 +61,7 @@ def count_occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
             hashes, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
             yield pa.record_batch({"hash": hashes, "count": counts})
 
-    partial = docs.select(utf8("text").alias("text")).mapInArrow(count, "hash long, count long")
+    partial = map_batches(docs.select(utf8("text").alias("text")), count, "hash long, count long")
     totals = partial.groupBy("hash").agg(F.sum("count").alias("occurrences"))
     return checkpoint(hashed.join(totals, "hash", "left").fillna({"occurrences": 0}).drop("hash"))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from docketflow.functions.columns import ColumnOrName, as_column
 from docketflow.llm.bpe import Vocabulary, as_binary
-from docketflow.llm.texts import words_of
+from docketflow.llm.texts import map_batches, words_of
 from docketflow.operators.ordered import running, total
 from docketflow.session import checkpoint
 
@@ -123,10 +123,10 @@ def pack_token_ids(
 
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
     documents = as_binary(docs) if vocabulary else docs.select(F.col("doc_id").cast("long"), ids)
-    sequences = documents.mapInArrow(cut, from_arrow_schema(_CUT))
+    sequences = map_batches(documents, cut, from_arrow_schema(_CUT))
     placed = _assign(sequences, buckets, token_budget, seed)
     schema = StructType(placed.drop("ids").schema.fields + StructType.fromDDL(_PADDED).fields)
-    return placed.mapInArrow(pad, schema)
+    return map_batches(placed, pad, schema)
 
 
 def _check(max_length: int, buckets: int, token_budget: int) -> None:

@@ -1,18 +1,21 @@
 """What the document operators share: words, per-text functions and results joined back."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from docketflow.functions.columns import ColumnOrName, in_python, or_empty
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def has_word(text: ColumnOrName) -> Column:
     """False for a text that is null, empty or all white space."""
@@ -39,6 +42,21 @@ def of_text(function: Callable[[bytes], Any], result: str) -> Column:
     return in_python(function, utf8("text"), DataType.fromDDL(result))
 
 
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for a step that needs much memory, which is given back when a task ends.
+
+    Workers outlive their tasks, and Arrow would let each keep its peak while it waits for the next.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once even where ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]
