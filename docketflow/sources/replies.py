@@ -10,33 +10,30 @@ depends on where it stands:
 """
 
 import base64
-import html
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from email.message import Message
-from typing import AnyStr, NamedTuple
-from urllib.parse import quote, quote_plus
+from typing import NamedTuple
 
 from docketflow.functions.json_arrays import JSON_STRING, locate_array
-
-MASK = "[secret]"
+from docketflow.sources.echoes import MASK, Echoes
 
 _STRING_OR_NUMBER = re.compile(rf"{JSON_STRING}|-?[0-9][0-9.eE+-]*")
 # The encodings in which a secret is looked for besides the one that a reply declares.
-_USUAL_ENCODINGS = ("utf-8", "latin-1", "utf-16-le", "utf-16-be")
+_USUAL_ENCODINGS = ("utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be", "utf-8", "latin-1")
 
 
 class Credential(NamedTuple):
-    """An ``Authorization`` header, and the spellings in which a reply might echo it.
+    """An ``Authorization`` header, and what a reply might echo of it.
 
-    ``whole`` spells the token, or the user together with the password. ``spellings`` has those and
+    ``whole`` finds the token, or the user together with the password. ``any_part`` finds those and
     the password on its own.
     """
 
     header: str | None = None
-    whole: Sequence[str] = ()
-    spellings: Sequence[str] = ()
+    whole: Echoes = Echoes()
+    any_part: Echoes = Echoes()
 
     @classmethod
     def basic(cls, user: str, password: str) -> "Credential":
@@ -45,26 +42,21 @@ class Credential(NamedTuple):
         encoded = base64.b64encode(login.encode()).decode()
         # After a blank user name, the password is as likely a coincidence as on its own.
         whole = [encoded, encoded.rstrip("="), login if user.strip() else ""]
-        return cls(f"Basic {encoded}", _spellings(whole), _spellings([*whole, password]))
+        return cls(f"Basic {encoded}", Echoes(whole), Echoes([*whole, password]))
 
     @classmethod
     def bearer(cls, token: str) -> "Credential":
         """A bearer token, without the white space that a secret file leaves around it."""
-        spellings = _spellings([token.strip()])
-        return cls(f"Bearer {token.strip()}", spellings, spellings)
+        echoes = Echoes([token.strip()])
+        return cls(f"Bearer {token.strip()}", echoes, echoes)
 
     def masked(self, text: str) -> str:
         """The text without any spelling of the secret."""
-        return _replaced(text, dict.fromkeys(self.spellings, MASK))
+        return self.any_part.masked(text)
 
     def masked_bytes(self, content: bytes, charset: str) -> bytes:
         """The bytes without the secret, even if they are not in the charset that they claim."""
-        masks = {}
-        for encoding in (charset, *_USUAL_ENCODINGS):
-            for spelling in self.spellings:
-                if (encoded := spelling.encode(encoding, "ignore")).decode(encoding) == spelling:
-                    masks[encoded] = MASK.encode(encoding)
-        return _replaced(content, masks)
+        return self.any_part.masked_bytes(content, (*_USUAL_ENCODINGS, charset))
 
     def masked_feed(self, text: str, envelope_key: str) -> str | None:
         """A feed's JSON with the same items, and without what it echoes. None if it is no JSON."""
@@ -73,9 +65,9 @@ class Credential(NamedTuple):
         except ValueError:
             return None
         return (
-            _masked_values(text[:start], self.spellings)
+            _masked_values(text[:start], self.any_part)
             + _masked_values(text[start:end], self.whole)
-            + _masked_values(text[end:json_end], self.spellings)
+            + _masked_values(text[end:json_end], self.any_part)
             + self.masked(text[json_end:])
         )
 
@@ -137,38 +129,14 @@ def declared_charset(headers: Mapping[str, str]) -> str:
     return charset
 
 
-def _spellings(secrets: Iterable[str]) -> list[str]:
-    """Each secret as it is, as JSON, a URL or HTML write it, and as Latin-1 misread as UTF-8."""
-    found = set()
-    for secret in filter(None, secrets):
-        escaped = json.dumps(secret)[1:-1]
-        in_json = {escaped, json.dumps(secret, ensure_ascii=False)[1:-1]}
-        in_json.add(re.sub(r"(?<=\\u)[0-9a-f]{4}", lambda digits: digits[0].upper(), escaped))
-        found |= in_json | {each.replace("/", r"\/") for each in in_json}
-        found |= {secret, quote(secret, safe=""), quote_plus(secret), html.escape(secret)}
-        if max(secret) <= "\xff":
-            found.add(secret.encode("latin-1").decode(errors="replace"))
-    return sorted(found)
-
-
-def _replaced(value: AnyStr, masks: Mapping[AnyStr, AnyStr]) -> AnyStr:
-    """In one pass and longest first, so that no mask is itself masked or leaves a part behind."""
-    present = sorted((secret for secret in masks if secret in value), key=len, reverse=True)
-    if not present:
-        return value
-    either = "|" if isinstance(value, str) else b"|"
-    return re.sub(either.join(map(re.escape, present)), lambda found: masks[found[0]], value)
-
-
-def _masked_values(json_text: str, spellings: Sequence[str]) -> str:
+def _masked_values(json_text: str, echoes: Echoes) -> str:
     """Mask inside the strings of a stretch of JSON, and the numbers that are the secret."""
-    masks = dict.fromkeys(spellings, MASK)
 
     def rewrite(token: re.Match) -> str:
         if not token[0].startswith('"'):
-            return json.dumps(MASK) if token[0] in masks else token[0]
+            return json.dumps(MASK) if echoes.masked(token[0]) == MASK else token[0]
         value = json.loads(token[0])
-        safe = _replaced(value, masks)
+        safe = echoes.masked(value)
         return token[0] if safe == value else json.dumps(safe)
 
     return _STRING_OR_NUMBER.sub(rewrite, json_text)

@@ -171,7 +171,8 @@ def assert_matches_sql(frame, sql: str, folder) -> None:
     """The frame has the columns, types and rows that DuckDB gets from the same data folder."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
+            folders = path / "commit=*" if any(path.glob("commit=*")) else path
+            files = folders / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)
         expected = database.sql(sql)
         types = [DUCKDB_TYPES.get(str(each), str(each).lower()) for each in expected.types]

@@ -1,18 +1,24 @@
 """What is stored of a reply. Every credential and every damaged byte is made up for the tests."""
 
 import base64
+import html
 import json
+import re
 from pathlib import Path
+from urllib.parse import quote, quote_plus
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docketflow.jobs.fetching import scan_feed_bytes, scan_feeds
 from docketflow.jobs.relay import deliver_documents, relay_live
+from docketflow.plans import sql
+from docketflow.plans.exchanges import ECHOED_SECRETS_SQL, echoed_secrets
 from docketflow.sources.http import Reply
 from docketflow.sources.replies import Body, Credential, read_body
-from tests.helpers import account, read_rows, record, tuples
+from tests.helpers import account, assert_matches_sql, poll, read_rows, record, tuples
 
 KEY = "Publicacoes"
 PUBLICATION = {"Id": 5000123456, "Pasta": 123456, "Texto": "prazo juridico de 123456 dias"}
@@ -74,6 +80,46 @@ def test_an_escaped_echo_is_masked(echo):
     assert stored_feed(f'{{"Message": "{echo}"}}', "a/ã<").text == '{"Message": "[secret]"}'
 
 
+ENCODERS = [
+    str,
+    html.escape,
+    quote,
+    quote_plus,
+    lambda text: quote(quote_plus(text)),
+    lambda text: re.sub("%..", lambda escape: escape[0].lower(), quote_plus(text)),
+    lambda text: json.dumps(text)[1:-1].replace("/", r"\/"),
+    lambda text: re.sub("[+<&'ã]", lambda found: rf"\u{ord(found[0]):04X}", text),
+    lambda text: html.escape(text, quote=False).encode("ascii", "xmlcharrefreplace").decode(),
+    lambda text: repr(text.encode())[2:-1],
+    lambda text: text.encode().decode("latin-1"),
+]
+
+
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from("aZ7 +/%&<'\"\\ã€𝒜"), st.sampled_from(ENCODERS)), max_size=6
+    ),
+    st.sampled_from(["utf-8", "utf-8-sig", "utf-16", "utf-16-be", "utf-32", "gb18030"]),
+)
+def test_an_echo_is_masked_however_each_of_its_characters_is_escaped(characters, charset):
+    password = "p" + "".join(character for character, _ in characters) + "w"
+    echo = "p" + "".join(encode(character) for character, encode in characters) + "w"
+    headers = {"Content-Type": f"text/html; charset={charset}"}
+    body = read_body(f"não: {echo}!".encode(charset), headers, Credential.basic("me", password))
+    assert body == Body("não: [secret]!", "não: [secret]!".encode(charset), False, True)
+
+
+@pytest.mark.parametrize("near_miss", ["P/SS+1", "p/ss+2", "p%2Ess+1", "p/ss 1", "p//ss+1"])
+def test_what_only_resembles_the_secret_stays(near_miss):
+    assert not read_body(near_miss, {}, Credential.basic("me", "p/ss+1")).masked
+
+
+def test_a_token_in_a_return_address_is_masked():
+    location = "/Login?ReturnUrl=%2fapi%3ftoken%3dab%252b%252fc%253d"
+    assert Credential.bearer("ab+/c=").masked(location).endswith("token%3d[secret]")
+
+
 def test_a_password_in_the_wrong_charset_is_masked_only_outside_the_items():
     served = '["intimação"]'.encode("latin-1")
     assert stored_feed(served, "intimação") == Body('["intima��o"]', served, True, False)
@@ -138,6 +184,43 @@ def test_a_credential_echoed_in_an_item_reaches_no_table(spark, data_dir, servic
         assert encoded not in stored and "s3cret" not in stored
 
 
+@pytest.mark.parametrize("password", ["2025", "50", "Processo", "e", '"'])
+def test_every_sample_feed_keeps_its_items_under_a_password_that_it_holds(samples, password):
+    with duckdb.connect() as database:
+        database.read_parquet(str(samples / "sf0.01" / "polls.parquet")).create_view("polls")
+        usable = f"SELECT body, envelope_key FROM {sql.POLLS} WHERE len(items) > 0"
+        feeds = database.sql(usable).fetchall()
+    assert sum(password in body for body, _ in feeds) > len(feeds) / 2
+    credential = Credential.basic("made-up-user", password)
+    for body, key in feeds:
+        served, stored = json.loads(body), json.loads(read_body(body, {}, credential, key).text)
+        assert stored == served if isinstance(served, list) else stored[key] == served[key]
+
+
+def test_the_secrets_that_came_back_are_reported_by_setting(spark, data_dir, services, out_dir):
+    def talkative(sent):
+        echo = sent.headers["Authorization"]
+        if sent.url == "1/distributions":
+            return Reply(401, echo)
+        if sent.url in ("2/publications/confirm", "https://cases2.example/documents"):
+            return Reply(200, "{}", {"X-Seen": echo})
+        return provider(sent)
+
+    folder = data_dir(accounts=[account(n, provider_url=str(n)) for n in (1, 2, 3)])
+    relay_live(spark, folder, out_dir, services.client(talkative))
+    report = echoed_secrets(spark, out_dir)
+    assert tuples(report, "account_id", "setting", "masked_replies", "refusals") == [
+        (1, "dist_secret_ref", 1, 1),
+        (2, "pub_secret_ref", 1, 0),
+        (2, "sink_token_ref", 2, 0),
+    ]
+    assert_matches_sql(report, ECHOED_SECRETS_SQL, out_dir)
+
+
+def test_absent_and_foreign_logs_report_no_secret(spark, data_dir):
+    assert echoed_secrets(spark, data_dir(polls=[poll(1, "[secret]")])).collect() == []
+
+
 def test_every_reply_lands_as_bytes_and_a_bad_one_costs_no_item(spark, data_dir, services, out_dir):
     feed = '[{"Id": 1, "Texto": "ação"}, {"Id": 2, "Texto": "prazo"}, 3]'
     replies = {
