@@ -11,17 +11,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from docketflow import jobs, models, plans, streaming
-from docketflow.jobs.courier import skipped_report
 from docketflow.operators.settings import Settings
 from docketflow.session import build_session
 from docketflow.sources.http import HttpClient
-from docketflow.sources.outputs import publish
+from docketflow.sources.outputs import Snapshot, publish
 from docketflow.sources.poll_files import load_poll_files
 from docketflow.sources.tables import has_table, table_path
 from docketflow.streaming.batches import Pace
 
 Command = Callable[..., DataFrame]
 
+# The tables in which a job lists what it had to leave out, and what their rows are.
+_SHORTFALLS = {
+    "skipped_accounts": "accounts left out for want of settings or secrets",
+    "unarchived_files": "files or folders that could not be read",
+}
+
 
 def commands() -> dict[str, Command]:
     """Every public function that takes a session and an input folder and returns a table."""
@@ -37,20 +42,22 @@ def commands() -> dict[str, Command]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result.
 
-    A job that had to leave accounts out serves all the others first, and then ends with status 1.
+    A job that had to leave accounts or files out does all the rest, and then ends with status 1.
     """
     options = _parser().parse_args(arguments)
     spark = build_session()
     parameters = list(inspect.signature(options.command).parameters)[2:]
     values = {name: _value(spark, options, name) for name in parameters}
-    report = skipped_report(spark, options.out_dir) if "settings" in parameters else None
-    earlier_reports = report and report.labels()
+    watched = _SHORTFALLS if "out_dir" in parameters else ()
+    reports = {name: Snapshot(spark, table_path(options.out_dir, name)) for name in watched}
+    earlier = {name: report.labels() for name, report in reports.items()}
     result = options.command(spark, options.input, **values)
     if options.out_dir and "out_dir" not in parameters:
         result = publish(result, table_path(options.out_dir, options.command.__name__))
     result.show(options.show, truncate=40)
-    if report and report.labels() != earlier_reports and (skipped := report.read().count()):
-        sys.exit(f"accounts left out for want of settings or secrets: {skipped}; see {report.path}")
+    for name, report in reports.items():
+        if report.labels() != earlier[name] and (count := report.read().count()):
+            sys.exit(f"{_SHORTFALLS[name]}: {count}; see {report.path}")
 
 
 def _is_command(candidate: Any) -> bool:

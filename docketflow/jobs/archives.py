@@ -8,7 +8,7 @@ from docketflow.plans import sql
 from docketflow.session import output_folder
 from docketflow.sources.archive import archive_captures, archive_files
 from docketflow.sources.loose_files import FileTree
-from docketflow.sources.outputs import append_new
+from docketflow.sources.outputs import append_new, publish
 from docketflow.sources.tables import read_table, table_path
 
 
@@ -44,11 +44,14 @@ def archive_response_files(
     """Add a folder of one account's loose response files to the same archive.
 
     Tasks list and read the files at any depth, empty and hidden ones too. ``archived_files`` tells
-    where each came from, and lets a later run open only those that are new or changed.
+    where each came from, and lets a later run open only those that are new or changed. Files and
+    folders that cannot be read go to ``unarchived_files``, and the next run tries them again.
     """
     out_dir = output_folder(spark, out_dir)
     paths = (table_path(out_dir, name) for name in ("response_archive", "archived_files"))
-    return _versions(archive_files(FileTree.at(spark, folder), account_id, *paths))
+    archive, unread = archive_files(FileTree.at(spark, folder), account_id, *paths)
+    publish(unread, table_path(out_dir, "unarchived_files"))
+    return _versions(archive)
 
 
 def _versions(archive: DataFrame) -> DataFrame:

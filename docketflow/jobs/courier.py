@@ -15,7 +15,7 @@ from docketflow.protocol import FEEDS, REQUIRED_SETTINGS, SINK_SETTINGS
 from docketflow.session import output_folder
 from docketflow.sources.exchanges import record_exchanges
 from docketflow.sources.http import REQUEST, Auth, HttpClient, request
-from docketflow.sources.outputs import Log, Snapshot
+from docketflow.sources.outputs import Log, publish
 from docketflow.sources.tables import SCHEMAS, table_path
 
 logger = logging.getLogger(__name__)
@@ -32,11 +32,6 @@ _SKIPPED_ACCOUNT = {
 }
 
 
-def skipped_report(spark: SparkSession, out_dir: str) -> Snapshot:
-    """The accounts that the last job in an output folder had to leave out."""
-    return Snapshot(spark, table_path(out_dir, "skipped_accounts"))
-
-
 class Courier:
     """Polls feeds, posts documents and sends confirmations on behalf of many accounts.
 
@@ -97,7 +92,7 @@ class Courier:
             (F.col(name) if name in accounts.columns else F.lit(None)).cast(kind).alias(name)
             for name, kind in _SKIPPED_ACCOUNT.items()
         )
-        return skipped_report(self.spark, self.out_dir).write(accounts.select(*columns))
+        return publish(accounts.select(*columns), table_path(self.out_dir, "skipped_accounts"))
 
     def log(self, name: str, schema: str | None = None) -> Log:
         """The log of that name in the output folder."""

@@ -17,34 +17,41 @@ _ARCHIVED_FILE = """
     capture_id bigint, account_id bigint, path string, size_bytes bigint, modified_ns bigint"""
 
 
-def archive_files(tree: FileTree, account_id: int, path: str, index_path: str) -> DataFrame:
-    """Add every file of a tree to the archive at ``path``, and return the archive.
+def archive_files(
+    tree: FileTree, account_id: int, path: str, index_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add every file of a tree to the archive at ``path``; return it, and what could not be read.
 
     A version of a file is known by its path, size and time of modification, which give its
     ``capture_id``. The log at ``index_path`` lists them, so that a later call opens only the files
-    that are new or changed, and a capture can be traced to the folder it came from.
+    that are new, changed or still unread, and a capture can be traced to the folder it came from.
+    A file that cannot be read is tried once more after all the others.
     """
     index = Log(tree.spark, index_path, _ARCHIVED_FILE)
     account = F.lit(account_id).cast("bigint")
-    version = F.xxhash64(account, "path", "size_bytes", "modified_ns")
+    version = F.xxhash64(account, "raw_path", "size_bytes", "modified_ns")
     identity = {"capture_id": version, "account_id": account}
-    listed = tree.files().withColumns(identity)
-    new = checkpoint(listed.join(index.read(), "capture_id", "left_anti"))
-    captures = (
-        tree.read(new)
-        .where("content IS NOT NULL")
-        .withColumns(identity)
-        .select(
-            *identity,
+
+    def add(files: DataFrame) -> DataFrame:
+        captures = files.where("content IS NOT NULL").select(
+            *(value.alias(name) for name, value in identity.items()),
             F.substring_index("path", "/", -1).alias("file_name"),
             from_micros(F.expr("modified_ns DIV 1000")).alias("saved_at"),
             F.lit(None).cast("int").alias("status"),
             "content",
         )
-    )
-    archive = archive_captures(captures, path)
-    index.write(new.join(archive, "capture_id", "left_semi"))
-    return archive
+        return archive_captures(captures, path)
+
+    listed = tree.files().withColumns(identity)
+    new = checkpoint(listed.join(index.read(), "capture_id", "left_anti"))
+    archive = add(tree.read(new))
+    left = checkpoint(new.join(archive, "capture_id", "left_anti"))
+    if not left.isEmpty():
+        left = checkpoint(tree.read(left))
+        archive = add(left)
+    archived = new.join(archive, "capture_id", "left_semi")
+    index.write(archived.select(*identity, "path", "size_bytes", "modified_ns"))
+    return archive, left.where("error IS NOT NULL").select("path", "size_bytes", "error")
 
 
 def archive_captures(

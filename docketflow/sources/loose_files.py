@@ -1,19 +1,22 @@
 """Listing and reading a tree of very many small files, all of it in tasks.
 
 Spark's own file sources keep the status of every file in one process, and pass over files that are
-empty or look hidden. Here the listing is a table, made by one job per level of the tree.
+empty or look hidden. Here the listing is a table, made by one job per level of the tree. A file or
+folder that cannot be read is a row with an ``error``, and stops no other.
 """
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+import stat
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,16 +24,35 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from docketflow.session import checkpoint
 from docketflow.sources.files import qualified
 
-_FILE = {"path": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()}
-_ENTRY = pa.schema(_FILE | {"is_folder": pa.bool_()})
-_CONTENT = pa.schema(_FILE | {"content": pa.binary()})
-
-_FOLDERS_PER_TASK = 256
+_ENTRY = pa.schema(
+    {
+        "raw_path": pa.binary(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_ns": pa.int64(),
+        "content": pa.binary(),
+        "error": pa.string(),
+        "path": pa.string(),
+    }
+)
+
+_FOLDERS_PER_TASK, _NAMES_PER_TASK = 256, 50_000
 # Opening a file is reckoned to cost as much as reading this many bytes.
 _OPEN_COST_BYTES = 64 << 10
 _BYTES_PER_TASK = 128 << 20
 # A task hands on what it has listed or read whenever it has this much.
 _BATCH_ROWS, _BATCH_BYTES = 10_000, 16 << 20
+# Neither Spark nor Arrow can hold 2 GiB in a row, or in the batch that ends with it.
+_MAX_FILE_BYTES = (2 << 30) - 2 * _BATCH_BYTES
+
+
+class _Entry(NamedTuple):
+    raw_path: bytes
+    is_folder: bool = False
+    size_bytes: int | None = None
+    modified_ns: int | None = None
+    content: bytes | None = None
+    error: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,80 +74,116 @@ class FileTree:
     def files(self) -> DataFrame:
         """``path``, ``size_bytes`` and ``modified_ns`` of every file, also if empty or hidden.
 
-        The folders of each level are dealt over tasks. Links to folders are not followed.
+        ``raw_path`` has the bytes of the name; ``path`` writes those that are no UTF-8 as
+        hexadecimal escapes. What could not be listed has an ``error`` and no size. Links to folders
+        are not followed. The folders of each level are dealt over tasks. On a mounted disk every
+        size is a call of its own, so those are dealt anew, however many files one folder has.
         """
-        file_system, root = self.file_system, self.file_system.get_file_info(self.root)
+        root = self.file_system.get_file_info(self.root)
         if root.type == FileType.NotFound:
             raise FileNotFoundError(self.root)
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folders = (folder for batch in batches for folder in batch["path"].to_pylist())
-            entries = (entry for folder in folders for entry in _entries(file_system, folder))
-            return _batches(entries, _ENTRY)
-
-        schema = from_arrow_schema(_ENTRY)
-        top = (root.path, root.size, root.mtime_ns, root.type == FileType.Directory)
-        levels = [self.spark.createDataFrame(pa.Table.from_batches(_batches([top], _ENTRY)))]
+        top = pa.Table.from_batches(_batches(_described([root])), _ENTRY)
+        levels = [self.spark.createDataFrame(top)]
         while count := (folders := levels[-1].where("is_folder")).count():
-            dealt = folders.repartition(self._tasks(count, count / _FOLDERS_PER_TASK), "path")
-            levels.append(checkpoint(dealt.mapInArrow(list_folders, schema)))
-        entries = reduce(lambda upper, lower: upper.union(lower), levels)
-        return entries.where("NOT is_folder").drop("is_folder")
+            levels.append(checkpoint(self._each(folders, _list, count, count / _FOLDERS_PER_TASK)))
+        files = reduce(lambda upper, lower: upper.union(lower), levels).where("NOT is_folder")
+        if isinstance(self.file_system, LocalFileSystem):
+            count = files.count()
+            files = checkpoint(self._each(files, _measure, count, count / _NAMES_PER_TASK))
+        return files
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Some rows of :meth:`files` with their ``content``. A file that is gone by now has none.
+        """Some rows of :meth:`files` with their ``content``, or the ``error`` that prevented it.
 
-        The files are dealt over tasks by their number and size, whichever folders they lie in.
+        A file that is gone by now has neither, and one that has grown or shrunk has its new size
+        and time. The files are dealt over tasks by their number and size, whatever their folders.
         """
+        count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+        full_tasks = ((size or 0) + count * _OPEN_COST_BYTES) / _BYTES_PER_TASK
+        return self._each(files, _read, count, full_tasks)
+
+    def _each(
+        self,
+        entries: DataFrame,
+        step: Callable[[FileSystem, _Entry], Iterable[_Entry]],
+        count: int,
+        full_tasks: float,
+    ) -> DataFrame:
+        """What a step makes of each entry, in tasks. Entries with an error are only handed on."""
         file_system = self.file_system
 
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            listed = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
-            return _batches(((*row, _content(file_system, row[0])) for row in listed), _CONTENT)
+        def attempt(entry: _Entry) -> Iterator[_Entry]:
+            try:
+                yield from [entry] if entry.error else step(file_system, entry)
+            except OSError as failure:
+                yield entry._replace(is_folder=False, error=f"{type(failure).__name__}: {failure}")
 
-        count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
-        tasks = self._tasks(count, ((size or 0) + count * _OPEN_COST_BYTES) / _BYTES_PER_TASK)
-        dealt = files.select(*_FILE).repartition(tasks, "path")
-        return dealt.mapInArrow(read_files, from_arrow_schema(_CONTENT))
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            given = (_Entry(**row) for batch in batches for row in batch.to_pylist())
+            return _batches(result for entry in given for result in attempt(entry))
 
-    def _tasks(self, rows: int, full_tasks: float) -> int:
-        return max(1, min(rows, max(self.spark.sparkContext.defaultParallelism, ceil(full_tasks))))
+        tasks = min(count, max(self.spark.sparkContext.defaultParallelism, ceil(full_tasks)))
+        dealt = entries.select(*_Entry._fields).repartition(max(1, tasks), "raw_path")
+        return dealt.mapInArrow(run, from_arrow_schema(_ENTRY))
 
 
-def _entries(file_system: FileSystem, folder: str) -> Iterator[tuple]:
-    """What lies directly in a folder. A mounted one is streamed, however many files it has."""
-    if isinstance(file_system, LocalFileSystem):
-        infos = map(file_system.get_file_info, _mounted_paths(folder))
-    else:
-        infos = file_system.get_file_info(FileSelector(folder, allow_not_found=True))
-    for info in infos:
-        if info.type in (FileType.File, FileType.Directory):
-            yield info.path, info.size, info.mtime_ns, info.type == FileType.Directory
+def _list(file_system: FileSystem, folder: _Entry) -> Iterator[_Entry]:
+    """What lies directly in a folder. A mounted one is streamed, and gives only names."""
+    if not isinstance(file_system, LocalFileSystem):
+        below = FileSelector(folder.raw_path.decode(), allow_not_found=True)
+        yield from _described(file_system.get_file_info(below))
+        return
+    try:
+        with os.scandir(folder.raw_path) as names:
+            yield from (_Entry(name.path, name.is_dir(follow_symlinks=False)) for name in names)
+    except FileNotFoundError:
+        return
 
 
-def _mounted_paths(folder: str) -> Iterator[str]:
+def _measure(file_system: FileSystem, file: _Entry) -> Iterator[_Entry]:
+    """The file with its size and time. Nothing if it is gone, or a pipe, device or the like."""
+    if not isinstance(file_system, LocalFileSystem):
+        yield from _described([file_system.get_file_info(file.raw_path.decode())])
+        return
     try:
-        with os.scandir(folder) as entries:
-            yield from (each.path for each in entries if not (each.is_symlink() and each.is_dir()))
+        status = os.stat(file.raw_path)
     except FileNotFoundError:
         return
+    if stat.S_ISREG(status.st_mode):
+        yield file._replace(size_bytes=status.st_size, modified_ns=status.st_mtime_ns)
 
 
-def _content(file_system: FileSystem, path: str) -> bytes | None:
+def _read(file_system: FileSystem, file: _Entry) -> list[_Entry]:
+    if file.size_bytes > _MAX_FILE_BYTES:
+        return [file._replace(error=f"a row cannot hold more than {_MAX_FILE_BYTES} bytes")]
     try:
-        with file_system.open_input_file(path) as file:
-            return file.read()
+        content = _content(file_system, file.raw_path)
     except FileNotFoundError:
-        return None
+        return [file]
+    if len(content) != file.size_bytes:
+        file = next(_measure(file_system, file), file)
+    return [file._replace(size_bytes=len(content), content=content)]
+
+
+def _content(file_system: FileSystem, path: bytes) -> bytes:
+    is_mounted = isinstance(file_system, LocalFileSystem)
+    with open(path, "rb") if is_mounted else file_system.open_input_file(path.decode()) as file:
+        return file.read()
+
+
+def _described(infos: Iterable[FileInfo]) -> Iterator[_Entry]:
+    for info in infos:
+        if info.type in (FileType.File, FileType.Directory):
+            yield _Entry(info.path.encode(), not info.is_file, info.size, info.mtime_ns)
 
 
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches(entries: Iterable[_Entry]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += len(row[-1]) if isinstance(row[-1], bytes) else 0
+    for entry in entries:
+        held.append((*entry, entry.raw_path.decode(errors="backslashreplace")))
+        size += len(entry.content or b"")
         if len(held) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(schema)))
+            yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(_ENTRY)))
             held, size = [], 0
     if held:
-        yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(schema)))
+        yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(_ENTRY)))

@@ -7,6 +7,7 @@ from py4j.clientserver import JavaClient
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
+from docketflow import cli
 from docketflow.jobs.archives import archive_response_files
 from docketflow.sources import loose_files
 from docketflow.sources.loose_files import FileTree
@@ -65,7 +66,7 @@ def test_a_rerun_opens_only_new_and_changed_files(spark, tmp_path, out_dir, monk
     archive_response_files(spark, folder, out_dir)
 
     def refusing_other(file_system, path, read=loose_files._content):
-        assert not path.endswith("other")
+        assert not path.endswith(b"other")
         return read(file_system, path)
 
     monkeypatch.setattr(loose_files, "_content", refusing_other)
@@ -105,3 +106,65 @@ def test_a_single_file_an_empty_folder_and_a_missing_one(spark, tmp_path):
     assert tuples(archive_response_files(spark, single), "file_name") == [("page",)]
     with pytest.raises(FileNotFoundError):
         archive_response_files(spark, str(tmp_path / "missing"))
+
+
+def test_names_that_are_no_utf8_stay_apart_and_a_pipe_is_never_opened(spark, tmp_path):
+    names = {os.fsdecode(b"a\xe7/p\xe3o"): b"1", os.fsdecode(b"a\xe7/p\xf5o"): b"22", "pão": b""}
+    folder = write_files(tmp_path, names)
+    os.mkfifo(tmp_path / "pipe")
+    found = tuples(archive_response_files(spark, folder), "file_name", "size_bytes", "is_latest")
+    assert found == [(r"p\xe3o", 1, True), (r"p\xf5o", 2, True), ("pão", 0, True)]
+
+
+def test_the_sizes_in_one_large_folder_are_asked_for_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loose_files, "_NAMES_PER_TASK", 10)
+    files = FileTree.at(spark, write_files(tmp_path, {str(n): b"x" for n in range(100)})).files()
+    per_task = files.groupBy(F.spark_partition_id()).sum("size_bytes").collect()
+    assert sum(size for _, size in per_task) == 100 and len(per_task) >= 8
+
+
+def test_a_file_rewritten_after_the_listing_is_read_as_its_new_version(spark, tmp_path):
+    tree = FileTree.at(spark, write_files(tmp_path, {"page": b"old"}))
+    listed = tree.files()
+    write_files(tmp_path, {"page": b"newer"})
+    os.utime(tmp_path / "page", ns=(7_000, 7_000))
+    read = tree.read(listed)
+    assert tuples(read, "content", "size_bytes", "modified_ns") == [(b"newer", 5, 7_000)]
+
+
+def test_what_cannot_be_read_is_reported_and_tried_again(spark, tmp_path, out_dir, monkeypatch):
+    files = {"fine": b"1", "flaky": b"2", "locked": b"3", "shut/page": b"4", "huge": b"5" * 11}
+    folder = write_files(tmp_path / "loose", files)
+    command = ["archive_response_files", "--input", folder, "--output", out_dir]
+
+    def failing_read(file_system, path, read=loose_files._content):
+        if path.endswith(b"locked"):
+            raise PermissionError("no access")
+        if path.endswith(b"flaky") and not (tmp_path / "tried").exists():
+            (tmp_path / "tried").touch()
+            raise TimeoutError("too slow")
+        return read(file_system, path)
+
+    def failing_list(file_system, entry, list_folder=loose_files._list):
+        if entry.raw_path.endswith(b"shut"):
+            raise PermissionError("no entry")
+        return list_folder(file_system, entry)
+
+    def archived():
+        return sorted(row["file_name"] for row in read_rows(out_dir, "response_archive"))
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit, match="be read: 3; see"):
+        patch.setattr(loose_files, "_content", failing_read)
+        patch.setattr(loose_files, "_list", failing_list)
+        patch.setattr(loose_files, "_MAX_FILE_BYTES", 10)
+        cli.main(command)
+    assert archived() == ["fine", "flaky"]
+    assert sorted(tuple(row.values())[:3] for row in read_rows(out_dir, "unarchived_files")) == [
+        (f"{folder}/huge", 11, "a row cannot hold more than 10 bytes"),
+        (f"{folder}/locked", 1, "PermissionError: no access"),
+        (f"{folder}/shut", None, "PermissionError: no entry"),
+    ]
+
+    cli.main(command)
+    assert archived() == ["fine", "flaky", "huge", "locked", "page"]
+    assert read_rows(out_dir, "unarchived_files") == []
