@@ -12,12 +12,40 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketflow.jobs.courier import Courier
 from docketflow.operators.backlog import waiting_by_account
 from docketflow.protocol import SINK_SETTINGS
 from docketflow.sources.outputs import Log
+from docketflow.sources.tables import table_path
+
+_DEFERRED = "record_id bigint, account_id bigint, polled_at timestamp_ntz, run string"
+
+
+def deferred_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which runs in a job's output folder had to wait for an account, and which still do.
+
+    ``skipped_accounts`` speaks only for the latest job; this covers every run. There is one row per
+    ``run`` and account, with the ``deferred_records`` that the run left at first and the
+    ``waiting_records`` among them that it has not sent since. The oldest of those was served at
+    ``waiting_since``. To send them, mend the account and repeat the job under the run's name.
+    """
+    deferred = _deferred_records(spark, data_dir)
+    last_parts = {re.sub(r"-part\d+$", "", label): label for label in deferred.labels()}
+    at_first = deferred.read(last_parts.keys()).withColumn("waits", F.lit(False))
+    by_now = deferred.read(last_parts.values()).withColumn("waits", F.lit(True))
+    waits = F.col("waits")
+    return (
+        at_first.union(by_now)
+        .groupBy("run", "account_id")
+        .agg(
+            F.count_if(~waits).alias("deferred_records"),
+            F.count_if(waits).alias("waiting_records"),
+            F.min(F.when(waits, F.col("polled_at"))).alias("waiting_since"),
+        )
+    )
 
 
 @dataclass(frozen=True)
@@ -31,7 +59,7 @@ class Run:
     @classmethod
     def numbered(cls, courier: Courier, series: str) -> "Run":
         """The run ``<series>-<n>`` that stopped or is still open, else the one after it."""
-        deferred = _deferred_records(courier)
+        deferred = _deferred_records(courier.spark, courier.out_dir)
         parts = (re.fullmatch(rf"{series}-(\d+)(-part\d+)?", label) for label in deferred.labels())
         last = next(filter(None, reversed(list(parts))), None)
         if last is None:
@@ -53,6 +81,7 @@ class Run:
         arrive after the first part belong to a later run. Distinct ``accounts``, if given, are
         reported even if no record waits for them.
         """
+        log = _deferred_records(self.courier.spark, self.courier.out_dir)
         settled, remaining = [], records
         for part in itertools.count(1):
             label = self.name if part == 1 else f"{self.name}-part{part}"
@@ -60,7 +89,7 @@ class Run:
             # Judged by what was written, because a secret may come and go between restarts.
             left = remaining.select("record_id", "account_id", "polled_at")
             left = left.join(settled[-1], "record_id", "left_anti")
-            deferred = _deferred_records(self.courier).write(left, label)
+            deferred = log.write(left.withColumn("run", F.lit(self.name)), label)
             if self.courier.runnable(deferred, self.required).isEmpty():
                 break
             remaining = records.join(deferred, "record_id", "left_semi")
@@ -71,5 +100,5 @@ class Run:
         return reduce(lambda earlier, later: earlier.unionByName(later), settled)
 
 
-def _deferred_records(courier: Courier) -> Log:
-    return courier.log("deferred_records")
+def _deferred_records(spark: SparkSession, out_dir: str) -> Log:
+    return Log(spark, table_path(out_dir, "deferred_records"), _DEFERRED)
