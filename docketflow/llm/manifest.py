@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from docketflow.functions.columns import ColumnOrName, as_column, first_match, or_false, or_zero
 from docketflow.llm.witnesses import STEP, WitnessTree
+from docketflow.operators.joins import lookup
 from docketflow.session import checkpoint
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -64,27 +65,36 @@ def build_manifest(
     and repeated rows each get their own. A null field differs from an empty one, a text of any
     length is hashed whole, and an empty table has no rows and no root.
     """
-    if block_height < 1:
-        raise ValueError("a block has at least two nodes")
     named = [value.alias(name) for name, value in (carry or {}).items()]
     carried = {"carried": F.struct(*named)} if named else {}
-    # The mark sets the empty language apart from the null one, and keeps their order.
-    tree = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).cast("binary")
-    values = {"tree": tree, "digest": leaf_hash()} | carried
-    hashed = docs.select("doc_id", "lang", *(value.alias(name) for name, value in values.items()))
+    return _proven(_leaves(docs, **carried), _Forest(block_height), list(carried))
 
-    forest = _Forest(block_height)
-    leaf_tiers = forest.grow(hashed, ["doc_id", "digest"])
-    subroots = leaf_tiers[-1].selectExpr("X'' AS tree", "tree AS language", "digest")
-    subroot_tiers = forest.grow(subroots, ["language"])
 
-    no_steps = F.array().cast(from_arrow_schema(_PROOF)["witness"].dataType)
-    top = {"subroot": F.col("digest"), "root": F.col("digest"), "witness": no_steps}
-    languages = forest.prove(subroot_tiers, subroot_tiers[-1].withColumns(top)).selectExpr(
-        "language AS tree", "0L AS position", "digest AS subroot", "root", "witness"
-    )
-    proven = forest.prove(leaf_tiers, languages).withColumnRenamed("digest", "leaf")
-    return proven.select("doc_id", "lang", "position", "leaf", *_PROOF.names, *carried)
+def update_manifest(
+    manifest: DataFrame,
+    root: str,
+    added: DataFrame,
+    removed: DataFrame | None = None,
+    block_height: int = 12,
+) -> DataFrame:
+    """The manifest of a dataset's next version, made without reading any of its old texts.
+
+    The rows whose ``doc_id`` is in ``removed`` go and those of ``added`` come, so a document that
+    changes is in both. The result is that of :func:`build_manifest` on the new dataset. Ids in
+    ``removed`` may repeat or be unknown, and a null one removes the rows without an id.
+
+    The old leaves must add up to the published ``root``. Otherwise this raises ``ValueError``, so
+    that a row that was forged or dropped in the stored manifest does not pass into the new root.
+    """
+    forest = _Forest(block_height)
+    old = manifest.select("doc_id", "lang", _tree().alias("tree"), F.col("leaf").alias("digest"))
+    _, subroot_tiers = _tiers(old, forest)
+    if [top.digest for top in subroot_tiers[-1].take(1)] != [root]:
+        raise ValueError(f"the leaves of the manifest do not add up to {root}")
+    if removed is not None:
+        gone = removed.select(F.struct("doc_id").alias("key")).distinct()
+        old = lookup(old.withColumn("key", F.struct("doc_id")), gone, ["key"], "left_anti")
+    return _proven(old.drop("key").unionByName(_leaves(added)), forest)
 
 
 def audit_copy(docs: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
@@ -116,6 +126,10 @@ class _Forest:
 
     block_height: int
 
+    def __post_init__(self) -> None:
+        if self.block_height < 1:
+            raise ValueError("a block has at least two nodes")
+
     def grow(self, nodes: DataFrame, order: Sequence[str]) -> list[DataFrame]:
         """All tiers over the nodes of each ``tree`` in this order. The last holds the roots."""
         numbered, largest = _numbered(nodes, order)
@@ -166,6 +180,34 @@ class _Forest:
         return tree, tree.close()
 
 
+def _tree() -> Column:
+    """A language's tree. The mark sets the empty one apart from null, and keeps their order."""
+    return F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).cast("binary")
+
+
+def _leaves(docs: DataFrame, **more: Column) -> DataFrame:
+    values = {"tree": _tree(), "digest": leaf_hash()} | more
+    return docs.select("doc_id", "lang", *(value.alias(name) for name, value in values.items()))
+
+
+def _tiers(leaves: DataFrame, forest: _Forest) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tiers of the languages' trees, and those of the one tree over their subroots."""
+    leaf_tiers = forest.grow(leaves, ["doc_id", "digest"])
+    subroots = leaf_tiers[-1].selectExpr("X'' AS tree", "tree AS language", "digest")
+    return leaf_tiers, forest.grow(subroots, ["language"])
+
+
+def _proven(leaves: DataFrame, forest: _Forest, carried: Sequence[str] = ()) -> DataFrame:
+    leaf_tiers, subroot_tiers = _tiers(leaves, forest)
+    no_steps = F.array().cast(from_arrow_schema(_PROOF)["witness"].dataType)
+    top = {"subroot": F.col("digest"), "root": F.col("digest"), "witness": no_steps}
+    languages = forest.prove(subroot_tiers, subroot_tiers[-1].withColumns(top)).selectExpr(
+        "language AS tree", "0L AS position", "digest AS subroot", "root", "witness"
+    )
+    proven = forest.prove(leaf_tiers, languages).withColumnRenamed("digest", "leaf")
+    return proven.select("doc_id", "lang", "position", "leaf", *_PROOF.names, *carried)
+
+
 def _height(size: int) -> int:
     return max(size - 1, 0).bit_length()
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from docketflow.llm.manifest import audit_copy, build_manifest, fold_witness
+from docketflow.llm.manifest import audit_copy, build_manifest, fold_witness, update_manifest
 from docketflow.llm.queries import manifest_proofs
 from docketflow.llm.tables import SCHEMAS
 from docketflow.llm.witnesses import STEP, WitnessTree
@@ -123,6 +123,22 @@ def test_a_copy_is_audited_against_the_root_alone(spark, out_dir):
     assert found == {0: "intact", 1: "changed", 2: "missing", 3: "intact", 4: "added", 9: "added"}
 
 
+def test_an_update_needs_no_old_text_and_refuses_a_manifest_that_lost_a_row(spark, out_dir):
+    rows = [(n, f"text {n}", ["en", "de", None][n % 3], "web", 6) for n in range(0, 24, 2)]
+    rows += [(None, "no id", "en", None, None), (30, "the only one", "fr", "web", 12)]
+    build_manifest(documents(spark, rows)).write.parquet(out_dir)
+    manifest, root = spark.read.parquet(out_dir), plain_manifest(rows)[0][4]
+
+    new = [(4, "changed", "en", "", 7), (5, "between", "de", "", 7), *[(99, None, "", "", 0)] * 2]
+    added = documents(spark, new).selectExpr("*", "7 AS key", "7 AS digest")
+    gone = [4, 4, 30, 77, None]
+    removed = spark.createDataFrame([(n,) for n in gone], "doc_id long")
+    kept = [row for row in rows if row[0] not in gone]
+    assert_plain(update_manifest(manifest, root, added, removed), kept + new)
+    with pytest.raises(ValueError, match="do not add up"):
+        update_manifest(manifest.where("NOT doc_id <=> 8"), root, added)
+
+
 def test_the_report_on_sample_documents(spark, samples):
     table = pq.read_table(samples / "sf0.01" / "documents.parquet")
     rows = [tuple(row.values()) for row in table.to_pylist()]
