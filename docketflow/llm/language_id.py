@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketflow.llm.output_codes import OutputCodeClassifier, Sparse
@@ -30,6 +30,9 @@ _EXCERPT_CHARS = (12, 40, 160)
 _SPARE_EVERY = 5
 _PACKED = np.dtype([("places", "<u2"), ("values", "<f2")])
 _LANGUAGE = "lang string, score double, runner_up string, ambiguous boolean, corrected_bits int"
+_MODEL = """
+    languages array<string>, code array<array<float>>, weights array<array<float>>,
+    trust array<array<double>>, sharpness double"""
 
 
 def ngram_vector(text: str) -> Sparse:
@@ -80,6 +83,23 @@ class LanguageIdentifier:
         )
         return cls(languages, classifier)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The identifier that :meth:`save` wrote, which gives exactly the same results."""
+        saved = spark.read.schema(_MODEL).parquet(path).first()
+        weights = np.float32(saved.weights)
+        shape = (len(saved.languages), weights.shape[1])
+        code, trust = np.float32(saved.code).reshape(shape), np.float64(saved.trust).reshape(shape)
+        classifier = OutputCodeClassifier(code, weights, trust, saved.sharpness)
+        return cls(tuple(saved.languages), classifier)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder as a row of Parquet, for corpora that have no labels."""
+        model = self.classifier
+        matrices = (matrix.tolist() for matrix in (model.code, model.weights, model.trust))
+        row = (list(self.languages), *matrices, model.sharpness)
+        spark.createDataFrame([row], _MODEL).write.parquet(path)
+
     def identify(self, docs: DataFrame, min_lead: float = 0.6) -> DataFrame:
         """Add ``language``, which replaces a column of that name. All else passes through.
 

@@ -99,6 +99,15 @@ def test_the_model_does_not_depend_on_partitioning(labelled, identifier, as_if_h
     assert np.array_equal(again.classifier.weights, identifier.classifier.weights)
 
 
+@pytest.mark.parametrize("learnt", ["true", "lang = 'l1'", "false"])
+def test_a_saved_model_gives_the_same_results(spark, labelled, out_dir, learnt):
+    fitted = LanguageIdentifier.fit(labelled.where(learnt), max_documents=72)
+    fitted.save(spark, out_dir)
+    texts = [None, *(speak(own, 2, random.Random(5)) for own in range(12))]
+    loaded = LanguageIdentifier.load(spark, out_dir)
+    assert identified(spark, loaded, texts) == identified(spark, fitted, texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     without_letters = [None, "", " \n", "12 ½ ² Ⅷ _ 👩‍👩‍👧"]
     rows = [(None, text, "xx") for text in without_letters]
