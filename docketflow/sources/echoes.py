@@ -8,7 +8,7 @@ they are, so a reply without the secret's longest run of them is passed at the c
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from html.entities import codepoint2name
 
 MASK = "[secret]"
@@ -18,13 +18,18 @@ _ENTITY_NAMES = {**codepoint2name, ord("'"): "apos"}
 
 
 class Echoes:
-    """Some secrets, which are masked in one pass and longest first, so that no part is left."""
+    """Some secrets, which are masked in one pass and longest first, so that no part is left.
 
-    def __init__(self, secrets: Iterable[str] = ()) -> None:
+    One that has a length in ``cuts`` is also masked where it breaks off after that or later.
+    """
+
+    def __init__(self, secrets: Iterable[str] = (), cuts: Mapping[str, int] | None = None) -> None:
         given = set(filter(None, secrets))
         misread = {s.encode("latin-1").decode(errors="replace") for s in given if max(s) <= "\xff"}
         self._secrets = sorted(given | misread, key=lambda secret: (-len(secret), secret))
-        self._anchors = {max(_NEVER_ESCAPED.findall(s), key=len, default="") for s in given}
+        self._cuts = {s: n for s, n in (cuts or {}).items() if s in given and n < len(s)}
+        starts = (secret[: self._cuts.get(secret)] for secret in given)
+        self._anchors = {max(_NEVER_ESCAPED.findall(s), key=len, default="") for s in starts}
         self._patterns: dict[tuple[str, ...], re.Pattern] = {}
 
     def masked(self, text: str) -> str:
@@ -60,7 +65,20 @@ class Echoes:
             longest_first = sorted(forms, key=lambda form: (-len(form), form))
             return f"(?:{'|'.join(map(re.escape, longest_first))})"
 
-        return "|".join("".join(map(any_form, secret)) for secret in self._secrets)
+        def cut_short(secret: str, least: int) -> str:
+            parts = list(map(any_form, secret))
+            return "".join(parts[:least]) + _longest_start(parts[least:])
+
+        whole = ("".join(map(any_form, secret)) for secret in self._secrets)
+        return "|".join([*whole, *map(cut_short, self._cuts, self._cuts.values())])
+
+
+def _longest_start(parts: Sequence[str]) -> str:
+    """An expression for as many of the first parts as are there. Halving keeps it shallow."""
+    if len(parts) == 1:
+        return f"{parts[0]}?"
+    front, back = parts[: len(parts) // 2], parts[len(parts) // 2 :]
+    return f"(?:{''.join(front)}{_longest_start(back)}|{_longest_start(front)})"
 
 
 def _forms(character: str) -> set[str]:

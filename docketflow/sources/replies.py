@@ -7,6 +7,9 @@ depends on where it stands:
 - In the items of a feed, only a whole credential, which cannot be a coincidence.
 - In the rest of a feed's JSON, also the password, in a way that keeps the JSON valid.
 - In failed polls, all other replies, headers and errors, both, wherever they occur.
+
+Services often shorten what they quote. Outside a feed's items, a credential is therefore also
+masked if it breaks off, once it shows enough beyond its public beginning to be no coincidence.
 """
 
 import base64
@@ -14,6 +17,7 @@ import json
 import re
 from collections.abc import Mapping
 from email.message import Message
+from math import ceil
 from typing import NamedTuple
 
 from docketflow.functions.json_arrays import JSON_STRING, locate_array
@@ -22,13 +26,15 @@ from docketflow.sources.echoes import MASK, Echoes
 _STRING_OR_NUMBER = re.compile(rf"{JSON_STRING}|-?[0-9][0-9.eE+-]*")
 # The encodings in which a secret is looked for besides the one that a reply declares.
 _USUAL_ENCODINGS = ("utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be", "utf-8", "latin-1")
+# How much a credential that breaks off must show of a token or base64 text, and of a password.
+_MIN_CUT_CHARS, _MIN_CUT_PASSWORD_CHARS = 12, 3
 
 
 class Credential(NamedTuple):
     """An ``Authorization`` header, and what a reply might echo of it.
 
-    ``whole`` finds the token, or the user together with the password. ``any_part`` finds those and
-    the password on its own.
+    ``whole`` finds the token, or the user together with the password. ``any_part`` finds those,
+    also if they are cut short, and the password on its own.
     """
 
     header: str | None = None
@@ -42,13 +48,18 @@ class Credential(NamedTuple):
         encoded = base64.b64encode(login.encode()).decode()
         # After a blank user name, the password is as likely a coincidence as on its own.
         whole = [encoded, encoded.rstrip("="), login if user.strip() else ""]
-        return cls(f"Basic {encoded}", Echoes(whole), Echoes([*whole, password]))
+        telling = f"{user}:{password[:_MIN_CUT_PASSWORD_CHARS]}"
+        telling_encoded = max(_MIN_CUT_CHARS, ceil(len(telling.encode()) * 4 / 3))
+        cuts = {login: len(telling), encoded: telling_encoded}
+        return cls(f"Basic {encoded}", Echoes(whole), Echoes([*whole, password], cuts))
 
     @classmethod
     def bearer(cls, token: str) -> "Credential":
         """A bearer token, without the white space that a secret file leaves around it."""
-        echoes = Echoes([token.strip()])
-        return cls(f"Bearer {token.strip()}", echoes, echoes)
+        token = token.strip()
+        # Up to its last dot, a signed token may be the same as many others.
+        cuts = {token: token.rfind(".") + 1 + _MIN_CUT_CHARS}
+        return cls(f"Bearer {token}", Echoes([token]), Echoes([token], cuts))
 
     def masked(self, text: str) -> str:
         """The text without any spelling of the secret."""

@@ -115,6 +115,38 @@ def test_what_only_resembles_the_secret_stays(near_miss):
     assert not read_body(near_miss, {}, Credential.basic("me", "p/ss+1")).masked
 
 
+@pytest.mark.parametrize("charset", ["utf-8", "utf-16"])
+@pytest.mark.parametrize("encode", [str, quote_plus])
+@pytest.mark.parametrize(
+    "credential, echo, telling",
+    [
+        (Credential.basic("someone@firm", "pa/ss wõrd"), "someone@firm:pa/ss wõrd", 16),
+        (Credential.basic("someone@firm", "password"), "c29tZW9uZUBmaXJtOnBhc3N3b3Jk", 22),
+        (Credential.bearer("ab+/" * 6), "ab+/" * 6, 12),
+        (Credential.bearer("head.claims.made-up-signature"), "head.claims.made-up-signature", 24),
+    ],
+)
+def test_a_cut_credential_is_masked_once_it_tells(credential, echo, telling, encode, charset):
+    headers = {"Content-Type": f"text/plain; charset={charset}"}
+    for length in range(len(echo) + 1):
+        served = f"refused {encode(echo[:length])}… as bad"
+        stored = served if length < telling else "refused [secret]… as bad"
+        body = read_body(served.encode(charset), headers, credential)
+        assert body == Body(stored, stored.encode(charset), False, length >= telling)
+
+
+def test_a_very_long_token_is_masked_wherever_the_reply_ends():
+    token = base64.b64encode(bytes(range(256)) * 9).decode()
+    credential = Credential.bearer(token)
+    assert {credential.masked(f"got {token[:n]}") for n in range(12, 3100, 7)} == {"got [secret]"}
+
+
+def test_a_cut_credential_changes_no_item():
+    served = '{"Publicacoes": [{"Texto": "adv:prazo final"}], "Login": "adv:prazo..."}'
+    stored = stored_feed(served, "prazo2025", user="adv").text
+    assert stored == '{"Publicacoes": [{"Texto": "adv:prazo final"}], "Login": "[secret]..."}'
+
+
 def test_a_token_in_a_return_address_is_masked():
     location = "/Login?ReturnUrl=%2fapi%3ftoken%3dab%252b%252fc%253d"
     assert Credential.bearer("ab+/c=").masked(location).endswith("token%3d[secret]")
