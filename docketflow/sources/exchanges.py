@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.sources.files import list_files
+from docketflow.sources.files import list_files, literal
 from docketflow.sources.http import HttpClient
 from docketflow.sources.outputs import Log
 
@@ -54,5 +54,5 @@ def _waves(
     *earlier, last = list_files(rows.sparkSession, queued, "wave=*") or [queued]
     reader = rows.sparkSession.read.schema(rows.schema)
     for number, folder in enumerate(earlier, 1):
-        yield f"-wave{number}", reader.parquet(folder)
-    yield "", reader.parquet(last)
+        yield f"-wave{number}", reader.parquet(literal(folder))
+    yield "", reader.parquet(literal(last))

@@ -20,10 +20,14 @@ class Listing(Sequence[str]):
         return self._statuses[range(self._count)[index]].getPath().toString()
 
 
+def literal(path: str) -> str:
+    """The glob that matches just this path. Spark takes every path that it reads for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> Listing:
     """The paths under ``folder`` that match a glob."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal}/{pattern}")
+    file_system, glob = _locate(spark, f"{literal(folder)}/{pattern}")
     return Listing(file_system.globStatus(glob) or [])
 
 

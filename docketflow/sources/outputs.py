@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from docketflow.operators.bloom import narrow_to
 from docketflow.operators.ranges import covering_ranges
-from docketflow.sources.files import has_files, is_file, list_files, move_into
+from docketflow.sources.files import has_files, is_file, list_files, literal, move_into
 
 _LABEL = r"[\w-]+"
 _COMMIT = re.compile(rf"(.*/commit=(\d+)~({_LABEL}))")
@@ -36,7 +36,7 @@ def append_new(
     spark = rows.sparkSession
 
     def table() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return spark.read.schema(rows.schema).parquet(literal(path)).select(*rows.columns)
 
     new = rows
     if has_files(spark, path):
@@ -78,7 +78,7 @@ class _CommittedTable:
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Commit ``rows``, unless ``label`` is committed already, and read that commit back."""
-        return self.spark.read.schema(rows.schema).parquet(self.write_folder(rows, label))
+        return self.spark.read.schema(rows.schema).parquet(literal(self.write_folder(rows, label)))
 
     def write_folder(
         self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
@@ -123,7 +123,7 @@ class _CommittedTable:
         if not commits and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        rows = reader.parquet(*(commit.path for commit in commits))
+        rows = reader.parquet(*(literal(commit.path) for commit in commits))
         # The filter tells the optimizer that there are no rows, so it drops joins with them.
         return rows if commits else rows.where("false")
 
@@ -147,7 +147,8 @@ class Log(_CommittedTable):
         for suffix, rows in parts:
             own = label + suffix
             commits.append(done.get(own) or self._commit(rows, next(numbers), own))
-        return self.spark.read.schema(rows.schema).parquet(*(commit.path for commit in commits))
+        paths = (literal(commit.path) for commit in commits)
+        return self.spark.read.schema(rows.schema).parquet(*paths)
 
     def next_label(self, name: str) -> str:
         """The first of ``<name>-1``, ``<name>-2`` and so on that is not committed.
