@@ -46,11 +46,14 @@ def archive_response_files(
     Tasks list and read the files at any depth, empty and hidden ones too. ``archived_files`` tells
     where each came from, and lets a later run open only those that are new or changed. Files and
     folders that cannot be read go to ``unarchived_files``, and the next run tries them again.
+    These tables may lie inside the folder, and are then not archived themselves.
     """
     out_dir = output_folder(spark, out_dir)
-    paths = (table_path(out_dir, name) for name in ("response_archive", "archived_files"))
-    archive, unread = archive_files(FileTree.at(spark, folder), account_id, *paths)
-    publish(unread, table_path(out_dir, "unarchived_files"))
+    paths = [table_path(out_dir, name) for name in ("response_archive", "archived_files")]
+    unread_path = table_path(out_dir, "unarchived_files")
+    tree = FileTree.at(spark, folder, ignoring=[*paths, unread_path])
+    archive, unread = archive_files(tree, account_id, *paths)
+    publish(unread, unread_path)
     return _versions(archive)
 
 

@@ -8,7 +8,7 @@ folder that cannot be read is a row with an ``error``, and stops no other.
 import os
 import re
 import stat
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -62,14 +62,22 @@ class FileTree:
     spark: SparkSession
     file_system: FileSystem
     root: str
+    ignored_folders: Sequence[str] = ()
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "FileTree":
-        """The tree at a path as Spark understands it: on a mounted disk, HDFS or a cloud store."""
-        parts = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", qualified(spark, folder), re.DOTALL)
+    def at(cls, spark: SparkSession, folder: str, ignoring: Iterable[str] = ()) -> "FileTree":
+        """The tree at a path as Spark understands it: on a mounted disk, HDFS or a cloud store.
+
+        Those of the folders ``ignoring`` that lie inside it are not entered.
+        """
+        top = qualified(spark, folder)
+        parts = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", top, re.DOTALL)
         scheme, authority, below = parts.groups("")
         scheme = "s3" if scheme == "s3a" else scheme
-        return cls(spark, *FileSystem.from_uri(f"{scheme}://{authority}{quote(below)}"))
+        file_system, root = FileSystem.from_uri(f"{scheme}://{authority}{quote(below)}")
+        start, paths = f"{top.rstrip('/')}/", (qualified(spark, path) for path in ignoring)
+        inside = (path.removeprefix(start) for path in paths if path.startswith(start))
+        return cls(spark, file_system, root, [f"{root.rstrip('/')}/{path}" for path in inside])
 
     def files(self) -> DataFrame:
         """``path``, ``size_bytes`` and ``modified_ns`` of every file, also if empty or hidden.
@@ -84,7 +92,8 @@ class FileTree:
             raise FileNotFoundError(self.root)
         top = pa.Table.from_batches(_batches(_described([root])), _ENTRY)
         levels = [self.spark.createDataFrame(top)]
-        while count := (folders := levels[-1].where("is_folder")).count():
+        is_entered = F.col("is_folder") & ~F.col("path").isin(*self.ignored_folders)
+        while count := (folders := levels[-1].where(is_entered)).count():
             levels.append(checkpoint(self._each(folders, _list, count, count / _FOLDERS_PER_TASK)))
         files = reduce(lambda upper, lower: upper.union(lower), levels).where("NOT is_folder")
         if isinstance(self.file_system, LocalFileSystem):

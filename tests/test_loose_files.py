@@ -82,6 +82,14 @@ def test_a_rerun_opens_only_new_and_changed_files(spark, tmp_path, out_dir, monk
     assert origins[versions.where("size_bytes = 3").first().capture_id] == f"{folder}/a/page"
 
 
+@pytest.mark.parametrize("below", ["", "my [archive]"])
+def test_an_archive_inside_the_tree_does_not_take_itself_in(spark, tmp_path, below):
+    folder = write_files(tmp_path, {"page": b"1", "my [archive]/beside": b"2"})
+    for _ in range(2):
+        versions = archive_response_files(spark, folder, f"{folder}/{below}")
+        assert tuples(versions, "file_name") == [("beside",), ("page",)]
+
+
 def test_a_stop_before_the_index_doubles_nothing(spark, tmp_path, out_dir, crash_before_writing):
     folder = write_files(tmp_path / "loose", {"page": b"1"})
     with crash_before_writing("archived_files"):
