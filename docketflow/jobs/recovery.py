@@ -78,10 +78,14 @@ def drain_backlog(
     ledger = courier.log("receipts").read().unionByName(history, allowMissingColumns=True)
     is_continued = name in courier.log("backlog").labels()
     backlog = courier.log("backlog").write(record_documents(backlog_records(records, ledger)), name)
-    if is_continued:
-        backlog = lookup(backlog, accepted_keys(ledger), DELIVERY, "left_anti")
+
+    def unaccepted(items: DataFrame) -> DataFrame:
+        if not is_continued:
+            return items
+        return lookup(items, accepted_keys(ledger), DELIVERY, "left_anti")
+
     drain = partial(_drain, courier, max_attempts, pause_seconds)
-    settled = Run(courier, name).work_off(backlog, drain)
+    settled = Run(courier, name).work_off(backlog, drain, still_due=unaccepted)
     return settled.selectExpr(
         *ITEM, "record_id", "attempt AS attempts", "status AS last_status", "outcome"
     )

@@ -4,6 +4,9 @@ A run is done in *parts*. The first takes all of the run's records and posts tho
 its settings and secrets. What it leaves is committed to ``deferred_records`` and is the whole input
 of the next part, which begins once any of those accounts can post. Every step of a part is written
 under the part's label, so calling a run again replays its finished parts without a request.
+
+The run keeps a copy of what it leaves. Reopening it therefore scans only those records, and still
+sends them if they have expired from the input meanwhile.
 """
 
 import itertools
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from docketflow.jobs.courier import Courier
 from docketflow.operators.backlog import waiting_by_account
 from docketflow.protocol import SINK_SETTINGS
-from docketflow.sources.outputs import Log
+from docketflow.sources.outputs import Log, state_folder
 from docketflow.sources.tables import table_path
 
 _DEFERRED = "record_id bigint, account_id bigint, polled_at timestamp_ntz, run string"
@@ -72,6 +75,7 @@ class Run:
         records: DataFrame,
         settle: Callable[[DataFrame, str], DataFrame],
         accounts: DataFrame | None = None,
+        still_due: Callable[[DataFrame], DataFrame] = lambda records: records,
     ) -> DataFrame:
         """Settle all of the run's records that can be, and report the rest in ``skipped_accounts``.
 
@@ -79,20 +83,25 @@ class Run:
         some of them and a label for its writes, and returns a row for each record that it is done
         with. The result is those rows, from this call's parts and all earlier ones. Records that
         arrive after the first part belong to a later run. Distinct ``accounts``, if given, are
-        reported even if no record waits for them.
+        reported even if no record waits for them. ``still_due`` may drop, before each part, the
+        records that need no sending any more.
         """
         log = _deferred_records(self.courier.spark, self.courier.out_dir)
+        held = Log(self.courier.spark, state_folder(self.courier.out_dir, "held_records"))
         settled, remaining = [], records
         for part in itertools.count(1):
             label = self.name if part == 1 else f"{self.name}-part{part}"
+            remaining = still_due(remaining)
             settled.append(settle(remaining, label))
             # Judged by what was written, because a secret may come and go between restarts.
             left = remaining.select("record_id", "account_id", "polled_at")
             left = left.join(settled[-1], "record_id", "left_anti")
             deferred = log.write(left.withColumn("run", F.lit(self.name)), label)
+            if deferred.isEmpty():
+                break
+            remaining = held.write(remaining.join(deferred, "record_id", "left_semi"), label)
             if self.courier.runnable(deferred, self.required).isEmpty():
                 break
-            remaining = records.join(deferred, "record_id", "left_semi")
         waiting = waiting_by_account(deferred)
         if accounts is not None:
             waiting = accounts.join(waiting, "account_id", "full").fillna({"waiting_items": 0})
