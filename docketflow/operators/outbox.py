@@ -10,10 +10,16 @@ from docketflow.operators.acks import case_confirmations, id_confirmations
 from docketflow.operators.documents import with_post_fields
 from docketflow.operators.envelopes import open_polls
 from docketflow.operators.joins import lookup
-from docketflow.operators.receipts import DELIVERY
+from docketflow.operators.receipts import DELIVERY, accepted_keys
 from docketflow.operators.records import ITEM, record_id
 from docketflow.protocol import DISTRIBUTIONS, PUBLICATIONS
 
+# The items that a relay planned, as `first_servings` gives them.
+OUTBOX = """
+    account_id bigint, feed string, item_id bigint, item_key string, polled_at timestamp_ntz,
+    poll_id bigint, pos int, record_id bigint, run_id bigint, case_number string, payload string,
+    servings bigint, action string"""
+
 _CASE = ["account_id", "case_number"]
 
 
@@ -62,6 +68,21 @@ def is_deferred() -> Column:
     return F.col("action") == "deferred"
 
 
+def unposted(items: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The items that were never accepted, and not posted the last time that they were planned.
+
+    ``items`` may hold the plans of many batches. There is one row per item, with the ``record_id``
+    of its last plan and the ``polled_at`` of its first.
+    """
+    plans = items.groupBy(*DELIVERY).agg(
+        F.max_by("record_id", F.struct("polled_at", "poll_id", "pos")).alias("record_id"),
+        F.min("polled_at").alias("polled_at"),
+        F.bool_or(F.col("action") == "skipped").alias("delivered"),
+    )
+    untried = plans.where("NOT delivered").join(receipts, "record_id", "left_anti")
+    return untried.join(accepted_keys(receipts), DELIVERY, "left_anti").drop("delivered")
+
+
 def skipped_records(servings: DataFrame, items: DataFrame) -> DataFrame:
     """The ``record_id`` of every serving that is not to be posted, with the ``reason``."""
     firsts = items.selectExpr(*DELIVERY, "action", "record_id AS first_id")

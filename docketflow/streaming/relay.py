@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.statuses import is_accepted
 from docketflow.jobs.courier import Courier
+from docketflow.jobs.deferred import post_deferred, waiting_items
 from docketflow.jobs.relay import relay_undelivered
 from docketflow.operators.envelopes import distinct_polls
-from docketflow.operators.outbox import is_deferred
+from docketflow.operators.outbox import OUTBOX, is_deferred
 from docketflow.operators.receipts import DELIVERY
 from docketflow.operators.records import ITEM
 from docketflow.operators.settings import Settings
@@ -15,10 +16,6 @@ from docketflow.sources.http import HttpClient
 from docketflow.sources.outputs import state_folder
 from docketflow.streaming.batches import UNTIL_CAUGHT_UP, Pace, first_arrivals
 
-_SERVED = """
-    account_id bigint, feed string, item_id bigint, item_key string, polled_at timestamp_ntz,
-    servings bigint, action string"""
-
 
 def relay_stream(
     spark: SparkSession,
@@ -32,13 +29,14 @@ def relay_stream(
 
     An accepted item is never posted again; a failed one is, when a later batch serves it. Failed
     polls go to ``quarantined_polls``. The items of an account that cannot post are neither tried
-    nor confirmed, so they are served again. ``skipped_accounts`` counts those of the latest batch
-    while the stream keeps running, and all that still wait when it ends. Returns each item's
-    servings, attempts and last status.
+    nor confirmed. They are posted first when the stream is started with the account mended, whether
+    or not they are served again. ``skipped_accounts`` counts those of the latest batch while the
+    stream keeps running, and all that still wait when it ends. Returns each item's servings,
+    attempts and last status.
     """
     courier = Courier.open(spark, data_dir, out_dir, client, settings)
     state = state_folder(courier.out_dir, "relay")
-    outbox = courier.log("outbox", _SERVED)
+    outbox = courier.log("outbox", OUTBOX)
 
     def relay(batch: DataFrame, label: str) -> None:
         new = first_arrivals(batch.select("poll_id"), label, state, "poll_id")
@@ -47,16 +45,14 @@ def relay_stream(
         if pace.interval:
             courier.report_unposted(outbox.read([label]).where(is_deferred()))
 
+    post_deferred(courier)
     pace.run(pace.read(spark, data_dir, "polls"), relay, state)
-    planned = outbox.read()
-    courier.report_unposted(_progress(planned.where(is_deferred()), courier).where("accepted = 0"))
-    return _progress(planned, courier).drop("polled_at")
+    courier.report_unposted(waiting_items(courier))
+    return _progress(outbox.read(), courier)
 
 
 def _progress(outbox: DataFrame, courier: Courier) -> DataFrame:
-    served = outbox.groupBy(*ITEM, "item_key").agg(
-        F.min("polled_at").alias("polled_at"), F.sum("servings").alias("servings")
-    )
+    served = outbox.groupBy(*ITEM, "item_key").agg(F.sum("servings").alias("servings"))
     receipts = courier.log("receipts").read()
     posted = receipts.groupBy(*DELIVERY).agg(
         F.max_by("status", "receipt_id").alias("status"),
@@ -64,4 +60,4 @@ def _progress(outbox: DataFrame, courier: Courier) -> DataFrame:
         F.count("*").alias("attempts"),
     )
     items = served.join(posted, DELIVERY, "left").fillna({"accepted": 0, "attempts": 0})
-    return items.select(*ITEM, "polled_at", "servings", "status", "accepted", "attempts")
+    return items.select(*ITEM, "servings", "status", "accepted", "attempts")
