@@ -103,7 +103,8 @@ def audit_copy(docs: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     Returns each ``doc_id`` of either side, null included, with its ``status``. It is ``intact`` if
     the copy has just the rows that are proven under that id, ``added`` if none is proven,
     ``missing`` if the copy has none, and else ``changed``. A manifest row whose witness does not
-    lead to ``root`` proves nothing. Repeated rows count once, and other columns are ignored.
+    lead to ``root`` proves nothing. Repeated rows count once, and other columns are ignored. A
+    document that is gone from both sides has no row here; :func:`withheld_subtrees` finds those.
     """
     proven = manifest.where(fold_witness("leaf") == root).select("doc_id", "leaf")
     present = docs.select("doc_id", leaf_hash().alias("leaf"), F.lit(True).alias("present"))
@@ -120,6 +121,36 @@ def audit_copy(docs: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     return both.groupBy("doc_id", "leaf").agg(*sides).groupBy("doc_id").agg(status.alias("status"))
 
 
+def withheld_subtrees(manifest: DataFrame, root: str) -> DataFrame:
+    """The largest subtrees below the published ``root`` of which the manifest proves no leaf.
+
+    There are none exactly if it is complete. Every witness names the siblings along its way, so a
+    fork that is reached from one side only gives away its other. Returns that subtree's ``digest``
+    and its ``path`` from the root, in which 0 goes left and 1 right.
+
+    A row whose witness is null or does not lead to ``root`` proves nothing, and without any proven
+    row the root itself is withheld. Repeated rows count once, and other columns are ignored. Rows
+    that lie together share their forks, so about two steps a row are shuffled, not all of them.
+    """
+    proven = manifest.where(fold_witness("leaf") == root).select("witness")
+    if proven.isEmpty():
+        return manifest.sparkSession.createDataFrame([("", root)], "path string, digest string")
+    downwards = F.reverse("witness")
+    turns = F.transform(downwards, lambda step: F.when(step["left"] == "", "0").otherwise("1"))
+    steps = proven.select(
+        F.array_join(turns, "").alias("turns"), F.posexplode(downwards).alias("depth", "step")
+    )
+    siblings = steps.selectExpr(
+        "left(turns, depth) AS fork",
+        "if(step.left = '', '1', '0') AS turn",
+        "concat(step.left, step.right) AS digest",
+    )
+    forks = siblings.where("digest != ''").distinct().groupBy("fork")
+    named = (F.min(name).alias(name) for name in ("turn", "digest"))
+    one_sided = forks.agg(*named, F.count("*").alias("sides")).where("sides = 1")
+    return one_sided.select(F.concat("fork", "turn").alias("path"), "digest")
+
+
 @dataclass(frozen=True)
 class _Forest:
     """Builds many trees at once, tier by tier. A tier has the columns of ``_NODE``."""

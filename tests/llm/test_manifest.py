@@ -6,7 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from docketflow.llm.manifest import audit_copy, build_manifest, fold_witness, update_manifest
+from docketflow.llm.manifest import (
+    audit_copy,
+    build_manifest,
+    fold_witness,
+    update_manifest,
+    withheld_subtrees,
+)
 from docketflow.llm.queries import manifest_proofs
 from docketflow.llm.tables import SCHEMAS
 from docketflow.llm.witnesses import STEP, WitnessTree
@@ -123,6 +129,29 @@ def test_a_copy_is_audited_against_the_root_alone(spark, out_dir):
     assert found == {0: "intact", 1: "changed", 2: "missing", 3: "intact", 4: "added", 9: "added"}
 
 
+def test_rows_withheld_from_the_manifest_are_given_away_by_their_neighbours(spark):
+    rows = [(n, f"text {n}", "en", "web", 6) for n in [*range(9), 9, 9]]
+    leaves = [leaf(*row) for row in rows]
+    root, witnesses = plain_tree(leaves)
+    schema = "leaf string, witness array<struct<left: string, right: string>>"
+
+    def withheld(*places, forged=()):
+        kept = [proof for n, proof in enumerate(zip(leaves, witnesses)) if n not in places]
+        manifest = spark.createDataFrame([*kept, *kept[:1], *forged], schema)
+        clashing = manifest.selectExpr("*", "7 AS digest", "7 AS step")
+        return dict(withheld_subtrees(clashing, root).collect())
+
+    assert withheld() == {}
+    assert withheld(1, 4, 5, 6, 7, 10) == {
+        "0001": leaves[1],
+        "01": plain_tree(leaves[4:8])[0],
+        "101": digest(leaves[10]),
+    }
+    # The forged rows are made up for the test.
+    assert withheld(2, forged=[(leaves[0], witnesses[2]), (None, None)]) == {"0010": leaves[2]}
+    assert withheld(*range(11)) == {"": root}
+
+
 def test_an_update_needs_no_old_text_and_refuses_a_manifest_that_lost_a_row(spark, out_dir):
     rows = [(n, f"text {n}", ["en", "de", None][n % 3], "web", 6) for n in range(0, 24, 2)]
     rows += [(None, "no id", "en", None, None), (30, "the only one", "fr", "web", 12)]
