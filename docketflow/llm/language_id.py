@@ -60,10 +60,11 @@ class LanguageIdentifier:
     def fit(cls, docs: DataFrame, max_documents: int = 4000, seed: int = 0) -> "LanguageIdentifier":
         """Learn from the ``text`` and ``lang`` of a sample of at most ``max_documents`` rows.
 
-        The languages share the sample equally, so a rare one is learnt beside a common one. Spark
-        draws it by a hash and encodes it; only the n-gram vectors, 70 kB a document at most, are
-        collected. Rows without a ``lang`` or a letter are passed over, a text counts once for each
-        language that it is labelled with, and other columns but ``doc_id`` are ignored.
+        The languages share the sample equally, so a rare one is learnt beside a common one, and
+        what it cannot fill goes to the others. Spark draws it by a hash and encodes it; only the
+        n-gram vectors, 70 kB a document at most, are collected. Rows without a ``lang`` or a letter
+        are passed over. A text counts once for each language that it is labelled with, however many
+        copies it has, and other columns are ignored.
         """
         sample = _sample(docs, max_documents, seed)
         vectors = of_text(lambda text: list(_packed_examples(text)), "array<binary>")
@@ -128,30 +129,33 @@ class LanguageIdentifier:
 
 
 def _sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
-    """The ``lang`` and ``text`` of the first rows of each language by a hash, and their ``rank``.
+    """The ``lang`` and ``text`` of the first texts of each language by a hash, and their ``rank``.
 
-    A language's count gives the share of hashes that yields about twice its quota, so only those
-    rows are shuffled, however common it is.
+    An estimate of a language's distinct texts gives the share of hashes that yields about twice its
+    quota. Only those are shuffled, once per task, however common the language or a text is.
     """
-    labelled = docs.select("doc_id", "lang", "text").where(F.isnotnull("lang"))
-    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
-    commonest = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(size)
-    counts = commonest.toArrow()
-    quota = size // max(len(counts), 1)
-
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    is_drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * quota + 20
-    drawn = (
-        usable.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
-        .withColumn("draw", draw)
-        .where(is_drawn)
-        .groupBy("lang", "text")
-        .agg(F.min("draw").alias("draw"))
-    )
+    labelled = docs.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    sizes = F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts")
+    counts = usable.groupBy("lang").agg(*sizes).sort(F.desc("rows"), "lang").limit(size).toArrow()
+    quota = _quota(counts["rows"].to_pylist(), size)
+
+    is_drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * quota + 20
+    counted = usable.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
+    drawn = counted.where(is_drawn).select("lang", "text", "draw").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     return drawn.select("lang", "text", rank.alias("rank")).where(F.col("rank") <= quota)
 
 
+def _quota(counts: list[int], size: int) -> int:
+    """The most rows that any language may give, so that together they give ``size`` at most."""
+    for served, count in enumerate(sorted(counts)):
+        if count > (share := size // (len(counts) - served)):
+            return share
+        size -= count
+    return max(counts, default=0)
+
+
 def _packed_examples(raw: bytes) -> Iterator[bytes]:
     text = raw.decode(errors="replace")
     lengths = (length for length in _EXCERPT_CHARS if length < len(text))

@@ -84,6 +84,21 @@ def test_rare_languages_are_learnt_beside_a_common_one(spark, identifier):
     assert sum(each.ambiguous for each in found) <= 2
 
 
+def test_the_quota_is_the_largest_that_fits_the_sample():
+    chance = random.Random(6)
+    for _ in range(500):
+        counts, size = chance.choices(range(1, 20), k=chance.randint(1, 6)), chance.randint(6, 60)
+        fitting = (q for q in range(max(counts) + 1) if sum(min(q, n) for n in counts) <= size)
+        assert language_id._quota(counts, size) == max(fitting)
+
+
+def test_neither_copies_nor_rare_languages_shrink_the_sample(spark):
+    rows = [(f"text {n}", "plenty") for n in range(3000)] + [("copied", "hot")] * 5000
+    rows += [(f"text {n}", "hot") for n in range(200)] + [("one", "rare"), ("two", "rare")]
+    sample = language_id._sample(spark.createDataFrame(rows, "text string, lang string"), 90, 0)
+    assert dict(sample.groupBy("lang").count().collect()) == {"plenty": 44, "hot": 44, "rare": 2}
+
+
 def test_the_end_of_a_very_long_text_counts_and_an_even_mixture_is_flagged(spark, identifier):
     chance = random.Random(4)
     long_text = f"{speak(1, 5_000, chance)} {speak(2, 100_000, chance)}"
