@@ -37,22 +37,18 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def count_failures(
-    docs: DataFrame,
-    labels: DataFrame,
-    rules: Mapping[str, Column],
-    part: Column | str = "source",
+def failure_masks(
+    docs: DataFrame, rules: Mapping[str, Column], part: Column | str = "source"
 ) -> DataFrame:
-    """Count the ``documents`` of each ``part`` by the ``mask`` of the filters that they fail.
+    """Each document's ``doc_id`` and ``part``, with the ``mask`` of the filters that it fails.
 
     Bit ``n`` stands for the ``n``-th of the ``rules``: conditions on the columns ``text`` and
     ``words``, of which a null one passes. The next bit marks copies: texts that a row with a
-    smaller ``doc_id`` has too, in any part and whatever becomes of that row. ``good`` and ``toxic``
-    count the documents for which any row of ``labels`` has ``quality`` or ``toxic`` 1.
+    smaller ``doc_id`` has too, in any part and whatever becomes of that row.
 
-    Null texts and parts are empty ones, and a text of any length is judged whole. Every row counts,
-    also if repeated, but rows that share an id are no copies of each other. A row with a null id
-    has no label and neither is nor has a copy. Other columns are ignored.
+    Null texts and parts are empty ones, and a text of any length is judged whole. Repeated rows are
+    given once, with their number as ``rows``. Rows that share an id are no copies of each other,
+    and one with a null id neither is nor has a copy. Other columns are ignored.
     """
     named = or_empty(as_column(part).cast("string")).alias("part")
     texts = docs.select("doc_id", named, or_empty("text").alias("text"))
@@ -64,6 +60,35 @@ def count_failures(
     copies = _later_copies(texts, judged).withColumn("mask", F.lit(1 << len(rules)))
     failures = judged.withColumn("rows", F.lit(1)).unionByName(copies, allowMissingColumns=True)
     masks = failures.groupBy(*_ROW).agg(F.bit_or("mask").alias("mask"), F.sum("rows").alias("rows"))
+    return masks.drop("hash")
+
+
+def trace_order(masks: DataFrame, letters: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The documents behind the figures: what becomes of each of :func:`failure_masks` in one order.
+
+    ``letters`` name the bits of the masks, and ``order`` is some or all of them. This adds the
+    filters that a document ``failed``, in that order, and the first of them as ``removed_by``,
+    which is null if it is kept. Columns of those names are replaced.
+    """
+    if unknown := sorted(set(order) - set(letters)):
+        raise ValueError(f"no filter is called {', '.join(unknown)}")
+    fails = (F.when(F.getbit("mask", F.lit(letters.index(own))) == 1, own) for own in order)
+    failed = F.array_compact(F.array(*fails).cast("array<string>"))
+    return masks.withColumns({"failed": failed, "removed_by": F.get(failed, 0)})
+
+
+def count_failures(
+    docs: DataFrame,
+    labels: DataFrame,
+    rules: Mapping[str, Column],
+    part: Column | str = "source",
+) -> DataFrame:
+    """Count the ``documents`` of each ``part`` by their ``mask`` from :func:`failure_masks`.
+
+    ``good`` and ``toxic`` count those for which any row of ``labels`` has ``quality`` or ``toxic``
+    1. Every row counts, also if repeated, and one with a null id has no label.
+    """
+    masks = failure_masks(docs, rules, part)
     marks = labels.groupBy("doc_id").agg(
         F.bool_or(F.col("quality") == 1).alias("good"),
         F.bool_or(F.col("toxic") == 1).alias("toxic"),

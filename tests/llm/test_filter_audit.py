@@ -5,7 +5,13 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from docketflow.llm.filter_audit import audit_orders, count_failures, standard_rules
+from docketflow.llm.filter_audit import (
+    audit_orders,
+    count_failures,
+    failure_masks,
+    standard_rules,
+    trace_order,
+)
 from docketflow.llm.queries import FILTER_INTERACTIONS_SQL, filter_interactions
 from docketflow.llm.tables import SCHEMAS
 from tests.helpers import assert_matches_sql
@@ -93,6 +99,20 @@ def test_other_rules_can_be_audited(spark):
     assert sorted(steps) == [(1, 2, 1, 0, 3), (2, 2, 0, 0, 0), (3, 1, 1, 1, 9)]
 
 
+def test_each_document_is_traced_to_the_filter_that_removes_it(spark):
+    clean = " ".join(f"w{n}" for n in range(60))
+    texts = [clean, clean, f"{clean} #", clean.upper(), "word " * 60, *ODD_TEXTS]
+    rows = [(n, text, "web") for n, text in enumerate(texts)]
+    masks = failure_masks(spark.createDataFrame(rows * 2, DOCUMENTS), standard_rules())
+    for order in ("EDCBA", "BD", ""):
+        traced = trace_order(masks, "ABCDE", order).drop("part", "mask")
+        failed = [[x for x in order if x in failures(n, text or "", rows)] for n, text, _ in rows]
+        expected = [(n, 2, own, own[0] if own else None) for n, own in enumerate(failed)]
+        assert sorted(traced.collect()) == expected
+    with pytest.raises(ValueError, match="called X"):
+        trace_order(masks, "ABCDE", "AX")
+
+
 def test_a_very_long_text_and_an_empty_table(spark):
     docs = spark.sql("SELECT 1 AS doc_id, repeat('Z', 300000) AS text, 7 AS source")
     labels = spark.createDataFrame([], SCHEMAS["labels"])
