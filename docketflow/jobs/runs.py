@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from docketflow.jobs.courier import Courier
 from docketflow.operators.backlog import waiting_by_account
 from docketflow.protocol import SINK_SETTINGS
-from docketflow.sources.outputs import Log, state_folder
+from docketflow.sources.outputs import Log
 from docketflow.sources.tables import table_path
 
 _DEFERRED = "record_id bigint, account_id bigint, polled_at timestamp_ntz, run string"
@@ -87,7 +87,7 @@ class Run:
         records that need no sending any more.
         """
         log = _deferred_records(self.courier.spark, self.courier.out_dir)
-        held = Log(self.courier.spark, state_folder(self.courier.out_dir, "held_records"))
+        held = Log(self.courier.spark, f"{log.path}/_held")
         settled, remaining = [], records
         for part in itertools.count(1):
             label = self.name if part == 1 else f"{self.name}-part{part}"
