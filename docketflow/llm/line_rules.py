@@ -1,6 +1,8 @@
 """Line-first quality rules: remove bad lines, then reject documents that lost too much."""
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +12,34 @@ from docketflow.llm.texts import has_word, in_repeated_trigram, lines_of, of_tex
 
 LineRule = Callable[[Column], Column]
 
-# Phrases of legal footers, consent banners and placeholders.
-_BOILERPLATE = (
-    r"©|\(c\) \d{4}|copyright \d{4}|all rights reserved|alle rechte vorbehalten"
-    r"|tous droits réservés|todos los derechos reservados|(licensed|released) under"
-    r"|privacy policy|terms of (use|service)|cookie (policy|settings)|(uses?|accept) cookies"
-    r"|enable javascript|subscribe to our newsletter|lorem ipsum"
-)
+# Phrases of legal footers, consent banners and placeholders; each has two words or more.
+_BOILERPLATE = [
+    r"\(c\) \d{4}",
+    r"copyright \d{4}",
+    "all rights reserved",
+    "alle rechte vorbehalten",
+    "tous droits réservés",
+    "todos los derechos reservados",
+    "(licensed|released) under",
+    "privacy policy",
+    "terms of (use|service)",
+    "cookie (policy|settings)",
+    "(uses?|accept) cookies",
+    "enable javascript",
+    "subscribe to our newsletter",
+    "lorem ipsum",
+]
 # Links and buttons that stand on a line of their own.
 _MENU_LABELS = (
     r"home|menu|search|log ?(in|out)|sign (in|up)|next( page)?|previous( page)?|read more"
     r"|skip to (main )?content|back to top|share( this)?|contact us|about us"
 )
-_MENU_SEPARATOR = r"[|•·›]| [>»/] "
+# The second kind separates menu entries only if it stands between spaces.
+_SEPARATORS, _SPACED_SEPARATORS = "|•·›", ">»/"
+_MENU_SEPARATOR = f"[{_SEPARATORS}]| [{_SPACED_SEPARATORS}] "
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？]"""
-_RUN_OF_MARKS = r"[!?#*$%&]{2,}"
+_MARKS = "!?#*$%&"
+_RUN_OF_MARKS = f"[{_MARKS}]{{2,}}"
 _SYMBOLS = b"#*$%&|<>"
 
 # A longer line that mentions a boilerplate phrase is prose about it.
@@ -35,17 +50,24 @@ _CHARS_PER_DENSE_MARK = 25
 
 def is_boilerplate(line: Column) -> Column:
     """A short line with a stock legal, consent or placeholder phrase."""
-    return (F.length(line) <= _MAX_BOILERPLATE_CHARS) & line.rlike(f"(?iu){_BOILERPLATE}")
+    phrases = "|".join(_BOILERPLATE)
+    # Whole phrases are tried at every character, but their endings only after a space.
+    endings = "|".join(phrase.partition(" ")[2] for phrase in _BOILERPLATE)
+    has_phrase = line.rlike(f"(?iu) ({endings})") & line.rlike(f"(?iu){phrases}")
+    return (F.length(line) <= _MAX_BOILERPLATE_CHARS) & (line.contains("©") | has_phrase)
 
 
 def is_navigation(line: Column) -> Column:
     """A menu label, or short entries between separators as in a menu bar or breadcrumb trail."""
-    return line.rlike(rf"(?i)^\W*+({_MENU_LABELS})\W*+$") | _is_dense(line, _MENU_SEPARATOR)
+    is_menu = _is_dense(line, _MENU_SEPARATOR, _SEPARATORS + _SPACED_SEPARATORS)
+    return line.rlike(rf"(?i)^\W*+({_MENU_LABELS})\W*+$") | is_menu
 
 
 def is_badly_punctuated(line: Column) -> Column:
     """A line in which no sentence ends, or which is full of runs such as ``!!`` and ``###``."""
-    return ~line.rlike(_SENTENCE_END) | _is_dense(line, _RUN_OF_MARKS)
+    # A plain full stop settles most lines without the pattern.
+    ends_sentence = line.endswith(".") | line.contains(". ") | line.rlike(_SENTENCE_END)
+    return ~ends_sentence | _is_dense(line, _RUN_OF_MARKS, _MARKS)
 
 
 LINE_RULES: Mapping[str, LineRule] = {
@@ -101,9 +123,12 @@ def judge_quality(
     return judged.withColumn("kept", F.col("kept") & ~F.col("base_failed"))
 
 
-def _is_dense(line: Column, mark: str) -> Column:
+def _is_dense(line: Column, mark: str, characters: str) -> Column:
+    """Whether the line is full of ``mark``, a pattern that needs one of the ``characters``."""
+    # Most lines have none of them, which substring searches tell far sooner than the pattern.
+    has_any = reduce(or_, map(line.contains, characters))
     least = F.greatest(F.lit(2), F.length(line) / _CHARS_PER_DENSE_MARK)
-    return F.regexp_count(line, F.lit(mark)) >= least
+    return has_any & (F.regexp_count(line, F.lit(mark)) >= least)
 
 
 def _statistics(text: bytes) -> dict[str, int]:
