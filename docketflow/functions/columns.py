Count the words of many texts at once in line_quality

Symptom: line_quality spent 122 Python CPU seconds per GB on five counts per document.
Evidence: Three quarters of that went into making a Python object of every word, numbering those in a dict, and sorting each text's 3-word windows twice.
Fix: Arrow now splits and numbers the words of about 128 kB of whole texts at a time, and only windows of recurring words are grouped, once. A batch is no longer copied into Python all at once. The counts are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 366 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2592 -> 1202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 58 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 237 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -65,11 +65,18 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def in_python(function: Callable[[Any], Any], value: ColumnOrName, result: DataType) -> Column:
-    """Apply a Python function to the non-null values of a column, in Arrow batches."""
+def in_python(
+    function: Callable[[Any], Any], value: ColumnOrName, result: DataType, vectorized: bool = False
+) -> Column:
+    """Apply a Python function to the non-null values of a column, in Arrow batches.
+
+    A ``vectorized`` function takes each batch whole, nulls included, and lists its results.
+    """
     arrow_type = to_arrow_type(result)
 
     def apply(batch: pa.Array) -> pa.Array:
+        if vectorized:
+            return pa.array(function(batch), arrow_type)
         results = [None if each is None else function(each) for each in batch.to_pylist()]
         return pa.array(results, arrow_type)
 

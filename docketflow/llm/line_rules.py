@@ -4,11 +4,19 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import computed_once, first_match
-from docketflow.llm.texts import has_word, in_repeated_trigram, lines_of, of_text, word_numbers
+from docketflow.llm.texts import (
+    has_word,
+    in_repeated_trigram,
+    lines_of,
+    of_text,
+    split_words,
+    word_numbers,
+)
 
 LineRule = Callable[[Column], Column]
 
@@ -41,6 +49,7 @@ _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？]"""
 _MARKS = "!?#*$%&"
 _RUN_OF_MARKS = f"[{_MARKS}]{{2,}}"
 _SYMBOLS = b"#*$%&|<>"
+_WHITE_SPACE = b" \t\n\v\f\r"
 
 # A longer line that mentions a boilerplate phrase is prose about it.
 _MAX_BOILERPLATE_CHARS = 200
@@ -118,7 +127,7 @@ def judge_quality(
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     n_words, n_repeats = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
     base_failed = (n_words < min_words) | (100 * n_repeats > max_repeat_percent * n_words)
-    measured = docs.withColumn("statistics", of_text(_statistics, counts))
+    measured = docs.withColumn("statistics", of_text(_statistics, counts, vectorized=True))
     judged = clean_lines(measured.withColumn("base_failed", base_failed), max_loss)
     return judged.withColumn("kept", F.col("kept") & ~F.col("base_failed"))
 
@@ -131,13 +140,21 @@ def _is_dense(line: Column, mark: str, characters: str) -> Column:
     return has_any & (F.regexp_count(line, F.lit(mark)) >= least)
 
 
-def _statistics(text: bytes) -> dict[str, int]:
-    words = text.split()
+def _statistics(texts: list[bytes]) -> list[dict[str, int]]:
+    words, text_of = split_words(texts)
+    numbers, _ = word_numbers(words)
+    n_words = np.bincount(text_of, minlength=len(texts))
+    n_repeats = np.bincount(text_of[in_repeated_trigram(numbers, text_of)], minlength=len(texts))
+    return [
+        {"n_words": own, "n_repeat_words": repeats, **_character_statistics(text)}
+        for text, own, repeats in zip(texts, n_words.tolist(), n_repeats.tolist())
+    ]
+
+
+def _character_statistics(text: bytes) -> dict[str, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return {
-        "n_words": len(words),
-        "word_chars": len(b"".join(words).decode(errors="replace")),
+        "word_chars": len(text.translate(None, _WHITE_SPACE).decode(errors="replace")),
         "n_symbols": len(text) - len(text.translate(None, _SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": int(in_repeated_trigram(word_numbers(words)).sum()),
     }

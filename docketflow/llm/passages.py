@@ -4,6 +4,7 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 from docketflow.llm.texts import frequencies, in_repeated_trigram, word_numbers
 
@@ -37,7 +38,7 @@ def passage_features(text: bytes, passage_words: int) -> np.ndarray:
     passages = np.arange(len(words)) * count // len(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-    numbers = word_numbers(words)
+    numbers, _ = word_numbers(pa.array(words, pa.large_binary()))
     classes = _CLASS_OF_BYTE[np.frombuffer(b"".join(words), np.uint8)]
     spaced = b" ".join(words).lower() + b"  "
     pairs = np.ndarray(len(spaced) - 1, "<u2", spaced, strides=1) * _PAIR_MULTIPLIER >> _PAIR_SHIFT
@@ -54,7 +55,7 @@ def passage_features(text: bytes, passage_words: int) -> np.ndarray:
         histogram(hashes % _VOCABULARY_BINS, _VOCABULARY_BINS),
         histogram(frequencies(passages * len(words) + numbers) - 1, _FREQUENCY_BINS),
         histogram(np.diff(numbers, prepend=-1) == 0, 2),
-        histogram(in_repeated_trigram(numbers), 2),
+        histogram(in_repeated_trigram(numbers, np.zeros_like(numbers)), 2),
         np.bincount(passages)[:, None] / passage_words,
     ]
     # The root keeps rare marks from being drowned out by letters.

@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -16,6 +19,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 Batches = Iterator[pa.RecordBatch]
 
+# A slice of texts is large enough to share the cost of an array call, and small enough to keep
+# the arrays in the processor's cache. Even an empty text takes some room in them.
+_SLICE_BYTES, _LEAST_TEXT_BYTES = 1 << 17, 1 << 8
+
 
 def has_word(text: ColumnOrName) -> Column:
     """False for a text that is null, empty or all white space."""
@@ -37,9 +44,13 @@ def utf8(text: ColumnOrName) -> Column:
     return or_empty(text).cast("binary")
 
 
-def of_text(function: Callable[[bytes], Any], result: str) -> Column:
-    """Apply a Python function to the bytes of ``text``; ``result`` is its type in DDL."""
-    return in_python(function, utf8("text"), DataType.fromDDL(result))
+def of_text(function: Callable[[Any], Any], result: str, vectorized: bool = False) -> Column:
+    """Apply a Python function to the bytes of ``text``; ``result`` is its type in DDL.
+
+    A ``vectorized`` function takes a short list of whole texts, and lists their results.
+    """
+    apply = partial(_in_slices, function) if vectorized else function
+    return in_python(apply, utf8("text"), DataType.fromDDL(result), vectorized)
 
 
 def map_batches(
@@ -87,21 +98,51 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def word_numbers(words: list[bytes]) -> np.ndarray:
-    """A number below ``len(words)`` for each word, equal exactly where the words are."""
-    return np.fromiter(map({}.setdefault, words, range(len(words))), np.int64, len(words))
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all the texts, in order, and for each word the index of its text."""
+    # Arrow would find an empty word in a blank text, and beside white space at either end.
+    stripped = pa.array([text.strip() or None for text in texts], pa.large_binary())
+    lists = pc.ascii_split_whitespace(stripped.view(pa.large_string()))
+    return lists.flatten().view(pa.large_binary()), lists.value_parent_indices().to_numpy()
+
+
+def word_numbers(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For each word its index among the distinct words, and those words."""
+    encoded = words.dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary
 
 
-def in_repeated_trigram(numbers: np.ndarray) -> np.ndarray:
-    """For each of :func:`word_numbers`, whether it lies in a 3-word window found more than once."""
-    _, pairs = np.unique(numbers[:-2] * len(numbers) + numbers[1:-1], return_inverse=True)
-    starts = np.flatnonzero(frequencies(pairs * len(numbers) + numbers[2:]) > 1)
+def in_repeated_trigram(numbers: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """For each of :func:`word_numbers`, whether it is in a 3-word window that its text repeats."""
+    # A window can only repeat if each of its words does.
+    recurs = np.bincount(numbers)[numbers] > 1
+    starts = np.flatnonzero((text_of[:-2] == text_of[2:]) & recurs[:-2] & recurs[1:-1] & recurs[2:])
+    windows = combined(text_of[starts], numbers[starts], numbers[starts + 1], numbers[starts + 2])
+    starts = starts[frequencies(windows) > 1]
     covered = np.zeros(len(numbers), bool)
     covered[starts] = covered[starts + 1] = covered[starts + 2] = True
     return covered
 
 
+def combined(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """A number for each place, equal exactly where all these arrays of indices are."""
+    keys = first.astype(np.int64)
+    for indices in others:
+        base = int(indices.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base > np.iinfo(np.int64).max:
+            _, keys = np.unique(keys, return_inverse=True)
+        keys = keys * base + indices
+    return keys
+
+
 def frequencies(values: np.ndarray) -> np.ndarray:
     """How often the value at each place occurs in the whole array."""
-    _, groups, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[groups]
+    groups = pa.array(values).dictionary_encode().indices.to_numpy()
+    return np.bincount(groups)[groups]
+
+
+def _in_slices(function: Callable[[list[bytes]], list], texts: pa.Array) -> list:
+    ends = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_TEXT_BYTES).cumsum()
+    starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+    slices = (texts[start:end].to_pylist() for start, end in pairwise([*starts, len(texts)]))
+    return [result for some in slices for result in function(some)]

@@ -150,6 +150,18 @@ def test_statistics_match_a_plain_count(spark, samples):
     assert [tuple(row.statistics) for row in rows] == list(map(statistics, texts))
 
 
+def test_statistics_do_not_depend_on_neighbouring_rows(spark):
+    texts = ["a b", "c", None, "a b c", "a b c", " a b c a b c\n", "", "a", "b c a b", *ODD_TEXTS]
+    rows = judge_quality(frame(spark, [(1, text) for text in texts * 100]).coalesce(1)).collect()
+    assert Counter(row.text for row in rows) == Counter(texts * 100)
+    assert all(tuple(row.statistics) == statistics(row.text) for row in rows)
+
+
+def test_invalid_bytes_are_counted_as_characters_of_words(spark):
+    docs = spark.sql("SELECT cast(X'ff2061c320a90a85a0' AS string) AS text")
+    assert tuple(judge_quality(docs).select("statistics.*").first()) == (4, 5, 0, 0, 0)
+
+
 def test_the_rules_run_once_per_line_whichever_columns_are_used(spark):
     kept = clean_lines(frame(spark, [(1, "A line.\n" * 30_000)])).where("kept").select("doc_id")
     assert final_plan(kept).count("lorem ipsum") == 1
