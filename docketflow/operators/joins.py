Shuffle each item's text once in infer_field_mapping

Symptom: infer_field_mapping shuffled 82 MB to read 30 MB of records and documents.
Evidence: Every item's text was shuffled to find its first serving (32 MB) and again to meet its documents (31 MB), only so that Spark could split a hot key.
Fix: Items are now grouped by the join's own keys and joined in place. One more scan of the documents' keys finds the hot ones, and only those take the second, splittable shuffle. Nothing new is broadcast, and the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 287 -> 230 s, shuffle 0.87 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 734 -> 655 s, shuffle 5.29 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.77 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 258 -> 266 s, shuffle 0.87 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -1,9 +1,10 @@
 """Joins that stay parallel, and never pair up a whole group, when one key is hot."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketflow.functions.columns import or_false
@@ -15,6 +16,10 @@ _Join = Callable[[DataFrame, DataFrame], DataFrame]
 # Up to this many changes or spans of a group are handed to each of its rows as one array.
 _FEW = 32
 
+# Keys are counted in this many hash buckets per shuffle partition, so that a bucket with more rows
+# than a whole partition should have stands out from chance.
+_BUCKETS_PER_PARTITION = 4
+
 # Added to points on a line to make them all positive; the greatest long stands for "no end".
 _LINE_OFFSET = 1 << 62
 _LINE_END = (1 << 63) - 1
@@ -32,6 +37,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def join_aggregated(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` in a wide ``table`` that was just aggregated by exactly ``keys``.
+
+    Ordinary keys are joined where the aggregation left them. Only hot keys pay for the second
+    shuffle of the table that lets Spark split them. No result depends on which keys are hot.
+    """
+    hot = _hot_keys(rows.select(*keys).dropna())
+    # Column by column, so that Spark can push what it may of this test down to the table's scan.
+    is_hot = reduce(and_, (F.col(key).isin([row[key] for row in hot]) for key in keys))
+    ordinary = rows.where(~is_hot).join(table.where(~is_hot), list(keys))
+    return ordinary.unionByName(lookup(rows.where(is_hot), table.where(is_hot), keys, "inner"))
+
+
 def mark_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_latest``, true for the last row of each group. ``order`` tells its rows apart."""
     place = F.struct(*order)
@@ -93,6 +111,19 @@ def join_covering(
     return _by_group_size(points, spans, keys, from_array, sweep)
 
 
+def _hot_keys(keys: DataFrame) -> list[Row]:
+    """The keys with more rows than a shuffle partition's share, so fewer than there are partitions.
+
+    Hash buckets are counted first, and then only the keys of the overfull ones, if there are any.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys.columns), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    sizes = dict(keys.groupBy(bucket).count().collect())
+    share = sum(sizes.values()) / partitions
+    suspects = keys.where(bucket.isin([number for number, size in sizes.items() if size > share]))
+    return suspects.groupBy(*keys.columns).count().where(F.col("count") > share).collect()
+
+
 def _by_group_size(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], join_few: _Join, join_many: _Join
 ) -> DataFrame:

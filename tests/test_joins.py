@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docketflow.operators import joins, ordered
-from docketflow.operators.joins import join_as_of, join_covering, lookup
+from docketflow.operators.joins import join_aggregated, join_as_of, join_covering, lookup
 from tests.helpers import configured, tuples
 
 
@@ -25,6 +26,31 @@ def test_lookup_lets_spark_split_a_hot_key_after_an_aggregation(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_join_to_an_aggregate_shuffles_it_again_only_to_split_hot_keys(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 5 = 0, 0, id) AS key", "id")
+    table = spark.range(0, 60_000, 1, 8).groupBy(F.col("id").alias("key")).count()
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+
+    def plan_of(rows):
+        joined = join_aggregated(rows, table, ["key"])
+        assert sorted(joined.toArrow()["id"].to_pylist()) == ids_with_a_key(rows)
+        return joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+    def ids_with_a_key(rows):
+        return sorted(rows.dropna().toArrow()["id"].to_pylist())
+
+    with configured(spark, conf):
+        assert "skew=true" in plan_of(rows)
+        # Null keys match nothing, so they are not hot however many there are.
+        even = plan_of(rows.withColumn("key", F.nullif("key", F.lit(0))))
+        assert even.count("Exchange hashpartitioning") == 2
+
+
 def test_as_of_join_takes_the_last_change_at_or_before(spark, at_either_size):
     rows = spark.createDataFrame(
         [(1, 9, 1), (1, 10, 2), (1, 19, 3), (1, 20, 4), (1, 99, 5), (2, 50, 6)],
