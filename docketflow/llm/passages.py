Describe the passages of many texts at once in quality_scores

Symptom: quality_scores spent 568 Python CPU seconds per GB, against 30 in the JVM.
Evidence: Over four fifths of scoring went into passage_features, which made and hashed a Python object for every word and set up three hash tables and seven histograms for every text.
Fix: Scoring and the training sample now describe about 128 kB of whole texts at a time. Arrow splits and numbers their words, and each distinct word is hashed once. Features and scores are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 416 -> 263 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 48 -> 48 MB; at 6 GB of input CPU 2695 -> 1345 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 254 -> 194 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 46 -> 46 MB.

@@ -5,16 +5,15 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from docketflow.llm.texts import frequencies, in_repeated_trigram, word_numbers
+from docketflow.llm.texts import frequencies, in_repeated_trigram, split_words, word_numbers
 
 # Bytes fall into these classes, into one for all others of ASCII, and one for all beyond it.
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
-_CLASS_OF_BYTE = np.array(
-    [
-        next((n for n, members in enumerate(_CLASSES, 2) if chr(byte) in members), byte >> 7)
-        for byte in range(256)
-    ]
+_CLASS_OF_BYTE = bytes(
+    next((n for n, members in enumerate(_CLASSES, 2) if chr(byte) in members), byte >> 7)
+    for byte in range(256)
 )
 _BYTE_BINS, _LENGTH_BINS, _VOCABULARY_BINS, _FREQUENCY_BINS = len(_CLASSES) + 2, 16, 32, 8
 # Pairs of bytes are hashed into 2**7 bins, by the high bits of a product with this odd number.
@@ -23,43 +22,45 @@ _PAIR_BINS, _PAIR_SHIFT, _PAIR_MULTIPLIER = 128, 32 - 7, np.uint32(0x9E3779B1)
 FEATURES = _BYTE_BINS + _PAIR_BINS + _LENGTH_BINS + _VOCABULARY_BINS + _FREQUENCY_BINS + 2 + 2 + 1
 
 
-def passage_features(text: bytes, passage_words: int) -> np.ndarray:
-    """A row of ``FEATURES`` numbers from 0 to 1 for each passage of a whole text.
+def passage_features(texts: list[bytes], passage_words: int) -> list[np.ndarray]:
+    """For each whole text, a row of ``FEATURES`` numbers from 0 to 1 for each of its passages.
 
     The words are shared evenly among passages of at most ``passage_words``. A row holds histograms
     of the passage's byte classes, hashed character bigrams, word lengths, hashed words, word
     frequencies, doubled words and words in phrases that the text repeats, and how full the passage
-    is. A text without words has one row of zeros.
+    is. A text without words has one row of zeros. No text's rows depend on the other texts.
     """
-    words = text.split()
-    if not words:
-        return np.zeros((1, FEATURES), np.float32)
-    count = -(-len(words) // passage_words)
-    passages = np.arange(len(words)) * count // len(words)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-    numbers, _ = word_numbers(pa.array(words, pa.large_binary()))
-    classes = _CLASS_OF_BYTE[np.frombuffer(b"".join(words), np.uint8)]
-    spaced = b" ".join(words).lower() + b"  "
-    pairs = np.ndarray(len(spaced) - 1, "<u2", spaced, strides=1) * _PAIR_MULTIPLIER >> _PAIR_SHIFT
-
-    def histogram(values: np.ndarray, bins: int, rows: np.ndarray = passages) -> np.ndarray:
-        cells = rows * bins + np.minimum(values, bins - 1)
+    words, text_of = split_words(texts)
+    n_words = np.bincount(text_of, minlength=len(texts))
+    n_passages = np.maximum(-(-n_words // passage_words), 1)
+    first_passage, count = n_passages.cumsum() - n_passages, n_passages.sum()
+    places = np.arange(len(words)) - (n_words.cumsum() - n_words)[text_of]
+    passages = first_passage[text_of] + places * n_passages[text_of] // n_words[text_of]
+
+    numbers, distinct = word_numbers(words)
+    hashes = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64)
+    lengths = pc.binary_length(words).to_numpy()
+    classes = np.frombuffer(_joined(words, b"").translate(_CLASS_OF_BYTE), np.uint8)
+
+    def histogram(values: np.ndarray, bins: int, per_word: np.ndarray | None = None) -> np.ndarray:
+        cells = passages * bins if per_word is None else (passages * bins).repeat(per_word)
+        cells += np.minimum(values, bins - 1)
         counts = np.bincount(cells, minlength=count * bins).reshape(count, bins)
-        return counts / counts.sum(axis=1, keepdims=True)
+        return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
     shares = [
-        histogram(classes, _BYTE_BINS, passages.repeat(lengths)),
-        histogram(pairs, _PAIR_BINS, passages.repeat(lengths + 1)),
+        histogram(classes, _BYTE_BINS, lengths),
+        histogram(_hashed_pairs(words, lengths, text_of), _PAIR_BINS, lengths + 1),
         histogram(lengths - 1, _LENGTH_BINS),
-        histogram(hashes % _VOCABULARY_BINS, _VOCABULARY_BINS),
-        histogram(frequencies(passages * len(words) + numbers) - 1, _FREQUENCY_BINS),
-        histogram(np.diff(numbers, prepend=-1) == 0, 2),
-        histogram(in_repeated_trigram(numbers, np.zeros_like(numbers)), 2),
-        np.bincount(passages)[:, None] / passage_words,
+        histogram((hashes % _VOCABULARY_BINS)[numbers], _VOCABULARY_BINS),
+        histogram(frequencies(passages * len(distinct) + numbers) - 1, _FREQUENCY_BINS),
+        histogram((np.diff(numbers, prepend=-1) == 0) & (places > 0), 2),
+        histogram(in_repeated_trigram(numbers, text_of), 2),
+        np.bincount(passages, minlength=count)[:, None] / passage_words,
     ]
     # The root keeps rare marks from being drowned out by letters.
-    return np.sqrt(np.hstack(shares), dtype=np.float32)
+    rows = np.sqrt(np.hstack(shares), dtype=np.float32)
+    return [rows[first : first + size] for first, size in zip(first_passage, n_passages)]
 
 
 def garbled(text: bytes) -> bytes | None:
@@ -70,3 +71,18 @@ def garbled(text: bytes) -> bytes | None:
         return None
     letters = np.random.default_rng(zlib.crc32(text)).integers(26, size=len(codes), dtype=np.uint8)
     return np.where(is_letter, letters + ord("a"), codes).tobytes()
+
+
+def _hashed_pairs(words: pa.Array, lengths: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """The bin of the pair that starts at each byte of each word, and at the space after it."""
+    codes = np.frombuffer(_joined(words, b" ").lower() + b"  ", np.uint8)
+    spaces, size = (lengths + 1).cumsum() - 1, lengths.sum() + len(words)
+    firsts, seconds = codes[:size], codes[1 : size + 1].astype(np.uint32)
+    # A text ends in two spaces, whatever the next one begins with.
+    seconds[spaces[np.diff(text_of, append=-1) != 0]] = ord(" ")
+    return (seconds * 256 + firsts) * _PAIR_MULTIPLIER >> _PAIR_SHIFT
+
+
+def _joined(words: pa.Array, separator: bytes) -> bytes:
+    all_words = pa.LargeListArray.from_arrays([0, len(words)], words)
+    return pc.binary_join(all_words, pa.scalar(separator, words.type))[0].as_py()

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -10,7 +11,7 @@ from pyspark.sql.types import BinaryType
 from docketflow.functions.columns import in_python
 from docketflow.llm.attention import GatedAttention, Training
 from docketflow.llm.passages import FEATURES, garbled, passage_features
-from docketflow.llm.texts import of_text, utf8
+from docketflow.llm.texts import of_text, slices_of, utf8
 from docketflow.session import checkpoint
 
 
@@ -53,17 +54,16 @@ class QualityClassifier:
         twice = F.when(F.col("rank") % F.lit(garble_every) == 0, F.lit([False, True]))
         chosen = ranked.withColumn("is_garbled", F.explode(twice.otherwise(F.lit([False]))))
 
-        def encode(example: dict) -> bytes | None:
-            text = garbled(example["text"]) if example["is_garbled"] else example["text"]
-            if text is None:
-                return None
-            return passage_features(text, passage_words).astype(np.float16).tobytes()
+        def encode(examples: pa.StructArray) -> list[bytes | None]:
+            slices = (examples[part].to_pylist() for part in slices_of(examples.field("text")))
+            return [bag for some in slices for bag in _training_bags(some, passage_words)]
 
         key = ["rank", "is_garbled"]
         example = F.struct(utf8("text").alias("text"), "is_garbled")
         label = F.when(F.col("is_garbled"), 0.0).otherwise(F.col("label")).alias("label")
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        encoded = sample.select(*key, label, in_python(encode, example, BinaryType()).alias("bag"))
+        bag = in_python(encode, example, BinaryType(), vectorized=True).alias("bag")
+        encoded = sample.select(*key, label, bag)
         bags = checkpoint(encoded.groupBy(*key, "label").agg(F.min("bag").alias("bag")))
 
         budget = max_passages * FEATURES * np.float16().itemsize
@@ -86,12 +86,21 @@ class QualityClassifier:
         one empty passage. All rows and other columns pass through, without a shuffle.
         """
 
-        def predict(text: bytes) -> tuple[float, np.ndarray]:
-            return self.network.predict(passage_features(text, self.passage_words))
+        def predict(texts: list[bytes]) -> list[tuple[float, np.ndarray]]:
+            bags = passage_features(texts, self.passage_words)
+            return [self.network.predict(bag) for bag in bags]
 
-        return docs.withColumn("quality", of_text(predict, "score double, attention array<double>"))
+        quality = of_text(predict, "score double, attention array<double>", vectorized=True)
+        return docs.withColumn("quality", quality)
 
     def keep(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows that :meth:`score` at least ``min_score``, with their columns as they were."""
         scored = self.score(docs.select("text", F.struct("*").alias("row")))
         return scored.where(F.col("quality.score") >= min_score).select("row.*")
+
+
+def _training_bags(examples: list[dict], passage_words: int) -> list[bytes | None]:
+    """The features of each example; None for one that is to be garbled and cannot be."""
+    texts = [garbled(each["text"]) if each["is_garbled"] else each["text"] for each in examples]
+    bags = iter(passage_features([text for text in texts if text is not None], passage_words))
+    return [None if text is None else next(bags).astype(np.float16).tobytes() for text in texts]

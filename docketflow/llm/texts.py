@@ -141,8 +141,12 @@ def frequencies(values: np.ndarray) -> np.ndarray:
     return np.bincount(groups)[groups]
 
 
-def _in_slices(function: Callable[[list[bytes]], list], texts: pa.Array) -> list:
+def slices_of(texts: pa.Array) -> list[slice]:
+    """Where to cut a batch of texts into the short runs that are worked on together."""
     ends = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_TEXT_BYTES).cumsum()
     starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
-    slices = (texts[start:end].to_pylist() for start, end in pairwise([*starts, len(texts)]))
-    return [result for some in slices for result in function(some)]
+    return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
+
+
+def _in_slices(function: Callable[[list[bytes]], list], texts: pa.Array) -> list:
+    return [result for part in slices_of(texts) for result in function(texts[part].to_pylist())]

@@ -3,11 +3,14 @@ import random
 import re
 import zlib
 from operator import mul
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from docketflow.llm import quality_classifier
 from docketflow.llm.attention import GatedAttention, Training
+from docketflow.llm.passages import FEATURES, garbled, passage_features
 from docketflow.llm.quality_classifier import QualityClassifier
 from docketflow.llm.queries import quality_scores
 from docketflow.llm.tables import read_corpus, training_labels
@@ -127,3 +130,41 @@ def test_odd_rows_and_clashing_columns(spark):
     unlabelled = QualityClassifier.fit(docs.limit(0), labels)
     assert {row.quality.score for row in unlabelled.score(docs).collect()} == {0.5}
     assert unlabelled.keep(docs.limit(0), 0.3).collect() == []
+
+
+def test_short_texts_are_described_together(spark, monkeypatch):
+    def describe(texts, passage_words):
+        return [float(len(texts))] * len(texts)
+
+    monkeypatch.setattr(quality_classifier, "passage_features", describe)
+    classifier = QualityClassifier(SimpleNamespace(predict=lambda bag: (bag, [])), 64)
+    docs = frame(spark, enumerate(["some words"] * 40)).coalesce(1)
+    assert [row.quality.score for row in classifier.score(docs).collect()] == [40] * 40
+
+
+def test_each_row_scores_exactly_as_its_text_does_alone(spark):
+    chance = np.random.default_rng(5)
+    shapes = GatedAttention.untrained(FEATURES).weights
+    network = GatedAttention({name: chance.normal(0, 0.3, w.shape) for name, w in shapes.items()})
+    rows = [(None, "a b"), (-1, "b c"), (-1, "b c"), *enumerate([*ODD_TEXTS, "a b c " * 50_000])]
+    scored = QualityClassifier(network, 64).score(frame(spark, rows, 1)).collect()
+    assert len(scored) == len(rows)
+    for row in scored:
+        (bag,) = passage_features([(row.text or "").encode()], 64)
+        score, attention = network.predict(bag)
+        assert tuple(row.quality) == (score, attention.tolist())
+
+
+def test_examples_keep_their_labels_beside_texts_that_cannot_be_garbled(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(GatedAttention, "fitted", lambda _, *given: learnt.extend(zip(*given[:2])))
+    docs = frame(spark, [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "no id")], 1)
+    labels = spark.createDataFrame([(n, 1) for n in range(len(ODD_TEXTS))], LABELS)
+    QualityClassifier.fit(docs, labels, garble_every=1)
+    good = [((text or "").encode(), 1) for text in ODD_TEXTS]
+    bad = [(garbled(text), 0) for text, _ in good if garbled(text)]
+    assert 0 < len(bad) < len(good)
+    assert sorted((bag.tobytes(), label) for bag, label in learnt) == sorted(
+        (passage_features([text], 64)[0].astype(np.float16).tobytes(), label)
+        for text, label in good + bad
+    )
